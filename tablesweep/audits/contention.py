@@ -2,9 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablesweep.functions.keys import hash_first
 from tablesweep.functions.times import duration, interval
 from tablesweep.operators.matching import keyed_requests
 from tablesweep.sources.warehouse import Warehouse
@@ -34,10 +35,6 @@ def contested_drop_requests(
         .agg(F.count("*").alias("n_requests"), F.when(has_one_run, F.min(run)).alias("run_id"))
         .withColumn("padded", F.window(at, duration(stretch + 2 * gap), duration(stretch)).start)
     )
-    in_stretch = Window.partitionBy("padded", "name_key")
-    instants = _with_rival(instants, in_stretch.orderBy(at), "rival_before")
-    instants = _with_rival(instants, in_stretch.orderBy(at.desc()), "rival_after")
-
     start = F.col("padded") + interval(gap)
     contested = (
         (run.isNull() & (n_requests > 1))
@@ -45,7 +42,8 @@ def contested_drop_requests(
         | (F.col("rival_after") - interval(gap) <= at)
     )
     return (
-        instants.filter((at >= start) & (at < start + interval(stretch)))
+        _with_rivals(instants)
+        .filter((at >= start) & (at < start + interval(stretch)))
         .groupBy("name_key")
         .agg(
             F.sum(n_requests).alias("n_requests"),
@@ -56,17 +54,28 @@ def contested_drop_requests(
     )
 
 
-def _with_rival(instants: DataFrame, order: WindowSpec, column: str) -> DataFrame:
-    """Add the time of the last instant in ``order`` that is not of this instant's run alone.
+def _with_rivals(instants: DataFrame) -> DataFrame:
+    """Add the times of the nearest instants before and after that are not of this run alone.
 
-    A null ``run_id`` stands for a call by hand or for several runs, and is everyone's rival.
+    Those are where the previous streak of one run ends and where the next one starts. A null
+    ``run_id`` stands for a call by hand or for several runs, and is a streak of its own.
     """
-    same_run = F.lag("run_id").over(order) == F.col("run_id")
-    handover = F.when(same_run, None).otherwise(F.lag("requested_at").over(order))
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return instants.withColumn(column, handover).withColumn(
-        column, F.last(column, ignorenulls=True).over(so_far)
-    )
+    at, run = F.col("requested_at"), F.col("run_id")
+    in_stretch = Window.partitionBy(hash_first("name_key", "padded")).orderBy(at)
+
+    def nearest(shift: str, column: str) -> Column:
+        # Only the SQL form of lag and lead can skip nulls.
+        return F.expr(f"{shift}({column}) IGNORE NULLS").over(in_stretch)
+
+    streaks = {
+        "streak_start": F.when(F.lag(run).over(in_stretch) == run, None).otherwise(at),
+        "streak_end": F.when(F.lead(run).over(in_stretch) == run, None).otherwise(at),
+    }
+    rivals = {
+        "rival_before": nearest("lag", "streak_end"),
+        "rival_after": nearest("lead", "streak_start"),
+    }
+    return instants.withColumns(streaks).withColumns(rivals)
 
 
 def run_contested_drop_requests(spark: SparkSession, data_dir: str) -> DataFrame:

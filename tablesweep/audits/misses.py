@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesweep.functions.names import DEFAULT_SCHEMA, ascii_upper, has_name, in_schema, name_key
+from tablesweep.functions.names import (
+    DEFAULT_SCHEMA,
+    ascii_upper,
+    has_name,
+    in_schema,
+    is_plain,
+    name_key,
+)
 from tablesweep.operators.events import creations
 from tablesweep.operators.joins import lookup_join
 from tablesweep.operators.matching import keyed_requests, keyed_tables, table_ids_by_key
@@ -33,31 +40,22 @@ def explain_missed_requests(
     of an ``other_owner``'s table; or it would match if it were not ``padded``, ``qualified`` or
     ``quoted``. Otherwise the table is simply ``absent``.
     """
-    key, repair, found = F.col("name_key"), F.col("repair"), F.col("found")
-    probes = (
-        requests.select("request_id", "requested_name", name_key().alias("name_key"))
-        .withColumn("spellings", _spellings(key))
-        .select(
-            "request_id",
-            "requested_name",
-            (F.size("spellings") > 1).alias("has_repairs"),
-            F.inline("spellings"),
-        )
+    repair, found = F.col("repair"), F.col("found")
+    probes = requests.withColumn("name_key", name_key()).select(
+        "request_id", "requested_name", F.inline(_spellings(F.col("name_key")))
     )
     has_text = F.btrim("requested_name", F.lit(WHITE_SPACE)) != ""
     finding = F.least(
         F.when(repair.isNull(), found).when(found == _rank("match"), repair),
         F.when(has_text, _rank("absent")).otherwise(_rank("blank")),
     )
-    is_miss = F.col("finding") != _rank("match")
     return (
         lookup_join(probes, _known_names(tables, views, schema), "name", "left")
-        .withColumn("finding", finding)
-        # Most requests match by their only spelling, and need not be shuffled.
-        .filter(is_miss | F.col("has_repairs"))
+        # A plain name has one spelling. If that matches, the request need not be shuffled.
+        .filter(~(found.eqNullSafe(_rank("match")) & is_plain("requested_name")))
         .groupBy("request_id", "requested_name")
-        .agg(F.min("finding").alias("finding"))
-        .filter(is_miss)
+        .agg(F.min(finding).alias("finding"))
+        .filter(F.col("finding") != _rank("match"))
         .withColumn("reason", F.get(F.lit(list(FINDINGS)), "finding"))
         .drop("finding")
     )

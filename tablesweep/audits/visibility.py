@@ -33,9 +33,9 @@ def tables_exist_for_caller(
     # Start from what was asked. Expanding a broad role's grants to all of its members instead
     # would pair nearly every account with nearly every table.
     asked = matched.filter(F.col("table_id").isNotNull() & ~is_owner).select("caller", "table_id")
-    held = materialize(names_held(asked.select("caller").distinct(), role_members))
+    held = names_held(asked.select("caller").distinct(), role_members)
     granted = (
-        lookup_join(asked.distinct(), held, "caller")
+        lookup_join(asked.distinct(), held, "caller", sample_from=asked)
         .join(grants.select("table_id", "grantee").distinct(), ["table_id", "grantee"], "left_semi")
         .select("caller", "table_id", F.lit(True).alias("granted"))
         .distinct()

@@ -1 +1 @@
-"""Column expressions for table names, storage paths and times."""
+"""Column expressions for table names, storage paths, times and grouping keys."""

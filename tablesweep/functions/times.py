@@ -15,6 +15,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def as_utc(column: str) -> Column:
+    """A naive timestamp read as UTC, in whole seconds. Watermarks take only zoned timestamps."""
+    return F.timestamp_seconds((F.col(column) - instant(datetime(1970, 1, 1))).cast("bigint"))
+
+
 def duration(length: timedelta) -> str:
     """A length of time in the form that windows and watermarks take."""
     return f"{length // timedelta(microseconds=1)} microseconds"

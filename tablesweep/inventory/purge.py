@@ -41,7 +41,10 @@ class PurgeableInventory:
 def run_purge_stored_inventory(
     spark: SparkSession, data_dir: str, job_dir: str | None = None
 ) -> DataFrame:
-    """Store the snapshot, purge it until no logged request matches, and return what is left."""
+    """Store the snapshot, remove the requested tables from it and return what is left.
+
+    The requests are then applied once more, to confirm that they find nothing.
+    """
     warehouse = Warehouse(spark, data_dir)
     inventory = PurgeableInventory(spark, job_dir or scratch_folder(spark, "purged-inventory"))
     inventory.start_from(warehouse.tables)

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesweep.functions.keys import hash_first
 from tablesweep.functions.names import DEFAULT_SCHEMA
 from tablesweep.functions.times import instant
 from tablesweep.operators.events import EVENT_ORDER, TABLE_KEY, table_events
@@ -45,13 +46,11 @@ class TrackedInventory:
             rows = snapshot.select(*TABLE_KEY, F.lit(True).alias("present"), "created_at")
             self.stored.upsert(self.stored.read().unionByName(rows, allowMissingColumns=True))
 
-    def merge_load(self, events: DataFrame) -> None:
-        """Merge a bulk load of events and store the inventory anew, in one atomic write."""
-        self.stored.replace(_latest_per_table(self.stored.read().unionByName(_as_rows(events))))
-
-    def merge_batch(self, events: DataFrame) -> None:
-        """Merge a small batch of events, at a cost that follows the batch, not the inventory."""
-        self.stored.upsert(_latest_per_table(_as_rows(events)))
+    def merge(self, events: DataFrame) -> None:
+        """Insert, update and remove tables by a load of events, in one repeatable, atomic write."""
+        creates = F.col("creates")
+        state = creates.alias("present"), F.when(creates, F.col("at")).alias("created_at")
+        self.stored.upsert(events.select(*TABLE_KEY, *EVENT_ORDER, *state))
 
     def status(self) -> DataFrame:
         """Every table ever seen, whether it is ``present``, and its ``last_event_at``."""
@@ -66,16 +65,10 @@ class TrackedInventory:
         )
 
 
-def _as_rows(events: DataFrame) -> DataFrame:
-    creates = F.col("creates")
-    created_at = F.when(creates, F.col("at")).alias("created_at")
-    return events.select(*TABLE_KEY, *EVENT_ORDER, creates.alias("present"), created_at)
-
-
 def _latest_per_table(rows: DataFrame) -> DataFrame:
     """A snapshot row has a null time, and so gives way to any event."""
-    latest = F.max(F.struct(*EVENT_ORDER, "present", "created_at"))
-    return rows.groupBy(*TABLE_KEY).agg(latest.alias("latest")).select(*TABLE_KEY, "latest.*")
+    latest = F.max(F.struct(*EVENT_ORDER, "present", "created_at")).alias("latest")
+    return rows.groupBy(hash_first(*TABLE_KEY)).agg(latest).select(*TABLE_KEY, "latest.*")
 
 
 def _received_in(log: DataFrame, load: Load) -> DataFrame:
@@ -100,5 +93,5 @@ def run_refresh_inventory(
     for load in loads:
         requests = _received_in(warehouse.requests, load)
         changes = _received_in(warehouse.changes, load)
-        inventory.merge_load(table_events(requests, changes, DEFAULT_SCHEMA))
+        inventory.merge(table_events(requests, changes, DEFAULT_SCHEMA))
     return inventory.present_tables()

@@ -66,11 +66,10 @@ def unusual_cleanup_runs(
 
 def _describe_runs(tables: DataFrame, requests: DataFrame, schema: str) -> DataFrame:
     """Per script and run: its different names, and those among them that are its alone."""
-    uses = (
-        requests.dropna(subset=["run_id", "script"])
-        .select("run_id", "script", name_key().alias("name_key"))
-        .distinct()
+    calls = requests.filter(F.col("run_id").isNotNull() & F.col("script").isNotNull()).select(
+        "run_id", "script", name_key().alias("name_key")
     )
+    uses = calls.distinct()
     new_names = (
         uses.groupBy("script", "name_key")
         .agg(F.count("name_key").alias("n_runs"), F.min("run_id").alias("run_id"))
@@ -81,9 +80,9 @@ def _describe_runs(tables: DataFrame, requests: DataFrame, schema: str) -> DataF
         .groupBy("name_key")
         .agg(F.coalesce(F.max("num_rows"), F.lit(0)).alias("num_rows"))
     )
-    at_risk = lookup_join(new_names, sizes, "name_key", "left").drop("name_key")
+    at_risk = lookup_join(new_names, sizes, "name_key", "left", sample_from=calls)
     return (
-        uses.unionByName(at_risk, allowMissingColumns=True)
+        uses.unionByName(at_risk.drop("name_key"), allowMissingColumns=True)
         .groupBy("run_id", "script")
         .agg(
             F.count("name_key").alias("n_names"),

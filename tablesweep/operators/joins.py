@@ -13,18 +13,24 @@ MAX_HOT_KEYS = 1_000
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for ``rows`` in which some keys may be very frequent.
 
     A lookup side that passes Spark's size check is broadcast, and ``rows`` are read once and not
     shuffled. Beyond that size the hot keys are found in a sample and salted. The sample affects
-    only where rows are joined, never the result.
+    only where rows are joined, never the result. If ``rows`` are an aggregate, pass its input as
+    ``sample_from`` so that it is not computed twice.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the salted rows of the lookup side")
     keys = [on] if isinstance(on, str) else list(on)
-    hot = [] if _fits_broadcast(lookup) or _fits_broadcast(rows) else _hot_key_hashes(rows, keys)
+    is_small = _fits_broadcast(lookup) or _fits_broadcast(rows)
+    hot = [] if is_small else _hot_key_hashes(sample_from or rows, keys)
     if not hot:
         return rows.join(lookup, keys, how)
 

@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesweep.functions.keys import hash_first
 from tablesweep.functions.times import interval, period_start
 from tablesweep.operators.joins import lookup_join
 from tablesweep.sources.scratch import materialize_and_measure
@@ -50,7 +51,7 @@ def with_neighbor(
     )
 
     shift = F.lag if side == "previous" else F.lead
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("event")
+    in_slice = Window.partitionBy(hash_first(*keys, "slice")).orderBy("event")
     return (
         sliced.withColumn(side, shift("event").over(in_slice))
         .filter(F.col("reported") & ~F.col(side).eqNullSafe(F.col("event")))

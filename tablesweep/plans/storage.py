@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablesweep.functions.paths import depth, folder_key, leading_parts, parent
 from tablesweep.operators.joins import lookup_join
 from tablesweep.plans.drop_plan import logged_plan
+from tablesweep.sources.scratch import materialize
 from tablesweep.sources.warehouse import Warehouse
 
 
@@ -54,7 +55,7 @@ def files_left_behind(plan: DataFrame, files: DataFrame) -> DataFrame:
     )
     # A file outside any directory keeps a null path, which joins nothing and so is an orphan.
     listing = files.select("file_path", "size_bytes", parent("file_path").alias("path"))
-    enclosing = with_enclosing_folders(listing.select("path").distinct(), plan)
+    enclosing = with_enclosing_folders(materialize(listing.select("path").distinct()), plan)
     directories = (
         lookup_join(enclosing, folders, "folder")
         .groupBy("path")
@@ -109,7 +110,8 @@ def with_enclosing_folders(rows: DataFrame, tables: DataFrame) -> DataFrame:
 def run_space_freed_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the storage that each requested drop frees, and what external tables keep."""
     warehouse = Warehouse(spark, data_dir)
-    return space_freed_by_plan(logged_plan(warehouse, "table_type", "folder"), warehouse.files)
+    plan = logged_plan(warehouse, "table_name", "table_type", "folder")
+    return space_freed_by_plan(plan, warehouse.files)
 
 
 def run_files_left_behind(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,4 +122,5 @@ def run_files_left_behind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_shared_folder_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn where a requested purge would destroy the files of a table that is meant to stay."""
-    return shared_folder_hazards(logged_plan(Warehouse(spark, data_dir), "table_type", "folder"))
+    plan = logged_plan(Warehouse(spark, data_dir), "owner", "table_name", "table_type", "folder")
+    return shared_folder_hazards(plan)

@@ -35,4 +35,4 @@ def views_broken_by_plan(plan: DataFrame, views: DataFrame) -> DataFrame:
 def run_views_broken_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which views each requested drop would break."""
     warehouse = Warehouse(spark, data_dir)
-    return views_broken_by_plan(logged_plan(warehouse), warehouse.views)
+    return views_broken_by_plan(logged_plan(warehouse, "owner", "table_name"), warehouse.views)

@@ -12,7 +12,7 @@ from tablesweep.operators.matching import tables_exist
 from tablesweep.sources.scratch import scratch_folder
 from tablesweep.sources.stored_table import StoredTable
 from tablesweep.sources.warehouse import Warehouse
-from tablesweep.streaming.runtime import cached, first_deliveries, replay_log, start_job
+from tablesweep.streaming.runtime import computed, first_deliveries, replay_log, start_job
 
 _COLUMNS = """
     hour_start timestamp_ntz, caller string, n_requests bigint, n_matched bigint, n_blank bigint"""
@@ -39,15 +39,13 @@ def stream_hourly_requests(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         hour_start = period_start("requested_at", timedelta(hours=1)).alias("hour_start")
-        with cached(batch.select(hour_start, "caller", "requested_name")) as calls:
-            counts = (
-                tables_exist(tables, calls, schema)
-                .groupBy("hour_start", "caller")
-                .agg(
-                    F.count("*").alias("n_requests"),
-                    F.count_if("table_exists").alias("n_matched"),
-                    F.count_if(name_key().isNull()).alias("n_blank"),
-                )
+        with computed(batch.select(hour_start, "caller", "requested_name")) as calls:
+            counts = tables_exist(tables, calls, schema).select(
+                "hour_start",
+                "caller",
+                F.lit(1).alias("n_requests"),
+                F.col("table_exists").cast("int").alias("n_matched"),
+                name_key().isNull().cast("int").alias("n_blank"),
             )
             hourly.upsert(counts, batch_id)
 

@@ -34,7 +34,7 @@ def stream_inventory(
     inventory = streamed_inventory(tables.sparkSession, job_dir)
     inventory.start_from(tables)
     events = table_events(requests, changes, schema)
-    return start_job(events, job_dir, lambda batch, _: inventory.merge_batch(batch), every)
+    return start_job(events, job_dir, lambda batch, _: inventory.merge(batch), every)
 
 
 def run_stream_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

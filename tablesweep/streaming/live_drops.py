@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablesweep.catalog.drops import apply_drops
 from tablesweep.functions.names import DEFAULT_SCHEMA
 from tablesweep.sources.stored_table import StoredTable
-from tablesweep.streaming.runtime import start_job
+from tablesweep.streaming.runtime import computed, first_deliveries, start_job
 
 
 def drop_log(spark: SparkSession, job_dir: str) -> StoredTable:
@@ -18,17 +18,24 @@ def drop_log(spark: SparkSession, job_dir: str) -> StoredTable:
 
 
 def stream_apply_drops(
-    requests: DataFrame, job_dir: str, schema: str = DEFAULT_SCHEMA, every: timedelta | None = None
+    requests: DataFrame,
+    job_dir: str,
+    schema: str = DEFAULT_SCHEMA,
+    every: timedelta | None = None,
+    max_disorder: timedelta | None = None,
 ) -> StreamingQuery:
     """Start dropping the live tables that a stream of ``requests`` names, and logging the drops.
 
     Each batch is a resumable bulk drop. One that is cut short is finished from its saved list, so
-    the log also gets the tables that were gone by the time of the restart.
+    the log also gets the tables that were gone by the time of the restart. A request is served
+    once: a second delivery must not drop the table that its script has rebuilt since.
     """
     log = drop_log(requests.sparkSession, job_dir)
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        dropped = apply_drops(batch, schema, f"{job_dir}/batches/{batch_id}")
+        with computed(batch.select("requested_name")) as names:
+            dropped = apply_drops(names, schema, f"{job_dir}/batches/{batch_id}")
         log.upsert(dropped.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
-    return start_job(requests.select("requested_name"), job_dir, serve, every)
+    calls = requests.select("request_id", "requested_name", "received_at")
+    return start_job(first_deliveries(calls, max_disorder), job_dir, serve, every)

@@ -20,7 +20,7 @@ from tablesweep.operators.timeline import lookahead_index, mark_followed, merge_
 from tablesweep.sources.scratch import scratch_folder
 from tablesweep.sources.stored_table import StoredTable
 from tablesweep.sources.warehouse import Warehouse
-from tablesweep.streaming.runtime import cached, replay_log, start_job
+from tablesweep.streaming.runtime import computed, replay_log, start_job
 
 # A CREATE answers the requests for its table made at most this long before it.
 GRACE = timedelta(hours=1)
@@ -38,7 +38,10 @@ class RebuildAlerts:
     """The job's stored ``alerts``, and the index of ``rebuilds`` that they are judged by."""
 
     def __init__(self, spark: SparkSession, job_dir: str) -> None:
-        self.alerts = StoredTable(spark, f"{job_dir}/alerts", _ALERT_COLUMNS, _still_open)
+        # An answered alert can go for good: the index would answer any later copy of its request.
+        self.alerts = StoredTable(
+            spark, f"{job_dir}/alerts", _ALERT_COLUMNS, _merge_alerts, deleted="followed"
+        )
         self.rebuilds = StoredTable(spark, f"{job_dir}/rebuilds", _INDEX_COLUMNS, _merge_index)
 
     def unanswered(self, due_by: datetime | None = None) -> DataFrame:
@@ -53,7 +56,7 @@ class RebuildAlerts:
         requests = events.filter(F.col("request_id").isNotNull()).select(*_ALERT)
         created = events.filter(F.col("changed_at").isNotNull())
         index = lookahead_index(created, ["table_id"], "changed_at", GRACE)
-        self.rebuilds.upsert(_by_day(index, "period"), batch_id)
+        self.rebuilds.upsert(index.withColumn("day", F.to_date("period")), batch_id)
 
         on_batch_days = F.col("day").isin(_days_affected(events))
         open_alerts = self.alerts.read().filter(on_batch_days).select(*_ALERT)
@@ -68,7 +71,7 @@ class RebuildAlerts:
             same_time_counts=True,
         )
         news = judged.filter(F.col("was_open") == F.col("followed")).drop("was_open")
-        self.alerts.upsert(_by_day(news, "requested_at"), batch_id)
+        self.alerts.upsert(news.withColumn("day", F.to_date("requested_at")), batch_id)
 
 
 def stream_drops_not_rebuilt(
@@ -84,7 +87,7 @@ def stream_drops_not_rebuilt(
     standing = table_ids_by_key(tables, schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(lookup_join(batch, standing, "name_key").drop("name_key")) as events:
+        with computed(lookup_join(batch, standing, "name_key").drop("name_key")) as events:
             store.merge_batch(events, batch_id)
 
     both_logs = keyed_requests(requests, "request_id", "caller", "requested_at").unionByName(
@@ -99,19 +102,13 @@ def _days_affected(events: DataFrame) -> list[date]:
     return events.select(F.explode(times).alias("at")).agg(F.collect_set(F.to_date("at"))).first()[0]
 
 
-def _by_day(rows: DataFrame, at: str) -> DataFrame:
-    """Add and sort by the ``day`` of ``at``, which lets a Parquet scan skip the other days."""
-    return rows.withColumn("day", F.to_date(at)).sortWithinPartitions("day")
-
-
 def _merge_index(entries: DataFrame) -> DataFrame:
     return merge_lookahead_index(entries).sortWithinPartitions("day")
 
 
-def _still_open(rows: DataFrame) -> DataFrame:
-    """An answered alert can go for good: the index would answer any later copy of its request."""
+def _merge_alerts(rows: DataFrame) -> DataFrame:
     merged = rows.groupBy("day", *_ALERT).agg(F.bool_or("followed").alias("followed"))
-    return merged.filter(~F.col("followed")).sortWithinPartitions("day")
+    return merged.sortWithinPartitions("day")
 
 
 def run_stream_drops_not_rebuilt(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tablesweep.operators.matching import keyed_requests
 from tablesweep.sources.scratch import scratch_folder
 from tablesweep.sources.stored_table import StoredTable
 from tablesweep.sources.warehouse import Warehouse
-from tablesweep.streaming.runtime import first_deliveries, replay_log, start_job
+from tablesweep.streaming.runtime import computed, first_deliveries, replay_log, start_job
 
 _COLUMNS = """
     table_id bigint, table_name string, n_requests bigint, first_requested_at timestamp_ntz,
@@ -41,7 +41,8 @@ def stream_drop_plan(
             F.min("requested_at").alias("first_requested_at"),
             F.max("requested_at").alias("last_requested_at"),
         )
-        pending.upsert(names.join(demand, "table_name"), batch_id)
+        with computed(demand):
+            pending.upsert(names.join(demand, "table_name"), batch_id)
 
     calls = keyed_requests(requests, "request_id", "requested_at", "received_at")
     return start_job(first_deliveries(calls, max_disorder), job_dir, upsert, every)

@@ -8,12 +8,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tablesweep.functions.times import duration
+from tablesweep.functions.times import as_utc, duration
 from tablesweep.sources.scratch import scratch_folder
 from tablesweep.sources.warehouse import SCHEMAS, Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The ids seen grow with the log, so they are kept on disk, and a batch saves only those it adds.
+# Any of these that the session sets itself is left as it is.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _MAX_ROWS_PER_FILE = 250_000
 
 
@@ -51,8 +58,12 @@ def first_deliveries(requests: DataFrame, max_disorder: timedelta | None = None)
     """
     if max_disorder is None:
         return requests.dropDuplicates(["request_id"])
-    watermarked = requests.withWatermark("received_at", duration(max_disorder))
-    return watermarked.dropDuplicates(["request_id", "received_at"])
+    return (
+        requests.withColumn("arrival", as_utc("received_at"))
+        .withWatermark("arrival", duration(max_disorder))
+        .dropDuplicates(["request_id", "arrival"])
+        .drop("arrival")
+    )
 
 
 def start_job(
@@ -68,23 +79,27 @@ def start_job(
     trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}
     writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
 
-    # State grows with the log, so it is kept off the heap unless the session says otherwise.
-    # A query takes its own copy of the settings when it starts.
+    # A query copies the session's settings when it starts, so they can be put back at once.
     settings = stream.sparkSession.conf
-    is_unset = settings.get(_STATE_STORE, None) is None
-    if is_unset:
-        settings.set(_STATE_STORE, _ON_DISK)
+    unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
+    for key in unset:
+        settings.set(key, _STATE_SETTINGS[key])
     try:
         return writer.start(checkpointLocation=f"{job_dir}/progress")
     finally:
-        if is_unset:
-            settings.unset(_STATE_STORE)
+        for key in unset:
+            settings.unset(key)
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that is read more than once for as long as it is being handled."""
+def computed(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a whole batch once and keep it while it is being handled.
+
+    A stream saves its state as a side effect of computing a batch. A stateful job must therefore
+    do this even for a batch that it has no use for, such as one already stored before a stop.
+    """
     try:
-        yield batch.persist()
+        batch.persist().write.format("noop").mode("append").save()
+        yield batch
     finally:
         batch.unpersist()
