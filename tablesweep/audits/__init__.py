@@ -1 +1 @@
-"""Reports on the request log. A conditional drop is silent, so these tell what it did and missed."""
+"""Reports on the request log. A drop is silent, so these tell what it did and what it missed."""

@@ -61,7 +61,10 @@ def _with_rivals(instants: DataFrame) -> DataFrame:
     ``run_id`` stands for a call by hand or for several runs, and is a streak of its own.
     """
     at, run = F.col("requested_at"), F.col("run_id")
-    in_stretch = Window.partitionBy(hash_first("name_key", "padded")).orderBy(at)
+    # Only with the hash as a column does Spark see that both windows share one shuffle and sort.
+    stretch_hash, *stretch = hash_first("name_key", "padded")
+    instants = instants.withColumn("stretch_hash", stretch_hash)
+    in_stretch = Window.partitionBy("stretch_hash", *stretch).orderBy(at)
 
     def nearest(shift: str, column: str) -> Column:
         # Only the SQL form of lag and lead can skip nulls.

@@ -115,7 +115,8 @@ def dead_cleanup_calls(
     tables: DataFrame, requests: DataFrame, changes: DataFrame, schema: str = DEFAULT_SCHEMA
 ) -> DataFrame:
     """Per script, the names that it asks for although no such table was ever known to exist."""
-    ever_known = keyed_tables(tables, schema).union(keyed_tables(creations(changes, schema), schema))
+    created = creations(changes, schema).select("table_name")
+    ever_known = keyed_tables(tables, schema).union(created)
     calls = keyed_requests(requests, "script", "run_id", "request_id", "requested_at").filter(
         F.col("script").isNotNull()
     )

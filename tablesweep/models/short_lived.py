@@ -16,7 +16,7 @@ from tablesweep.functions.times import instant
 from tablesweep.operators.events import creations
 from tablesweep.operators.joins import lookup_join
 from tablesweep.operators.matching import keyed_requests
-from tablesweep.operators.timeline import lookahead_index, mark_followed
+from tablesweep.operators.timeline import lookahead_entries, lookahead_index, mark_followed
 from tablesweep.sources.scratch import materialize, scratch_folder
 from tablesweep.sources.warehouse import Warehouse
 
@@ -40,7 +40,7 @@ _EXAMPLE = ("change_id", "table_name", "script", "changed_at")
 def label_short_lived(created: DataFrame, requests: DataFrame) -> DataFrame:
     """The distinct CREATE rows in ``created``, with ``short_lived`` as ``requests`` show it."""
     asked = keyed_requests(requests, "requested_at").withColumnRenamed("name_key", "table_name")
-    index = lookahead_index(asked, ["table_name"], "requested_at", SHORT_LIFE)
+    index = lookahead_index(lookahead_entries(asked, ["table_name"], "requested_at", SHORT_LIFE))
     labeled = mark_followed(
         created.select(*_EXAMPLE),
         index,

@@ -47,7 +47,8 @@ def unusual_cleanup_runs(
 
     usual_size = F.try_divide(others["log_size"], others["runs"])
     size_variance = F.try_divide(others["log_size_squared"], others["runs"]) - usual_size**2
-    departures = {"many_names": (log_size - usual_size) / F.sqrt(size_variance + _MIN_SIZE_VARIANCE)}
+    size_spread = F.sqrt(size_variance + _MIN_SIZE_VARIANCE)
+    departures = {"many_names": (log_size - usual_size) / size_spread}
     for name in ("new_names", "new_tables"):
         usual_share = (others[name] + 1) / (others["names"] + 2)
         departures[name] = _excess_share(traits[name], traits["names"], usual_share)

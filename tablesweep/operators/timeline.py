@@ -89,14 +89,10 @@ def _rows_between_cuts(
     return located.select(*keys, event, F.explode(F.when(~is_cut, F.array("slice"))).alias("slice"))
 
 
-def lookahead_index(
+def lookahead_entries(
     events: DataFrame, keys: Sequence[str], at: str, horizon: timedelta
 ) -> DataFrame:
-    """All that :func:`mark_followed` needs to know of ``events``.
-
-    Time is divided into periods as long as ``horizon``. Per key and ``period`` the index holds
-    ``last_at``, the period's last event, and ``next_at``, the first event of the next period.
-    """
+    """What ``events`` add to a :func:`lookahead_index` with periods as long as ``horizon``."""
     period, time = F.col("period"), F.col(at)
     no_time = F.lit(None).cast("timestamp_ntz")
     entries = F.array(
@@ -108,11 +104,15 @@ def lookahead_index(
         ),
     )
     dated = events.select(*keys, at, period_start(at, horizon).alias("period"))
-    return merge_lookahead_index(dated.select(*keys, F.inline(entries)))
+    return dated.select(*keys, F.inline(entries))
 
 
-def merge_lookahead_index(entries: DataFrame) -> DataFrame:
-    """Reduce the union of several indexes to the index of all their events."""
+def lookahead_index(entries: DataFrame) -> DataFrame:
+    """Reduce entries, or earlier indexes, to all that :func:`mark_followed` needs to know.
+
+    Per key and ``period`` that is ``last_at``, the period's last event, and ``next_at``, the first
+    event of the next period.
+    """
     return entries.groupBy(*entries.drop("last_at", "next_at").columns).agg(
         F.max("last_at").alias("last_at"), F.min("next_at").alias("next_at")
     )

@@ -2,7 +2,7 @@
 
 A stream-to-stream join would have to discard whatever comes after its watermark. This job keeps
 two stored tables instead: the open alerts, and an index with two times per table and hour in which
-it was created. A batch reads only the days of either that its own rows fall on.
+it was created. Both are sorted by day, and a batch reads only the days that its own rows touch.
 """
 
 from datetime import date, datetime, timedelta
@@ -16,7 +16,7 @@ from tablesweep.functions.times import instant, interval
 from tablesweep.operators.events import creations
 from tablesweep.operators.joins import lookup_join
 from tablesweep.operators.matching import keyed_requests, keyed_tables, table_ids_by_key
-from tablesweep.operators.timeline import lookahead_index, mark_followed, merge_lookahead_index
+from tablesweep.operators.timeline import lookahead_entries, lookahead_index, mark_followed
 from tablesweep.sources.scratch import scratch_folder
 from tablesweep.sources.stored_table import StoredTable
 from tablesweep.sources.warehouse import Warehouse
@@ -28,7 +28,7 @@ GRACE = timedelta(hours=1)
 _ALERT = ("request_id", "table_id", "caller", "requested_at")
 _ALERT_COLUMNS = """
     day date, request_id bigint, table_id bigint, caller string, requested_at timestamp_ntz,
-    followed boolean"""
+    answered boolean"""
 _INDEX_COLUMNS = """
     day date, table_id bigint, period timestamp_ntz, last_at timestamp_ntz,
     next_at timestamp_ntz"""
@@ -40,7 +40,7 @@ class RebuildAlerts:
     def __init__(self, spark: SparkSession, job_dir: str) -> None:
         # An answered alert can go for good: the index would answer any later copy of its request.
         self.alerts = StoredTable(
-            spark, f"{job_dir}/alerts", _ALERT_COLUMNS, _merge_alerts, deleted="followed"
+            spark, f"{job_dir}/alerts", _ALERT_COLUMNS, _merge_alerts, deleted="answered"
         )
         self.rebuilds = StoredTable(spark, f"{job_dir}/rebuilds", _INDEX_COLUMNS, _merge_index)
 
@@ -53,25 +53,25 @@ class RebuildAlerts:
 
     def merge_batch(self, events: DataFrame, batch_id: int) -> None:
         """Raise alerts for the batch's requests, and withdraw those that its CREATEs answer."""
-        requests = events.filter(F.col("request_id").isNotNull()).select(*_ALERT)
         created = events.filter(F.col("changed_at").isNotNull())
-        index = lookahead_index(created, ["table_id"], "changed_at", GRACE)
-        self.rebuilds.upsert(index.withColumn("day", F.to_date("period")), batch_id)
+        entries = lookahead_entries(created, ["table_id"], "changed_at", GRACE)
+        self.rebuilds.upsert(entries.withColumn("day", F.to_date("period")), batch_id)
 
         on_batch_days = F.col("day").isin(_days_affected(events))
-        open_alerts = self.alerts.read().filter(on_batch_days).select(*_ALERT)
+        open_alerts = self.alerts.read().filter(on_batch_days)
+        requests = events.filter(F.col("request_id").isNotNull())
+        candidates = open_alerts.select(*_ALERT, F.lit(True).alias("is_open")).union(
+            requests.select(*_ALERT, F.lit(False))
+        )
+        index = self.rebuilds.read().filter(on_batch_days)
         judged = mark_followed(
-            open_alerts.withColumn("was_open", F.lit(True)).unionByName(
-                requests.withColumn("was_open", F.lit(False))
-            ),
-            self.rebuilds.read().filter(on_batch_days),
-            ["table_id"],
-            "requested_at",
-            GRACE,
-            same_time_counts=True,
+            candidates, index, ["table_id"], "requested_at", GRACE, same_time_counts=True
+        )
+        is_open, answered = F.col("is_open"), F.col("followed")
+        news = judged.filter((is_open & answered) | (~is_open & ~answered)).select(
+            F.to_date("requested_at").alias("day"), *_ALERT, answered.alias("answered")
         )
-        news = judged.filter(F.col("was_open") == F.col("followed")).drop("was_open")
-        self.alerts.upsert(news.withColumn("day", F.to_date("requested_at")), batch_id)
+        self.alerts.upsert(news, batch_id)
 
 
 def stream_drops_not_rebuilt(
@@ -99,15 +99,16 @@ def stream_drops_not_rebuilt(
 def _days_affected(events: DataFrame) -> list[date]:
     """The dates of the batch's requests and of all requests that its CREATEs could answer."""
     times = F.array("requested_at", "changed_at", F.col("changed_at") - interval(GRACE))
-    return events.select(F.explode(times).alias("at")).agg(F.collect_set(F.to_date("at"))).first()[0]
+    days = events.select(F.explode(times).alias("at")).agg(F.collect_set(F.to_date("at")))
+    return days.first()[0]
 
 
 def _merge_index(entries: DataFrame) -> DataFrame:
-    return merge_lookahead_index(entries).sortWithinPartitions("day")
+    return lookahead_index(entries).sortWithinPartitions("day")
 
 
 def _merge_alerts(rows: DataFrame) -> DataFrame:
-    merged = rows.groupBy("day", *_ALERT).agg(F.bool_or("followed").alias("followed"))
+    merged = rows.groupBy("day", *_ALERT).agg(F.bool_or("answered").alias("answered"))
     return merged.sortWithinPartitions("day")
 
 

@@ -15,8 +15,8 @@ NAMES = [f"T{i}" for i in range(40)] + [
 ]
 MISSPELLED = [
     *(None, "", "\t\r\n", " ", " t2", "t3\n", "x.t4", "x.y.t5", "t6.", '"t7"', '""', '"'),
-    *(' "t8"', "t%", "straße", "ſtrasse", "t😁", "😀", "aaab", "ba", "v1", "only_lower", "l" * 299),
-    *("elsewhere", "never", "l" * 4000),
+    *(' "t8"', "t%", "straße", "ſtrasse", "t😁", "😀", "aaab", "ba", "v1", "only_lower"),
+    *("l" * 299, "elsewhere", "never", "l" * 4000),
 ]
 OWNERS = [OWNER, "STAGING", "recommendation"]
 FOLDERS = [None, "", "/w/a", "/w/a/", "/w/a//", "/w/ab", "/w/A", "/w/a/d=1", "/w//a", "rel", "/é"]
@@ -67,7 +67,8 @@ def _tables(rng):
 def _views(rng):
     def source():
         name = rng.choice([f"V{rng.randrange(25)}"] * 3 + [rng.choice(NAMES), "IDLE0", None])
-        return rng.choice([{"owner": rng.choice([OWNER] * 6 + [None]), "object_name": name}] * 9 + [None])
+        entry = {"owner": rng.choice([OWNER] * 6 + [None]), "object_name": name}
+        return rng.choice([entry] * 9 + [None])
 
     lists = [None, [], *([source() for _ in range(rng.randint(1, 4))] for _ in range(48))]
     lists[2].append({"owner": OWNER, "object_name": "HOT"})
@@ -90,9 +91,8 @@ def _files(rng, tables):
 
 def _time(rng):
     step = rng.choice([timedelta(seconds=5), timedelta(minutes=30)])
-    return after(hours=rng.choice([0, 22])) + step * rng.randrange(60) + timedelta(
-        microseconds=rng.choice([0, 0, 0, 1, -1])
-    )
+    on_boundary = after(hours=rng.choice([0, 22])) + step * rng.randrange(60)
+    return on_boundary + timedelta(microseconds=rng.choice([0, 0, 0, 1, -1]))
 
 
 def _origin(rng):

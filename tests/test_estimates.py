@@ -30,7 +30,8 @@ def read(data_dir, name, *columns):
 
 
 def stored_names(data_dir):
-    return {name for who, name in read(data_dir, "all_tables", "owner", "table_name") if who == OWNER}
+    tables = read(data_dir, "all_tables", "owner", "table_name")
+    return {name for owner, name in tables if owner == OWNER}
 
 
 def test_the_prescreen_loses_no_match_and_passes_few_misses(spark, data_dir):

@@ -39,7 +39,7 @@ def test_only_ascii_letters_digits_and_underscores_are_plain():
     [
         ("sCores", "recommendation", [1]),
         ("scores", "staging", [2]),
-        *((name, OWNER, []) for name in (" scores", "score_", "sc%", "straße", "visits", "", None)),
+        *((name, OWNER, []) for name in (" scores", "score_", "s%", "straße", "visits", "", None)),
     ],
 )
 def test_one_name_is_found_by_equality_and_always_counted(spark, name, schema, found):

@@ -7,7 +7,10 @@ from statistics import fmean
 import pyarrow.parquet as pq
 import pytest
 
-from tablesweep.models.forgotten_tables import forgotten_scratch_tables, run_forgotten_scratch_tables
+from tablesweep.models.forgotten_tables import (
+    forgotten_scratch_tables,
+    run_forgotten_scratch_tables,
+)
 from tablesweep.models.short_lived import (
     DEFAULT_CUTOFF,
     SHORT_LIFE,
@@ -111,8 +114,9 @@ def test_planted_runs_are_flagged_and_habits_are_not(spark):
     runs[103] = ("first_run.sql", [f"gold_{i}" for i in range(9)])
     runs[104] = ("build.sql", [None, ""])
     calls = [(run, script, name) for run, (script, names) in runs.items() for name in names]
-    requests = [request(i, n, run_id=run, script=script) for i, (run, script, n) in enumerate(calls)]
-    tables = frame(spark, [table(i, f"GOLD_{i}", num_rows=i or None) for i in range(9)], "all_tables")
+    requests = [request(i, name, run_id=run, script=s) for i, (run, s, name) in enumerate(calls)]
+    gold = [table(i, f"GOLD_{i}", num_rows=i or None) for i in range(9)]
+    tables = frame(spark, gold, "all_tables")
 
     report = unusual_cleanup_runs(tables, frame(spark, requests * 2, "drop_requests")).collect()
     assert sorted(row.run_id for row in report) == sorted(runs)

@@ -124,7 +124,7 @@ def test_an_alert_is_withdrawn_by_a_late_create_and_stays_so(spark, requests, ch
     assert alerts() == [2]
 
 
-def test_bounded_disorder_frees_state_and_still_counts_late_calls(spark, requests, job_dir, set_conf):
+def test_bounded_disorder_frees_state_and_counts_late_calls(spark, requests, job_dir, set_conf):
     set_conf("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
     first = request(1, "a")
     for rows in (
@@ -173,12 +173,12 @@ def test_live_drops_are_logged_once_despite_crashes(
     assert bag(log) == {("A", 0): 1, ("B", 0): 1, ("C", 1): 1}
 
 
-def test_a_redelivered_request_does_not_drop_the_rebuilt_table(spark, new_schema, requests, job_dir):
+def test_a_redelivered_request_spares_the_rebuilt_table(spark, new_schema, requests, job_dir):
     schema = new_schema()
-    for call, left in [(request(1, "a"), set()), (request(1, "a"), {"A"}), (request(2, "a"), set())]:
+    for request_id, left in [(1, set()), (1, {"A"}), (2, set())]:
         if not live_tables(spark, schema):
             create_tables(spark, schema, "a")
-        requests.deliver([call])
+        requests.deliver([request(request_id, "a")])
         stream_apply_drops(requests.stream(), job_dir, schema).awaitTermination()
         assert live_tables(spark, schema) == left
 

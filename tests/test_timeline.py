@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesweep.operators import timeline
-from tablesweep.operators.timeline import lookahead_index, mark_followed, with_neighbor
+from tablesweep.operators.timeline import (
+    lookahead_entries,
+    lookahead_index,
+    mark_followed,
+    with_neighbor,
+)
 from tests.support import bag, frame, largest_partition_share
 
 
@@ -57,7 +62,8 @@ def test_the_index_answers_like_a_range_join(spark, same_time_counts):
         return any(timedelta(0) <= w <= horizon and (same_time_counts or bool(w)) for w in waits)
 
     rows, events, columns = some(400), some(50), "key string, at timestamp_ntz"
-    index = lookahead_index(frame(spark, events, columns), ["key"], "at", horizon)
+    entries = lookahead_entries(frame(spark, events, columns), ["key"], "at", horizon)
+    index = lookahead_index(entries)
     marked = mark_followed(
         frame(spark, rows, columns), index, ["key"], "at", horizon, same_time_counts
     )
