@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesweep.functions.names import DEFAULT_SCHEMA, in_schema
+from tablesweep.operators.joins import shuffle_partitions
 from tablesweep.operators.matching import keyed_requests, keyed_tables
+from tablesweep.sources.scratch import materialize
 from tablesweep.sources.warehouse import Warehouse
 
 
@@ -19,30 +21,42 @@ def suggest_intended_tables(
     """
     names = tables.filter(in_schema(schema)).select("table_id", "table_name")
     longest_name = names.agg(F.max(F.length("table_name"))).scalar()
-    missed = (
+    missed = materialize(
         keyed_requests(requests, "request_id")
         .groupBy("name_key")
-        .agg(F.count_distinct("request_id").alias("n_requests"))
+        .agg(F.min("request_id").alias("key_id"), F.countDistinct("request_id").alias("n_requests"))
         .join(keyed_tables(tables, schema), "name_key", "left_anti")
-        .filter(F.length("name_key") <= longest_name + 1)
     )
+    within_reach = missed.filter(F.length("name_key") <= longest_name + 1)
+
     key_gap, table_gap = F.col("key_gap"), F.col("table_gap")
-    return (
-        _deletions(missed, "name_key", "key_gap")
+    candidates = (
+        _deletions(within_reach, "key_id", "name_key", "key_gap")
         # Spark sizes a side as it was before exploding, and would broadcast far too much.
-        .join(_deletions(names, "table_name", "table_gap").hint("merge"), "rest_hash")
+        .join(_deletions(names, "table_id", "table_name", "table_gap").hint("merge"), "rest_hash")
         .filter((key_gap == table_gap) | (key_gap == 0) | (table_gap == 0))
+        .select("key_id", "table_id")
+        .distinct()
+    )
+    return (
+        candidates.join(missed, "key_id")
+        .join(names, "table_id")
         .filter(F.levenshtein("name_key", "table_name", threshold=1) == 1)
         .select("name_key", "table_id", "table_name", "n_requests")
-        .distinct()
     )
 
 
-def _deletions(rows: DataFrame, name: str, gap: str) -> DataFrame:
-    """Each row once per character of ``name`` left out, at ``gap``, and once whole (``gap`` 0)."""
+def _deletions(rows: DataFrame, row_id: str, name: str, gap: str) -> DataFrame:
+    """A hash of ``name`` without the character at each ``gap``, and of all of it at ``gap`` 0.
+
+    Rows multiply by the length of their names here, so they are spread out first and keep no text.
+    """
     rest = F.when(F.col(gap) == 0, F.col(name)).otherwise(F.overlay(name, F.lit(""), gap, 1))
-    gaps = F.explode(F.sequence(F.lit(0), F.length(name)))
-    return rows.withColumn(gap, gaps).withColumn("rest_hash", F.xxhash64(rest))
+    return (
+        rows.repartition(shuffle_partitions(rows.sparkSession), row_id)
+        .withColumn(gap, F.explode(F.sequence(F.lit(0), F.length(name))))
+        .select(row_id, gap, F.xxhash64(rest).alias("rest_hash"))
+    )
 
 
 def run_suggest_intended_tables(spark: SparkSession, data_dir: str) -> DataFrame:

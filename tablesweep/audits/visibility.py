@@ -34,9 +34,11 @@ def tables_exist_for_caller(
     # would pair nearly every account with nearly every table.
     asked = matched.filter(F.col("table_id").isNotNull() & ~is_owner).select("caller", "table_id")
     held = names_held(asked.select("caller").distinct(), role_members)
+    # Grants compress so well that their size on disk would pass a very large broadcast.
+    grantees = grants.select("table_id", "grantee").distinct().hint("merge")
     granted = (
         lookup_join(asked.distinct(), held, "caller", sample_from=asked)
-        .join(grants.select("table_id", "grantee").distinct(), ["table_id", "grantee"], "left_semi")
+        .join(grantees, ["table_id", "grantee"], "left_semi")
         .select("caller", "table_id", F.lit(True).alias("granted"))
         .distinct()
     )

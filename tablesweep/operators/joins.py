@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key is hot from about this many rows on, judged by a sample of this share of the rows.
@@ -34,7 +34,7 @@ def lookup_join(
     if not hot:
         return rows.join(lookup, keys, how)
 
-    n_salts = max(64, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_salts = max(64, shuffle_partitions(rows.sparkSession))
     is_hot = F.xxhash64(*keys).isin(hot)
     # The partition number separates exact copies. Unlike rand(), it is the same in a retried task.
     own_salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(n_salts))
@@ -46,6 +46,11 @@ def lookup_join(
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

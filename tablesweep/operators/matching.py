@@ -5,7 +5,9 @@ catalog as listed by :func:`tablesweep.catalog.listing.table_inventory`. Its val
 as stored, so a table whose stored name holds a-z matches no request.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesweep.functions.names import (
@@ -46,29 +48,43 @@ def table_ids_by_key(tables: DataFrame, schema: str) -> DataFrame:
 
 def find_tables(tables: DataFrame, name: str | None, schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """The inventory rows that a request for ``name`` would drop. Both tests reach the scan."""
-    key = ascii_upper(F.lit(name or None).cast("string"))
-    return tables.filter(in_schema(schema) & (F.col("table_name") == key))
+    return tables.filter(in_schema(schema) & (F.col("table_name") == _literal_key(name)))
 
 
 def count_tables(tables: DataFrame, name: str | None, schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """Always one row: ``n_tables``, the number of tables that ``name`` matches."""
-    return find_tables(tables, name, schema).agg(F.count("*").alias("n_tables"))
+    return count_tables_for_each(tables, [name], schema).select("n_tables")
 
 
-def count_tables_per_request(
-    tables: DataFrame, requests: DataFrame, schema: str = DEFAULT_SCHEMA
+def count_tables_for_each(
+    tables: DataFrame, names: Sequence[str | None], schema: str = DEFAULT_SCHEMA
 ) -> DataFrame:
-    """Add ``n_tables`` to every request row: :func:`count_tables` in one pass for all names."""
-    counts = keyed_tables(tables, schema).groupBy("name_key").agg(F.count("*").alias("n_tables"))
-    counted = lookup_join(requests.withColumn("name_key", name_key()), counts, "name_key", "left")
-    return counted.select(*requests.columns, F.coalesce("n_tables", F.lit(0)).alias("n_tables"))
+    """``call_no``, from 1, ``requested_name`` and ``n_tables`` for each of a handful of names.
+
+    One filtered scan answers them all. For a whole table of names, use :func:`tables_exist`.
+    """
+    stored_name = F.col("table_name")
+    answers = [
+        F.struct(
+            F.lit(call_no).alias("call_no"),
+            F.lit(name).cast("string").alias("requested_name"),
+            F.count_if(stored_name == _literal_key(name)).alias("n_tables"),
+        )
+        for call_no, name in enumerate(names, 1)
+    ]
+    matches = tables.filter(in_schema(schema) & stored_name.isin(*map(_literal_key, names)))
+    return matches.agg(F.array(*answers).alias("answers")).select(F.inline("answers"))
 
 
 def tables_exist(tables: DataFrame, requests: DataFrame, schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """Add ``table_exists``, never null, to every request row."""
-    return count_tables_per_request(tables, requests, schema).select(
-        *requests.columns, (F.col("n_tables") > 0).alias("table_exists")
-    )
+    names = keyed_tables(tables, schema).distinct().withColumn("table_exists", F.lit(True))
+    checked = lookup_join(requests.withColumn("name_key", name_key()), names, "name_key", "left")
+    return checked.select(*requests.columns, "table_exists").fillna({"table_exists": False})
+
+
+def _literal_key(name: str | None) -> Column:
+    return ascii_upper(F.lit(name or None).cast("string"))
 
 
 def run_normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
