@@ -1,6 +1,7 @@
 """The command line: ``python -m tablesweep --help``."""
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,10 @@ def _apply(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    JOBS[options.job](spark, options.data_dir).write.parquet(options.out_dir)
+    job = JOBS[options.job]
+    # The jobs that read only the requests are the same for every schema.
+    scope = {"schema": options.schema} if "schema" in inspect.signature(job).parameters else {}
+    job(spark, options.data_dir, **scope).write.parquet(options.out_dir)
 
 
 def _print_tables(tables: DataFrame) -> None:
@@ -61,14 +65,14 @@ def _parser() -> argparse.ArgumentParser:
     apply.add_argument("--dry-run", action="store_true", help="only print what would be dropped")
     apply.set_defaults(command=_apply)
 
-    for live_command in (listing, drop, apply):
-        live_command.add_argument("--schema", default=DEFAULT_SCHEMA)
-
     run = commands.add_parser("run", help="write a report on a catalog snapshot and its logs")
     run.add_argument("job", choices=JOBS, metavar="job", help="one of: %(choices)s")
     run.add_argument("data_dir", help="the folder of the input tables")
     run.add_argument("out_dir", help="a new folder for the result, as Parquet")
     run.set_defaults(command=_run)
+
+    for command in (listing, drop, apply, run):
+        command.add_argument("--schema", default=DEFAULT_SCHEMA, help="default: %(default)s")
     return parser
 
 

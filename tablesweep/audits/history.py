@@ -66,13 +66,17 @@ def table_lifetimes(
     )
 
 
-def run_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_call_outcomes(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
     """Work out which logged requests dropped a table and which did nothing."""
     warehouse = Warehouse(spark, data_dir)
-    return call_outcomes(warehouse.tables, warehouse.requests, warehouse.changes)
+    return call_outcomes(warehouse.tables, warehouse.requests, warehouse.changes, schema)
 
 
-def run_table_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_table_lifetimes(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
     """Show how long each created table lived and what ended it."""
     warehouse = Warehouse(spark, data_dir)
-    return table_lifetimes(warehouse.requests, warehouse.changes)
+    return table_lifetimes(warehouse.requests, warehouse.changes, schema)

@@ -132,18 +132,24 @@ def dead_cleanup_calls(
     )
 
 
-def run_explain_missed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_explain_missed_requests(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
     """Give the reason for each logged request that would silently do nothing."""
     warehouse = Warehouse(spark, data_dir)
-    return explain_missed_requests(warehouse.tables, warehouse.views, warehouse.requests)
+    return explain_missed_requests(warehouse.tables, warehouse.views, warehouse.requests, schema)
 
 
-def run_unreachable_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_unreachable_tables(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
     """List the tables that no request can drop because of their stored case."""
-    return unreachable_tables(Warehouse(spark, data_dir).tables)
+    return unreachable_tables(Warehouse(spark, data_dir).tables, schema)
 
 
-def run_dead_cleanup_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_dead_cleanup_calls(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
     """Find the calls in scripts that can never have dropped anything."""
     warehouse = Warehouse(spark, data_dir)
-    return dead_cleanup_calls(warehouse.tables, warehouse.requests, warehouse.changes)
+    return dead_cleanup_calls(warehouse.tables, warehouse.requests, warehouse.changes, schema)

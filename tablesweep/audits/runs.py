@@ -39,7 +39,9 @@ def cleanup_run_report(
     )
 
 
-def run_cleanup_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_cleanup_run_report(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
     """Summarize what each logged script run asked to drop."""
     warehouse = Warehouse(spark, data_dir)
-    return cleanup_run_report(warehouse.tables, warehouse.requests)
+    return cleanup_run_report(warehouse.tables, warehouse.requests, schema)

@@ -59,7 +59,9 @@ def _deletions(rows: DataFrame, row_id: str, name: str, gap: str) -> DataFrame:
     )
 
 
-def run_suggest_intended_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_suggest_intended_tables(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
     """Suggest existing tables one edit away from each logged name that matches nothing."""
     warehouse = Warehouse(spark, data_dir)
-    return suggest_intended_tables(warehouse.tables, warehouse.requests)
+    return suggest_intended_tables(warehouse.tables, warehouse.requests, schema)

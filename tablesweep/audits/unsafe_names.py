@@ -29,7 +29,9 @@ def unsafe_name_audit(
     )
 
 
-def run_unsafe_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_unsafe_name_audit(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
     """Find logged requests whose raw text could break or alter an unquoted drop statement."""
     warehouse = Warehouse(spark, data_dir)
-    return unsafe_name_audit(warehouse.tables, warehouse.requests)
+    return unsafe_name_audit(warehouse.tables, warehouse.requests, schema)

@@ -65,9 +65,11 @@ def names_held(callers: DataFrame, role_members: DataFrame) -> DataFrame:
     return held.select("origin", "node").toDF("caller", "grantee")
 
 
-def run_tables_exist_for_caller(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_tables_exist_for_caller(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
     """Expose the logged requests that do nothing only because the caller cannot see the table."""
     warehouse = Warehouse(spark, data_dir)
     return tables_exist_for_caller(
-        warehouse.tables, warehouse.grants, warehouse.role_members, warehouse.requests
+        warehouse.tables, warehouse.grants, warehouse.role_members, warehouse.requests, schema
     )

@@ -39,7 +39,7 @@ class PurgeableInventory:
 
 
 def run_purge_stored_inventory(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA, job_dir: str | None = None
 ) -> DataFrame:
     """Store the snapshot, remove the requested tables from it and return what is left.
 
@@ -48,7 +48,7 @@ def run_purge_stored_inventory(
     warehouse = Warehouse(spark, data_dir)
     inventory = PurgeableInventory(spark, job_dir or scratch_folder(spark, "purged-inventory"))
     inventory.start_from(warehouse.tables)
-    inventory.purge(warehouse.requests)
-    if inventory.purge(warehouse.requests):
+    inventory.purge(warehouse.requests, schema)
+    if inventory.purge(warehouse.requests, schema):
         raise RuntimeError("the inventory or the requests changed while the purge was running")
     return inventory.tables.read().select("table_id", "owner", "table_name", "table_type", "folder")

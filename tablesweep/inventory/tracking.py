@@ -43,8 +43,8 @@ class TrackedInventory:
     def start_from(self, snapshot: DataFrame) -> None:
         """Store ``snapshot`` as the inventory, unless there is one already."""
         if not self.stored.exists():
-            rows = snapshot.select(*TABLE_KEY, F.lit(True).alias("present"), "created_at")
-            self.stored.upsert(self.stored.read().unionByName(rows, allowMissingColumns=True))
+            present = F.lit(True).alias("present")
+            self.stored.upsert(snapshot.select(*TABLE_KEY, present, "created_at"))
 
     def merge(self, events: DataFrame) -> None:
         """Insert, update and remove tables by a load of events, in one repeatable, atomic write."""
@@ -83,6 +83,7 @@ def _received_in(log: DataFrame, load: Load) -> DataFrame:
 def run_refresh_inventory(
     spark: SparkSession,
     data_dir: str,
+    schema: str = DEFAULT_SCHEMA,
     job_dir: str | None = None,
     loads: Sequence[Load] = DEFAULT_LOADS,
 ) -> DataFrame:
@@ -93,5 +94,5 @@ def run_refresh_inventory(
     for load in loads:
         requests = _received_in(warehouse.requests, load)
         changes = _received_in(warehouse.changes, load)
-        inventory.merge(table_events(requests, changes, DEFAULT_SCHEMA))
+        inventory.merge(table_events(requests, changes, schema))
     return inventory.present_tables()

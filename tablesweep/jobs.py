@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tablesweep.audits import (
     contention,
@@ -20,7 +20,7 @@ from tablesweep.operators import matching, prescreen
 from tablesweep.plans import approval, candidates, drop_plan, foreign_keys, storage, views
 from tablesweep.streaming import hourly_requests, inventory, not_rebuilt, pending_drops
 
-JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__.removeprefix("run_"): job
     for job in (
         matching.run_normalize_names,

@@ -34,12 +34,16 @@ def forgotten_scratch_tables(
 
 
 def run_forgotten_scratch_tables(
-    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    schema: str = DEFAULT_SCHEMA,
+    cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Find the tables created since ``cutoff`` that look like scratch tables and were left."""
     warehouse = Warehouse(spark, data_dir)
     return forgotten_scratch_tables(
-        run_predict_short_lived_tables(spark, data_dir, cutoff),
+        run_predict_short_lived_tables(spark, data_dir, schema, cutoff),
         warehouse.requests.filter(F.col("requested_at") >= instant(cutoff)),
         warehouse.changes.filter(F.col("changed_at") >= instant(cutoff)),
+        schema,
     )

@@ -101,14 +101,15 @@ def _with_groups(created: DataFrame) -> DataFrame:
 def run_predict_short_lived_tables(
     spark: SparkSession,
     data_dir: str,
+    schema: str = DEFAULT_SCHEMA,
     cutoff: datetime = DEFAULT_CUTOFF,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Train on the logs before ``cutoff``, store the model, and score every later CREATE."""
     warehouse = Warehouse(spark, data_dir)
     model = materialize(
-        train_short_lived(warehouse.changes, warehouse.requests, cutoff),
+        train_short_lived(warehouse.changes, warehouse.requests, cutoff, schema),
         model_dir or scratch_folder(spark, "short-lived-model"),
     )
-    created = creations(warehouse.changes, DEFAULT_SCHEMA)
+    created = creations(warehouse.changes, schema)
     return predict_short_lived_tables(model, created.filter(F.col("changed_at") >= instant(cutoff)))

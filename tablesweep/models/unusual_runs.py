@@ -1,8 +1,8 @@
 """Flag script runs whose drop requests depart from what that script usually asks for.
 
-A run is compared with the script's *other* runs, so it cannot make itself look normal. Each
-departure is given in standard deviations, and only an excess counts, since asking for less
-destroys nothing.
+A run is compared with the script's *other* runs, so it cannot make itself look normal. A repeat of
+it can, so run this job between two runs of the scripts. Each departure is given in standard
+deviations, and only an excess counts, since asking for less destroys nothing.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -103,7 +103,9 @@ def _excess_share(count: Column, total: Column, usual: Column) -> Column:
     return F.when(share > usual, F.sqrt(2 * independent * divergence))
 
 
-def run_unusual_cleanup_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_unusual_cleanup_runs(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
     """Score every logged script run against the script's usual drop requests."""
     warehouse = Warehouse(spark, data_dir)
-    return unusual_cleanup_runs(warehouse.tables, warehouse.requests)
+    return unusual_cleanup_runs(warehouse.tables, warehouse.requests, schema)

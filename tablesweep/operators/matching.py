@@ -93,13 +93,16 @@ def run_normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_names(requests.select("request_id", "requested_name"))
 
 
-def run_find_tables(spark: SparkSession, data_dir: str, name: str = "Tmp_User_Scores") -> DataFrame:
+def run_find_tables(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA, name: str = "Tmp_User_Scores"
+) -> DataFrame:
     """Look one name up in the snapshot and show the table that it would drop."""
     tables = Warehouse(spark, data_dir).tables
-    return find_tables(tables, name).select("table_id", "owner", "table_name")
+    return find_tables(tables, name, schema).select("table_id", "owner", "table_name")
 
 
-def run_tables_exist(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_tables_exist(spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """Tell for every logged request whether its table is in the snapshot."""
     warehouse = Warehouse(spark, data_dir)
-    return tables_exist(warehouse.tables, warehouse.requests.select("request_id", "requested_name"))
+    requests = warehouse.requests.select("request_id", "requested_name")
+    return tables_exist(warehouse.tables, requests, schema)

@@ -63,10 +63,10 @@ def _bit(word_no: int) -> Column:
 
 
 def run_prescreen_requests(
-    spark: SparkSession, data_dir: str, summary_dir: str | None = None
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA, summary_dir: str | None = None
 ) -> DataFrame:
     """Store a summary of the snapshot's names and screen every request by the summary alone."""
     warehouse = Warehouse(spark, data_dir)
     summary_dir = summary_dir or scratch_folder(spark, "name-summary")
-    summary = materialize(summarize_names(warehouse.tables), summary_dir)
+    summary = materialize(summarize_names(warehouse.tables, schema), summary_dir)
     return prescreen_requests(summary, warehouse.requests)

@@ -61,7 +61,9 @@ def approve_drop_plan(
     )
 
 
-def run_approve_drop_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_approve_drop_plan(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
     """Decide which requested drops can go ahead without harm, in what order, and why not."""
     warehouse = Warehouse(spark, data_dir)
     return approve_drop_plan(
@@ -70,4 +72,5 @@ def run_approve_drop_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.changes,
         warehouse.views,
         warehouse.foreign_keys,
+        schema,
     )

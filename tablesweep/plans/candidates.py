@@ -51,6 +51,7 @@ def cleanup_candidates(
 def run_cleanup_candidates(
     spark: SparkSession,
     data_dir: str,
+    schema: str = DEFAULT_SCHEMA,
     snapshot_at: datetime = datetime(2025, 3, 1),
     idle_days: int = 90,
 ) -> DataFrame:
@@ -63,4 +64,5 @@ def run_cleanup_candidates(
         warehouse.views,
         warehouse.foreign_keys,
         idle_before=snapshot_at - timedelta(days=idle_days),
+        schema=schema,
     )

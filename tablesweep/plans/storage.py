@@ -8,6 +8,7 @@ their directories, of which there are far fewer.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesweep.functions.names import DEFAULT_SCHEMA
 from tablesweep.functions.paths import depth, folder_key, leading_parts, parent
 from tablesweep.operators.joins import lookup_join
 from tablesweep.plans.drop_plan import logged_plan
@@ -107,20 +108,28 @@ def with_enclosing_folders(rows: DataFrame, tables: DataFrame) -> DataFrame:
     )
 
 
-def run_space_freed_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_space_freed_by_plan(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
     """Report the storage that each requested drop frees, and what external tables keep."""
     warehouse = Warehouse(spark, data_dir)
-    plan = logged_plan(warehouse, "table_name", "table_type", "folder")
+    plan = logged_plan(warehouse, schema, "table_name", "table_type", "folder")
     return space_freed_by_plan(plan, warehouse.files)
 
 
-def run_files_left_behind(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_files_left_behind(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
     """List the files that no table would own after the requested drops."""
     warehouse = Warehouse(spark, data_dir)
-    return files_left_behind(logged_plan(warehouse, "table_type", "folder"), warehouse.files)
+    plan = logged_plan(warehouse, schema, "table_type", "folder")
+    return files_left_behind(plan, warehouse.files)
 
 
-def run_shared_folder_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_shared_folder_hazards(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
     """Warn where a requested purge would destroy the files of a table that is meant to stay."""
-    plan = logged_plan(Warehouse(spark, data_dir), "owner", "table_name", "table_type", "folder")
+    warehouse = Warehouse(spark, data_dir)
+    plan = logged_plan(warehouse, schema, "owner", "table_name", "table_type", "folder")
     return shared_folder_hazards(plan)

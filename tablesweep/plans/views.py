@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesweep.functions.names import DEFAULT_SCHEMA
 from tablesweep.operators.graphs import fewest_links
 from tablesweep.operators.joins import lookup_join
 from tablesweep.plans.drop_plan import logged_plan
@@ -32,7 +33,10 @@ def views_broken_by_plan(plan: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
-def run_views_broken_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_views_broken_by_plan(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
     """Show which views each requested drop would break."""
     warehouse = Warehouse(spark, data_dir)
-    return views_broken_by_plan(logged_plan(warehouse, "owner", "table_name"), warehouse.views)
+    plan = logged_plan(warehouse, schema, "owner", "table_name")
+    return views_broken_by_plan(plan, warehouse.views)

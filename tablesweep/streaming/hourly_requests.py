@@ -58,10 +58,12 @@ def _add_up(rows: DataFrame) -> DataFrame:
     return rows.groupBy("hour_start", "caller").agg(*(F.sum(name).alias(name) for name in counts))
 
 
-def run_stream_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_hourly_requests(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
     """Stream the whole request log into new hourly counts and return them."""
     warehouse = Warehouse(spark, data_dir)
     job_dir = scratch_folder(spark, "hourly-requests")
     requests = replay_log(warehouse, "drop_requests")
-    stream_hourly_requests(warehouse.tables, requests, job_dir).awaitTermination()
+    stream_hourly_requests(warehouse.tables, requests, job_dir, schema).awaitTermination()
     return hourly_counts(spark, job_dir).read()

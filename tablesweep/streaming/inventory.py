@@ -37,11 +37,13 @@ def stream_inventory(
     return start_job(events, job_dir, lambda batch, _: inventory.merge(batch), every)
 
 
-def run_stream_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_inventory(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
     """Stream both whole logs over the snapshot and return the final status of every table."""
     warehouse = Warehouse(spark, data_dir)
     job_dir = scratch_folder(spark, "streamed-inventory")
     requests = replay_log(warehouse, "drop_requests")
     changes = replay_log(warehouse, "catalog_changes")
-    stream_inventory(warehouse.tables, requests, changes, job_dir).awaitTermination()
+    stream_inventory(warehouse.tables, requests, changes, job_dir, schema).awaitTermination()
     return streamed_inventory(spark, job_dir).status()

@@ -112,11 +112,14 @@ def _merge_alerts(rows: DataFrame) -> DataFrame:
     return merged.sortWithinPartitions("day")
 
 
-def run_stream_drops_not_rebuilt(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_drops_not_rebuilt(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
     """Stream both whole logs and return the requests whose table was not rebuilt in an hour."""
     warehouse = Warehouse(spark, data_dir)
     job_dir = scratch_folder(spark, "rebuild-alerts")
     requests = replay_log(warehouse, "drop_requests")
     changes = replay_log(warehouse, "catalog_changes")
-    stream_drops_not_rebuilt(warehouse.tables, requests, changes, job_dir).awaitTermination()
+    job = stream_drops_not_rebuilt(warehouse.tables, requests, changes, job_dir, schema)
+    job.awaitTermination()
     return RebuildAlerts(spark, job_dir).unanswered()

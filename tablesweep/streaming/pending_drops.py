@@ -56,10 +56,12 @@ def _add_up(rows: DataFrame) -> DataFrame:
     )
 
 
-def run_stream_drop_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_drop_plan(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
     """Stream the whole request log into a new list of pending drops and return the list."""
     warehouse = Warehouse(spark, data_dir)
     job_dir = scratch_folder(spark, "pending-drops")
     requests = replay_log(warehouse, "drop_requests")
-    stream_drop_plan(warehouse.tables, requests, job_dir).awaitTermination()
+    stream_drop_plan(warehouse.tables, requests, job_dir, schema).awaitTermination()
     return pending_drops(spark, job_dir).read()

@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +15,6 @@ from tablesweep.sources.scratch import scratch_folder
 from tablesweep.sources.warehouse import SCHEMAS, Warehouse
 
 # The ids seen grow with the log, so they are kept on disk, and a batch saves only those it adds.
-# Any of these that the session sets itself is left as it is.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,6 +57,7 @@ def first_deliveries(requests: DataFrame, max_disorder: timedelta | None = None)
     more than ``max_disorder`` behind the latest ``received_at`` so far, older ids are forgotten
     and the state stays bounded. That limits the feed's own delay, not how late a call may be.
     """
+    requests = _thin_out_copies(requests)
     if max_disorder is None:
         return requests.dropDuplicates(["request_id"])
     return (
@@ -66,6 +68,20 @@ def first_deliveries(requests: DataFrame, max_disorder: timedelta | None = None)
     )
 
 
+def _thin_out_copies(requests: DataFrame) -> DataFrame:
+    """Keep one row per request in each Arrow batch, without a shuffle.
+
+    On a stream ``dropDuplicates`` has no such first step, and sends all copies to one task.
+    """
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["request_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return requests.mapInArrow(first_rows, requests.schema)
+
+
 def start_job(
     stream: DataFrame,
     job_dir: str,
@@ -78,17 +94,25 @@ def start_job(
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}
     writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
+    with _state_defaults(stream.sparkSession):
+        return writer.start(checkpointLocation=f"{job_dir}/progress")
+
 
-    # A query copies the session's settings when it starts, so they can be put back at once.
-    settings = stream.sparkSession.conf
-    unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, for a starting query to copy."""
+    defaults = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition is a state store of its own, and 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        settings.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
-        return writer.start(checkpointLocation=f"{job_dir}/progress")
+        yield
     finally:
         for key in unset:
-            settings.unset(key)
+            spark.conf.unset(key)
 
 
 @contextmanager

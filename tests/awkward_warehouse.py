@@ -45,6 +45,15 @@ def awkward_tables(seed):
     }
 
 
+def with_owner_renamed(data, new_owner):
+    """The same tables, rows or value with another name for the main schema."""
+    if isinstance(data, dict):
+        return {key: with_owner_renamed(value, new_owner) for key, value in data.items()}
+    if isinstance(data, list | tuple):
+        return [with_owner_renamed(value, new_owner) for value in data]
+    return new_owner if data == OWNER else data
+
+
 def _tables(rng):
     names = [(owner, name) for owner in OWNERS for name in NAMES if rng.random() < 0.85]
     names += [("STAGING", "ELSEWHERE"), (OWNER, "TMP_USER_SCORES"), (OWNER, "TMP_USERXSCORES")]

@@ -1,29 +1,37 @@
 """Every job that has SQL beside it returns what DuckDB computes from that SQL."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 import tablesweep
 from tablesweep.jobs import JOBS
-from tests.awkward_warehouse import awkward_tables
-from tests.support import assert_matches_sql, write_warehouse
+from tests.awkward_warehouse import awkward_tables, with_owner_renamed
+from tests.support import OWNER, assert_matches_sql, write_warehouse
 
 SQL_FILES = sorted(Path(tablesweep.__file__).parent.glob("*/*.sql"))
 
 
 @pytest.fixture(params=SQL_FILES, ids=lambda file: file.stem)
 def compare(request, spark):
-    job, sql = JOBS[request.param.stem], request.param.read_text(encoding="utf-8")
-    return lambda data_dir: assert_matches_sql(job(spark, str(data_dir)), sql, data_dir)
+    def run(data_dir, schema=None):
+        job, sql = JOBS[request.param.stem], request.param.read_text(encoding="utf-8")
+        if schema and OWNER in sql:
+            job = partial(job, schema=schema)
+            sql = sql.replace(OWNER, schema.upper()).replace(OWNER.lower(), schema.lower())
+        return assert_matches_sql(job(spark, str(data_dir)), sql, data_dir)
+
+    return run
 
 
 def test_on_sample_data(compare, data_root):
     assert compare(data_root / "sf0.01") > 0
 
 
-def test_on_awkward_data(compare, tmp_path):
-    assert compare(write_warehouse(tmp_path, **awkward_tables(seed=1))) > 0
+def test_on_awkward_data_of_another_schema(compare, tmp_path):
+    tables = with_owner_renamed(awkward_tables(seed=1), "WORK")
+    assert compare(write_warehouse(tmp_path, **tables), schema="Work") > 0
 
 
 def test_on_awkward_data_with_salting_and_slicing(compare, tmp_path, as_if_huge):

@@ -14,7 +14,7 @@ from tablesweep.streaming.inventory import stream_inventory, streamed_inventory
 from tablesweep.streaming.live_drops import drop_log, stream_apply_drops
 from tablesweep.streaming.not_rebuilt import RebuildAlerts, stream_drops_not_rebuilt
 from tablesweep.streaming.pending_drops import pending_drops, stream_drop_plan
-from tablesweep.streaming.runtime import read_log_stream, replay_log, start_job
+from tablesweep.streaming.runtime import first_deliveries, read_log_stream, replay_log, start_job
 from tests.awkward_warehouse import awkward_tables
 from tests.support import (
     after,
@@ -142,6 +142,15 @@ def test_bounded_disorder_frees_state_and_counts_late_calls(spark, requests, job
     assert job.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(requests, job_dir):
+    requests.deliver([request(i if i % 3 else 0, "a") for i in range(30_000)])
+    stream, sizes = first_deliveries(requests.stream()), []
+    job = start_job(stream, job_dir, lambda batch, _: sizes.append(batch.count()))
+    job.awaitTermination()
+    assert sizes == [20_001]
+    assert job.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_live_drops_are_logged_once_despite_crashes(
     spark, new_schema, requests, job_dir, monkeypatch
 ):
