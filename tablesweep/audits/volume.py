@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesweep.operators.matching import keyed_requests
+from tablesweep.sources.scratch import materialize_and_measure
 from tablesweep.sources.warehouse import Warehouse
 
 # The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
@@ -19,26 +20,21 @@ def frequent_names(requests: DataFrame, min_share: float = 0.005) -> DataFrame:
 
     A count is off by less than a tenth of that threshold, so a name just below it may appear too.
     """
-    # A frequent-items sketch with m counters is off by at most 3.5 / m of all rows.
-    n_counters = math.ceil(35 / min_share)
-    threshold = 0.9 * min_share
-    # Spark fails to combine no sketches at all, so one null row stands in for an empty log.
-    no_name = requests.sparkSession.sql("SELECT CAST(NULL AS STRING)")
-    return (
+    # A sketch with m counters omits or miscounts a name by at most 7 / m of its rows.
+    n_counters = math.ceil(70 / min_share)
+    top_names = F.expr(f"approx_top_k(name_key, {n_counters}, {n_counters})")
+    groups, n_rows = materialize_and_measure(
         keyed_requests(requests)
-        .union(no_name)
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
-        .agg(
-            F.expr(f"approx_top_k_accumulate(name_key, {n_counters})").alias("sketch"),
-            F.count("name_key").alias("n_rows"),
-        )
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {n_counters})").alias("sketch"),
-            F.sum("n_rows").alias("n_rows"),
-        )
-        .select("n_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {n_counters})")))
-        .filter(F.col("item").isNotNull() & (F.col("count") >= threshold * F.col("n_rows")))
-        .select(F.col("item").alias("name_key"), F.col("count").alias("approx_rows"))
+        .agg(top_names.alias("top_names"), F.count("*").alias("n_rows")),
+        F.coalesce(F.sum("n_rows"), F.lit(0)),
+    )
+    # The groups' counts are added up, as approx_top_k_combine fails on an empty partition.
+    return (
+        groups.select(F.inline("top_names"))
+        .groupBy(F.col("item").alias("name_key"))
+        .agg(F.sum("count").alias("approx_rows"))
+        .filter(F.col("approx_rows") >= 0.9 * min_share * n_rows)
     )
 
 

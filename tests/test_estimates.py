@@ -70,6 +70,12 @@ def test_names_at_the_threshold_stand_out_from_a_long_tail(spark):
     assert reported[0].approx_rows == pytest.approx(5000, abs=500)
 
 
+def test_frequent_names_are_found_although_some_tasks_get_no_rows(spark, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    requests = frame(spark, [request(1, "a")], "drop_requests")
+    assert frequent_names(requests).collect() == [("A", 1)]
+
+
 def test_distinct_names_are_close_per_day_and_week(spark, data_dir):
     daily = defaultdict(set)
     for name, at in read(data_dir, "drop_requests", "requested_name", "requested_at"):
