@@ -26,3 +26,8 @@ def leading_parts(column: str, n_parts: Column) -> Column:
 def parent(column: str) -> Column:
     """The text before a path's last slash; null if it has none."""
     return F.when(F.col(column).contains("/"), leading_parts(column, depth(column) - 1))
+
+
+def directory(column: str) -> Column:
+    """The text up to and including a path's last slash. Unlike a parent, it is never null."""
+    return F.left(column, F.length(column) - F.length(F.substring_index(column, "/", -1)))

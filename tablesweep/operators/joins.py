@@ -10,6 +10,8 @@ HOT_KEY_ROWS = 10_000
 SAMPLE_SHARE = 0.01
 # Only the largest keys are salted. Any other holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
+# With few partitions, it takes several salts for each to fill them evenly.
+MIN_SALTS = 64
 
 
 def lookup_join(
@@ -22,28 +24,23 @@ def lookup_join(
     """``rows.join(lookup, on, how)`` for ``rows`` in which some keys may be very frequent.
 
     A lookup side that passes Spark's size check is broadcast, and ``rows`` are read once and not
-    shuffled. Beyond that size the hot keys are found in a sample and salted. The sample affects
-    only where rows are joined, never the result. If ``rows`` are an aggregate, pass its input as
-    ``sample_from`` so that it is not computed twice.
+    shuffled. Very few ``rows`` filter a large lookup side before it is shuffled. If both sides are
+    large, the hot keys are found in a sample and salted.
+
+    The sample affects only where rows are joined, never the result. If ``rows`` are an aggregate,
+    pass its input as ``sample_from`` so that it is not computed twice.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the salted rows of the lookup side")
     keys = [on] if isinstance(on, str) else list(on)
-    is_small = _fits_broadcast(lookup) or _fits_broadcast(rows)
-    hot = [] if is_small else _hot_key_hashes(sample_from or rows, keys)
-    if not hot:
+    broadcast_limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if _estimated_bytes(lookup) <= broadcast_limit:
         return rows.join(lookup, keys, how)
-
-    n_salts = max(64, shuffle_partitions(rows.sparkSession))
-    is_hot = F.xxhash64(*keys).isin(hot)
-    # The partition number separates exact copies. Unlike rand(), it is the same in a retried task.
-    own_salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(n_salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-    return (
-        rows.withColumn("_salt", F.when(is_hot, own_salt).otherwise(0))
-        .join(lookup.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    if _estimated_bytes(rows) <= broadcast_limit / 10:
+        return rows.join(lookup.join(rows.select(keys), keys, "left_semi"), keys, how)
+    if hot := _hot_key_hashes(sample_from or rows, keys):
+        return _salted_join(rows, lookup, keys, how, hot)
+    return rows.join(lookup, keys, how)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -51,10 +48,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark decides whether to broadcast ``rows``."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
@@ -66,3 +62,19 @@ def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
         .orderBy(F.desc("count"))
     )
     return [row.key_hash for row in largest.take(MAX_HOT_KEYS)]
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_hashes: list[int]
+) -> DataFrame:
+    """Spread each hot key's ``rows`` over many salts, and repeat its lookup rows for each."""
+    n_salts = max(MIN_SALTS, shuffle_partitions(rows.sparkSession))
+    is_hot = F.xxhash64(*keys).isin(hot_hashes)
+    # The partition number separates exact copies. Unlike rand(), it is the same in a retried task.
+    own_salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(n_salts))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
+    return (
+        rows.withColumn("_salt", F.when(is_hot, own_salt).otherwise(0))
+        .join(lookup.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how)
+        .drop("_salt")
+    )

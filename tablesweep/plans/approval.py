@@ -8,7 +8,7 @@ from tablesweep.functions.paths import folder_key
 from tablesweep.operators.joins import lookup_join
 from tablesweep.plans.drop_plan import stale_plan_check
 from tablesweep.plans.foreign_keys import safe_drop_order
-from tablesweep.plans.storage import is_managed, with_enclosing_folders
+from tablesweep.plans.storage import folder_levels, is_managed, with_enclosing_folders
 from tablesweep.plans.views import view_sources
 from tablesweep.sources.scratch import materialize
 from tablesweep.sources.warehouse import Warehouse
@@ -34,7 +34,7 @@ def approve_drop_plan(
         "owner", F.col("object_name").alias("table_name"), F.lit(True).alias("is_read")
     )
     shared_folders = (
-        with_enclosing_folders(tables.select(folder_key().alias("path")), tables)
+        with_enclosing_folders(tables.select(folder_key().alias("path")), folder_levels(tables))
         .groupBy("folder")
         .agg((F.count("*") > 1).alias("is_shared"))
         .filter("is_shared")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesweep.functions.names import DEFAULT_SCHEMA
-from tablesweep.functions.paths import depth, folder_key, leading_parts, parent
+from tablesweep.functions.paths import depth, directory, folder_key, leading_parts, parent
 from tablesweep.operators.joins import lookup_join
 from tablesweep.plans.drop_plan import logged_plan
 from tablesweep.sources.scratch import materialize
@@ -28,7 +28,7 @@ def space_freed_by_plan(plan: DataFrame, files: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("n_bytes"))
     )
     folders = (
-        with_enclosing_folders(directories, plan)
+        with_enclosing_folders(directories, folder_levels(plan))
         .groupBy("folder")
         .agg(F.sum("n_files").alias("n_files"), F.sum("n_bytes").alias("n_bytes"))
     )
@@ -54,21 +54,20 @@ def files_left_behind(plan: DataFrame, files: DataFrame) -> DataFrame:
         .groupBy(folder_key().alias("folder"))
         .agg(F.bool_or(~F.col("planned") | is_managed()).alias("accounted_for"))
     )
-    # A file outside any directory keeps a null path, which joins nothing and so is an orphan.
-    listing = files.select("file_path", "size_bytes", parent("file_path").alias("path"))
-    enclosing = with_enclosing_folders(materialize(listing.select("path").distinct()), plan)
-    directories = (
-        lookup_join(enclosing, folders, "folder")
-        .groupBy("path")
-        .agg(F.bool_or("accounted_for").alias("accounted_for"))
-    )
-    cause = F.when(F.col("accounted_for").isNull(), "orphan").otherwise("external")
-    return (
-        lookup_join(listing, directories, "path", "left")
-        .filter(~F.col("accounted_for").eqNullSafe(True))
-        .select("file_path", "size_bytes", cause.alias("cause"))
-        .distinct()
+    listing = files.select("file_path", "size_bytes", directory("file_path").alias("directory"))
+    directories = materialize(listing.select("directory").distinct())
+    paths = directories.withColumn("path", parent("directory"))
+    holders = lookup_join(with_enclosing_folders(paths, folder_levels(plan)), folders, "folder")
+    # Null where no table's folder holds the directory.
+    accounted_for = F.bool_or("accounted_for")
+    cause = F.when(accounted_for.isNull(), "orphan").when(~accounted_for, "external")
+    left_behind = materialize(
+        directories.unionByName(holders, allowMissingColumns=True)
+        .groupBy("directory")
+        .agg(cause.alias("cause"))
+        .dropna()
     )
+    return lookup_join(listing, left_behind, "directory").drop("directory").distinct()
 
 
 def shared_folder_hazards(plan: DataFrame) -> DataFrame:
@@ -84,7 +83,8 @@ def shared_folder_hazards(plan: DataFrame) -> DataFrame:
         folder_key().alias("path"),
     )
     overlap = F.when(F.col("path") == F.col("folder"), "same").otherwise("inside")
-    return lookup_join(with_enclosing_folders(staying, plan), purged, "folder").select(
+    enclosing = with_enclosing_folders(staying, folder_levels(plan))
+    return lookup_join(enclosing, purged, "folder").select(
         "table_id", "harmed_table_id", "harmed_owner", "harmed_table_name", overlap.alias("overlap")
     )
 
@@ -94,15 +94,18 @@ def is_managed() -> Column:
     return F.col("table_type") == "MANAGED"
 
 
-def with_enclosing_folders(rows: DataFrame, tables: DataFrame) -> DataFrame:
-    """Repeat each row for every ``folder`` that equals or holds its ``path``.
+def folder_levels(tables: DataFrame) -> list[int]:
+    """The depths at which any of ``tables`` has its folder."""
+    return sorted(tables.agg(F.collect_set(depth(folder_key()))).first()[0])
+
+
+def with_enclosing_folders(rows: DataFrame, levels: list[int]) -> DataFrame:
+    """Repeat each row for every ``folder`` at those ``levels`` that equals or holds its ``path``.
 
-    Levels at which none of ``tables`` has its folder are left out. That spares the few top
-    folders, which hold every path.
+    Keeping to the levels in use spares the few top folders, which hold every path.
     """
-    levels = tables.agg(F.collect_set(depth(folder_key()))).first()[0]
     return (
-        rows.withColumn("level", F.explode(F.lit(sorted(levels)).cast("array<int>")))
+        rows.withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
         .filter(F.col("level") <= depth("path"))
         .select(*rows.columns, leading_parts("path", F.col("level")).alias("folder"))
     )

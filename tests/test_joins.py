@@ -30,6 +30,16 @@ def test_a_third_of_the_rows_as_copies_is_spread_over_tasks(spark, set_conf, hot
     assert largest_partition_share(lookup_join(rows, lookup, "id", "left")) < 0.1
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_few_rows_filter_a_large_lookup_side_before_its_shuffle(spark, how):
+    rows = frame(spark, [(5,), (5,), (-1,), (None,)], "id bigint")
+    lookup = spark.range(2_000_000).select((F.col("id") + 1).alias("id")).groupBy("id").count()
+    joined = lookup_join(rows, lookup, "id", how)
+    plan = plan_of(joined)
+    assert plan.index("Join type: LeftSemi") < plan.index("Aggregate Attributes")
+    assert bag(joined) == bag(rows.join(lookup, "id", how))
+
+
 def test_a_join_that_keeps_unmatched_lookup_rows_is_refused(spark):
     with pytest.raises(ValueError, match="full"):
         lookup_join(spark.range(1), spark.range(1), "id", "full")
