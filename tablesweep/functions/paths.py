@@ -10,7 +10,7 @@ def folder_key(column: str = "folder") -> Column:
     The root folder ``/`` becomes the empty string, which is the first parent of every absolute
     path.
     """
-    return F.when(F.col(column) != "", F.rtrim(column, F.lit("/")))
+    return F.when(F.col(column) != "", F.expr(f"TRIM(TRAILING '/' FROM {column})"))
 
 
 def depth(path: Column | str) -> Column:

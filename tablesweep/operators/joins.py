@@ -1,4 +1,4 @@
-"""An equality join that stays balanced when a few keys hold much of one side."""
+"""Equality joins that stay balanced when a few keys hold much of the rows."""
 
 from collections.abc import Sequence
 
@@ -21,7 +21,7 @@ def lookup_join(
     how: str = "inner",
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows.join(lookup, on, how)`` for ``rows`` in which some keys may be very frequent.
+    """``rows.join(lookup, on, how)`` where ``lookup`` has few rows per key and ``rows`` any number.
 
     A lookup side that passes Spark's size check is broadcast, and ``rows`` are read once and not
     shuffled. Very few ``rows`` filter a large lookup side before it is shuffled. If both sides are
@@ -33,14 +33,20 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the salted rows of the lookup side")
     keys = [on] if isinstance(on, str) else list(on)
-    broadcast_limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if _estimated_bytes(lookup) <= broadcast_limit:
+    if _fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
-    if _estimated_bytes(rows) <= broadcast_limit / 10:
+    if _fits_broadcast(rows, times=10):
         return rows.join(lookup.join(rows.select(keys), keys, "left_semi"), keys, how)
-    if hot := _hot_key_hashes(sample_from or rows, keys):
-        return _salted_join(rows, lookup, keys, how, hot)
-    return rows.join(lookup, keys, how)
+    return _salted_join(rows, lookup, keys, how, _hot_key_hashes(sample_from or rows, keys), set())
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """An inner join in which either side may have hot keys."""
+    if _fits_broadcast(right):
+        return left.join(right, on)
+    hot_left = _hot_key_hashes(left, [on])
+    hot_right = _hot_key_hashes(right, [on]) - hot_left
+    return _salted_join(left, right, [on], "inner", hot_left, hot_right)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -48,12 +54,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark decides whether to broadcast ``rows``."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def _fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
+    """Whether ``rows``, as Spark sizes them, fit that many ``times`` into its broadcast limit."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return times * size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
+def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> set[int]:
     largest = (
         rows.sample(SAMPLE_SHARE, seed=0)
         .groupBy(F.xxhash64(*keys).alias("key_hash"))
@@ -61,20 +68,35 @@ def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
         .filter(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE)
         .orderBy(F.desc("count"))
     )
-    return [row.key_hash for row in largest.take(MAX_HOT_KEYS)]
+    return {row.key_hash for row in largest.take(MAX_HOT_KEYS)}
 
 
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_hashes: list[int]
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    how: str,
+    hot_left: set[int],
+    hot_right: set[int],
 ) -> DataFrame:
-    """Spread each hot key's ``rows`` over many salts, and repeat its lookup rows for each."""
-    n_salts = max(MIN_SALTS, shuffle_partitions(rows.sparkSession))
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
-    # The partition number separates exact copies. Unlike rand(), it is the same in a retried task.
-    own_salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(n_salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
+    """Spread a key's rows over many salts where it is hot, and repeat the other side's for each."""
+    if not hot_left and not hot_right:
+        return left.join(right, keys, how)
+    n_salts = max(MIN_SALTS, shuffle_partitions(left.sparkSession))
+    key_hash = F.xxhash64(*keys)
+
+    def salted(rows: DataFrame, spread: set[int], repeated: set[int]) -> DataFrame:
+        # The partition number separates exact copies. Unlike rand(), it is the same in a retry.
+        row_hash = F.hash(*rows.columns, F.spark_partition_id())
+        salts = (
+            F.when(key_hash.isin(spread), F.array(F.pmod(row_hash, F.lit(n_salts))))
+            .when(key_hash.isin(repeated), F.sequence(F.lit(0), F.lit(n_salts - 1)))
+            .otherwise(F.array(F.lit(0)))
+        )
+        return rows.withColumn("_salt", F.explode(salts))
+
     return (
-        rows.withColumn("_salt", F.when(is_hot, own_salt).otherwise(0))
-        .join(lookup.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how)
+        salted(left, hot_left, hot_right)
+        .join(salted(right, hot_right, hot_left), [*keys, "_salt"], how)
         .drop("_salt")
     )

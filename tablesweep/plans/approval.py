@@ -9,7 +9,7 @@ from tablesweep.operators.joins import lookup_join
 from tablesweep.plans.drop_plan import stale_plan_check
 from tablesweep.plans.foreign_keys import safe_drop_order
 from tablesweep.plans.storage import folder_levels, is_managed, with_enclosing_folders
-from tablesweep.plans.views import view_sources
+from tablesweep.plans.views import names_read_by_views
 from tablesweep.sources.scratch import materialize
 from tablesweep.sources.warehouse import Warehouse
 
@@ -25,21 +25,12 @@ def approve_drop_plan(
     """Per requested table, either the ``wave`` in which it can go or a ``hold_reason``.
 
     The reason is the first that applies: the table was ``recreated`` or is ``gone`` since its last
-    request; it is ``read_by_view``; its purge would delete a ``shared_folder``; or a
+    request; it is ``read_by_view``; its purge would delete files in a ``shared_folder``; or a
     ``foreign_key`` blocks it. Holding one table back never makes an approved drop harmful, since
     a held table still blocks its parents, and a folder counts as shared even with a table that is
     requested too.
     """
-    read_by_views = view_sources(views).select(
-        "owner", F.col("object_name").alias("table_name"), F.lit(True).alias("is_read")
-    )
-    shared_folders = (
-        with_enclosing_folders(tables.select(folder_key().alias("path")), folder_levels(tables))
-        .groupBy("folder")
-        .agg((F.count("*") > 1).alias("is_shared"))
-        .filter("is_shared")
-    )
-    purged = tables.select("table_id", "owner", F.when(is_managed(), folder_key()).alias("folder"))
+    read_by_views = names_read_by_views(views, schema).distinct()
     hold_reason = (
         F.when(F.col("verdict") != "current", F.col("verdict"))
         .when(F.col("is_read"), "read_by_view")
@@ -47,8 +38,8 @@ def approve_drop_plan(
     )
     checked = materialize(
         stale_plan_check(tables, requests, changes, schema)
-        .join(lookup_join(purged, shared_folders, "folder", "left"), "table_id")
-        .join(read_by_views.distinct(), ["owner", "table_name"], "left")
+        .join(_sharing_files(tables).withColumn("is_shared", F.lit(True)), "table_id", "left")
+        .join(read_by_views.withColumn("is_read", F.lit(True)), "table_name", "left")
         .select("table_id", "table_name", hold_reason.alias("hold_reason"))
     )
 
@@ -61,6 +52,20 @@ def approve_drop_plan(
     )
 
 
+def _sharing_files(tables: DataFrame) -> DataFrame:
+    """The ids of the managed tables whose folder equals, holds or lies inside another table's."""
+    located = tables.select("table_id", "table_type", folder_key().alias("path"))
+    enclosing = with_enclosing_folders(located, folder_levels(tables))
+    is_a_tables_own = F.bool_or(F.col("path") == F.col("folder"))
+    shared = (
+        enclosing.groupBy("folder")
+        .agg((is_a_tables_own & (F.count("*") > 1)).alias("is_shared"))
+        .filter("is_shared")
+    )
+    within_shared = lookup_join(enclosing.filter(is_managed()), shared, "folder", "left_semi")
+    return within_shared.select("table_id").distinct()
+
+
 def run_approve_drop_plan(
     spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
 ) -> DataFrame:

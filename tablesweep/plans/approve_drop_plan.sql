@@ -19,7 +19,8 @@ WITH RECURSIVE requested AS (
             FROM all_tables o
             WHERE r.table_type = 'MANAGED' AND o.table_id <> r.table_id
                 AND r.folder <> '' AND o.folder <> ''
-                AND starts_with(o.folder || '/', rtrim(r.folder, '/') || '/'))
+                AND (starts_with(o.folder || '/', rtrim(r.folder, '/') || '/')
+                    OR starts_with(r.folder || '/', rtrim(o.folder, '/') || '/')))
     ) AS hold_reason
     FROM requested r
 ), links AS (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablesweep.functions.names import DEFAULT_SCHEMA, in_schema
 from tablesweep.functions.times import instant
 from tablesweep.operators.matching import keyed_requests, keyed_tables
-from tablesweep.plans.views import view_sources
+from tablesweep.plans.views import names_read_by_views
 from tablesweep.sources.warehouse import Warehouse
 
 
@@ -35,7 +35,7 @@ def cleanup_candidates(
     mentioned = (
         keyed_requests(requests)
         .union(keyed_tables(changes, schema))
-        .union(view_sources(views).filter(in_schema(schema)).select("object_name"))
+        .union(names_read_by_views(views, schema))
         .toDF("table_name")
     )
     parents = foreign_keys.filter(F.col("child_table_id") != F.col("parent_table_id")).select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablesweep.functions.names import DEFAULT_SCHEMA
 from tablesweep.functions.paths import depth, directory, folder_key, leading_parts, parent
-from tablesweep.operators.joins import lookup_join
+from tablesweep.operators.joins import lookup_join, many_to_many_join
 from tablesweep.plans.drop_plan import logged_plan
 from tablesweep.sources.scratch import materialize
 from tablesweep.sources.warehouse import Warehouse
@@ -84,7 +84,7 @@ def shared_folder_hazards(plan: DataFrame) -> DataFrame:
     )
     overlap = F.when(F.col("path") == F.col("folder"), "same").otherwise("inside")
     enclosing = with_enclosing_folders(staying, folder_levels(plan))
-    return lookup_join(enclosing, purged, "folder").select(
+    return many_to_many_join(enclosing, purged, "folder").select(
         "table_id", "harmed_table_id", "harmed_owner", "harmed_table_name", overlap.alias("overlap")
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesweep.functions.names import DEFAULT_SCHEMA
+from tablesweep.functions.names import DEFAULT_SCHEMA, in_schema
 from tablesweep.operators.graphs import fewest_links
 from tablesweep.operators.joins import lookup_join
 from tablesweep.plans.drop_plan import logged_plan
@@ -15,6 +15,12 @@ def view_sources(views: DataFrame) -> DataFrame:
     return views.select("view_id", F.inline("sources")).dropna()
 
 
+def names_read_by_views(views: DataFrame, schema: str) -> DataFrame:
+    """``table_name`` of all in ``schema`` that a view reads directly, once for each entry."""
+    sources = view_sources(views).filter(in_schema(schema))
+    return sources.select(F.col("object_name").alias("table_name"))
+
+
 def views_broken_by_plan(plan: DataFrame, views: DataFrame) -> DataFrame:
     """Each planned table with each view that reads it, directly or through other views.
 

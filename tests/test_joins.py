@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablesweep.operators.joins import lookup_join
+from tablesweep.operators.joins import lookup_join, many_to_many_join
 from tests.support import bag, frame, largest_partition_share, plan_of
 
 
@@ -40,6 +40,24 @@ def test_a_few_rows_filter_a_large_lookup_side_before_its_shuffle(spark, how):
     assert bag(joined) == bag(rows.join(lookup, "id", how))
 
 
+def test_keys_hot_on_either_side_or_on_both_give_each_pair_once(spark, as_if_huge):
+    def side(name):
+        keys = [name] * 50 + ["both"] * 20 + ["left", "right", "cold", None]
+        return frame(spark, enumerate(keys), f"{name}_id int, key string")
+
+    left, right = side("left"), side("right")
+    assert bag(many_to_many_join(left, right, "key")) == bag(left.join(right, "key"))
+
+
+def test_a_key_that_is_hot_on_the_right_is_spread_too(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf("spark.sql.shuffle.partitions", "32")
+    right = spark.range(300_000).withColumn("key", F.greatest("id", F.lit(100_000)))
+    joined = many_to_many_join(spark.range(300_000).toDF("key"), right, "key")
+    assert largest_partition_share(joined) < 0.1
+
+
 def test_a_join_that_keeps_unmatched_lookup_rows_is_refused(spark):
     with pytest.raises(ValueError, match="full"):
         lookup_join(spark.range(1), spark.range(1), "id", "full")
