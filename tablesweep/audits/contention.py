@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablesweep.functions.keys import hash_first
 from tablesweep.functions.times import duration, interval
 from tablesweep.operators.matching import keyed_requests
 from tablesweep.sources.warehouse import Warehouse
@@ -28,14 +27,15 @@ def contested_drop_requests(
     at, run, n_requests = F.col("requested_at"), F.col("run_id"), F.col("n_requests")
     has_one_run = (F.count(run) == F.count("*")) & (F.min(run) == F.max(run))
     stretch = gap * _GAPS_PER_STRETCH
+    padded_stretches = F.window(at, duration(stretch + 2 * gap), duration(stretch))
     instants = (
         keyed_requests(requests, "request_id", "run_id", "requested_at")
         .distinct()
         .groupBy("name_key", at)
         .agg(F.count("*").alias("n_requests"), F.when(has_one_run, F.min(run)).alias("run_id"))
-        .withColumn("padded", F.window(at, duration(stretch + 2 * gap), duration(stretch)).start)
+        .withColumn("padded_start", padded_stretches.start)
     )
-    start = F.col("padded") + interval(gap)
+    start = F.col("padded_start") + interval(gap)
     contested = (
         (run.isNull() & (n_requests > 1))
         | (F.col("rival_before") + interval(gap) >= at)
@@ -61,10 +61,7 @@ def _with_rivals(instants: DataFrame) -> DataFrame:
     ``run_id`` stands for a call by hand or for several runs, and is a streak of its own.
     """
     at, run = F.col("requested_at"), F.col("run_id")
-    # Only with the hash as a column does Spark see that both windows share one shuffle and sort.
-    stretch_hash, *stretch = hash_first("name_key", "padded")
-    instants = instants.withColumn("stretch_hash", stretch_hash)
-    in_stretch = Window.partitionBy("stretch_hash", *stretch).orderBy(at)
+    in_stretch = Window.partitionBy("padded_start", "name_key").orderBy(at)
 
     def nearest(shift: str, column: str) -> Column:
         # Only the SQL form of lag and lead can skip nulls.

@@ -24,6 +24,7 @@ from tests.support import (
     create_tables,
     frame,
     live_tables,
+    plan_of,
     request,
     stop_at_write,
     table,
@@ -124,6 +125,19 @@ def test_an_alert_is_withdrawn_by_a_late_create_and_stays_so(spark, requests, ch
     assert alerts() == [2]
 
 
+def test_stored_alerts_can_be_read_by_day(spark, job_dir):
+    alerts = RebuildAlerts(spark, job_dir).alerts
+    day = "DATE '2025-03-01' + int(id % 28) AS day"
+    for n_rows in (5000, 10):
+        alerts.upsert(spark.range(n_rows).selectExpr(day, "id AS request_id", "false AS answered"))
+    files = list(Path(job_dir).rglob("*.parquet"))
+    for file in files:
+        days = pq.read_table(file)["day"].to_pylist()
+        assert days == sorted(days)
+    assert len({file.parent for file in files}) == 2
+    assert "EqualTo(day,2025-03-09)" in plan_of(alerts.read().filter("day = DATE '2025-03-09'"))
+
+
 def test_bounded_disorder_frees_state_and_counts_late_calls(spark, requests, job_dir, set_conf):
     set_conf("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
     first = request(1, "a")
