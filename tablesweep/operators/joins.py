@@ -1,13 +1,20 @@
 """Equality joins that stay balanced when a few keys hold much of the rows."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+
+from tablesweep.functions.names import quoted
 
 # A key is hot from about this many rows on, judged by a sample of this share of the rows.
 HOT_KEY_ROWS = 10_000
 SAMPLE_SHARE = 0.01
+# In a many-to-many join, a key is also hot if it makes this many times as many pairs.
+_PAIRS_PER_HOT_ROW = 100
 # Only the largest keys are salted. Any other holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 # With few partitions, it takes several salts for each to fill them evenly.
@@ -37,16 +44,34 @@ def lookup_join(
         return rows.join(lookup, keys, how)
     if _fits_broadcast(rows, times=10):
         return rows.join(lookup.join(rows.select(keys), keys, "left_semi"), keys, how)
-    return _salted_join(rows, lookup, keys, how, _hot_key_hashes(sample_from or rows, keys), set())
+    key_hash = _key_hash(rows, lookup, keys)
+    hot = _hot_keys(key_hash, sample_from or rows)
+    if not hot:
+        return rows.join(lookup, keys, how)
+    n_salts = F.when(key_hash.isin(list(hot)), _n_salts(rows)).otherwise(1)
+    left, right = _on_grid(rows, lookup, n_salts, F.lit(1))
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """An inner join in which either side may have hot keys."""
-    if _fits_broadcast(right):
+    """An inner join that spreads each key with many rows or many pairs over a grid of tasks."""
+    key_hash, n_salts = _key_hash(left, right, [on]), _n_salts(left)
+    hot = _hot_keys(key_hash, left, right)
+    if not hot:
         return left.join(right, on)
-    hot_left = _hot_key_hashes(left, [on])
-    hot_right = _hot_key_hashes(right, [on]) - hot_left
-    return _salted_join(left, right, [on], "inner", hot_left, hot_right)
+
+    def shape(n_left: float, n_right: float) -> list[int]:
+        """The sides of the grid that repeats the fewest rows."""
+        height = min(max(round(math.sqrt(n_salts * n_left / n_right)), 1), n_salts)
+        return [height, math.ceil(n_salts / height)]
+
+    shapes = [shape(*counts) for counts in hot.values()]
+    grid = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(shapes))[key_hash]
+    sides = _on_grid(left, right, F.coalesce(grid[0], F.lit(1)), F.coalesce(grid[1], F.lit(1)))
+    # Spark sizes tasks by their input, and would put the cells of a small one together again.
+    n_tasks = shuffle_partitions(left.sparkSession)
+    left, right = (side.repartition(n_tasks, on, "_salt") for side in sides)
+    return left.join(right, [on, "_salt"]).drop("_salt")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -60,43 +85,54 @@ def _fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
     return times * size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> set[int]:
+def _n_salts(rows: DataFrame) -> int:
+    return max(MIN_SALTS, shuffle_partitions(rows.sparkSession))
+
+
+def _key_hash(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    """A hash that is the same for keys that join, even where the sides give them different types."""
+    common = left.select(keys).union(right.select(keys)).schema
+    return F.xxhash64(*(F.col(key).cast(field.dataType) for key, field in zip(keys, common)))
+
+
+def _hot_keys(key_hash: Column, *sides: DataFrame) -> dict[int, list[float]]:
+    """The hashes of the hot keys, each with about how many rows it has on each of ``sides``."""
+    sampled = [
+        side.select(key_hash.alias("key_hash"), F.lit(number).alias("side")).sample(SAMPLE_SHARE, 0)
+        for number, side in enumerate(sides)
+    ]
+    counts = [F.count_if(F.col("side") == number) / SAMPLE_SHARE + 1 for number in range(len(sides))]
+    weight = F.greatest(*counts, math.prod(counts) / _PAIRS_PER_HOT_ROW)
     largest = (
-        rows.sample(SAMPLE_SHARE, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .count()
-        .filter(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE)
-        .orderBy(F.desc("count"))
+        reduce(DataFrame.union, sampled)
+        .groupBy("key_hash")
+        .agg(F.array(counts).alias("counts"), weight.alias("weight"))
+        .filter(F.col("weight") > HOT_KEY_ROWS)
+        .orderBy(F.desc("weight"))
     )
-    return {row.key_hash for row in largest.take(MAX_HOT_KEYS)}
-
+    return {row.key_hash: row.counts for row in largest.take(MAX_HOT_KEYS)}
 
-def _salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    how: str,
-    hot_left: set[int],
-    hot_right: set[int],
-) -> DataFrame:
-    """Spread a key's rows over many salts where it is hot, and repeat the other side's for each."""
-    if not hot_left and not hot_right:
-        return left.join(right, keys, how)
-    n_salts = max(MIN_SALTS, shuffle_partitions(left.sparkSession))
-    key_hash = F.xxhash64(*keys)
-
-    def salted(rows: DataFrame, spread: set[int], repeated: set[int]) -> DataFrame:
-        # The partition number separates exact copies. Unlike rand(), it is the same in a retry.
-        row_hash = F.hash(*rows.columns, F.spark_partition_id())
-        salts = (
-            F.when(key_hash.isin(spread), F.array(F.pmod(row_hash, F.lit(n_salts))))
-            .when(key_hash.isin(repeated), F.sequence(F.lit(0), F.lit(n_salts - 1)))
-            .otherwise(F.array(F.lit(0)))
-        )
-        return rows.withColumn("_salt", F.explode(salts))
 
+def _on_grid(
+    left: DataFrame, right: DataFrame, height: Column, width: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Salt both sides: a left row takes one line of its key's grid, and a right row one column."""
+    line, column = F.pmod(_row_hash(left), height) * width, F.pmod(_row_hash(right), width)
     return (
-        salted(left, hot_left, hot_right)
-        .join(salted(right, hot_right, hot_left), [*keys, "_salt"], how)
-        .drop("_salt")
+        left.withColumn("_salt", F.explode(F.sequence(line, line + width - 1))),
+        right.withColumn("_salt", F.explode(F.sequence(column, height * width - 1, width))),
     )
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """The partition number separates exact copies. Unlike rand(), it is the same in a retry."""
+    columns = [quoted(field.name) for field in rows.schema if _is_hashable(field.dataType)]
+    return F.hash(*columns, F.spark_partition_id())
+
+
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, (MapType, VariantType))

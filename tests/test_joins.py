@@ -61,3 +61,24 @@ def test_a_key_that_is_hot_on_the_right_is_spread_too(spark, set_conf):
 def test_a_join_that_keeps_unmatched_lookup_rows_is_refused(spark):
     with pytest.raises(ValueError, match="full"):
         lookup_join(spark.range(1), spark.range(1), "id", "full")
+
+
+@pytest.mark.parametrize("broadcast_limit", ["1g", "200k", "-1"])
+def test_every_path_joins_int_to_bigint_keys_and_rows_with_maps(spark, set_conf, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    n_rows = 30_000 if broadcast_limit == "-1" else 100
+    rows = spark.range(n_rows).selectExpr("int(id % 2) AS key", "array(map(id, 1)) AS `odd.name`")
+    lookup = spark.range(100_000).selectExpr("id AS key", "-id AS value")
+    joined = lookup_join(rows, lookup, "key")
+    assert ("_salt" in plan_of(joined)) == (broadcast_limit == "-1")
+    assert ("LeftSemi" in plan_of(joined)) == (broadcast_limit == "200k")
+    expected = {(0, 0): n_rows // 2, (1, -1): n_rows // 2}
+    assert bag(joined.select("key", "value")) == expected
+    assert bag(many_to_many_join(lookup, rows, "key").select("key", "value")) == expected
+
+
+def test_a_key_with_few_rows_but_many_pairs_is_spread(spark):
+    left, right = (spark.range(0, 6_000, 1, 1).selectExpr("id", "id < 0 AS key") for _ in range(2))
+    joined = many_to_many_join(left, right.toDF("other", "key"), "key")
+    assert joined.count() == 36_000_000
+    assert largest_partition_share(joined) < 2 / 8
