@@ -67,6 +67,37 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFr
     A null text is empty, and texts may be of any length. Every row is an occurrence whatever its
     id, so rows that are repeated lose their text if it is long enough. No rows give no rows.
     """
+    marked = _mark(docs, min_bytes)
+    spans, data = F.col("repeated_spans"), text_or_empty().cast("binary")
+    rows = marked.select(F.col("row").withField("repeated_spans", F.col("spans")).alias("row"))
+    return rows.select("row.*").withColumns(
+        {
+            "kept_bytes": _outside(data, spans, whole_characters=False).cast("binary"),
+            "kept_text": _outside(data, spans, whole_characters=True),
+        }
+    )
+
+
+def cut_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
+    """``docs`` with the ``kept_text`` of :func:`remove_repeats` as their ``text``.
+
+    Rows of which the cuts leave nothing go. Rows without a repeat, even null or empty ones, and all
+    other columns stay as they are.
+    """
+    is_cut = F.size("spans") > 0
+    kept = _outside(F.col("row.text").cast("binary"), F.col("spans"), whole_characters=True)
+    text = F.when(is_cut, kept).otherwise(F.col("row.text"))
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("row.text").alias("end")))
+    return (
+        _mark(docs, min_bytes)
+        .filter(F.col("spans") != whole)
+        .select(F.col("row").withField("text", text).alias("row"))
+        .select("row.*")
+    )
+
+
+def _mark(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """Each ``row`` of ``docs`` as a struct, with its maximal repeated ``spans``."""
     if min_bytes < 24:
         raise ValueError("min_bytes must be at least 24")
     data = text_or_empty().cast("binary")
@@ -83,16 +114,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFr
         .groupBy(*_TEXT)
         .agg(_merged(F.collect_set(F.struct("start", "end"))).alias("spans"))
     )
-    found = F.coalesce("spans", F.array())
-    marked = keyed.join(spans.hint("shuffle_hash"), _TEXT, "left").select(
-        F.col("row").withField("repeated_spans", found).alias("row")
-    )
-    repeated = F.col("repeated_spans")
-    return marked.select("row.*").withColumns(
-        {
-            "kept_bytes": _outside(data, repeated, whole_characters=False).cast("binary"),
-            "kept_text": _outside(data, repeated, whole_characters=True),
-        }
+    return keyed.join(spans.hint("shuffle_hash"), _TEXT, "left").select(
+        "row", F.coalesce("spans", F.array()).alias("spans")
     )
 
 

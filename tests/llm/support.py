@@ -22,3 +22,15 @@ def documents(spark, texts, ids=None):
 def with_clashing_columns(rows, *names):
     """``rows`` with more columns, one of them a map, named like an operator's own."""
     return rows.selectExpr("*", "map(1, 2) AS `odd.name`", *(f"'mine' AS `{n}`" for n in names))
+
+
+ODD_TEXTS = [
+    None,
+    "",
+    " ",
+    "a",
+    "it's  two   spaces\n\n\nand\tmore \n x   y   z\x1c \x85",
+    "emoji 😀😀 и кириллица, 漢字かな <|endoftext|> 12345 ...!!",
+    "the same row",
+    "the same row",
+]
