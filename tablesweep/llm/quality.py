@@ -84,15 +84,15 @@ class LabelModel:
 def text_signals(text: Column) -> Column:
     """A struct of counts over the whole of ``text``. Words are runs without ASCII white space."""
 
-    def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+    def matches(pattern: str, within: Column = text) -> Column:
+        return F.regexp_count(within, F.lit(pattern))
 
     def counts(parts: Column) -> Column:
-        words, lines = parts[0], parts[1]
+        words, lines, marks = parts[0], parts[1], parts[2]
         signals = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": matches(r"[#*$%&|<>]"),
+            "n_symbols": matches(r"[#*$%&|<>]", F.array_join(marks, "")),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _words_in_repeats(words),
@@ -100,13 +100,14 @@ def text_signals(text: Column) -> Column:
             "n_short_words": F.size(F.filter(words, lambda word: F.length(word).isin(2, 3))),
             "n_letterless_words": matches(r"\s[\p{Punct}\d]++(?!\S)"),
             "n_capitals": matches(r"\p{Lu}"),
-            "n_marks": matches(r"\p{Punct}"),
-            "n_mark_runs": matches(r"[!?#*$%&|<>]{2,}"),
+            "n_marks": F.length(F.array_join(marks, "")),
+            "n_mark_runs": matches(r"[!?#*$%&|<>]{2,}", F.array_join(marks, " ")),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in signals.items()))
 
     words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    return let(F.array(words, F.filter(F.split(text, "\n"), lambda x: x.rlike(_WORD))), counts)
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+    return let(F.array(words, lines, F.regexp_extract_all(text, F.lit(r"\p{Punct}+"), 0)), counts)
 
 
 def _words_in_repeats(words: Column) -> Column:
@@ -130,7 +131,8 @@ def _words_in_repeats(words: Column) -> Column:
 
     width = F.lit(_REPEAT_WINDOW)
     # The last few windows are shorter, each by a different amount, and so have no twin.
-    return let(F.transform(words, lambda _, i: F.concat_ws(" ", F.slice(words, i + 1, width))), count)
+    windows = F.transform(words, lambda _, i: F.array_join(F.slice(words, i + 1, width), " "))
+    return let(windows, count)
 
 
 def fit_label_model(patterns: Sequence[tuple[Sequence[int], int]], n_rules: int) -> LabelModel:
