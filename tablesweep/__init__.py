@@ -1,5 +1,6 @@
-"""Drop work tables if they exist, one at a time or by the million, and know what that does."""
+"""Drop work tables if they exist, one at a time or from a log of requests, and know the effect."""
 
+from tablesweep.catalog.archive import Archive
 from tablesweep.catalog.drops import (
     apply_drops,
     drop_table_if_present,
@@ -12,6 +13,7 @@ from tablesweep.plans.drop_plan import mark_planned, plan_drops
 from tablesweep.sources.warehouse import Warehouse
 
 __all__ = [
+    "Archive",
     "Warehouse",
     "apply_drops",
     "count_tables",

@@ -1,7 +1,8 @@
-"""Grouping keys for the operators that sort: windows, and ``min`` or ``max`` of a struct."""
+"""Hashes as keys: for the operators that sort, and for salts and checksums."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 
 def hash_first(*keys: str) -> list[Column | str]:
@@ -11,3 +12,12 @@ def hash_first(*keys: str) -> list[Column | str]:
     names agree in those.
     """
     return [F.xxhash64(*keys), *keys]
+
+
+def is_hashable(kind: DataType) -> bool:
+    """Whether Spark's hash functions take values of this type."""
+    if isinstance(kind, StructType):
+        return all(is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)

@@ -6,8 +6,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
+from tablesweep.functions.keys import is_hashable
 from tablesweep.functions.names import quoted
 
 # A key is hot from about this many rows on, judged by a sample of this share of the rows.
@@ -40,9 +40,9 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the salted rows of the lookup side")
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
-    if _fits_broadcast(rows, times=10):
+    if fits_broadcast(rows, times=10):
         return rows.join(lookup.join(rows.select(keys), keys, "left_semi"), keys, how)
     key_hash = _key_hash(rows, lookup, keys)
     hot = _hot_keys(key_hash, sample_from or rows)
@@ -79,7 +79,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
+def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
     """Whether ``rows``, as Spark sizes them, fit that many ``times`` into its broadcast limit."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return times * size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -90,7 +90,7 @@ def _n_salts(rows: DataFrame) -> int:
 
 
 def _key_hash(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """A hash that is the same for keys that join, even where the sides give them different types."""
+    """A hash that is the same for keys that join, even if the sides' types differ."""
     common = left.select(keys).union(right.select(keys)).schema
     return F.xxhash64(*(F.col(key).cast(field.dataType) for key, field in zip(keys, common)))
 
@@ -101,7 +101,7 @@ def _hot_keys(key_hash: Column, *sides: DataFrame) -> dict[int, list[float]]:
         side.select(key_hash.alias("key_hash"), F.lit(number).alias("side")).sample(SAMPLE_SHARE, 0)
         for number, side in enumerate(sides)
     ]
-    counts = [F.count_if(F.col("side") == number) / SAMPLE_SHARE + 1 for number in range(len(sides))]
+    counts = [F.count_if(F.col("side") == side) / SAMPLE_SHARE + 1 for side in range(len(sides))]
     weight = F.greatest(*counts, math.prod(counts) / _PAIRS_PER_HOT_ROW)
     largest = (
         reduce(DataFrame.union, sampled)
@@ -126,13 +126,5 @@ def _on_grid(
 
 def _row_hash(rows: DataFrame) -> Column:
     """The partition number separates exact copies. Unlike rand(), it is the same in a retry."""
-    columns = [quoted(field.name) for field in rows.schema if _is_hashable(field.dataType)]
+    columns = [quoted(field.name) for field in rows.schema if is_hashable(field.dataType)]
     return F.hash(*columns, F.spark_partition_id())
-
-
-def _is_hashable(kind: DataType) -> bool:
-    if isinstance(kind, StructType):
-        return all(_is_hashable(field.dataType) for field in kind)
-    if isinstance(kind, ArrayType):
-        return _is_hashable(kind.elementType)
-    return not isinstance(kind, (MapType, VariantType))

@@ -5,6 +5,13 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """``path``, unless Spark's readers would take it for a pattern and so read something else."""
+    if not set(path).isdisjoint("*?[]{}\\"):
+        raise ValueError(f"{path!r} holds a character that Spark reads as a glob pattern")
+    return path
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. Nothing in it is ever removed."""
 
@@ -13,6 +20,14 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def overlaps(self, other: "Folder") -> bool:
+        """Whether either folder is or holds the other, however the two paths are spelled."""
+        outer, inner = sorted((self._qualified(), other._qualified()), key=len)
+        return inner.startswith(outer)
+
+    def _qualified(self) -> str:
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString().rstrip("/") + "/"
+
     def exists(self, name: str) -> bool:
         """Whether the folder holds the relative path ``name``."""
         return self._files.exists(self._hadoop_path(self.path, name))
@@ -27,6 +42,6 @@ class Folder:
 
     def names_descending(self) -> Iterator[str]:
         """The names directly in the folder, largest first; none if it does not exist."""
-        entries = self._files.globStatus(self._hadoop_path(self.path, "*")) or []
+        entries = self._files.globStatus(self._hadoop_path(literal_path(self.path), "*")) or []
         for entry in reversed(entries):
             yield entry.getPath().getName()

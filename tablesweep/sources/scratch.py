@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tablesweep.sources.filesystem import literal_path
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder that every executor can reach."""
@@ -19,7 +22,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     a size estimate that is squared by each self-join, it also tells Spark its true size.
     """
     spark = rows.sparkSession
-    folder = folder or scratch_folder(spark, "step")
+    folder = literal_path(folder or scratch_folder(spark, "step"))
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -38,5 +41,10 @@ def _scratch_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tablesweep-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """On one machine, where no shared folder is set, any folder is shared."""
+    return f"file://{tempfile.mkdtemp(prefix='tablesweep-')}"
