@@ -9,19 +9,21 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def instant(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def as_utc(column: str) -> Column:
-    """A naive timestamp read as UTC, in whole seconds. Watermarks take only zoned timestamps."""
-    return F.timestamp_seconds((F.col(column) - instant(datetime(1970, 1, 1))).cast("bigint"))
+def to_micros(time: Column) -> Column:
+    """Microseconds since 1970, as a decimal so that any number of them can be summed."""
+    return ((time - instant(_EPOCH)).cast("decimal(18, 6)") * 1_000_000).cast("decimal(18, 0)")
 
 
 def duration(length: timedelta) -> str:
-    """A length of time in the form that windows and watermarks take."""
+    """A length of time in the form that windows and triggers take."""
     return f"{length // timedelta(microseconds=1)} microseconds"
 
 

@@ -38,7 +38,7 @@ class TrackedInventory:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.stored = StoredTable(spark, folder, _COLUMNS, _latest_per_table)
+        self.stored = StoredTable(spark, folder, _COLUMNS, _latest_per_table, TABLE_KEY)
 
     def start_from(self, snapshot: DataFrame) -> None:
         """Store ``snapshot`` as the inventory, unless there is one already."""

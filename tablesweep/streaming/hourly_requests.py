@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablesweep.functions.names import DEFAULT_SCHEMA, name_key
 from tablesweep.functions.times import period_start
-from tablesweep.operators.matching import tables_exist
-from tablesweep.sources.scratch import scratch_folder
+from tablesweep.operators.joins import lookup_join
+from tablesweep.operators.matching import table_ids_by_key
+from tablesweep.sources.scratch import materialize, scratch_folder
 from tablesweep.sources.stored_table import StoredTable
 from tablesweep.sources.warehouse import Warehouse
 from tablesweep.streaming.runtime import computed, first_deliveries, replay_log, start_job
@@ -20,7 +21,7 @@ _COLUMNS = """
 
 def hourly_counts(spark: SparkSession, job_dir: str) -> StoredTable:
     """The job's counts of all, of matching and of blank requests per clock hour and caller."""
-    return StoredTable(spark, f"{job_dir}/hourly", _COLUMNS, _add_up)
+    return StoredTable(spark, f"{job_dir}/hourly", _COLUMNS, _add_up, keys=["hour_start"])
 
 
 def stream_hourly_requests(
@@ -29,28 +30,29 @@ def stream_hourly_requests(
     job_dir: str,
     schema: str = DEFAULT_SCHEMA,
     every: timedelta | None = None,
-    max_disorder: timedelta | None = None,
 ) -> StreamingQuery:
     """Start updating :func:`hourly_counts` from a stream of ``requests``.
 
     No hour is ever closed: a late request is added to the hour in which it was made.
     """
     hourly = hourly_counts(tables.sparkSession, job_dir)
+    names = materialize(table_ids_by_key(tables, schema))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         hour_start = period_start("requested_at", timedelta(hours=1)).alias("hour_start")
-        with computed(batch.select(hour_start, "caller", "requested_name")) as calls:
-            counts = tables_exist(tables, calls, schema).select(
+        calls, n = batch.select(hour_start, "caller", name_key().alias("name_key")), F.col("count")
+        with computed(calls.groupBy(calls.columns).count()) as demand:
+            counts = lookup_join(demand, names, "name_key", "left").select(
                 "hour_start",
                 "caller",
-                F.lit(1).alias("n_requests"),
-                F.col("table_exists").cast("int").alias("n_matched"),
-                name_key().isNull().cast("int").alias("n_blank"),
+                n.alias("n_requests"),
+                F.when(F.col("table_id").isNotNull(), n).otherwise(0).alias("n_matched"),
+                F.when(F.col("name_key").isNull(), n).otherwise(0).alias("n_blank"),
             )
             hourly.upsert(counts, batch_id)
 
-    calls = first_deliveries(requests.drop("run_id", "script"), max_disorder)
-    return start_job(calls, job_dir, upsert, every)
+    needed = requests.select("request_id", "requested_name", "caller", "requested_at")
+    return start_job(first_deliveries(needed), job_dir, upsert, every)
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

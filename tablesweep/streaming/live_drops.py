@@ -22,7 +22,6 @@ def stream_apply_drops(
     job_dir: str,
     schema: str = DEFAULT_SCHEMA,
     every: timedelta | None = None,
-    max_disorder: timedelta | None = None,
 ) -> StreamingQuery:
     """Start dropping the live tables that a stream of ``requests`` names, and logging the drops.
 
@@ -33,9 +32,9 @@ def stream_apply_drops(
     log = drop_log(requests.sparkSession, job_dir)
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        with computed(batch.select("requested_name")) as names:
+        with computed(batch.select("requested_name").distinct()) as names:
             dropped = apply_drops(names, schema, f"{job_dir}/batches/{batch_id}")
         log.upsert(dropped.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
-    calls = requests.select("request_id", "requested_name", "received_at")
-    return start_job(first_deliveries(calls, max_disorder), job_dir, serve, every)
+    calls = requests.select("request_id", "requested_name")
+    return start_job(first_deliveries(calls), job_dir, serve, every)

@@ -17,7 +17,7 @@ from tablesweep.operators.events import creations
 from tablesweep.operators.joins import lookup_join
 from tablesweep.operators.matching import keyed_requests, keyed_tables, table_ids_by_key
 from tablesweep.operators.timeline import lookahead_entries, lookahead_index, mark_followed
-from tablesweep.sources.scratch import scratch_folder
+from tablesweep.sources.scratch import materialize, scratch_folder
 from tablesweep.sources.stored_table import StoredTable
 from tablesweep.sources.warehouse import Warehouse
 from tablesweep.streaming.runtime import computed, replay_log, start_job
@@ -40,9 +40,11 @@ class RebuildAlerts:
     def __init__(self, spark: SparkSession, job_dir: str) -> None:
         # An answered alert can go for good: the index would answer any later copy of its request.
         self.alerts = StoredTable(
-            spark, f"{job_dir}/alerts", _ALERT_COLUMNS, _merge_alerts, deleted="answered"
+            spark, f"{job_dir}/alerts", _ALERT_COLUMNS, _merge_alerts, ["request_id"], "answered"
+        )
+        self.rebuilds = StoredTable(
+            spark, f"{job_dir}/rebuilds", _INDEX_COLUMNS, _merge_index, ["table_id", "period"]
         )
-        self.rebuilds = StoredTable(spark, f"{job_dir}/rebuilds", _INDEX_COLUMNS, _merge_index)
 
     def unanswered(self, due_by: datetime | None = None) -> DataFrame:
         """The requests without an answer; with ``due_by``, only those whose time is up by then."""
@@ -84,7 +86,7 @@ def stream_drops_not_rebuilt(
 ) -> StreamingQuery:
     """Start keeping :class:`RebuildAlerts` on the standing ``tables`` from both log streams."""
     store = RebuildAlerts(tables.sparkSession, job_dir)
-    standing = table_ids_by_key(tables, schema)
+    standing = materialize(table_ids_by_key(tables, schema))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with computed(lookup_join(batch, standing, "name_key").drop("name_key")) as events:

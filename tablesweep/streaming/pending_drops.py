@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablesweep.functions.names import DEFAULT_SCHEMA, in_schema
 from tablesweep.operators.matching import keyed_requests
-from tablesweep.sources.scratch import scratch_folder
+from tablesweep.sources.scratch import materialize, scratch_folder
 from tablesweep.sources.stored_table import StoredTable
 from tablesweep.sources.warehouse import Warehouse
 from tablesweep.streaming.runtime import computed, first_deliveries, replay_log, start_job
@@ -20,7 +20,7 @@ _COLUMNS = """
 
 def pending_drops(spark: SparkSession, job_dir: str) -> StoredTable:
     """The job's list: per requested table, how often and from when to when it was asked for."""
-    return StoredTable(spark, f"{job_dir}/pending", _COLUMNS, _add_up)
+    return StoredTable(spark, f"{job_dir}/pending", _COLUMNS, _add_up, keys=["table_id"])
 
 
 def stream_drop_plan(
@@ -29,11 +29,10 @@ def stream_drop_plan(
     job_dir: str,
     schema: str = DEFAULT_SCHEMA,
     every: timedelta | None = None,
-    max_disorder: timedelta | None = None,
 ) -> StreamingQuery:
     """Start upserting :func:`pending_drops` from a stream of ``requests``."""
     pending = pending_drops(tables.sparkSession, job_dir)
-    names = tables.filter(in_schema(schema)).select("table_id", "table_name")
+    names = materialize(tables.filter(in_schema(schema)).select("table_id", "table_name"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         demand = batch.groupBy(F.col("name_key").alias("table_name")).agg(
@@ -44,8 +43,8 @@ def stream_drop_plan(
         with computed(demand):
             pending.upsert(names.join(demand, "table_name"), batch_id)
 
-    calls = keyed_requests(requests, "request_id", "requested_at", "received_at")
-    return start_job(first_deliveries(calls, max_disorder), job_dir, upsert, every)
+    calls = keyed_requests(requests, "request_id", "requested_at")
+    return start_job(first_deliveries(calls), job_dir, upsert, every)
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

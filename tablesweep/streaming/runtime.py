@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tablesweep.functions.times import as_utc, duration
+from tablesweep.functions.times import duration
+from tablesweep.sources.filesystem import Folder
 from tablesweep.sources.scratch import scratch_folder
 from tablesweep.sources.warehouse import SCHEMAS, Warehouse
 
@@ -23,24 +24,28 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _MAX_ROWS_PER_FILE = 250_000
+# The input that one batch takes on. The rest of a backlog waits for later batches.
+MAX_BATCH_BYTES = 16 * 2**30
 
 
 def read_log_stream(
     spark: SparkSession, log: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder that Parquet files of ``drop_requests`` or ``catalog_changes`` arrive in."""
-    reader = spark.readStream.schema(SCHEMAS[log])
+    limit = {"maxBytesPerTrigger": MAX_BATCH_BYTES}
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+        limit = {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(SCHEMAS[log]).options(**limit).parquet(folder)
 
 
 def replay_log(warehouse: Warehouse, log: str, n_batches: int = 3) -> DataFrame:
-    """A whole stored log as a stream of about ``n_batches`` batches.
+    """A whole stored log as about ``n_batches`` batches, or more if those would be too large.
 
     The log is read in place. Only one that has too few files is first cut up, in scratch space.
     """
     spark, folder, rows = warehouse.spark, warehouse.path(log), warehouse.read(log)
+    if Folder(spark, folder).size(".") > n_batches * MAX_BATCH_BYTES:
+        return read_log_stream(spark, log, folder)
     n_files = len(rows.inputFiles())
     if n_files < max(2, n_batches):
         folder = scratch_folder(spark, log)
@@ -50,22 +55,13 @@ def replay_log(warehouse: Warehouse, log: str, n_batches: int = 3) -> DataFrame:
     return read_log_stream(spark, log, folder, math.ceil(n_files / n_batches))
 
 
-def first_deliveries(requests: DataFrame, max_disorder: timedelta | None = None) -> DataFrame:
+def first_deliveries(requests: DataFrame) -> DataFrame:
     """Pass each ``request_id`` of a stream once, however much later a copy follows.
 
-    By default every id is remembered for good. If the feed is known to deliver each request no
-    more than ``max_disorder`` behind the latest ``received_at`` so far, older ids are forgotten
-    and the state stays bounded. That limits the feed's own delay, not how late a call may be.
+    Every id is remembered for good. A watermark would free them, but would also discard any first
+    delivery that arrives behind it.
     """
-    requests = _thin_out_copies(requests)
-    if max_disorder is None:
-        return requests.dropDuplicates(["request_id"])
-    return (
-        requests.withColumn("arrival", as_utc("received_at"))
-        .withWatermark("arrival", duration(max_disorder))
-        .dropDuplicates(["request_id", "arrival"])
-        .drop("arrival")
-    )
+    return _thin_out_copies(requests).dropDuplicates(["request_id"])
 
 
 def _thin_out_copies(requests: DataFrame) -> DataFrame:

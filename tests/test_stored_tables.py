@@ -38,15 +38,28 @@ def test_a_batch_is_applied_at_most_once(spark, tmp_path):
     assert set(bag(counts_table(spark, tmp_path).read())) == {(0, 3), (1, 1), (2, 1), (3, 1)}
 
 
-def test_small_batches_do_not_rewrite_a_large_table_until_many_wait(spark, tmp_path):
-    counts = counts_table(spark, tmp_path, max_deltas=2)
-    counts.replace(spark.range(50_000).select(F.col("id").alias("key"), F.col("id").alias("n")))
+def test_small_batches_neither_rewrite_nor_shuffle_untouched_rows(spark, tmp_path):
+    merged = []
+
+    def add_up(rows):
+        merged.append(rows.count())
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    counts = StoredTable(spark, str(tmp_path), COUNTS, add_up, keys=["key"], max_deltas=2)
+    everything = spark.range(50_000).select(F.col("id").alias("key"), F.col("id").alias("n"))
+    counts.replace(everything)
     (first,), early_reader = tmp_path.iterdir(), counts.read()
-    for n_superseded in (0, 0, 3):
+    for n_superseded in (0, 0, 2, 2, 4):
         counts.upsert(frame(spark, [(5, 1)], COUNTS))
         assert len(counts.superseded()) == n_superseded
+    assert counts.read().filter("key != n").collect() == [(5, 10)]
+    assert counts.read().count() == 50_000
+    assert max(merged) == 3 and str(first) not in counts.superseded()
+
+    for _ in range(2):
+        counts.upsert(everything)
     assert str(first) in counts.superseded()
-    assert counts.read().filter("key != n").collect() == [(5, 8)]
+    assert counts.read().filter("3 * key != n").collect() == [(5, 20)]
     assert early_reader.filter("key = n").count() == 50_000
 
 

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tablesweep import Warehouse, streaming
 from tablesweep.catalog import drops
+from tablesweep.streaming import runtime
 from tablesweep.streaming.hourly_requests import hourly_counts, stream_hourly_requests
 from tablesweep.streaming.inventory import stream_inventory, streamed_inventory
 from tablesweep.streaming.live_drops import drop_log, stream_apply_drops
@@ -138,22 +139,14 @@ def test_stored_alerts_can_be_read_by_day(spark, job_dir):
     assert "EqualTo(day,2025-03-09)" in plan_of(alerts.read().filter("day = DATE '2025-03-09'"))
 
 
-def test_bounded_disorder_frees_state_and_counts_late_calls(spark, requests, job_dir, set_conf):
-    set_conf("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
-    first = request(1, "a")
-    for rows in (
-        [first],
-        [request(2, "a", after(days=5))],
-        [request(3, "a", after(days=-30), received_at=after(days=6))],
-        [first],
-    ):
+def test_no_first_delivery_is_lost_however_far_out_of_order(spark, requests, job_dir):
+    first, very_late = request(1, "a"), request(3, "a", after(days=-30))
+    for rows in ([first], [request(2, "a", after(days=5))], [very_late, first]):
         requests.deliver(rows)
         tables = frame(spark, [table(1, "A")], "all_tables")
-        job = stream_drop_plan(tables, requests.stream(), job_dir, max_disorder=timedelta(hours=1))
-        job.awaitTermination()
+        stream_drop_plan(tables, requests.stream(), job_dir).awaitTermination()
     expected = (1, "A", 3, after(days=-30), after(days=5))
     assert bag(pending_drops(spark, job_dir).read()) == {expected: 1}
-    assert job.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
 def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(requests, job_dir):
@@ -216,3 +209,14 @@ def test_a_replay_delivers_the_whole_log_in_several_batches(spark, tmp_path, job
     assert len(batches) == 3
     assert sum(batches[1:], batches[0]) == bag(log)
     assert spark.conf.getAll == settings
+
+
+def test_the_batches_of_a_large_log_are_bounded_by_bytes(spark, tmp_path, job_dir, monkeypatch):
+    log = frame(spark, [request(i, "a") for i in range(100)], "drop_requests")
+    log.repartition(10).write.parquet(str(tmp_path / "drop_requests.parquet"))
+    largest = max(file.stat().st_size for file in tmp_path.glob("*/*.parquet"))
+    monkeypatch.setattr(runtime, "MAX_BATCH_BYTES", 2 * largest)
+    stream, batches = replay_log(Warehouse(spark, str(tmp_path)), "drop_requests"), []
+    start_job(stream, job_dir, lambda batch, _: batches.append(bag(batch))).awaitTermination()
+    assert len(batches) == 5
+    assert sum(batches[1:], batches[0]) == bag(log)
