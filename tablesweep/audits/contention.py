@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablesweep.functions.times import duration, interval
+from tablesweep.functions.keys import hash_first
+from tablesweep.functions.times import interval, period_start
+from tablesweep.operators.joins import lookup_join
 from tablesweep.operators.matching import keyed_requests
+from tablesweep.sources.scratch import materialize
 from tablesweep.sources.warehouse import Warehouse
 
-# A name's requests are examined in stretches of this many times the gap.
-_GAPS_PER_STRETCH = 24
-
 
 def contested_drop_requests(
     requests: DataFrame, gap: timedelta = timedelta(seconds=5)
@@ -20,62 +20,61 @@ def contested_drop_requests(
 
     A call typed by hand is a run of its own. Names without such a request have no row.
 
-    No pairs of requests are formed. Those of one instant are merged, and each instant looks only
-    for the nearest instant of another run. It does so within a short stretch of time, padded by
-    ``gap`` on both sides, so a busy name is spread over many tasks.
+    No pairs of requests are formed. Time is cut into periods as long as ``gap``, and each request
+    is compared with a few witnesses for its name and period. Even a burst within one period is only
+    aggregated, or joined with salt.
     """
-    at, run, n_requests = F.col("requested_at"), F.col("run_id"), F.col("n_requests")
-    has_one_run = (F.count(run) == F.count("*")) & (F.min(run) == F.max(run))
-    stretch = gap * _GAPS_PER_STRETCH
-    padded_stretches = F.window(at, duration(stretch + 2 * gap), duration(stretch))
-    instants = (
+    at, run_id = F.col("requested_at"), F.col("run_id")
+    run = F.struct(run_id.isNull().alias("by_hand"), F.coalesce(run_id, "request_id").alias("id"))
+    calls = materialize(
         keyed_requests(requests, "request_id", "run_id", "requested_at")
         .distinct()
-        .groupBy("name_key", at)
-        .agg(F.count("*").alias("n_requests"), F.when(has_one_run, F.min(run)).alias("run_id"))
-        .withColumn("padded_start", padded_stretches.start)
-    )
-    start = F.col("padded_start") + interval(gap)
-    contested = (
-        (run.isNull() & (n_requests > 1))
-        | (F.col("rival_before") + interval(gap) >= at)
-        | (F.col("rival_after") - interval(gap) <= at)
+        .select("name_key", period_start("requested_at", gap).alias("period"), run.alias("run"), at)
     )
+
+    def is_rival(witness: Column) -> Column:
+        is_close = witness["at"].between(at - interval(gap), at + interval(gap))
+        return is_close & (witness["run"] != F.col("run"))
+
     return (
-        _with_rivals(instants)
-        .filter((at >= start) & (at < start + interval(stretch)))
+        lookup_join(calls, _witnesses(calls, gap), ["name_key", "period"])
+        .select("name_key", F.when(F.exists("witnesses", is_rival), at).alias("contested_at"))
         .groupBy("name_key")
         .agg(
-            F.sum(n_requests).alias("n_requests"),
-            F.sum(F.when(contested, n_requests)).alias("n_contested"),
-            F.min(F.when(contested, at)).alias("first_contested_at"),
+            F.count("*").alias("n_requests"),
+            F.count("contested_at").alias("n_contested"),
+            F.min("contested_at").alias("first_contested_at"),
         )
         .filter(F.col("n_contested") > 0)
     )
 
 
-def _with_rivals(instants: DataFrame) -> DataFrame:
-    """Add the times of the nearest instants before and after that are not of this run alone.
+def _witnesses(calls: DataFrame, gap: timedelta) -> DataFrame:
+    """Per name and period, requests among which each of the period's own finds any rival it has.
 
-    Those are where the previous streak of one run ends and where the next one starts. A null
-    ``run_id`` stands for a call by hand or for several runs, and is a streak of its own.
+    Those are the first requests of the two runs that start first, and the last of the two that end
+    last. They serve their own period, all of which is within ``gap``, and the neighbor on that
+    side.
     """
-    at, run = F.col("requested_at"), F.col("run_id")
-    in_stretch = Window.partitionBy("padded_start", "name_key").orderBy(at)
-
-    def nearest(shift: str, column: str) -> Column:
-        # Only the SQL form of lag and lead can skip nulls.
-        return F.expr(f"{shift}({column}) IGNORE NULLS").over(in_stretch)
-
-    streaks = {
-        "streak_start": F.when(F.lag(run).over(in_stretch) == run, None).otherwise(at),
-        "streak_end": F.when(F.lead(run).over(in_stretch) == run, None).otherwise(at),
-    }
-    rivals = {
-        "rival_before": nearest("lag", "streak_end"),
-        "rival_after": nearest("lead", "streak_start"),
-    }
-    return instants.withColumns(streaks).withColumns(rivals)
+    period, at, side = F.col("period"), F.col("at"), F.col("side")
+    edges = [
+        F.struct(F.lit(direction).alias("side"), edge("requested_at").alias("at"))
+        for direction, edge in ((-1, F.min), (1, F.max))
+    ]
+    outermost = Window.partitionBy(hash_first("name_key", "period", "side")).orderBy(
+        ((at - period) * side).desc(), "run"
+    )
+    return (
+        calls.groupBy("name_key", period, "run")
+        .agg(F.array(edges).alias("edges"))
+        .select("name_key", period, "run", F.inline("edges"))
+        # Spark applies this limit in each task before the shuffle as well.
+        .withColumn("rank", F.row_number().over(outermost))
+        .filter(F.col("rank") <= 2)
+        .withColumn("period", F.explode(F.array(period, period + interval(gap) * side)))
+        .groupBy("name_key", period)
+        .agg(F.collect_set(F.struct("run", at)).alias("witnesses"))
+    )
 
 
 def run_contested_drop_requests(spark: SparkSession, data_dir: str) -> DataFrame:

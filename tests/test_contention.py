@@ -1,4 +1,4 @@
-"""Contested requests at the edges of the gap and of the stretches, and in a burst."""
+"""Contested requests at the edges of the gap and of the periods, and in a burst."""
 
 import random
 from collections import defaultdict
@@ -7,9 +7,11 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tablesweep.audits import contention
 from tablesweep.audits.contention import contested_drop_requests
 from tablesweep.functions.times import instant, interval
-from tests.support import START, after, bag, frame, request
+from tablesweep.operators.joins import lookup_join
+from tests.support import START, after, bag, frame, largest_partition_share, plan_of, request
 
 
 @pytest.mark.parametrize("gap", [timedelta(seconds=5), timedelta(seconds=1)])
@@ -40,3 +42,22 @@ def test_a_burst_is_not_compared_pair_by_pair(spark):
     )
     first = after(microseconds=49_999 * 20)
     assert bag(contested_drop_requests(burst)) == {("HOT", 300_000, 250_001, first): 1}
+
+
+def test_a_burst_is_spread_over_the_tasks(spark, set_conf, monkeypatch):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    joins = []
+
+    def recorded(*arguments):
+        joins.append(lookup_join(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(contention, "lookup_join", recorded)
+    at = instant(START) + interval(timedelta(microseconds=100)) * F.col("id")
+    burst = spark.range(1_000_000).select("id", F.lit("hot"), F.col("id") % 1000, at)
+    columns = ("request_id", "requested_name", "run_id", "requested_at")
+    found = contested_drop_requests(burst.toDF(*columns))
+    assert bag(found) == {("HOT", 1_000_000, 1_000_000, START): 1}
+    assert "row_number(), 2, Partial" in plan_of(found)
+    assert largest_partition_share(joins[0]) < 2 / 8
