@@ -1,49 +1,57 @@
 """Scratch tables that should be gone by now and are not."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesweep.audits.history import table_lifetimes
-from tablesweep.functions.names import DEFAULT_SCHEMA
-from tablesweep.functions.times import instant, interval
-from tablesweep.models.short_lived import DEFAULT_CUTOFF, SHORT_LIFE, run_predict_short_lived_tables
+from tablesweep.functions.keys import hash_first
+from tablesweep.functions.names import DEFAULT_SCHEMA, in_schema
+from tablesweep.functions.times import instant
+from tablesweep.models.short_lived import SHORT_LIFE, predict_short_lived_tables, train_short_lived
+from tablesweep.operators.events import EVENT_ORDER, table_events
+from tablesweep.sources.scratch import materialize
 from tablesweep.sources.warehouse import Warehouse
 
 
 def forgotten_scratch_tables(
-    scores: DataFrame,
     requests: DataFrame,
     changes: DataFrame,
     schema: str = DEFAULT_SCHEMA,
-    min_probability: float = 0.5,
+    cutoff: datetime | None = None,
+    above_probability: float = 0.5,
 ) -> DataFrame:
-    """The scored CREATEs that were expected to be short-lived and whose table still stands.
+    """The logged CREATEs, however old, that should have been short-lived and whose table stands.
 
-    A table is reported once the request log has gone on for a full short life after its creation.
-    ``scores`` come from :func:`tablesweep.models.short_lived.predict_short_lived_tables`.
+    A table is judged once a full short life has passed before ``cutoff``, by default the end of the
+    request log. The expectation is learned from all *other* such CREATEs. Without any evidence it
+    is even, so an untrained model lists nothing.
     """
-    log_end = requests.agg(F.max("requested_at")).scalar()
-    overdue = table_lifetimes(requests, changes, schema).filter(
-        F.col("ended_at").isNull() & (F.col("created_at") + interval(SHORT_LIFE) <= log_end)
+    if above_probability < 0.5:
+        raise ValueError("below 0.5, tables would be listed without any evidence")
+    if cutoff is None:
+        (last_request,) = requests.agg(F.max("requested_at")).first()
+        cutoff = (last_request or datetime(1970, 1, 1)) + timedelta(microseconds=1)
+    overdue = materialize(
+        table_events(requests, changes, schema, "script")
+        .filter(in_schema(schema))
+        .groupBy(hash_first("table_name"))
+        .agg(F.max(F.struct(*EVENT_ORDER, "creates", "script")).alias("last"))
+        .filter(F.col("last.creates") & (F.col("last.at") < instant(cutoff - SHORT_LIFE)))
+        .select("last.event_id", "table_name", "last.script", "last.at")
+        .toDF("change_id", "table_name", "script", "created_at")
     )
-    return scores.filter(F.col("p_short_lived") >= min_probability).join(
-        overdue.select("change_id", "created_at"), "change_id"
+    model = materialize(train_short_lived(changes, requests, cutoff, schema))
+    return (
+        predict_short_lived_tables(model, overdue, learned_as_lasting=True)
+        .filter(F.col("p_short_lived") > above_probability)
+        .join(overdue.select("change_id", "created_at"), "change_id")
     )
 
 
 def run_forgotten_scratch_tables(
-    spark: SparkSession,
-    data_dir: str,
-    schema: str = DEFAULT_SCHEMA,
-    cutoff: datetime = DEFAULT_CUTOFF,
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA, cutoff: datetime | None = None
 ) -> DataFrame:
-    """Find the tables created since ``cutoff`` that look like scratch tables and were left."""
+    """Find the tables in the whole log that look like scratch tables and were left standing."""
     warehouse = Warehouse(spark, data_dir)
-    return forgotten_scratch_tables(
-        run_predict_short_lived_tables(spark, data_dir, schema, cutoff),
-        warehouse.requests.filter(F.col("requested_at") >= instant(cutoff)),
-        warehouse.changes.filter(F.col("changed_at") >= instant(cutoff)),
-        schema,
-    )
+    return forgotten_scratch_tables(warehouse.requests, warehouse.changes, schema, cutoff)

@@ -68,8 +68,14 @@ def train_short_lived(
     )
 
 
-def predict_short_lived_tables(model: DataFrame, created: DataFrame) -> DataFrame:
-    """``p_short_lived``, never null, for each distinct CREATE row in ``created``."""
+def predict_short_lived_tables(
+    model: DataFrame, created: DataFrame, learned_as_lasting: bool = False
+) -> DataFrame:
+    """``p_short_lived``, never null, for each distinct CREATE row in ``created``.
+
+    Without any evidence it is exactly 0.5. If the model ``learned_as_lasting`` these very rows,
+    each is scored as if its own example had been left out.
+    """
     memberships = _with_groups(created).select("change_id", "table_name", "level", "group")
     probability = F.lit(0.5)
     for level, (_, weight) in enumerate(_LEVELS):
@@ -77,7 +83,8 @@ def predict_short_lived_tables(model: DataFrame, created: DataFrame) -> DataFram
             F.coalesce(F.max(F.when(F.col("level") == level, F.col(count))), F.lit(0))
             for count in ("n_created", "n_short_lived")
         )
-        probability = (n_short_lived + weight * probability) / (n_created + weight)
+        n_others = n_created - int(learned_as_lasting)
+        probability = (n_short_lived + weight * probability) / (n_others + weight)
     return (
         lookup_join(memberships, model, "group", "left")
         .groupBy("change_id", "table_name")

@@ -1,21 +1,23 @@
 """Flag script runs whose drop requests depart from what that script usually asks for.
 
-A run is compared with the script's *other* runs, so it cannot make itself look normal. A repeat of
-it can, so run this job between two runs of the scripts. Each departure is given in standard
-deviations, and only an excess counts, since asking for less destroys nothing.
+A run is compared with the script's *earlier* runs, so neither it nor a later repeat of it can make
+it look normal. Each departure is given in standard deviations, and only an excess counts, since
+asking for less destroys nothing.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablesweep.functions.keys import hash_first
 from tablesweep.functions.names import DEFAULT_SCHEMA, name_key
 from tablesweep.operators.joins import lookup_join
 from tablesweep.operators.matching import keyed_tables
+from tablesweep.operators.timeline import with_earlier_totals
 from tablesweep.sources.scratch import materialize
 from tablesweep.sources.warehouse import Warehouse
 
-# With fewer other runs than this, a script has no habit to depart from.
-MIN_OTHER_RUNS = 3
+# With fewer earlier runs than this, a script has no habit, and its run is reported as not judged.
+MIN_EARLIER_RUNS = 3
 # The names of one run are not independent. With this correlation between them, no run weighs
 # more than 50 independent names, and a huge one is not flagged for a slight shift in a share.
 _NAME_CORRELATION = 0.02
@@ -29,67 +31,84 @@ def unusual_cleanup_runs(
     """One row per script and run, with its ``score``, ``is_unusual`` and the ``reasons``.
 
     The possible reasons are ``many_names``, more different names than usual; ``new_names``, too
-    large a share of names that no other run of the script asks for; and ``new_tables``, too large
-    a share of such names that match a real table. ``rows_at_risk`` is those tables' known size.
+    large a share of names that no earlier run of the script asked for; and ``new_tables``, too
+    large a share of such names that match a real table. ``rows_at_risk`` is those tables' known
+    size.
+
+    A script's first runs cannot be judged: ``score`` and ``is_unusual`` are null, and the reason is
+    ``no_history``.
     """
-    runs = materialize(_describe_runs(tables, requests, schema))
     log_size = F.log1p("n_names")
-    traits = {
-        "runs": F.lit(1),
+    # The chance of a new name is the share of those asked for just once so far (Good and Turing).
+    habits = {
+        "n_earlier_runs": F.lit(1),
         "names": F.col("n_names"),
-        "new_names": F.col("n_new_names"),
-        "new_tables": F.col("n_new_tables"),
+        "single_names": F.col("n_new_names") - F.col("n_second_names"),
+        "single_tables": F.col("n_new_tables") - F.col("n_second_tables"),
         "log_size": log_size,
         "log_size_squared": log_size * log_size,
     }
-    totals = runs.groupBy("script").agg(*(F.sum(own).alias(name) for name, own in traits.items()))
-    others = {name: F.col(name) - own for name, own in traits.items()}
+    runs = materialize(_describe_runs(tables, requests, schema))
+    totals = {name: (F.sum, value) for name, value in habits.items()}
+    compared = with_earlier_totals(runs, "script", ["started_at", "run_id"], totals)
 
-    usual_size = F.try_divide(others["log_size"], others["runs"])
-    size_variance = F.try_divide(others["log_size_squared"], others["runs"]) - usual_size**2
+    n_earlier = F.col("n_earlier_runs")
+    usual_size = F.col("log_size") / n_earlier
+    size_variance = F.col("log_size_squared") / n_earlier - usual_size**2
     size_spread = F.sqrt(size_variance + _MIN_SIZE_VARIANCE)
     departures = {"many_names": (log_size - usual_size) / size_spread}
-    for name in ("new_names", "new_tables"):
-        usual_share = (others[name] + 1) / (others["names"] + 2)
-        departures[name] = _excess_share(traits[name], traits["names"], usual_share)
-
-    has_habit = others["runs"] >= MIN_OTHER_RUNS
-    judged = lookup_join(runs, totals, "script").select(
-        *runs.columns,
-        others["runs"].alias("n_other_runs"),
-        *(F.when(has_habit, F.round(z, 3)).alias(name) for name, z in departures.items()),
-    )
-    score = F.greatest(F.lit(0.0), *departures)
+    for kind in ("names", "tables"):
+        usual = (F.col(f"single_{kind}") + 1) / (F.col("names") + 2)
+        departures[f"new_{kind}"] = _excess_share(F.col(f"n_new_{kind}"), F.col("n_names"), usual)
+
+    has_habit = n_earlier >= MIN_EARLIER_RUNS
+    score = F.when(has_habit, F.greatest(F.lit(0.0), *departures))
     reasons = F.concat_ws(",", *(F.when(F.col(name) >= threshold, name) for name in departures))
-    verdict = {"score": score, "is_unusual": score >= threshold, "reasons": reasons}
-    return judged.withColumns(verdict).drop(*departures)
+    return compared.withColumns({name: F.round(z, 3) for name, z in departures.items()}).select(
+        *runs.drop("n_second_names", "n_second_tables").columns,
+        F.coalesce(n_earlier, F.lit(0)).alias("n_earlier_runs"),
+        score.alias("score"),
+        (score >= threshold).alias("is_unusual"),
+        F.when(has_habit, reasons).otherwise("no_history").alias("reasons"),
+    )
 
 
 def _describe_runs(tables: DataFrame, requests: DataFrame, schema: str) -> DataFrame:
-    """Per script and run: its different names, and those among them that are its alone."""
-    calls = requests.filter(F.col("run_id").isNotNull() & F.col("script").isNotNull()).select(
-        "run_id", "script", name_key().alias("name_key")
+    """Per script and run: its start, its names, and those that it is first or second to ask for."""
+    run = ["run_id", "script"]
+    uses = materialize(
+        requests.dropna(subset=run)
+        .groupBy(*run, name_key().alias("name_key"))
+        .agg(F.min("requested_at").alias("at"))
+    )
+    runs = uses.groupBy(*run).agg(
+        F.min("at").alias("started_at"), F.count("name_key").alias("n_names")
     )
-    uses = calls.distinct()
-    new_names = (
-        uses.groupBy("script", "name_key")
-        .agg(F.count("name_key").alias("n_runs"), F.min("run_id").alias("run_id"))
-        .filter(F.col("n_runs") == 1)
+    by_start = Window.partitionBy(hash_first("script", "name_key")).orderBy("started_at", "run_id")
+    earliest = (
+        lookup_join(uses.filter(F.col("name_key").isNotNull()), runs, run)
+        .select(*run, "name_key", F.row_number().over(by_start).alias("use"))
+        .filter(F.col("use") <= 2)
     )
     sizes = (
         keyed_tables(tables, schema, "num_rows")
         .groupBy("name_key")
         .agg(F.coalesce(F.max("num_rows"), F.lit(0)).alias("num_rows"))
     )
-    at_risk = lookup_join(new_names, sizes, "name_key", "left", sample_from=calls)
+    is_new, is_second = F.col("use") == 1, F.col("use") == 2
+    is_table = F.col("num_rows").isNotNull()
     return (
-        uses.unionByName(at_risk.drop("name_key"), allowMissingColumns=True)
-        .groupBy("run_id", "script")
+        lookup_join(earliest, sizes, "name_key", "left", sample_from=uses)
+        .unionByName(runs, allowMissingColumns=True)
+        .groupBy(*run)
         .agg(
-            F.count("name_key").alias("n_names"),
-            F.count("n_runs").alias("n_new_names"),
-            F.count("num_rows").alias("n_new_tables"),
-            F.coalesce(F.sum("num_rows"), F.lit(0)).alias("rows_at_risk"),
+            F.max("started_at").alias("started_at"),
+            F.max("n_names").alias("n_names"),
+            F.count_if(is_new).alias("n_new_names"),
+            F.count_if(is_new & is_table).alias("n_new_tables"),
+            F.count_if(is_second).alias("n_second_names"),
+            F.count_if(is_second & is_table).alias("n_second_tables"),
+            F.sum(F.when(is_new & is_table, F.col("num_rows")).otherwise(0)).alias("rows_at_risk"),
         )
     )
 

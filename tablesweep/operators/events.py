@@ -10,7 +10,7 @@ EVENT_ORDER = ("at", "is_change", "event_id")
 TABLE_KEY = ("owner", "table_name")
 
 
-def request_events(requests: DataFrame, schema: str) -> DataFrame:
+def request_events(requests: DataFrame, schema: str, *columns: str) -> DataFrame:
     """One event per request row. A request that names nothing has the empty ``table_name``."""
     return requests.select(
         F.lit(owner_of(schema)).alias("owner"),
@@ -20,10 +20,11 @@ def request_events(requests: DataFrame, schema: str) -> DataFrame:
         F.col("request_id").alias("event_id"),
         F.lit(False).alias("creates"),
         "run_id",
+        *columns,
     )
 
 
-def change_events(changes: DataFrame) -> DataFrame:
+def change_events(changes: DataFrame, *columns: str) -> DataFrame:
     """One event per CREATE or DROP row. Other changes do not affect whether a table exists."""
     return changes.filter(F.col("change_type").isin("CREATE", "DROP")).select(
         *TABLE_KEY,
@@ -32,12 +33,14 @@ def change_events(changes: DataFrame) -> DataFrame:
         F.col("change_id").alias("event_id"),
         (F.col("change_type") == "CREATE").alias("creates"),
         "run_id",
+        *columns,
     )
 
 
-def table_events(requests: DataFrame, changes: DataFrame, schema: str) -> DataFrame:
+def table_events(requests: DataFrame, changes: DataFrame, schema: str, *columns: str) -> DataFrame:
     """The events of both logs, batch or streaming, that address a table. Copies are kept."""
-    return request_events(requests.filter(has_name()), schema).unionByName(change_events(changes))
+    asked = request_events(requests.filter(has_name()), schema, *columns)
+    return asked.unionByName(change_events(changes, *columns))
 
 
 def creations(changes: DataFrame, schema: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Questions about the order of one key's events that never put a whole key into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablesweep.functions.keys import hash_first
@@ -89,6 +89,40 @@ def _rows_between_cuts(
     return located.select(*keys, event, F.explode(F.when(~is_cut, F.array("slice"))).alias("slice"))
 
 
+def with_earlier_totals(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    totals: Mapping[str, tuple[Callable[[Column], Column], Column]],
+) -> DataFrame:
+    """Add ``totals``, each ``F.sum`` or ``F.max`` of a value, over the key's rows before each row.
+
+    A total is null where there is no earlier value. The first of ``order`` is a timestamp: rows are
+    ordered only within their hour, and the hours' subtotals are carried forward. ``rows`` are read
+    twice.
+    """
+
+    def before(partition: list[str], by: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+
+    dated = rows.withColumn("_hour", F.unix_date(F.to_date(order[0])) * 24 + F.hour(order[0]))
+    in_hour, over_hours = before([key, "_hour"], order), before([key], ["_hour"])
+    carried = dated.groupBy(key, "_hour").agg(
+        *(fold(fold(value)).over(over_hours).alias(f"_{n}") for n, (fold, value) in totals.items())
+    )
+    combined = {}
+    for name, (fold, _) in totals.items():
+        own, earlier = F.col(name), F.col(f"_{name}")
+        both = own + earlier if fold is F.sum else F.greatest(own, earlier)
+        combined[name] = F.coalesce(both, own, earlier)
+    within_hour = {name: fold(value).over(in_hour) for name, (fold, value) in totals.items()}
+    return (
+        dated.withColumns(within_hour)
+        .join(carried, [key, "_hour"])
+        .select(*rows.columns, *(total.alias(name) for name, total in combined.items()))
+    )
+
+
 def lookahead_entries(
     events: DataFrame, keys: Sequence[str], at: str, horizon: timedelta
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from statistics import fmean
 import pyarrow.parquet as pq
 import pytest
 
+from tablesweep.models import unusual_runs
 from tablesweep.models.forgotten_tables import (
     forgotten_scratch_tables,
     run_forgotten_scratch_tables,
@@ -82,25 +83,33 @@ def test_an_unseen_name_is_judged_by_its_family(spark):
     assert set(scores(after(days=-1)).values()) == {0.5}
 
 
+def forgotten(spark, calls, changes):
+    logs = frame(spark, calls, "drop_requests"), frame(spark, changes * 2, "catalog_changes")
+    return bag(forgotten_scratch_tables(*logs).drop("p_short_lived"))
+
+
 def test_only_likely_scratch_tables_that_are_overdue_count_as_forgotten(spark):
-    names = ["LEFT", "REQUESTED", "DROPPED", "REPLACED", "LASTING"]
-    created = [change(i, "CREATE", name) for i, name in enumerate(names)]
-    created += [change(5, "CREATE", "REPLACED", after(hours=1))]
-    scores = [(i, row["table_name"], 0.1 if i == 4 else 0.9) for i, row in enumerate(created)]
-    calls = [request(1, "left", after(hours=-1)), request(2, "requested", after(hours=6))]
-    forgotten = forgotten_scratch_tables(
-        frame(spark, scores, "change_id bigint, table_name string, p_short_lived double"),
-        frame(spark, [*calls, request(3, None)], "drop_requests"),
-        frame(spark, [*created, *created, change(6, "DROP", "DROPPED")], "catalog_changes"),
-    )
-    assert bag(forgotten) == {(0, "LEFT", 0.9, after()): 1}
+    names = ["TMP_LEFT", "TMP_REQUESTED", "TMP_DROPPED", "TMP_REPLACED"]
+    names += [f"DIM_{i}" for i in range(20)]
+    changes = [change(i, "CREATE", name) for i, name in enumerate(names)]
+    changes += [change(50, "CREATE", "TMP_REPLACED", after(days=27)), change(51, "DROP", names[2])]
+    changes += [change(100 + i, "CREATE", f"TMP_{i}", after(days=i)) for i in range(28)]
+    calls = [request(100 + i, f"tmp_{i}", after(days=i, hours=1)) for i in range(28)]
+    calls += [request(1, "tmp_left", after(hours=-1)), request(2, "tmp_requested", after(days=9))]
+    assert forgotten(spark, [*calls, request(3, None)], changes) == {(0, "TMP_LEFT", after()): 1}
+
+
+@pytest.mark.parametrize("n_tables", [1, 5])
+def test_without_evidence_no_table_counts_as_forgotten(spark, n_tables):
+    changes = [change(i, "CREATE", f"DIM_{i}", after(days=365)) for i in range(n_tables)]
+    assert not forgotten(spark, [request(1, "other", after(days=366))], changes)
 
 
 def test_no_forgotten_table_of_the_sample_was_short_lived(spark, data_root):
     outcomes = true_outcomes(data_root / "sf0.01")
-    forgotten = run_forgotten_scratch_tables(spark, str(data_root / "sf0.01")).collect()
-    assert {outcomes[row.change_id] for row in forgotten} == {(True, False)}
-    assert len({row.table_name for row in forgotten}) == len(forgotten)
+    listed = run_forgotten_scratch_tables(spark, str(data_root / "sf0.01")).collect()
+    assert {outcomes[row.change_id] for row in listed} == {(False, False), (True, False)}
+    assert len({row.table_name for row in listed}) == len(listed)
 
 
 def test_planted_runs_are_flagged_and_habits_are_not(spark):
@@ -113,6 +122,7 @@ def test_planted_runs_are_flagged_and_habits_are_not(spark):
     runs[102] = ("build.sql", ["no_0", "no_1", "no_2", "no_3"])
     runs[103] = ("first_run.sql", [f"gold_{i}" for i in range(9)])
     runs[104] = ("build.sql", [None, ""])
+    runs[105] = runs[100]
     calls = [(run, script, name) for run, (script, names) in runs.items() for name in names]
     requests = [request(i, name, run_id=run, script=s) for i, (run, s, name) in enumerate(calls)]
     gold = [table(i, f"GOLD_{i}", num_rows=i or None) for i in range(9)]
@@ -125,15 +135,21 @@ def test_planted_runs_are_flagged_and_habits_are_not(spark):
         101: ("many_names", 0),
         102: ("new_names", 0),
     }
+    unjudged = {row.run_id: row for row in report if row.is_unusual is None}
+    assert unjudged.keys() == {0, 1, 2, 60, 61, 62, 103}
+    assert (unjudged[103].reasons, unjudged[103].rows_at_risk) == ("no_history", 36)
 
 
 def test_few_of_the_sample_runs_are_flagged(spark, data_root):
     report = run_unusual_cleanup_runs(spark, str(data_root / "sf0.01")).collect()
-    assert 0 < fmean(row.is_unusual for row in report) < 0.03
+    assert 0 < fmean(row.is_unusual for row in report if row.score is not None) < 0.03
 
 
-def test_every_awkward_run_gets_a_finite_score(spark, tmp_path, as_if_huge):
+def test_every_awkward_run_with_a_history_gets_a_finite_score(
+    spark, tmp_path, as_if_huge, monkeypatch
+):
+    monkeypatch.setattr(unusual_runs, "MIN_EARLIER_RUNS", 1)
     data_dir = write_warehouse(tmp_path, **awkward_tables(6))
     report = run_unusual_cleanup_runs(spark, str(data_dir)).collect()
-    assert len(report) == 6
-    assert all(None not in row and 0 <= row.score < 100 for row in report)
+    assert sorted(row.n_earlier_runs for row in report) == [0, 0, 1, 1, 2, 2]
+    assert all(None not in row and 0 <= row.score < 100 for row in report if row.n_earlier_runs)
