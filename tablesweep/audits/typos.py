@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesweep.functions.names import DEFAULT_SCHEMA, in_schema
-from tablesweep.operators.joins import shuffle_partitions
+from tablesweep.operators.joins import lookup_join, shuffle_partitions
 from tablesweep.operators.matching import keyed_requests, keyed_tables
 from tablesweep.sources.scratch import materialize
 from tablesweep.sources.warehouse import Warehouse
@@ -21,11 +21,11 @@ def suggest_intended_tables(
     """
     names = tables.filter(in_schema(schema)).select("table_id", "table_name")
     longest_name = names.agg(F.max(F.length("table_name"))).scalar()
+    calls = keyed_requests(requests, "request_id")
     missed = materialize(
-        keyed_requests(requests, "request_id")
+        lookup_join(calls, keyed_tables(tables, schema), "name_key", "left_anti")
         .groupBy("name_key")
         .agg(F.min("request_id").alias("key_id"), F.countDistinct("request_id").alias("n_requests"))
-        .join(keyed_tables(tables, schema), "name_key", "left_anti")
     )
     within_reach = missed.filter(F.length("name_key") <= longest_name + 1)
 

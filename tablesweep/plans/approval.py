@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesweep.functions.keys import hash_first
 from tablesweep.functions.names import DEFAULT_SCHEMA
 from tablesweep.functions.paths import folder_key
+from tablesweep.operators.events import EVENT_ORDER, TABLE_KEY, change_events
 from tablesweep.operators.joins import lookup_join
 from tablesweep.plans.drop_plan import stale_plan_check
 from tablesweep.plans.foreign_keys import safe_drop_order
@@ -28,7 +30,7 @@ def approve_drop_plan(
     request; it is ``read_by_view``; its purge would delete files in a ``shared_folder``; or a
     ``foreign_key`` blocks it. Holding one table back never makes an approved drop harmful, since
     a held table still blocks its parents, and a folder counts as shared even with a table that is
-    requested too.
+    requested too. A table whose last change is a DROP, requested or not, holds no key any more.
     """
     read_by_views = names_read_by_views(views, schema).distinct()
     hold_reason = (
@@ -45,13 +47,25 @@ def approve_drop_plan(
 
     cleared = checked.select("table_id", F.col("hold_reason").isNull().alias("planned"))
     plan = tables.join(cleared, "table_id", "left").fillna({"planned": False})
-    waves = safe_drop_order(plan, foreign_keys).drop("table_name")
+    gone = _dropped_since_snapshot(tables, changes).toDF("child_table_id")
+    live_keys = lookup_join(foreign_keys, gone, "child_table_id", "left_anti")
+    waves = safe_drop_order(plan, live_keys).drop("table_name")
     is_blocked = F.col("wave").isNull()
     return checked.join(waves, "table_id", "left").withColumn(
         "hold_reason", F.coalesce("hold_reason", F.when(is_blocked, "foreign_key"))
     )
 
 
+def _dropped_since_snapshot(tables: DataFrame, changes: DataFrame) -> DataFrame:
+    last_changes = (
+        change_events(changes)
+        .groupBy(hash_first(*TABLE_KEY))
+        .agg(F.max(F.struct(*EVENT_ORDER, "creates"))["creates"].alias("creates"))
+    )
+    dropped = last_changes.filter(~F.col("creates"))
+    return tables.join(dropped, list(TABLE_KEY), "left_semi").select("table_id")
+
+
 def _sharing_files(tables: DataFrame) -> DataFrame:
     """The ids of the managed tables whose folder equals, holds or lies inside another table's."""
     located = tables.select("table_id", "table_type", folder_key().alias("path"))

@@ -23,10 +23,17 @@ WITH RECURSIVE requested AS (
                     OR starts_with(r.folder || '/', rtrim(o.folder, '/') || '/')))
     ) AS hold_reason
     FROM requested r
+), dropped AS (
+    SELECT owner, table_name
+    FROM catalog_changes
+    WHERE change_type IN ('CREATE', 'DROP')
+    GROUP BY ALL
+    HAVING last(change_type ORDER BY changed_at, change_id) = 'DROP'
 ), links AS (
     SELECT parent_table_id AS parent, child_table_id AS child
     FROM foreign_keys
-    WHERE parent <> child AND child IN (SELECT table_id FROM all_tables)
+    WHERE parent <> child
+        AND child IN (SELECT table_id FROM all_tables ANTI JOIN dropped USING (owner, table_name))
 ), staying(table_id) AS (
     (SELECT table_id FROM all_tables EXCEPT SELECT table_id FROM checked WHERE hold_reason IS NULL)
 ), below(top, table_id) AS (
