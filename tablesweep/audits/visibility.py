@@ -1,5 +1,5 @@
 """The catalog as each caller sees it. A drop runs with the caller's rights, so a table that is
-hidden from the caller counts as missing."""
+hidden from the caller counts as missing, and one that the caller may only see makes it fail."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from tablesweep.functions.names import DEFAULT_SCHEMA, name_key, owner_of
 from tablesweep.operators.graphs import fewest_links
 from tablesweep.operators.joins import lookup_join
-from tablesweep.operators.matching import table_ids_by_key
+from tablesweep.operators.matching import keyed_requests, table_ids_by_key
 from tablesweep.sources.scratch import materialize
 from tablesweep.sources.warehouse import Warehouse
 
 EVERYONE = "PUBLIC"
+DROP_PRIVILEGE = "DROP ANY TABLE"
 
 
 def tables_exist_for_caller(
@@ -30,26 +31,56 @@ def tables_exist_for_caller(
     matched = materialize(matched.drop("name_key").distinct())
     is_owner = F.col("caller") == owner_of(schema)
 
+    asked = matched.filter(F.col("table_id").isNotNull() & ~is_owner)
+    granted = _granted(asked, names_held(asked.select("caller").distinct(), role_members), grants)
+    visibility = (
+        F.when(F.col("table_id").isNull(), "missing")
+        .when(is_owner | F.col("granted"), "visible")
+        .otherwise("hidden")
+    )
+    return lookup_join(matched, granted, ["caller", "table_id"], "left").select(
+        "request_id", "caller", "table_id", visibility.alias("visibility")
+    )
+
+
+def drops_refused_for_caller(
+    tables: DataFrame,
+    grants: DataFrame,
+    role_members: DataFrame,
+    system_privileges: DataFrame,
+    requests: DataFrame,
+    schema: str = DEFAULT_SCHEMA,
+) -> DataFrame:
+    """Each distinct request whose caller sees its table but may not drop it, and so gets an error.
+
+    The schema's own account may drop, and so may any that holds a name with ``DROP ANY TABLE``.
+    """
+    calls = keyed_requests(
+        requests.filter(F.col("caller") != owner_of(schema)), "request_id", "caller", "script"
+    )
+    asked = materialize(lookup_join(calls, table_ids_by_key(tables, schema), "name_key").distinct())
+    held = materialize(names_held(asked.select("caller").distinct(), role_members))
+    droppers = system_privileges.filter(F.col("privilege") == DROP_PRIVILEGE).distinct()
+    allowed = lookup_join(held, droppers, "grantee", "left_semi").select("caller").distinct()
+    seen = _granted(asked, held.join(allowed, "caller", "left_anti"), grants)
+    return lookup_join(asked, seen, ["caller", "table_id"], "left_semi").select(
+        "request_id", "caller", "script", "table_id", F.col("name_key").alias("table_name")
+    )
+
+
+def _granted(calls: DataFrame, held: DataFrame, grants: DataFrame) -> DataFrame:
+    """Each ``caller`` and ``table_id`` of ``calls`` with any grant to a name that is ``held``."""
     # Start from what was asked. Expanding a broad role's grants to all of its members instead
     # would pair nearly every account with nearly every table.
-    asked = matched.filter(F.col("table_id").isNotNull() & ~is_owner).select("caller", "table_id")
-    held = names_held(asked.select("caller").distinct(), role_members)
+    asked = calls.select("caller", "table_id")
     # Grants compress so well that their size on disk would pass a very large broadcast.
     grantees = grants.select("table_id", "grantee").distinct().hint("merge")
-    granted = (
+    return (
         lookup_join(asked.distinct(), held, "caller", sample_from=asked)
         .join(grantees, ["table_id", "grantee"], "left_semi")
         .select("caller", "table_id", F.lit(True).alias("granted"))
         .distinct()
     )
-    visibility = (
-        F.when(F.col("table_id").isNull(), "missing")
-        .when(is_owner | F.col("granted"), "visible")
-        .otherwise("hidden")
-    )
-    return lookup_join(matched, granted, ["caller", "table_id"], "left").select(
-        "request_id", "caller", "table_id", visibility.alias("visibility")
-    )
 
 
 def names_held(callers: DataFrame, role_members: DataFrame) -> DataFrame:
@@ -73,3 +104,12 @@ def run_tables_exist_for_caller(
     return tables_exist_for_caller(
         warehouse.tables, warehouse.grants, warehouse.role_members, warehouse.requests, schema
     )
+
+
+def run_drops_refused_for_caller(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
+    """Find the logged requests that fail because the caller has no right to drop the table."""
+    warehouse = Warehouse(spark, data_dir)
+    rights = warehouse.grants, warehouse.role_members, warehouse.system_privileges
+    return drops_refused_for_caller(warehouse.tables, *rights, warehouse.requests, schema)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from tablesweep.audits import (
     contention,
+    downtime,
     history,
     misses,
+    reruns,
     runs,
     typos,
     unsafe_names,
@@ -17,7 +19,7 @@ from tablesweep.audits import (
 from tablesweep.inventory import purge, tracking
 from tablesweep.models import forgotten_tables, short_lived, unusual_runs
 from tablesweep.operators import matching, prescreen
-from tablesweep.plans import approval, candidates, drop_plan, foreign_keys, storage, views
+from tablesweep.plans import approval, candidates, drop_plan, foreign_keys, grants, storage, views
 from tablesweep.streaming import hourly_requests, inventory, not_rebuilt, pending_drops
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -37,6 +39,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         foreign_keys.run_safe_drop_order,
         foreign_keys.run_foreign_key_cycles,
         views.run_views_broken_by_plan,
+        grants.run_grants_lost_by_plan,
         approval.run_approve_drop_plan,
         candidates.run_cleanup_candidates,
         misses.run_explain_missed_requests,
@@ -47,8 +50,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         runs.run_cleanup_run_report,
         contention.run_contested_drop_requests,
         visibility.run_tables_exist_for_caller,
+        visibility.run_drops_refused_for_caller,
         history.run_call_outcomes,
         history.run_table_lifetimes,
+        reruns.run_unguarded_creates,
+        downtime.run_view_downtime,
         volume.run_frequent_names,
         volume.run_distinct_names_per_day,
         purge.run_purge_stored_inventory,

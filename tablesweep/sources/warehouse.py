@@ -17,6 +17,7 @@ SCHEMAS = {
     "storage_files": "file_path string, size_bytes bigint, modified_at timestamp_ntz",
     "table_grants": "table_id bigint, grantee string, privilege string",
     "role_members": "role_name string, member_name string",
+    "system_privileges": "grantee string, privilege string",
     "drop_requests": """
         request_id bigint, requested_name string, caller string, run_id bigint, script string,
         requested_at timestamp_ntz, received_at timestamp_ntz""",
@@ -71,6 +72,11 @@ class Warehouse:
         """Which account or role holds which role."""
         return self.read("role_members")
 
+    @property
+    def system_privileges(self) -> DataFrame:
+        """The rights that are not tied to one table."""
+        return self.read("system_privileges")
+
     @property
     def requests(self) -> DataFrame:
         """The log of drop requests. Rows with one ``request_id`` are copies."""

@@ -42,6 +42,10 @@ def awkward_tables(seed):
             *(("R0", "R1"), ("R1", "R2"), ("R2", "R0"), ("R2", "BOB")),
             *(("R3", "R4"), ("R4", "PUBLIC"), ("R5", "R5")),
         ],
+        "system_privileges": [
+            *(("R0", "DROP ANY TABLE"), ("R0", "DROP ANY TABLE"), ("ann", "DROP ANY TABLE")),
+            *(("PUBLIC", "DROP ANY VIEW"), ("CY", "drop any table")),
+        ],
     }
 
 
