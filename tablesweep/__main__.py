@@ -2,13 +2,16 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablesweep.catalog.archive import Archive
 from tablesweep.catalog.drops import apply_drops, drop_table_if_present, plan_live_drops
 from tablesweep.catalog.listing import table_inventory
 from tablesweep.functions.names import DEFAULT_SCHEMA
+from tablesweep.inventory.tracking import Load
 from tablesweep.jobs import JOBS
 
 
@@ -36,11 +39,49 @@ def _apply(spark: SparkSession, options: argparse.Namespace) -> None:
         _print_tables(apply_drops(requests, options.schema, options.job_dir))
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    for name in Archive(spark, options.archive_dir).archive_and_drop(options.names, options.schema):
+        print(name)
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    for name in options.names:
+        Archive(spark, options.archive_dir).restore(name, options.schema)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = JOBS[options.job]
-    # The jobs that read only the requests are the same for every schema.
-    scope = {"schema": options.schema} if "schema" in inspect.signature(job).parameters else {}
-    job(spark, options.data_dir, **scope).write.parquet(options.out_dir)
+    given = {name: getattr(options, name) for name in _job_parameters(options.job)}
+    options.job(spark, options.data_dir, **given).write.parquet(options.out_dir)
+
+
+def _job_parameters(job: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
+    """The parameters of a job besides the session and the input folder."""
+    return dict(list(inspect.signature(job).parameters.items())[2:])
+
+
+def _load(text: str) -> Load:
+    since, until = (datetime.fromisoformat(end) if end else None for end in text.split("/"))
+    return since, until
+
+
+def _add_job(jobs: argparse._SubParsersAction, name: str, job: Callable[..., DataFrame]) -> None:
+    parser = jobs.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+    parser.add_argument("data_dir", help="the folder of the input tables")
+    parser.add_argument("out_dir", help="a new folder for the result, as Parquet")
+    parser.set_defaults(command=_run, job=job)
+    moment = {"type": datetime.fromisoformat, "metavar": "ISO_TIME"}
+    readers = {
+        str: {},
+        str | None: {},
+        int: {"type": int},
+        float: {"type": float},
+        datetime: moment,
+        datetime | None: moment,
+        Sequence[Load]: {"type": _load, "nargs": "+", "metavar": "SINCE/UNTIL"},
+    }
+    for parameter in _job_parameters(job).values():
+        option = "--" + parameter.name.replace("_", "-")
+        parser.add_argument(option, default=parameter.default, **readers[parameter.annotation])
 
 
 def _print_tables(tables: DataFrame) -> None:
@@ -65,13 +106,19 @@ def _parser() -> argparse.ArgumentParser:
     apply.add_argument("--dry-run", action="store_true", help="only print what would be dropped")
     apply.set_defaults(command=_apply)
 
+    archive = commands.add_parser("archive", help="drop tables, each after a checked copy")
+    restore = commands.add_parser("restore", help="bring archived tables back")
+    for command, action in ((archive, _archive), (restore, _restore)):
+        command.add_argument("archive_dir")
+        command.add_argument("names", nargs="+")
+        command.set_defaults(command=action)
+
     run = commands.add_parser("run", help="write a report on a catalog snapshot and its logs")
-    run.add_argument("job", choices=JOBS, metavar="job", help="one of: %(choices)s")
-    run.add_argument("data_dir", help="the folder of the input tables")
-    run.add_argument("out_dir", help="a new folder for the result, as Parquet")
-    run.set_defaults(command=_run)
+    jobs = run.add_subparsers(required=True, metavar="job")
+    for name, job in JOBS.items():
+        _add_job(jobs, name, job)
 
-    for command in (listing, drop, apply, run):
+    for command in (listing, drop, apply, archive, restore):
         command.add_argument("--schema", default=DEFAULT_SCHEMA, help="default: %(default)s")
     return parser
 

@@ -1,7 +1,11 @@
 """The command line, in the tests' own session."""
 
+from datetime import datetime
+
+import pytest
+
 from tablesweep.__main__ import main
-from tests.support import create_tables, frame, live_tables
+from tests.support import change, create_tables, frame, live_tables, request, table, write_warehouse
 
 
 def test_live_commands(spark, new_schema, tmp_path, capsys):
@@ -19,8 +23,37 @@ def test_live_commands(spark, new_schema, tmp_path, capsys):
     assert output("drop", "a") == ["no such table"]
     assert output("apply", requests) == ["B"]
     assert live_tables(spark, schema) == {"C"}
+    assert output("archive", str(tmp_path / "archive"), "c", "missing") == ["C"]
+    assert live_tables(spark, schema) == set()
+    output("restore", str(tmp_path / "archive"), "c")
+    assert live_tables(spark, schema) == {"C"}
 
 
 def test_a_report_is_written_as_parquet(spark, data_root, tmp_path):
     main(["run", "find_tables", str(data_root / "sf0.001"), str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).first().table_name == "TMP_USER_SCORES"
+
+
+@pytest.mark.parametrize(
+    ("arguments", "expected"),
+    [
+        ("find_tables --name idle", {"IDLE"}),
+        ("cleanup_candidates --snapshot-at 2031-01-01 --idle-days 30", {"IDLE"}),
+        ("predict_short_lived_tables --cutoff 2031-01-10T12:00", {"LATE"}),
+        ("refresh_inventory --loads /2031-01-03 2031-01-03/2031-01-10", {"IDLE", "YOUNG", "EARLY"}),
+    ],
+)
+def test_jobs_take_their_own_arguments_in_another_year(spark, tmp_path, arguments, expected):
+    born = {"IDLE": datetime(2030, 11, 1), "YOUNG": datetime(2030, 12, 20)}
+    write_warehouse(
+        tmp_path,
+        all_tables=[table(0, "ASKED"), *(table(len(n), n, created_at=born[n]) for n in born)],
+        drop_requests=[request(1, "asked", datetime(2031, 1, 5))],
+        catalog_changes=[
+            change(1, "CREATE", "EARLY", datetime(2031, 1, 2)),
+            change(2, "CREATE", "LATE", datetime(2031, 1, 20)),
+        ],
+    )
+    job, *options = arguments.split()
+    main(["run", job, str(tmp_path), str(tmp_path / "out"), *options])
+    assert {row.table_name for row in spark.read.parquet(f"{tmp_path}/out").collect()} == expected
