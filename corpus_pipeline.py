@@ -26,7 +26,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every repeated passage of 400 bytes or more, and drop documents that were nothing else."""
+    """Cut repeated passages of 400 bytes or more, and drop documents that were nothing else."""
     return _recounted(repeats.cut_repeats(docs))
 
 
@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result in shared scratch space."""
+    """Apply all stages to the folder's ``documents``, storing each result in scratch space."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
