@@ -1,8 +1,8 @@
-r"""Rebuild conversations from event logs and render them for training, with built-in functions only.
+r"""Rebuild conversations from event logs and render them, with built-in functions only.
 
-A turn is rendered as ``### role: text</turn>`` and a line break. Inside roles and texts, backslashes
-are doubled and each control string is broken up by one, as in ``<\/turn>``. A control string in the
-output is therefore always a real one, and dropping the escapes restores the input.
+A turn is rendered as ``### role: text</turn>`` and a line break. Inside roles and texts,
+backslashes are doubled and each control string is broken up by one, as in ``<\/turn>``. A control
+string in the output is therefore always a real one, and dropping the escapes restores the input.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,9 +21,9 @@ def fold_events(events: DataFrame) -> DataFrame:
     """The final messages of a log, as ``conv_id``, ``turn``, ``message_id``, ``role`` and ``text``.
 
     An event has those columns, of which the first three name its message, and also ``seq``, its
-    place in the log, and ``kind``. A ``message``, ``edit`` or ``regenerate`` event replaces the text,
-    a ``delta`` appends to it, and a ``delete`` withdraws the message until it is replaced. The role
-    is the first that was logged. Other messages are never affected.
+    place in the log, and ``kind``. A ``message``, ``edit`` or ``regenerate`` event replaces the
+    text, a ``delta`` appends to it, and a ``delete`` withdraws the message until it is replaced.
+    The role is the first that was logged. Other messages are never affected.
 
     Events may come in any order. Repeated deliveries count once, events with one ``seq`` apply with
     deltas last and otherwise by kind and text, and a null ``seq`` comes first. Null texts and roles

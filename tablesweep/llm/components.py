@@ -8,15 +8,14 @@ from tablesweep.sources.scratch import materialize, materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the undirected ``edges`` (``a``, ``b``) with ``root``, its smallest relative.
+    """Each ``node`` of undirected ``edges`` (``a``, ``b``) with the smallest ``root`` it reaches.
 
     Loops are ignored. No step adds edges, a chain of n nodes takes about log n passes, and a hub's
     neighbors are only ever aggregated or joined with salt.
     """
     a, b, least = F.col("a"), F.col("b"), F.col("least")
-    downward = materialize(
-        edges.filter(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
-    )
+    ordered = edges.filter(a != b).select(F.greatest(a, b), F.least(a, b))
+    downward = materialize(ordered.toDF("a", "b").distinct())
     while True:
         both_ways = downward.union(downward.select(b, a))
         # The graph is a set of stars once every node with a smaller neighbor has no other.

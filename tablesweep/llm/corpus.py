@@ -17,6 +17,16 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return rows.repartition(spark.sparkContext.defaultParallelism)
 
 
+def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` distinct rows, chosen by the hash of ``key`` and so the same on a retry.
+
+    A filter first leaves about twice that many, so the final choice is small at any scale.
+    """
+    rank = F.pmod(F.xxhash64(key), 2**62)
+    share = min(2 * max_rows / max(rows.count(), 1), 1)
+    return rows.filter(rank < int(share * 2**62)).distinct().orderBy(rank).limit(max_rows)
+
+
 def text_or_empty(column: str = "text") -> Column:
     """``column`` as a string, with null read as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -38,7 +38,7 @@ class BoostedTrees:
 def fit_trees(rows: np.ndarray, labels: np.ndarray, n_trees: int, depth: int) -> BoostedTrees:
     """Fit by Newton steps on the logistic loss, with splits chosen from histograms."""
     edges = np.quantile(rows, np.arange(1, _BINS + 1) / _BINS, axis=0, method="lower").T
-    bins = np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges, rows.T)], np.uint8)
+    bins = np.array(list(map(np.searchsorted, edges, rows.T)), np.uint8)
     shape = (n_trees, 2**depth)
     trees = BoostedTrees(np.zeros(shape, np.int64), np.zeros(shape, rows.dtype), np.zeros(shape))
     rng, everyone, log_odds = np.random.default_rng(0), np.arange(len(rows)), np.zeros(len(rows))

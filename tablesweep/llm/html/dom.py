@@ -98,7 +98,7 @@ def parse_page(html: str) -> Page:
     """Read ``html`` leniently: end tags may be missing or stray, and a cut-off tag is dropped."""
     builder = _PageBuilder()
     # Marked sections are comments in HTML, but some Python versions reject unknown ones.
-    builder.feed(html.removeprefix("﻿").replace("<![", "<!_["))
+    builder.feed(html.removeprefix("\ufeff").replace("<![", "<!_["))
     if not builder.rawdata.startswith("<"):
         builder.close()
     return builder.finish()
@@ -145,7 +145,8 @@ class _PageBuilder(HTMLParser):
         hints, hidden = _read_attributes(attrs)
         outer = self._open[-1]
         muted = outer.muted or hidden or tag in _MUTED
-        self._open.append(_Open(tag, _TAG_BITS.get(tag, 0) | hints, muted, outer.linked or tag == "a"))
+        linked = outer.linked or tag == "a"
+        self._open.append(_Open(tag, _TAG_BITS.get(tag, 0) | hints, muted, linked))
         self._open_tags[tag] += 1
         if is_block:
             self._open_blocks.append(self._open[-1])

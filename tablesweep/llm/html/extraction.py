@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesweep.llm.batches import batch_of, byte_slices, offsets_of, rows_of
-from tablesweep.llm.corpus import read_table, text_or_empty
+from tablesweep.llm.corpus import bounded_sample, read_table, text_or_empty
 from tablesweep.llm.html.boosting import BoostedTrees, fit_trees
 from tablesweep.llm.html.dom import Page, parse_page
 from tablesweep.llm.html.features import node_features
@@ -28,7 +28,7 @@ def fit_extractor(
     it is an error if there are no others.
     """
     pages = labeled.select(text_or_empty("html").alias("html"), text_or_empty().alias("text"))
-    chosen = pages.orderBy(F.xxhash64("html", "text")).limit(max_pages).repartition(8)
+    chosen = bounded_sample(pages, "html", max_pages).repartition(8)
     examples = sorted(chosen.mapInArrow(_examples, "features binary, labels binary").collect())
     labels = np.frombuffer(b"".join(example.labels for example in examples), bool)
     if not len(labels):
@@ -73,8 +73,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
 def decode(page: Page, log_odds: np.ndarray) -> str:
     """The text of the likeliest choice of nodes in which none is kept without its parent.
 
-    Going up, a node's worth is its own log-odds plus that of the children worth keeping. Going down,
-    a node stays if it is worth it and its parent stays.
+    Going up, a node's worth is its own log-odds plus that of the children worth keeping. Going
+    down, a node stays if it is worth it and its parent stays.
     """
     worth = log_odds.tolist()
     for index in range(len(worth) - 1, 0, -1):

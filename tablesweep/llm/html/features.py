@@ -12,7 +12,10 @@ _CLUTTER = BIT["furniture"] | sum(BIT[f"hint_{name}"] for name in _ASIDE_FROM_CO
 _HEADER = BIT["header"] | BIT["hint_header"]
 _CONTENT = BIT["article"] | BIT["main"] | BIT["hint_content"]
 # Regions of a page, each given by the marks of the elements that enclose it.
-_REGIONS = (BIT["article"], _CONTENT, _CLUTTER, _HEADER, BIT["form"], BIT["title"], BIT["paragraph"])
+_REGIONS = (
+    *(BIT["article"], _CONTENT, _CLUTTER, _HEADER),
+    *(BIT["form"], BIT["title"], BIT["paragraph"]),
+)
 
 
 def node_features(pages: Sequence[Page]) -> np.ndarray:
@@ -58,7 +61,8 @@ def node_features(pages: Sequence[Page]) -> np.ndarray:
     columns += [preceding(enclosing & BIT["title"] > 0), end[root] - end]
     columns += [prose[parent] / (prose[root] + 1), chars / chars[parent]]
     columns += [n_children[parent], first - first[parent], end[parent] - end]
-    columns += [(chars - links) / (largest_child[parent] + 1), largest_child[parent] / chars[parent]]
+    columns += [(chars - links) / (largest_child[parent] + 1)]
+    columns += [largest_child[parent] / chars[parent]]
     columns += [(links[parent] - links) / (chars[parent] - chars + 1)]
     columns += [children(is_paragraph), children(is_paragraph)[parent]]
     columns += [children(chars * is_paragraph)[parent] / chars[parent]]

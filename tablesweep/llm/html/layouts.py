@@ -20,7 +20,7 @@ _WRAPPER_NAMES = ("page", "content", "main", "layout has-sidebar", "page with-ad
 
 
 def drawn_pages(spark: SparkSession, n_pages: int, first_seed: int = 0) -> DataFrame:
-    """``n_pages`` made-up pages as ``html`` with their main ``text``; the same for the same seeds."""
+    """``n_pages`` made-up pages as ``html`` with their main ``text``, one for each seed."""
     seeds = spark.range(first_seed, first_seed + n_pages, numPartitions=8)
     return seeds.mapInArrow(_draw, "html string, text string")
 
@@ -55,20 +55,25 @@ class _Site:
     def _article(self) -> str:
         if self._chance(0.03):
             return ""
-        title = self._kept(self._rng.choice(["h1", "h1", "h1", "h2"]), 8) if self._chance(0.85) else ""
+        title = ""
+        if self._chance(0.85):
+            title = self._kept(self._rng.choice(["h1", "h1", "h1", "h2"]), 8)
         is_article = self._chance(self._semantic)
         if is_article and self._chance(0.2):
             title = self._part("header", "header", title)
         tag = "div" if self._chance(0.12) else "p"
-        n_blocks, size = self._rng.choice([1, 1, 2, 3, 5, 8, 14]), self._rng.choice([8, 40, 60, 150])
+        n_blocks = self._rng.choice([1, 1, 2, 3, 5, 8, 14])
+        size = self._rng.choice([8, 40, 60, 150])
         inserts = [self._advert, self._sidebar, self._form, self._notice]
         is_marked = self._named == 1
         body = "".join(
-            self._passage(tag, size) + self._some(inserts, 0.03 * is_marked) for _ in range(n_blocks)
+            self._passage(tag, size) + self._some(inserts, 0.03 * is_marked)
+            for _ in range(n_blocks)
         )
         if self._chance(0.3):
             body = self._part("section", "content", body)
-        html = title + body + self._some([self._comments, self._menu, self._footer], 0.15 * is_marked)
+        endings = [self._comments, self._menu, self._footer]
+        html = title + body + self._some(endings, 0.15 * is_marked)
         if is_article:
             return f"<article>{html}</article>"
         return html if self._chance(0.15) else self._part("main", "content", html)
@@ -110,7 +115,8 @@ class _Site:
         return self._part("aside", "aside", self._plain("h3", 2) * self._chance(0.6) + content)
 
     def _advert(self) -> str:
-        return self._part("div", "advert", self._blurb(12) + self._plain("a", 2) * self._chance(0.4))
+        content = self._blurb(12) + self._plain("a", 2) * self._chance(0.4)
+        return self._part("div", "advert", content)
 
     def _notice(self) -> str:
         return self._part("div", "notice", self._blurb(20) + "<button>ok</button>")

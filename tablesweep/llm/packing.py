@@ -49,10 +49,10 @@ def pack_documents(
     """Tokenize ``docs`` (integer ``doc_id``, ``text``) and place them in sequences of ``capacity``.
 
     ``tokenizer_path`` names a byte-level BPE file of the tokenizers library. A document is its ids
-    and then ``end_id``. Only a longer one than ``capacity`` is cut, so that all pieces but the first
-    are full. One row per piece has ``doc_id``, ``piece``, its ``start`` in the document, ``length``,
-    ``ids_crc32``, ``sequence_id`` and its ``offset`` there. ``with_ids`` adds ``token_ids``, from
-    which :func:`assemble_sequences` builds the sequences.
+    and then ``end_id``. Only a longer one than ``capacity`` is cut, so that all pieces but the
+    first are full. One row per piece has ``doc_id``, ``piece``, its ``start`` in the document,
+    ``length``, ``ids_crc32``, ``sequence_id`` and its ``offset`` there. ``with_ids`` adds
+    ``token_ids``, from which :func:`assemble_sequences` builds the sequences.
 
     A null or empty text is just ``end_id``. Every row is packed, whether or not its id is null or
     repeated. Equal lengths are placed in the order of their ids. No rows give no rows.
@@ -182,7 +182,7 @@ def _require_standard_split(tokenizer: Tokenizer) -> None:
 
 
 class _WordEncoder:
-    """Gives the tokenizer's model the words that it has not met yet. Special tokens are plain text."""
+    """Gives the tokenizer's model each new word once. Special tokens are plain text."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenize = tokenizer.model.tokenize

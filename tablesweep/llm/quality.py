@@ -1,8 +1,8 @@
 """Judge text quality by weak supervision, with built-in Spark functions only.
 
-Each rule votes good, votes bad or abstains. No labels say which rules to trust, so expectation-
-maximization estimates that from how they agree (Dawid and Skene, 1979). A text is then judged by its
-posterior probability of being good, and one unreliable rule can no longer reject it.
+Each rule votes good, votes bad or abstains. No labels say which rules to trust, so
+expectation-maximization estimates that from how they agree (Dawid and Skene, 1979). A text is then
+judged by its posterior probability of being good, and one unreliable rule can no longer reject it.
 """
 
 import math
@@ -172,8 +172,8 @@ def assess_quality(
 
     ``quality`` is the posterior probability that the text is good. ``base_failed`` marks texts that
     are too short or too repetitive to be of use whatever the rules say. ``kept`` needs both a
-    quality of ``min_quality`` and no such failure. The model is fitted to the votes of all rows; only
-    the count of each pattern of votes, at most 3 ** len(rules), is collected.
+    quality of ``min_quality`` and no such failure. The model is fitted to the votes of all rows;
+    only the count of each pattern of votes, at most 3 ** len(rules), is collected.
 
     A null text is empty and fails. Texts of any length are read whole. Rows with null or repeated
     ids are judged like any others, and other columns are ignored. No rows give no rows.

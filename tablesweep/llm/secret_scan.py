@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tablesweep.llm.batches import batch_of
-from tablesweep.llm.corpus import read_table, text_or_empty
+from tablesweep.llm.corpus import bounded_sample, read_table, text_or_empty
 
 REDACTED = "[SECRET]"
 SAMPLE_DOCS = 1_000
@@ -125,7 +125,7 @@ def bootstrap_samples(docs: DataFrame, max_docs: int = SAMPLE_DOCS) -> DataFrame
 
     The words come from at most ``max_docs`` texts, chosen by their hash, and from program code.
     """
-    chosen = docs.select(text_or_empty().alias("text")).orderBy(F.xxhash64("text")).limit(max_docs)
+    chosen = bounded_sample(docs.select(text_or_empty().alias("text")), "text", max_docs)
     code = docs.sparkSession.range(0, max_docs, 1, 4).select(F.col("id").cast("string"))
     return chosen.union(code).mapInArrow(_make_samples, "text string, is_random boolean")
 
@@ -161,8 +161,9 @@ def find_secrets(
     """``docs`` with ``secrets``: the ``kind``, ``start`` and ``end`` of each one in ``text``.
 
     Offsets count code points and ends are exclusive. Spans are sorted by start and then by kind:
-    ``assign`` (a whole assignment to a name such as password), ``access`` (an access key id), ``hex``
-    and ``random`` (found by the models, and not inside another span). Different kinds may overlap.
+    ``assign`` (a whole assignment to a name such as password), ``access`` (an access key id),
+    ``hex`` and ``random`` (found by the models, and not inside another span). Different kinds may
+    overlap.
 
     Each row is scanned alone and in full. A null text has no secrets. No rows give no rows.
     """
@@ -170,7 +171,7 @@ def find_secrets(
     @F.arrow_udf(from_arrow_type(_SPANS))
     def spans(texts: pa.Array) -> pa.Array:
         found = _scan(texts, model, min_log_ratio)
-        return pa.array([[(kind, *m.span()) for kind, m in matches] for _, matches in found], _SPANS)
+        return pa.array([[(kind, *m.span()) for kind, m in hits] for _, hits in found], _SPANS)
 
     return docs.withColumn("secrets", spans(text_or_empty()))
 
@@ -196,8 +197,8 @@ def _scan(
 ) -> Iterator[tuple[str | None, list[tuple[str, re.Match]]]]:
     """Each text with its matches. Arrow's faster engine first rules out most patterns per text."""
     searches = [
-        (kind, re.compile(pattern, re.ASCII), least, pc.match_substring_regex(texts, pattern).tolist())
-        for kind, (pattern, least) in _KINDS.items()
+        (kind, re.compile(form, re.ASCII), least, pc.match_substring_regex(texts, form).tolist())
+        for kind, (form, least) in _KINDS.items()
     ]
     for row, scalar in enumerate(texts):
         text = scalar.as_py()

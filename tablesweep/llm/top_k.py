@@ -1,10 +1,10 @@
-"""Exact top-k search by inner product, with vectors bucketed by length (LEMP; Teflioudi et al., 2015).
+"""Exact top-k search by inner product, in buckets by length (LEMP; Teflioudi et al., 2015).
 
 A product is at most the product of both lengths. A query that already has k scores of ``floor`` or
 more therefore needs a cosine of ``floor / (its length * the bucket's longest length)`` to gain from
-a bucket. That is its *local threshold*. Above 1 the bucket is skipped. Near 1 only vectors of nearly
-the same direction qualify, which a few coordinates reveal. Otherwise vectors are pruned by length.
-What survives is verified by its exact product.
+a bucket. That is its *local threshold*. Above 1 the bucket is skipped. Near 1 only vectors of
+nearly the same direction qualify, which a few coordinates reveal. Otherwise vectors are pruned by
+length. What survives is verified by its exact product.
 
 Spark cuts the vectors into shards of similar length and the queries into blocks, and sends a query
 only to the shards that it can gain from. A task searches one block against one shard's buckets.
@@ -47,8 +47,8 @@ def top_k_inner_products(
     integers, scores are exact ``long`` values that saturate; otherwise they are doubles.
 
     Rows take no part if their id, their vector or a component is null, or if their length is not
-    finite. Shorter vectors, even empty ones, are padded with zeros. Each repeated row is a candidate
-    of its own, and queries with one id share one ranking. An empty input gives no rows.
+    finite. Shorter vectors, even empty ones, are padded with zeros. Each repeated row is a
+    candidate of its own, and queries with one id share one ranking. An empty input gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -103,7 +103,7 @@ def _shards(vectors: DataFrame) -> tuple[Column, list[float]]:
 
     The range of a double holds only some thousand bands, so their sizes can be collected.
     """
-    band = F.floor(F.log(_BAND_RATIO, F.col("length") + 1e-300))
+    band = F.floor(F.log(_BAND_RATIO, F.col("length") + 1e-300)).cast("int")
     bands = vectors.groupBy(band).agg(F.sum(F.size("embedding") + 1), F.max("length")).collect()
     extents, longest, filled = {}, [], 0
     for number, size, length in sorted(bands, reverse=True):
@@ -112,14 +112,14 @@ def _shards(vectors: DataFrame) -> tuple[Column, list[float]]:
         longest += [length] * (math.ceil(filled / SHARD_COMPONENTS) - len(longest))
     if not bands:
         return F.lit(0), [0.0]
-    extent = F.map_from_arrays(F.lit(list(extents)), F.lit(list(extents.values())))[band.cast("int")]
+    extent = F.map_from_arrays(F.lit(list(extents)), F.lit(list(extents.values())))[band]
     # The position in the stored file parts repeated rows, and is the same in a retry.
     place = F.pmod(F.xxhash64("vec_id", "_metadata.row_index"), extent[1].cast("long"))
     return F.floor((extent[0] + place) / SHARD_COMPONENTS).cast("int"), longest
 
 
 def _least_length(vectors: DataFrame, n_best: int) -> Column:
-    """The length below which a vector cannot beat a query's ``n_best`` among the longest vectors."""
+    """The length needed to beat a query's ``n_best`` among the longest vectors."""
     longest = vectors.orderBy(F.desc("length"), "vec_id").limit(max(n_best, BUCKET_VECTORS))
     seeds = _matrix(longest.toArrow()["embedding"]).astype(float)
     if len(seeds) < n_best:
@@ -233,7 +233,9 @@ def _within_angle(queries: np.ndarray, vectors: np.ndarray, cosines: np.ndarray)
     return feasible
 
 
-def _verify(queries: _Vectors, rows: np.ndarray, bucket: _Vectors, columns: np.ndarray) -> np.ndarray:
+def _verify(
+    queries: _Vectors, rows: np.ndarray, bucket: _Vectors, columns: np.ndarray
+) -> np.ndarray:
     """The exact products of the given pairs, a bounded number of components at a time."""
     scores = np.zeros(len(rows), queries.exact.dtype)
     step = max(1, SHARD_COMPONENTS // 4 // queries.exact.shape[1])

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesweep.llm.batches import byte_slices, offsets_of
-from tablesweep.llm.corpus import read_table, text_or_empty
+from tablesweep.llm.corpus import bounded_sample, read_table, text_or_empty
 from tablesweep.sources.scratch import materialize, materialize_and_measure
 
 TOXIC_SCORE = 0.3
@@ -69,14 +69,13 @@ def fit_toxicity(
     skipped, an id labeled both ways is toxic, and repeated rows count once. With one class only or
     no example, all texts get about the same score, which is low unless all examples were toxic.
     """
-    chosen = (
+    verdicts = (
         labels.dropna(subset=["doc_id", "toxic"])
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_docs)
     )
-    examples, (n_toxic, n_all) = materialize_and_measure(
+    chosen = bounded_sample(verdicts, "doc_id", max_docs)
+    examples, (toxic_bytes, all_bytes) = materialize_and_measure(
         docs.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("text")
@@ -84,7 +83,7 @@ def fit_toxicity(
         .withColumn("fold", F.pmod(F.hash("text"), _FOLDS)),
         F.array(F.sum(F.octet_length("text") * F.col("toxic")), F.sum(F.octet_length("text"))),
     )
-    toxic_share = ((n_toxic or 0) + 1) / ((n_all or 0) + 2)
+    toxic_share = ((toxic_bytes or 0) + 1) / ((all_bytes or 0) + 2)
     windows, counts = _candidate_windows(examples, toxic_share)
     total = counts.sum(1)
     held_out = [_train_both(windows, total - counts[:, f], toxic_share) for f in range(_FOLDS)]
@@ -122,7 +121,7 @@ def is_held_out() -> Column:
 
 
 def _split_windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct windows of ``texts``, all windows as codes, and where each text's codes start."""
+    """The distinct windows of ``texts``, all windows as codes, and where each text starts."""
     split = pc.utf8_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
     bare = pc.replace_substring_regex(pc.utf8_lower(words.dictionary), r"[^\pL\pN]+", " ")
@@ -189,20 +188,21 @@ class _Meter:
 
 
 def _candidate_windows(examples: DataFrame, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """The most toxic and the most common windows, and per fold and class the texts that hold each."""
-    cells = [F.sum(F.when(F.col("cell") == i, F.col("texts")).otherwise(0)) for i in range(2 * _FOLDS)]
+    """The most toxic and the most common windows, with their texts per fold and class."""
+    cell, texts = F.col("cell"), F.col("texts")
+    cells = [F.sum(F.when(cell == i, texts).otherwise(0)) for i in range(2 * _FOLDS)]
     counted = materialize(
         examples.mapInArrow(_count_windows, "window binary, cell long, texts long")
         .groupBy("window")
         .agg(
             F.array(cells).alias("counts"),
             F.sum("texts").alias("texts"),
-            F.sum((F.col("cell") % 2 - toxic_share) * F.col("texts")).alias("excess"),
+            F.sum((cell % 2 - toxic_share) * texts).alias("excess"),
         )
     )
     most_toxic, most_common = (
-        counted.orderBy(F.desc(merit), "window").limit(_CANDIDATE_WINDOWS).select("window", "counts")
-        for merit in (F.round(F.col("excess") / F.sqrt("texts"), 6), F.col("texts"))
+        counted.orderBy(F.desc(merit), "window").limit(_CANDIDATE_WINDOWS).drop("excess")
+        for merit in (F.round(F.col("excess") / F.sqrt("texts"), 6), texts)
     )
     table = most_toxic.union(most_common).distinct().toArrow().sort_by("window")
     counts = pc.list_flatten(table["counts"]).to_numpy().reshape(-1, _FOLDS, 2)
@@ -240,7 +240,7 @@ def _train_both(windows: np.ndarray, counts: np.ndarray, toxic_share: float) ->
 
 
 def _train(windows: np.ndarray, merit: np.ndarray) -> bytes:
-    """A dictionary of the windows with the most merit. The best come last, where they cost least."""
+    """A dictionary of the windows with the most merit. The best come last, and cost least."""
     best = np.argsort(merit, kind="stable")[-_DICTIONARY_WINDOWS:]
     return b" %b %b" % (b" ".join(windows[best[merit[best] > 0]]), _PADDING)
 

@@ -29,7 +29,7 @@ ODD_TEXTS = [
     "",
     " ",
     "a",
-    "it's  two   spaces\n\n\nand\tmore \n x   y   z\x1c \x85",
+    "it's  two   spaces\n\n\nand\tmore \n x\u00a0 \u00a0y \u2003 z\x1c \x85",
     "emoji 😀😀 и кириллица, 漢字かな <|endoftext|> 12345 ...!!",
     "the same row",
     "the same row",

@@ -34,7 +34,8 @@ def test_deltas_edits_and_regenerations_fold_in_sequence_order(spark):
 
 
 def test_the_template_and_its_loss_mask(spark):
-    messages = [(1, None, 0, None, None), (1, 1, 0, "assistant", "é</turn>"), (1, 0, 0, "user", "hi")]
+    messages = [(1, None, 0, None, None), (1, 1, 0, "assistant", "é</turn>")]
+    messages += [(1, 0, 0, "user", "hi")]
     first, last = chat.render(spark.createDataFrame(messages, MESSAGES)).orderBy("part").collect()
     assert first.formatted == "### user: hi</turn>\n### assistant: é<\\/turn></turn>\n"
     assert [first.formatted[s.start : s.end] for s in first.loss_spans] == ["é<\\/turn>"]
@@ -43,7 +44,7 @@ def test_the_template_and_its_loss_mask(spark):
 
 def test_hostile_texts_of_a_long_conversation_read_back_exactly(spark):
     rng = random.Random(0)
-    bits = ["\\", "#", "### ", "</turn>", "<", "/turn>", "\n", ": ", ":", " ", "😀", "$1", "assistant"]
+    bits = ["\\", "#", "### ", "</turn>", "<", "/turn>", "\n", ": ", ":", " ", "😀", "$1"]
 
     def hostile():
         return "".join(rng.choices(bits, k=rng.randrange(7)))

@@ -16,6 +16,7 @@ from tests.llm.support import prose, with_clashing_columns
 
 A, B, C, D = (prose(seed, 45) for seed in range(4))
 LINKS = "<ul>" + "<li><a href='/'>Some section</a>" * 5 + "</ul>"
+MARKUP = "<p> </p> <li> <div> </div> <a> </a> <svg> <![ < > & x <hr>".split()
 PAGES = {
     f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><div id=cookieBar><p>{D}</p></div>
     <main><article><h1>Title &amp; more</h1><p>{A}<div class="ad-slot">Buy now</div>
@@ -26,7 +27,8 @@ PAGES = {
     ),
     f"""<div class=topbar>{LINKS}</div><div class=wrap><div class=post><h1>Title</h1><p>{A}</p>
     <p>Yes.</p><blockquote>{B}</blockquote><form><label>Mail</label><input></form></div>
-    <div class=sidebar><p>{C}</p></div></div><div class="comment-list"><p>{C} {D}</p><p>{D}</p></div>
+    <div class=sidebar><p>{C}</p></div></div>
+    <div class="comment-list"><p>{C} {D}</p><p>{D}</p></div>
     <div id=footer>Imprint</div>""": f"Title\n{A}\nYes.\n{B}",
     f"<div>{LINKS}</div><div><h1>Title</h1><p>{A}</p><p>{B}</p></div><div><a>Imprint</a></div>": (
         f"Title\n{A}\n{B}"
@@ -55,7 +57,7 @@ def test_blocks_hold_only_visible_text():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <li> <div> </div> <a> </a> <svg> <![ < > & x <hr>".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_a_tree_whose_nodes_nest(parts):
     page = parse_page("".join(parts))
     for node in page.nodes[1:]:

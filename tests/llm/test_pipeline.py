@@ -7,8 +7,8 @@ from tests.llm.support import documents, prose, with_clashing_columns
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    labels = [(i, int(i % 5 == 0)) for i in range(200)]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.range(200).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     return str(tmp_path)
 
 

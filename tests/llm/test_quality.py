@@ -30,7 +30,8 @@ def test_counts_equal_brute_force(spark):
     texts += [*ODD_TEXTS, "a " * 5, "a " * 6, prose(1, 30_000) + " " + prose(1, 9_000), "x" * 10**5]
     docs = with_clashing_columns(documents(spark, texts, [None, 1] * 66), "signals", "kept")
     rows = quality.assess_quality(docs).collect()
-    assert Counter(tuple(row[c] for c in COUNTS) for row in rows) == Counter(map(brute_force, texts))
+    found = Counter(tuple(row[name] for name in COUNTS) for row in rows)
+    assert found == Counter(map(brute_force, texts))
     assert not any(row.kept and row.base_failed for row in rows)
 
 

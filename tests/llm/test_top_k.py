@@ -16,10 +16,9 @@ def brute_force(queries, vectors, k):
 
 
 def search(spark, queries, vectors, k, number="long"):
+    columns = f"vec_id long, embedding array<{number}>"
     frames = (
-        with_clashing_columns(
-            spark.createDataFrame(rows, f"vec_id long, embedding array<{number}>"), "length", "shard"
-        )
+        with_clashing_columns(spark.createDataFrame(rows, columns), "length", "shard")
         for rows in (queries, vectors)
     )
     return sorted(map(tuple, top_k.top_k_inner_products(*frames, k, skip_own_id=True).collect()))
