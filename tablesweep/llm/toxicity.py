@@ -2,7 +2,8 @@
 
 A window is one word, in lower case and without punctuation. Longer windows would drown the few
 bytes that a slur saves in chance matches. For the same reason each dictionary is trained on the
-windows that are typical of its class, since most of a toxic text is ordinary.
+windows that are typical of its class, since most of a toxic text is ordinary. They are
+raw-content dictionaries: entropy tables of their own would add noise to every comparison.
 
 A window's *saving* is its compressed length under the ordinary dictionary less that under the toxic
 one. A text is described by how many windows reach each of a few savings, and a logistic model,
@@ -34,8 +35,10 @@ _N_FEATURES = 2 * len(_SAVINGS) + 2
 _FOLDS = 4
 # The windows that are considered for a dictionary, those that enter it, and their longest length.
 _CANDIDATE_WINDOWS = 40_000
-_DICTIONARY_WINDOWS = 4_000
+_DICTIONARY_WINDOWS = 10_000
 _MAX_ENTRY_BYTES = 48
+# How often the ordinary dictionary is trained again on the ordinary windows that still look toxic.
+_CORRECTIONS = 2
 # A toxic window is this much likelier, as a natural logarithm, than if it were class-blind.
 _MIN_EVIDENCE = 6.0
 _REMEMBERED_WINDOWS = 1_000_000
@@ -134,7 +137,7 @@ class _Compressor:
     def __init__(self, dictionary: bytes) -> None:
         settings = zstandard.ZstdCompressionParameters(
             strategy=zstandard.STRATEGY_LAZY2,
-            window_log=17,
+            window_log=18,
             hash_log=16,
             chain_log=16,
             search_log=6,
@@ -233,10 +236,14 @@ def _train_both(windows: np.ndarray, counts: np.ndarray, toxic_share: float) ->
     evidence += ordinary * np.log((1 - share) / (1 - toxic_share))
     leans_toxic = share > (1 + toxic_share) / 2
     toxic_dictionary = _train(windows, evidence * (leans_toxic & (evidence > _MIN_EVIDENCE)))
-    unaided = _Compressor(_PADDING).lengths(windows)
-    mistaken = unaided - _Compressor(toxic_dictionary).lengths(windows) >= _SAVINGS[0]
-    merit = ordinary * ~leans_toxic * np.where(mistaken, 50, 1)
-    return Dictionaries(toxic_dictionary, _train(windows, merit))
+    merit = ordinary * ~leans_toxic
+    as_toxic = _Compressor(toxic_dictionary).lengths(windows)
+    ordinary_dictionary, suspects = _train(windows, merit), np.flatnonzero(merit)
+    for _ in range(_CORRECTIONS):
+        savings = _Compressor(ordinary_dictionary).lengths(windows[suspects]) - as_toxic[suspects]
+        merit[suspects[savings >= _SAVINGS[0]]] *= 100
+        ordinary_dictionary, suspects = _train(windows, merit), suspects[savings > 0]
+    return Dictionaries(toxic_dictionary, ordinary_dictionary)
 
 
 def _train(windows: np.ndarray, merit: np.ndarray) -> bytes:
