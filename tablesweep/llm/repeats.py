@@ -14,8 +14,8 @@ A home that is too large, as when a third of all texts quote one passage in diff
 is searched as a corpus of its own with longer cores. Hashes only route windows; the index decides.
 """
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Hashable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -49,8 +49,8 @@ _SPANS = pa.schema(_TEXT_FIELDS | _SPAN_FIELDS)
 _STRETCHES = pa.schema(_TEXT_FIELDS | _SPAN_FIELDS | {"core": pa.int64(), "times": pa.int32()})
 _CUTS = pa.schema(
     _TEXT_FIELDS
-    | {"offset": pa.int32(), "size": pa.int32(), "home": pa.int64(), "digest": pa.int64()}
-    | {"data": pa.binary(), "copies": pa.int32()}
+    | _SPAN_FIELDS
+    | {"home": pa.int64(), "digest": pa.int64(), "data": pa.binary(), "copies": pa.int32()}
 )
 
 
@@ -109,23 +109,26 @@ def _mark(docs: DataFrame, min_bytes: int) -> DataFrame:
     texts = keyed.select(*_TEXT, text_or_empty("row.text").cast("binary").alias("data"))
     widest = min_bytes - _anchor_bytes(min_bytes) + 1
     slacks = [widest, *(slack for slack in (32, 4, 1) if slack < widest)]
-    spans = materialize(
-        _repeated_spans(texts, min_bytes, slacks)
-        .groupBy(*_TEXT)
-        .agg(_merged(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    )
+    spans = _spans_by_text(_repeated_spans(texts, min_bytes, slacks))
     return keyed.join(spans.hint("shuffle_hash"), _TEXT, "left").select(
         "row", F.coalesce("spans", F.array()).alias("spans")
     )
 
 
+def _spans_by_text(spans: DataFrame) -> DataFrame:
+    merged = _merged(F.collect_set(F.struct("start", "end")))
+    return materialize(spans.groupBy(*_TEXT).agg(merged.alias("spans")))
+
+
 def _repeated_spans(texts: DataFrame, min_bytes: int, slacks: list[int]) -> DataFrame:
     """Spans, which may overlap, that cover the repeated windows of ``texts``."""
     cuts = materialize(_cut_candidates(texts, min_bytes, slacks[0]))
-    passages = cuts.filter(F.col("data").isNotNull()).select("home", "digest", "data", "copies")
-    sizes = cuts.select("home", "digest", "size").distinct().groupBy("home").agg(F.sum("size"))
+    is_passage = F.col("home").isNotNull()
+    passages = cuts.filter(is_passage).select("home", "digest", "data", "copies")
+    size = (F.col("end") - F.col("start")).alias("size")
+    sizes = cuts.filter(is_passage).select("home", "digest", size).distinct()
     crowded, n_crowded = materialize_and_measure(
-        sizes.filter(F.col("sum(size)") > MAX_HOME_BYTES).select("home"), F.count("*")
+        sizes.groupBy("home").sum("size").filter(F.col("sum(size)") > MAX_HOME_BYTES), F.count("*")
     )
     if n_crowded and slacks[1:]:
         crowd = materialize(
@@ -140,11 +143,16 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, slacks: list[int]) -> Data
         )
     else:
         spans = _search_shards(passages, min_bytes)
-    places = cuts.select(*_TEXT, "offset", "home", "digest")
-    spans = materialize(spans.toDF("home", "digest", "start", "end"))
-    return lookup_join(places, spans, ["home", "digest"]).select(
-        *_TEXT, *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))
-    )
+
+    offset = F.col("offset")
+    places = cuts.filter(F.col("copies") == 1).withColumnRenamed("start", "offset")
+    matched = lookup_join(
+        places.select(*_TEXT, offset, "home", "digest"),
+        _spans_by_text(spans).toDF("home", "digest", "spans"),
+        ["home", "digest"],
+    ).select(*_TEXT, offset, F.inline("spans"))
+    copied = cuts.filter(~is_passage).select(_SPANS.names)
+    return copied.union(matched.select(*_TEXT, offset + F.col("start"), offset + F.col("end")))
 
 
 def _cut_candidates(texts: DataFrame, min_bytes: int, slack: int) -> DataFrame:
@@ -154,13 +162,13 @@ def _cut_candidates(texts: DataFrame, min_bytes: int, slack: int) -> DataFrame:
     )
     neighborhood = F.xxhash64(*_TEXT, F.floor(F.col("start") / (2 * _PASSAGE_WINDOWS)))
     home = F.when(F.sum("times") <= _FEW_OCCURRENCES, F.min(neighborhood)).otherwise(F.col("core"))
-    homes = materialize(
+    homes = (
         stretches.groupBy("core")
         .agg(home.alias("home"), F.sum("times").alias("occurrences"))
         .filter(F.col("occurrences") > 1)
         .select("core", "home")
     )
-    wanted = materialize(
+    wanted = (
         lookup_join(stretches.drop("times"), homes, "core")
         .groupBy(*_TEXT)
         .agg(F.sort_array(F.collect_set(F.array("start", "end", "home"))).alias("stretches"))
@@ -239,29 +247,36 @@ def _doubling_steps(length: int, target: int, covered: int) -> Iterator[int]:
 
 
 def _cut_passages(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per place of a passage. Only its first in a batch has the bytes and their count."""
+    """Each distinct passage of a batch once, at its first place and with its number of copies.
+
+    The places of a passage that has copies need not wait for the index, since it matches them in
+    full. They follow as spans without a home.
+    """
     for batch in batches:
-        places, contents, copies = [], {}, Counter()
+        places = defaultdict(list)
         for text_id, tag, data, stretches in rows_of(batch):
-            for start, end, home in _joined(stretches):
-                for offset in range(start, end, _PASSAGE_WINDOWS):
-                    passage = data[offset : min(offset + _PASSAGE_WINDOWS, end) + min_bytes - 1]
-                    key = (home, xxhash.xxh3_64_intdigest(passage) - 2**63)
-                    places.append(((text_id, tag, offset, len(passage)), key))
-                    contents.setdefault(key, passage)
-                    copies[key] += 1
-        rows = [(*at, *key, contents.pop(key, None), copies.pop(key, None)) for at, key in places]
+            for home, first, last in _joined((home, start, end) for start, end, home in stretches):
+                for start in range(first, last, _PASSAGE_WINDOWS):
+                    end = min(start + _PASSAGE_WINDOWS, last) + min_bytes - 1
+                    places[home, data[start:end]].append(((text_id, tag), start, end))
+        rows, copied = [], []
+        for (home, data), found in places.items():
+            text, start, end = found[0]
+            digest = xxhash.xxh3_64_intdigest(data) - 2**63
+            rows.append((*text, start, end, home, digest, data, len(found)))
+            copied += found if len(found) > 1 else []
+        rows += [(*text, start, end, *[None] * 4) for text, start, end in _joined(sorted(copied))]
         yield batch_of(rows, _CUTS)
 
 
-def _joined(stretches: list[list[int]]) -> list[list[int]]:
-    """Sorted (start, end, home) stretches, with those that touch and share a home made one."""
-    joined = stretches[:1]
-    for start, end, home in stretches[1:]:
-        if joined[-1][1:] == [start, home]:
-            joined[-1][1] = end
+def _joined(ranges: Iterable[tuple[Hashable, int, int]]) -> list[list]:
+    """Ordered (label, start, end) ranges, with those that touch and share a label made one."""
+    joined = []
+    for label, start, end in ranges:
+        if joined and joined[-1][0] == label and start <= joined[-1][2]:
+            joined[-1][2] = max(joined[-1][2], end)
         else:
-            joined.append([start, end, home])
+            joined.append([label, start, end])
     return joined
 
 
@@ -310,11 +325,14 @@ def _outside(data: Column, spans: Column, whole_characters: bool) -> Column:
     """The bytes of ``data`` outside ``spans``, as a string."""
 
     def gaps(held: Column) -> Column:
+        def starts_character(at: Column) -> Column:
+            return ~F.substring(held, at + 1, 1).between(b"\x80", b"\xbf")
+
         def boundary(at: Column, direction: int) -> Column:
             if not whole_characters:
                 return at
             nearby = F.array(*(at + direction * step for step in range(4)))
-            return F.filter(nearby, lambda i: ~F.substring(held, i + 1, 1).between(b"\x80", b"\xbf"))[0]
+            return F.filter(nearby, starts_character)[0]
 
         def gap(start: Column, end: Column) -> Column:
             start, end = boundary(start, -1), boundary(F.coalesce(end, F.length(held)), 1)
