@@ -51,12 +51,10 @@ def fold_events(events: DataFrame) -> DataFrame:
         .groupBy("message", "role")
         .agg(F.sort_array(F.collect_set(event)).alias("events"))
     )
-
-    def apply(text: Column, event: Column) -> Column:
-        replaced = F.when(event["kind"] != "delete", event["text"])
-        return F.when(event["appends"], F.concat(text, event["text"])).otherwise(replaced)
-
-    text = F.aggregate("events", F.lit(""), apply)
+    # Replacements sort before the deltas that outlive them, and those are joined in one go.
+    resets = F.filter("events", lambda e: ~e["appends"])
+    base = F.aggregate(resets, F.lit(""), lambda _, e: F.when(e["kind"] != "delete", e["text"]))
+    text = F.concat(base, F.array_join(F.filter("events", lambda e: e["appends"])["text"], ""))
     messages = live.select("message.*", text_or_empty("role").alias("role"), text.alias("text"))
     return messages.filter(F.col("text").isNotNull())
 
