@@ -8,7 +8,6 @@ looks the frequent ones up, which Spark's maps could do only by a linear search.
 
 import base64
 import json
-import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -21,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesweep.llm.batches import byte_slices, offsets_of
+from tablesweep.llm.batches import byte_slices
 from tablesweep.llm.corpus import let, read_table, text_or_empty
-from tablesweep.llm.words import SPLIT_BYTES, expand, split_words, tokenizer_file
+from tablesweep.llm.words import SPLIT_BYTES, split_words, tokenizer_file
 from tablesweep.operators.joins import shuffle_partitions
 from tablesweep.sources.scratch import materialize
 
@@ -42,7 +41,7 @@ class Vocabulary:
 
     @classmethod
     def from_rank_file(cls, path: str) -> "Vocabulary":
-        """Read a ``.tiktoken`` file: per line a piece in base64 and its rank, from 0 without gaps."""
+        """Read a ``.tiktoken`` file: per line a piece in base64 and its rank, counted from 0."""
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         pieces = {int(rank): base64.b64decode(piece) for piece, rank in lines}
         return cls([pieces[rank] for rank in range(len(pieces))])
@@ -50,15 +49,14 @@ class Vocabulary:
     def merge(self, word: Column) -> Column:
         """The ids of the binary ``word``.
 
-        The fold starts from single bytes. Each step joins, from left to right, every occurrence of
-        the adjacent pair whose concatenation has the lowest rank, until no pair has one.
+        The fold starts from the ids of the single bytes. Each step joins the leftmost adjacent pair
+        whose concatenation has the lowest rank, until no pair has one.
         """
 
         def step(state: Column, _: Column) -> Column:
-            pieces = state["pieces"]
-            following = F.slice(pieces, 2, F.size(pieces))
-            ranks = F.zip_with(pieces, following, lambda a, b: self._rank(F.concat(a, b)))
-            merged = let(ranks, lambda known: _join_best_pair(pieces, known))
+            ids = state["ids"]
+            ranks = F.zip_with(ids, F.slice(ids, 2, F.size(ids)), lambda a, b: self._rank(a, b))
+            merged = let(ranks, lambda known: _join_best_pair(ids, known))
             return F.when(state["done"], state).otherwise(merged)
 
         # A fold cannot stop early and copies its state at each step, so steps are skipped in laps.
@@ -68,59 +66,65 @@ class Vocabulary:
 
         most_steps = F.least(F.length(word) - 1, F.lit(len(self.pieces)))
         laps = F.array_repeat(F.lit(0), F.ceil(most_steps / _LAP_STEPS).cast("int"))
-        folded = F.aggregate(laps, _state(F.regexp_extract_all(F.hex(word), F.lit(".."), 0)), lap)
-        return F.transform(folded["pieces"], lambda piece: self._rank(piece))
+        byte_ids = _literal([self._ranks[bytes([byte])] for byte in range(256)], "array<int>")
+        single_bytes = F.split(F.decode(word, "ISO-8859-1"), "")
+        unmerged = F.transform(single_bytes, lambda byte: F.get(byte_ids, F.ascii(byte)))
+        return F.aggregate(laps, _state(unmerged), lap)["ids"]
 
     def decode(self, ids: Column) -> Column:
         """The bytes of the array ``ids``: null for null. An unknown or null id adds nothing."""
         return _concatenate(ids, self.pieces)
 
-    def _rank(self, piece: Column) -> Column:
-        """The rank of a piece in hex. The map is a literal, in buckets that are quick to search."""
-        return F.get(self._rank_buckets, (F.crc32(piece) % self._n_buckets).cast("int"))[piece]
+    def _rank(self, left: Column, right: Column) -> Column:
+        """The rank of two pieces put together, or null."""
+        return F.get(self._rank_map, left.bitwiseXOR(right))[left]
 
-    @property
-    def _n_buckets(self) -> int:
-        return len(self.pieces) // 4
+    @cached_property
+    def _ranks(self) -> dict[bytes, int]:
+        return {piece: rank for rank, piece in enumerate(self.pieces)}
 
     @cached_property
-    def _rank_buckets(self) -> Column:
-        buckets = [{} for _ in range(self._n_buckets)]
-        for rank, piece in enumerate(self.pieces):
-            key = piece.hex().upper()
-            buckets[zlib.crc32(key.encode()) % len(buckets)][key] = rank
-        return F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
+    def _rank_map(self) -> Column:
+        """Spark searches a map linearly, so this literal is cut into many tiny ones."""
+        buckets = [{} for _ in range(1 << len(self.pieces).bit_length())]
+        for piece, rank in self._ranks.items():
+            for cut in range(1, len(piece)):
+                left, right = self._ranks.get(piece[:cut]), self._ranks.get(piece[cut:])
+                if left is not None and right is not None:
+                    buckets[left ^ right][left] = rank
+        return _literal(buckets, "array<map<string, int>>").cast("array<map<int, int>>")
 
 
-def _state(pieces: Column, done: bool = False) -> Column:
-    return F.struct(pieces.alias("pieces"), F.lit(done).alias("done"))
+def _literal(value: list, kind: str) -> Column:
+    """A large constant. The optimizer parses it once, where ``lit`` would build it item by item."""
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 
-def _join_best_pair(pieces: Column, ranks: Column) -> Column:
-    def joined(at: Column) -> Column:
-        left, right = F.get(pieces, at - 1), F.get(pieces, at)
-        # Every piece has a space of its own on either side, so replace() matches whole pieces.
-        spaced = F.replace(
-            _spaced(F.array_join(pieces, "  ")),
-            _spaced(left, F.lit("  "), right),
-            _spaced(left, right),
-        )
-        merged = F.split(F.replace(F.trim(spaced), F.lit("  "), F.lit(" ")), " ")
-        return F.when(at.isNull(), _state(pieces, done=True)).otherwise(_state(merged))
+def _state(ids: Column, done: bool = False) -> Column:
+    return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
 
-    return let(F.array_position(ranks, F.array_min(ranks)).cast("int"), joined)
 
+def _join_best_pair(ids: Column, ranks: Column) -> Column:
+    """In a long word, the pair's later occurrences, which would come next, are joined at once."""
+
+    def spelled(run: Column) -> Column:
+        return F.concat(F.lit(" "), F.array_join(run.cast("array<string>"), " , "), F.lit(" "))
+
+    def joined(at: Column) -> Column:
+        pair, best = F.slice(ids, at, 2), F.slice(ranks, at, 1)
+        first = F.concat(F.slice(ids, 1, at - 1), best, F.slice(ids, at + 2, F.size(ids)))
+        every = F.split(F.replace(spelled(ids), spelled(pair), spelled(best)), ",")
+        merged = F.when(F.size(ids) <= _LONG_WORD_BYTES, first).otherwise(every.cast("array<int>"))
+        return F.when(at.isNull(), _state(ids, done=True)).otherwise(_state(merged))
 
-def _spaced(*parts: Column) -> Column:
-    return F.concat(F.lit(" "), *parts, F.lit(" "))
+    return let(F.array_position(ranks, F.array_min(ranks)).cast("int"), joined)
 
 
 def _concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
-    """``pieces[id]`` for all ``ids``, end to end. Strings carry the bytes, as they join linearly."""
-    encoded = json.dumps([base64.b64encode(piece).decode() for piece in pieces])
-    table = F.from_json(F.lit(encoded), "array<binary>")
-    found = F.transform(ids, lambda token: F.get(table, token).cast("string"))
-    return F.array_join(found, "").cast("binary")
+    """``pieces[id]`` for all ``ids``, end to end. Only strings can be joined in linear time."""
+    encoded = [base64.b64encode(piece).decode() for piece in pieces]
+    table = _literal(encoded, "array<binary>").cast("array<string>")
+    return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
 
 
 def encode(
@@ -136,23 +140,15 @@ def encode(
     merged = docs.sparkSession.sparkContext.broadcast(table.combine_chunks())
     joinable = {pair for piece in vocabulary.pieces for pair in pairwise(piece)}
 
-    @F.arrow_udf("ids array<int>, rare array<array<binary>>")
+    @F.arrow_udf("array<struct<known: array<int>, rare: array<binary>>>")
     def look_up(texts: pa.Array) -> pa.Array:
         parts = byte_slices(texts, SPLIT_BYTES)
         return pa.concat_arrays([_look_up(texts[part], merged.value, joinable) for part in parts])
 
-    def with_rare_words(found: Column) -> Column:
-        def spliced(rare: Column) -> Column:
-            def ids_for(i: Column) -> Column:
-                return F.when(i < 0, F.get(rare, -i - 1)).otherwise(F.array(i))
-
-            return F.flatten(F.transform(found["ids"], ids_for))
+    def completed(run: Column) -> Column:
+        return F.concat(run["known"], F.flatten(F.transform(run["rare"], vocabulary.merge)))
 
-        rare_ids = F.transform(found["rare"], lambda w: F.flatten(F.transform(w, vocabulary.merge)))
-        return F.when(F.size(found["rare"]) == 0, found["ids"]).otherwise(let(rare_ids, spliced))
-
-    looked_up = docs.withColumn("token_ids", look_up(text_or_empty()))
-    return looked_up.withColumn("token_ids", with_rare_words(F.col("token_ids")))
+    return docs.withColumn("token_ids", F.flatten(F.transform(look_up(text_or_empty()), completed)))
 
 
 def _frequent_words(texts: DataFrame, max_bytes: int) -> DataFrame:
@@ -181,27 +177,22 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield counted.filter(pc.less_equal(pc.binary_length(words.distinct), _LONG_WORD_BYTES))
 
 
-def _look_up(texts: pa.Array, merged: pa.Table, joinable: set[tuple[int, int]]) -> pa.StructArray:
-    """Per text, its distinct ``rare`` words, and its ``ids`` with -n standing for the nth of those."""
+def _look_up(texts: pa.Array, merged: pa.Table, joinable: set[tuple[int, int]]) -> pa.ListArray:
+    """Each text as runs: the ``known`` ids of frequent words, then a ``rare`` one's fragments."""
     words = split_words(texts)
-    entries = pc.index_in(words.distinct, value_set=merged["word"]).fill_null(-1).to_numpy()
-    codes, edges = words.codes.values.to_numpy(), words.codes.offsets.to_numpy()
-    meanings = entries[codes]
-
-    missed = np.flatnonzero(meanings < 0)
-    owners = np.searchsorted(edges, missed, "right") - 1
-    rare, numbers = np.unique(owners << 32 | codes[missed], return_inverse=True)
-    rare_edges = offsets_of(np.bincount(rare >> 32, minlength=len(texts)))
-    meanings[missed] = len(merged) + numbers - rare_edges[owners]
-    stand_ins = pa.array([[-n - 1] for n in range(np.diff(rare_edges).max())], merged["ids"].type)
-    ids = expand(
-        pa.ListArray.from_arrays(edges, meanings),
-        pa.concat_arrays([*merged["ids"].chunks, stand_ins]),
-    )
-    rare_words = words.distinct.take(rare & 0xFFFFFFFF).to_pylist()
-    fragments = pa.array([_fragments(word, joinable) for word in rare_words], pa.list_(pa.binary()))
-    rare_lists = pa.ListArray.from_arrays(rare_edges, fragments)
-    return pa.StructArray.from_arrays([ids, rare_lists], ["ids", "rare"])
+    codes, edges = words.codes.values, words.codes.offsets.to_numpy()
+    entries = pc.index_in(words.distinct, value_set=merged["word"]).take(codes)
+    found = merged["ids"].combine_chunks().take(entries)
+    missed = np.flatnonzero(entries.is_null().to_numpy(zero_copy_only=False))
+    rare = [_fragments(word, joinable) for word in words.distinct.take(codes.take(missed)).tolist()]
+
+    cuts = np.union1d(edges, missed + 1)
+    endings = np.full(len(cuts) - 1, len(rare))
+    endings[np.searchsorted(cuts, missed, "right") - 1] = np.arange(len(rare))
+    known = pa.ListArray.from_arrays(found.offsets.take(cuts), found.values)
+    fragments = pa.array([*rare, []], pa.list_(pa.binary())).take(endings)
+    runs = pa.StructArray.from_arrays([known, fragments], ["known", "rare"])
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, edges), runs)
 
 
 def _fragments(word: bytes, joinable: set[tuple[int, int]]) -> list[bytes]:

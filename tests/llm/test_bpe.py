@@ -24,12 +24,14 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def expected_ids(vocabulary):
     ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
-    encoding = tiktoken.Encoding("t", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "expected", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(" \n\t\x1c\x85\xa0 　'sa1.é漢"), min_size=1))
+@given(st.lists(st.text(" \n\t\x1c\x85\xa0\u2003\u3000'sa1.é漢"), min_size=1))
 def test_splitting_by_chunks_equals_the_pattern(texts):
     words = split_words(pa.array(["skipped", *texts])[1:])
     distinct = [word.decode() for word in words.distinct.to_pylist()]
