@@ -1,21 +1,35 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+import math
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesweep.operators.joins import lookup_join
 from tablesweep.sources.scratch import materialize, materialize_and_measure
 
+# The edges that one task contracts at a time.
+TASK_EDGES = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of undirected ``edges`` (``a``, ``b``) with the smallest ``root`` it reaches.
 
-    Loops are ignored. No step adds edges, a chain of n nodes takes about log n passes, and a hub's
-    neighbors are only ever aggregated or joined with salt.
+    Loops are ignored. Each task first contracts its own edges into stars, and the steps then merge
+    the stars of different tasks. No step adds edges, a chain of n nodes takes about log n passes,
+    and a hub's neighbors are only ever aggregated or joined with salt.
     """
     a, b, least = F.col("a"), F.col("b"), F.col("least")
-    ordered = edges.filter(a != b).select(F.greatest(a, b), F.least(a, b))
-    downward = materialize(ordered.toDF("a", "b").distinct())
+    stored, n_edges = materialize_and_measure(edges.select(a, b).filter(a != b), F.count("*"))
+    n_tasks = max(1, math.ceil(n_edges / TASK_EDGES))
+    stars = materialize(stored.coalesce(n_tasks).mapInArrow(_contract, stored.schema))
+    if n_tasks == 1:
+        return stars.toDF("node", "root")
+    downward = materialize(stars.filter(a != b).distinct())
     while True:
         both_ways = downward.union(downward.select(b, a))
         # The graph is a set of stars once every node with a smaller neighbor has no other.
@@ -35,3 +49,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.when(b == least, a).otherwise(b).alias("a"), least.alias("b"))
             .distinct()
         )
+
+
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= TASK_EDGES:
+            yield _stars(held)
+            held = []
+    if held:
+        yield _stars(held)
+
+
+def _stars(edges: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Each node ``a`` of ``edges`` with the smallest node ``b`` that they connect it to."""
+    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in edges])
+    nodes = ends.unique().sort()
+    left, right = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+    roots = np.arange(len(nodes))
+    while (left != right).any():
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        left, right = roots[left], roots[right]
+    return pa.record_batch({"a": nodes, "b": nodes.take(roots)})

@@ -3,9 +3,10 @@
 The method is that of Christiani, Pagh and Sivertsen (2018), on the distinct sets of a corpus:
 
 1. A run splits all sets into buckets on sampled shingles, and every large bucket again on further
-   ones. Similar sets tend to share the samples, so some path keeps them together.
+   ones. Similar sets tend to share the samples, so some path keeps them together. Spark splits the
+   buckets that are too large for a task, and the tasks split the rest.
 2. Small buckets are compared by brute force on sketches. Sets close to a large bucket's center,
-   which no split would part, are tied to that center and leave it.
+   which no split would part, are tied to their neighbors at once and leave it.
 3. Runs are repeated until a pair at the threshold is found with the target recall.
 
 The sets that the runs tie together form a neighborhood, in which an exact check then counts the
@@ -14,6 +15,7 @@ arithmetic to match, but its tiles are spread over the cluster and no task emits
 """
 
 import math
+import random
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -23,11 +25,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tablesweep.llm.batches import batch_of, byte_slices, mix, sorted_groups
+from tablesweep.llm.batches import batch_of, byte_slices, mix, run_starts, sorted_groups
 from tablesweep.llm.components import connected_components
 from tablesweep.llm.corpus import read_table, text_or_empty
 from tablesweep.llm.shingles import overlaps, sample_shingles, shingle_sets
@@ -36,13 +38,15 @@ from tablesweep.sources.scratch import materialize, materialize_and_measure
 
 # A sketch has one byte of each of this many sampled shingles.
 SKETCH_BYTES = 128
-# The largest bucket that is compared by brute force.
-SMALL_BUCKET = 512
+# The largest bucket that is compared by brute force, and the largest that one task splits further.
+SMALL_BUCKET = 128
+TASK_BUCKET = 20_000
 # One side of a tile holds about this many sets or this many bytes of text, whichever is less.
 TILE_SETS = 1536
 TILE_BYTES = 6 * 2**20
 # The bytes of text that are shingled at once.
 _SHINGLED_BYTES = 4 * 2**20
+_ROWS_PER_BATCH = 50_000
 
 _SKETCHES = pa.schema(
     {"doc_id": pa.int64(), "tag": pa.int64(), "bytes": pa.int32(), "node": pa.binary()}
@@ -85,7 +89,7 @@ class JoinSettings:
 
     @property
     def reach(self) -> int:
-        """The bytes in which the sketches of a similar pair differ, in all but the allowed cases."""
+        """The most bytes in which a similar pair's sketches differ, bar the allowed misses."""
         deviations = NormalDist().inv_cdf((1 + self.recall) / 2)
         expected = SKETCH_BYTES * (1 - self.threshold)
         return math.ceil(expected + deviations * math.sqrt(expected * self.threshold)) + 1
@@ -187,30 +191,27 @@ def _sketch(settings: JoinSettings, batches: Iterable[pa.RecordBatch]) -> Iterat
 
 def _chosen_path_ties(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     """Edges that connect the similar pairs of ``nodes``. All runs advance side by side."""
-    members = nodes.select(F.explode("paths").alias("bucket"), "node")
-    sketches = nodes.select("node", "sketch")
-    small, ties = [], []
+    members = nodes.select(F.explode("paths").alias("bucket"), "node", "sketch")
+    fitting, ties = [], []
     while True:
-        is_large = F.col("size") > SMALL_BUCKET
-        buckets, n_large = materialize_and_measure(
-            members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1"),
-            F.count_if(is_large),
+        oversized, n_oversized = materialize_and_measure(
+            members.groupBy("bucket").count().filter(F.col("count") > TASK_BUCKET), F.count("*")
         )
-        small.append(lookup_join(members, buckets.filter(~is_large), "bucket", "left_semi"))
-        if not n_large:
+        if not n_oversized:
             break
-        large = lookup_join(members, buckets.filter(is_large), "bucket", "left_semi")
-        tied, members = _split(materialize(large.join(sketches, "node")), settings)
+        fitting.append(lookup_join(members, oversized, "bucket", "left_anti"))
+        tied, members = _split(lookup_join(members, oversized, "bucket", "left_semi"), settings)
         ties.append(tied)
-    compared = (
-        reduce(DataFrame.unionByName, small)
-        .join(sketches, "node")
-        .select("bucket", "node", "sketch")
-        .repartition("bucket")
+    searched = (
+        reduce(DataFrame.unionByName, fitting, members)
+        .repartition(shuffle_partitions(nodes.sparkSession), "bucket")
+        .withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
+        .filter(F.col("size") > 1)
+        .drop("size")
         .sortWithinPartitions("bucket", "node")
-        .mapInArrow(partial(_brute_force, settings.reach), from_arrow_schema(_TIES))
+        .mapInArrow(partial(_search_buckets, settings), from_arrow_schema(_TIES))
     )
-    return reduce(DataFrame.union, ties, compared)
+    return reduce(DataFrame.union, ties, searched)
 
 
 def _split(members: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
@@ -235,37 +236,74 @@ def _split(members: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataF
         F.xxhash64(path, F.substring("sketch", F.pmod(path, SKETCH_BYTES).cast("int") + 1, 1))
         for path in paths
     ]
-    remaining = placed.filter(~leaves).select(F.explode(F.array(children)).alias("bucket"), "node")
-    return tied.select("node", "b"), remaining
+    bucket = F.explode(F.array(children)).alias("bucket")
+    return tied.select("node", "b"), placed.filter(~leaves).select(bucket, "node", "sketch")
 
 
 def _sketch_distances(left: pa.Array, right: pa.Array) -> pa.Array:
-    differs = _sketch_matrix(left.to_pylist()) != _sketch_matrix(right.to_pylist())
-    return pa.array(differs.sum(1, dtype=np.int32))
+    distances = _distances(_sketch_matrix(left.to_pylist()), _sketch_matrix(right.to_pylist()))
+    return pa.array(distances.astype(np.int32))
 
 
 def _sketch_matrix(sketches: Iterable[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, SKETCH_BYTES)
 
 
-def _brute_force(reach: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare all sketches of each bucket, and tie each set to the first that it reaches."""
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left != right).view(np.uint8).sum(-1, dtype=np.uint8)
+
+
+def _search_buckets(
+    settings: JoinSettings, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     ties = set()
-    for _, rows in sorted_groups(batches):
+    for bucket, rows in sorted_groups(batches):
         _, nodes, sketches = zip(*rows)
-        matrix = _sketch_matrix(sketches)
-        close = np.array([(matrix != sketch).sum(1, dtype=np.uint8) <= reach for sketch in matrix])
-        ties.update((nodes[i], nodes[first]) for i, first in enumerate(_roots(close)) if first != i)
-        if len(ties) > 50_000:
+        found = _search_bucket(_sketch_matrix(sketches), settings, random.Random(bucket))
+        ties.update((nodes[a], nodes[b]) for a, b in found if a != b)
+        if len(ties) > _ROWS_PER_BATCH:
             yield batch_of(list(ties), _TIES)
             ties = set()
     yield batch_of(list(ties), _TIES)
 
 
+def _search_bucket(
+    sketches: np.ndarray, settings: JoinSettings, rng: random.Random
+) -> Iterator[tuple[int, int]]:
+    """Split a bucket recursively, and tie together the rows that meet within reach."""
+    pending = [np.arange(len(sketches))]
+    while pending:
+        rows = pending.pop()
+        if len(rows) <= SMALL_BUCKET:
+            close = _distances(sketches[rows, None], sketches[rows]) <= settings.reach
+            yield from zip(rows, rows[_roots(close)])
+            continue
+        distances = _distances(sketches[rows], sketches[rows[0]])
+        leaves = distances <= settings.reach
+        nearby = rows[~leaves & (distances <= int(distances[leaves].max()) + settings.reach)]
+        reached = _within_reach(sketches[nearby], sketches[rows[leaves]], settings.reach)
+        yield from ((row, rows[0]) for row in (*rows[leaves], *nearby[reached]))
+        rows = rows[~leaves]
+        for sample in rng.sample(range(SKETCH_BYTES), settings.branches):
+            ordered = rows[np.argsort(sketches[rows, sample], kind="stable")]
+            children = np.split(ordered, run_starts(sketches[ordered, sample])[1:])
+            pending += [child for child in children if len(child) > 1]
+
+
+def _within_reach(sketches: np.ndarray, others: np.ndarray, reach: int) -> np.ndarray:
+    reached = np.zeros(len(sketches), bool)
+    for other in others:
+        if reached.all():
+            break
+        reached[~reached] = _distances(sketches[~reached], other) <= reach
+    return reached
+
+
 def _roots(adjacent: np.ndarray) -> list[int]:
     """Per row of a symmetric adjacency matrix, the first row of its component."""
-    roots = np.full(len(adjacent), -1)
-    for first in range(len(adjacent)):
+    has_neighbor = adjacent.sum(1) > adjacent.diagonal()
+    roots = np.where(has_neighbor, -1, np.arange(len(adjacent)))
+    for first in np.flatnonzero(has_neighbor):
         frontier = [first] if roots[first] < 0 else []
         while len(frontier):
             roots[frontier] = first
@@ -312,7 +350,7 @@ def _check_tiles(
         np.fill_diagonal(linked, False)
         n_links = np.einsum("ij,j->i", linked, np.array(copies)).tolist()
         found += [(a, nodes[b], n) for a, b, n in zip(nodes, _roots(linked), n_links) if n]
-        if len(found) > 50_000:
+        if len(found) > _ROWS_PER_BATCH:
             yield batch_of(found, _LINKS)
             found = []
     yield batch_of(found, _LINKS)
