@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablesweep.functions.names import DEFAULT_SCHEMA
-from tablesweep.functions.times import instant, interval
+from tablesweep.functions.times import instant, interval, period_start
 from tablesweep.operators.events import creations
 from tablesweep.operators.joins import lookup_join
 from tablesweep.operators.matching import keyed_requests, keyed_tables, table_ids_by_key
@@ -89,7 +89,7 @@ def stream_drops_not_rebuilt(
     standing = materialize(table_ids_by_key(tables, schema))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with computed(lookup_join(batch, standing, "name_key").drop("name_key")) as events:
+        with computed(decisive_events(lookup_join(batch, standing, "name_key"))) as events:
             store.merge_batch(events, batch_id)
 
     both_logs = keyed_requests(requests, "request_id", "caller", "requested_at").unionByName(
@@ -98,6 +98,20 @@ def stream_drops_not_rebuilt(
     return start_job(both_logs, job_dir, merge, every)
 
 
+def decisive_events(events: DataFrame) -> DataFrame:
+    """Each request once, and of a table's CREATEs only the first and the last of each hour.
+
+    Any request that a CREATE between those two would answer is answered by one of them as well.
+    """
+    bounds = F.array_distinct(F.array(F.min("changed_at"), F.max("changed_at")))
+    return (
+        events.withColumn("at", F.coalesce("changed_at", "requested_at"))
+        .groupBy(*_ALERT, period_start("at", GRACE))
+        .agg(bounds.alias("bounds"))
+        .select(*_ALERT, F.explode("bounds").alias("changed_at"))
+    )
+
+
 def _days_affected(events: DataFrame) -> list[date]:
     """The dates of the batch's requests and of all requests that its CREATEs could answer."""
     times = F.array("requested_at", "changed_at", F.col("changed_at") - interval(GRACE))

@@ -13,7 +13,11 @@ from tablesweep.streaming import runtime
 from tablesweep.streaming.hourly_requests import hourly_counts, stream_hourly_requests
 from tablesweep.streaming.inventory import stream_inventory, streamed_inventory
 from tablesweep.streaming.live_drops import drop_log, stream_apply_drops
-from tablesweep.streaming.not_rebuilt import RebuildAlerts, stream_drops_not_rebuilt
+from tablesweep.streaming.not_rebuilt import (
+    RebuildAlerts,
+    decisive_events,
+    stream_drops_not_rebuilt,
+)
 from tablesweep.streaming.pending_drops import pending_drops, stream_drop_plan
 from tablesweep.streaming.runtime import first_deliveries, read_log_stream, replay_log, start_job
 from tests.awkward_warehouse import awkward_tables
@@ -126,6 +130,18 @@ def test_an_alert_is_withdrawn_by_a_late_create_and_stays_so(spark, requests, ch
     assert alerts() == [2]
 
 
+def test_a_batch_is_reduced_to_its_requests_and_two_creates_an_hour(spark):
+    calls = [(1, 7, "app", after(minutes=5), None), (2, 7, None, after(minutes=5), None)]
+    creates = {minute: (None, 7, None, None, after(minutes=minute)) for minute in range(61)}
+    events = spark.createDataFrame(
+        calls * 50 + list(creates.values()),
+        "request_id long, table_id long, caller string,"
+        " requested_at timestamp_ntz, changed_at timestamp_ntz",
+    )
+    expected = [*calls, creates[0], creates[59], creates[60]]
+    assert bag(decisive_events(events)) == dict.fromkeys(expected, 1)
+
+
 def test_stored_alerts_can_be_read_by_day(spark, job_dir):
     alerts = RebuildAlerts(spark, job_dir).alerts
     day = "DATE '2025-03-01' + int(id % 28) AS day"
