@@ -179,15 +179,54 @@ def assess_quality(
     ids are judged like any others, and other columns are ignored. No rows give no rows.
     """
     measured = materialize(docs.select("doc_id", text_signals(text_or_empty()).alias("signals")))
-    votes = F.array(*(rule.vote(F.col("signals")) for rule in rules))
-    voted = measured.select("doc_id", "signals.*", votes.alias("votes"))
-    model = fit_label_model(sorted(voted.groupBy("votes").count().collect()), len(rules))
-    n_words = F.col("n_words")
-    failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    judged = voted.withColumns({"quality": model.posterior(F.col("votes")), "base_failed": failed})
+    signals = F.col("signals")
+    voted = measured.withColumn("votes", _votes(signals, rules))
+    judged = voted.select(
+        "doc_id",
+        "signals.*",
+        "votes",
+        _fit_to_votes(voted, rules).posterior(F.col("votes")).alias("quality"),
+        _fails_base(signals).alias("base_failed"),
+    )
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_quality))
 
 
+def fit_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
+    """The model of :func:`assess_quality`, to be applied to this corpus or to later deliveries."""
+    votes = let(text_signals(text_or_empty()), lambda signals: _votes(signals, rules))
+    return _fit_to_votes(docs.select(votes.alias("votes")), rules)
+
+
+def drop_low_quality(
+    docs: DataFrame, model: LabelModel, rules: Sequence[Rule] = RULES, min_quality: float = 0.5
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, that a ``model`` fitted with the same ``rules`` keeps.
+
+    Each row is judged by its whole text alone, without a shuffle, so ids may be null or repeated
+    and equal texts share a verdict. Null and empty texts go. No rows give no rows.
+    """
+    if len(rules) != len(model.on_good):
+        raise ValueError("the model was fitted with other rules")
+
+    def is_kept(signals: Column) -> Column:
+        return ~_fails_base(signals) & (let(_votes(signals, rules), model.posterior) >= min_quality)
+
+    return docs.filter(let(text_signals(text_or_empty()), is_kept))
+
+
+def _votes(signals: Column, rules: Sequence[Rule]) -> Column:
+    return F.array(*(rule.vote(signals) for rule in rules))
+
+
+def _fit_to_votes(voted: DataFrame, rules: Sequence[Rule]) -> LabelModel:
+    return fit_label_model(sorted(voted.groupBy("votes").count().collect()), len(rules))
+
+
+def _fails_base(signals: Column) -> Column:
+    n_words = signals["n_words"]
+    return (n_words < MIN_WORDS) | (100 * signals["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
+
+
 def run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its main counts, whether it is kept, and its probability of being good."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -68,3 +68,19 @@ def test_no_rows_and_no_python_in_the_plan(spark):
     assert quality.assess_quality(docs).collect() == []
     signals = spark.range(1).select(quality.text_signals(F.col("id").cast("string")))
     assert "Python" not in signals._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_filter_keeps_the_rows_that_the_assessment_keeps(spark):
+    # Spam made up for the test.
+    spam = " ".join(f"WIN{i}!!! $$$ {i}%" for i in range(40))
+    good = [prose(seed, 150) for seed in [0, *range(20)]]
+    texts = [*good, spam, *ODD_TEXTS, prose(1, 20_000)]
+    assessed = quality.assess_quality(documents(spark, texts)).filter("kept").collect()
+    docs = with_clashing_columns(documents(spark, texts, [None, 1] * 16), "votes", "signals")
+    model = quality.fit_quality(docs)
+    kept = quality.drop_low_quality(docs, model)
+    kept_texts = sorted(row.text for row in kept.collect())
+    assert kept.columns == docs.columns
+    assert kept_texts == sorted(texts[row.doc_id] for row in assessed)
+    assert kept_texts.count(good[0]) == 2 and spam not in kept_texts
+    assert quality.drop_low_quality(documents(spark, []), model).collect() == []
