@@ -32,6 +32,9 @@ from tablesweep.operators.joins import lookup_join, shuffle_partitions
 from tablesweep.sources.scratch import materialize, materialize_and_measure
 
 MIN_REPEAT_BYTES = 400
+# A passage of over fifty words is often shorter than that, but in prose seldom than half of it.
+MIN_PASSAGE_WORDS = 51
+MIN_MATCH_BYTES = 200
 # A shard is closed at this size, and a home is split above the next. Indexing takes 100 times that.
 SHARD_BYTES = 2**19
 MAX_HOME_BYTES = 2**20
@@ -78,24 +81,44 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFr
     )
 
 
-def cut_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
-    """``docs`` with the ``kept_text`` of :func:`remove_repeats` as their ``text``.
+def cut_repeats(
+    docs: DataFrame,
+    min_bytes: int = MIN_REPEAT_BYTES,
+    min_words: int = MIN_PASSAGE_WORDS,
+    match_bytes: int = MIN_MATCH_BYTES,
+) -> DataFrame:
+    """``docs`` with repeated passages of ``min_bytes`` or of ``min_words`` cut from their ``text``.
 
-    Rows of which the cuts leave nothing go. Rows without a repeat, even null or empty ones, and all
-    other columns stay as they are.
+    A passage is a maximal run that :func:`remove_repeats` finds with strings of ``match_bytes``, so
+    none is shorter than that. White space separates words, and no character is split.
+
+    Rows of which the cuts leave nothing go. Rows without such a passage, even null or empty ones,
+    and all other columns stay as they are. No rows give no rows.
     """
     is_cut = F.size("spans") > 0
     kept = _outside(F.col("row.text").cast("binary"), F.col("spans"), whole_characters=True)
     text = F.when(is_cut, kept).otherwise(F.col("row.text"))
     whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("row.text").alias("end")))
     return (
-        _mark(docs, min_bytes)
+        _mark(docs, min(match_bytes, min_bytes))
+        .withColumn("spans", _long_spans(F.col("row.text"), F.col("spans"), min_bytes, min_words))
         .filter(F.col("spans") != whole)
         .select(F.col("row").withField("text", text).alias("row"))
         .select("row.*")
     )
 
 
+def _long_spans(text: Column, spans: Column, min_bytes: int, min_words: int) -> Column:
+    """Those ``spans`` of ``text`` that reach either length."""
+
+    def is_long(data: Column, span: Column) -> Column:
+        size = span["end"] - span["start"]
+        passage = F.substring(data, span["start"] + 1, size).cast("string")
+        return (size >= min_bytes) | (F.regexp_count(passage, F.lit(r"\S+")) >= min_words)
+
+    return let(text.cast("binary"), lambda data: F.filter(spans, lambda span: is_long(data, span)))
+
+
 def _mark(docs: DataFrame, min_bytes: int) -> DataFrame:
     """Each ``row`` of ``docs`` as a struct, with its maximal repeated ``spans``."""
     if min_bytes < 24:

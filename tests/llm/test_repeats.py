@@ -83,6 +83,22 @@ def test_kept_text_keeps_a_split_character_whole(spark):
     assert [row.kept_text for row in rows] == ["éé.", "©è!"]
 
 
+def test_passages_are_cut_from_either_length_and_shorter_ones_stay(spark):
+    def numbered(letter, count):
+        return " ".join(f"{letter}{i:03}" for i in range(count))
+
+    digits = "".join(random.Random(0).choices("0123456789", k=799))
+    long = [numbered("a", 51), numbered("é", 51), digits[:400]]
+    short = [numbered("b", 50), digits[400:]]
+    marked = zip("ABCDEFGHIJ", [*long, *long, *short, *short])
+    texts = [f"{mark} {part} {mark}" if " " in part else mark + part for mark, part in marked]
+    docs = with_clashing_columns(documents(spark, [*texts, None, "", long[0]]), "row", "spans")
+    kept = repeats.cut_repeats(docs)
+    assert kept.dtypes == docs.dtypes
+    expected = ["AA", "BB", "C", "DD", "EE", "F", *texts[6:], None, ""]
+    assert [row.text for row in kept.orderBy("doc_id").collect()] == expected
+
+
 def test_sample_documents(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet"))
     assert any(row.repeated_spans for row in assert_matches_brute_force(docs, 400))
