@@ -26,7 +26,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages of 400 bytes or more, and drop documents that were nothing else."""
+    """Cut repeats of 400 bytes or of over 50 words, and drop documents that were nothing else."""
     return _recounted(repeats.cut_repeats(docs))
 
 
