@@ -38,17 +38,31 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
+def release_memory() -> None:
+    """Hand back to the operating system what Arrow and numpy have freed.
+
+    Spark keeps Python workers between tasks, and each would stay as large as it has ever been.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def byte_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Cut ``texts`` into slices that exceed ``max_bytes`` by at most one text."""
+    """Cut ``texts`` into slices that exceed ``max_bytes`` by at most one text.
+
+    The memory that the work on them has freed is released after the last one.
+    """
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = [*run_starts(starts // max_bytes).tolist(), len(texts)]
-    return map(slice, cuts, cuts[1:])
+    yield from map(slice, cuts, cuts[1:])
+    release_memory()
 
 
 def rows_of(batch: pa.RecordBatch, step: int = 512) -> Iterator[tuple]:
     """The rows as tuples, converted a few at a time so that the batch is not held twice."""
     for start in range(0, batch.num_rows, step):
         yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns))
+    release_memory()
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Any, Iterator[tuple]]]:
