@@ -21,7 +21,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tablesweep.llm.batches import byte_slices, offsets_of, ranges
 from tablesweep.llm.corpus import read_table, text_or_empty
-from tablesweep.llm.words import SPLIT_BYTES, expand, split_words, tokenizer_file
+from tablesweep.llm.words import expand, split_words, tokenizer_file
 from tablesweep.sources.scratch import materialize_and_measure
 
 SEQUENCE_TOKENS = 1024
@@ -30,6 +30,8 @@ END_OF_DOCUMENT = 2
 SHARD_PIECES = 100_000
 # How often the emptier sequences of a shard are packed anew.
 _REPACKINGS = 5
+# The bytes of text that are encoded at once, which takes about fifteen times as much memory.
+_ENCODED_BYTES = 2 * 2**20
 # The words whose ids a task remembers.
 _REMEMBERED_WORDS = 1_000_000
 # Byte-level vocabularies spell the bytes that are invisible in Latin-1 as U+0100 and onwards.
@@ -64,7 +66,7 @@ def pack_documents(
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _WordEncoder(Tokenizer.from_str(shared.value))
         for batch in batches:
-            for part in byte_slices(batch["text"], SPLIT_BYTES):
+            for part in byte_slices(batch["text"], _ENCODED_BYTES):
                 doc_ids, texts = batch[part].columns
                 found = _cut_pieces(doc_ids, encoder.encode(texts), capacity, end_id)
                 yield found if with_ids else found.drop_columns("token_ids")
