@@ -8,14 +8,14 @@ import json
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tablesweep.catalog.drops import drop_table_if_present
 from tablesweep.catalog.listing import qualified, table_details
-from tablesweep.functions.keys import is_hashable
-from tablesweep.functions.names import DEFAULT_SCHEMA, is_plain_name, quoted
+from tablesweep.functions.keys import fingerprint
+from tablesweep.functions.names import DEFAULT_SCHEMA, is_plain_name
 from tablesweep.sources.filesystem import Folder
 
 _CHECKED = "_CHECKED"
@@ -108,13 +108,5 @@ class Archive:
 
 def _checksum(rows: DataFrame) -> Row:
     """The count and two sums of row hashes: blind to order but not to repeats."""
-
-    def hashable(field: StructField) -> Column:
-        column = F.col(quoted(field.name))
-        value = column if is_hashable(field.dataType) else column.cast("string")
-        # A hash skips nulls, and would not see one move to another column.
-        return F.struct(column.isNull(), value)
-
-    values = [hashable(field) for field in rows.schema]
-    sums = (F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(38, 0)")) for seed in range(2))
-    return rows.agg(F.count("*"), *sums).first()
+    hashes = (fingerprint(F.struct("*"), rows.schema, seed) for seed in range(2))
+    return rows.agg(F.count("*"), *(F.sum(one.cast("decimal(38, 0)")) for one in hashes)).first()

@@ -2,7 +2,17 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    FloatType,
+    MapType,
+    StringType,
+    StructType,
+    UserDefinedType,
+    VariantType,
+)
 
 
 def hash_first(*keys: str) -> list[Column | str]:
@@ -21,3 +31,32 @@ def is_hashable(kind: DataType) -> bool:
     if isinstance(kind, ArrayType):
         return is_hashable(kind.elementType)
     return not isinstance(kind, MapType | VariantType)
+
+
+def fingerprint(value: Column, kind: DataType, seed: int = 0) -> Column:
+    """A hash of a ``value`` of any type that sees nulls, lengths and nesting at every depth.
+
+    Spark's own hashes skip nulls and run nested values together, so that ``[[1], [2]]`` equals
+    ``[[1, 2]]``. Here every part is hashed alone first. Only the order within a map is ignored.
+    """
+    if isinstance(kind, UserDefinedType):
+        return fingerprint(F.unwrap_udt(value), kind.sqlType(), seed)
+    if isinstance(kind, StructType):
+        parts = [fingerprint(value[field.name], field.dataType, seed) for field in kind]
+    elif isinstance(kind, ArrayType):
+        parts = [F.transform(value, lambda item: fingerprint(item, kind.elementType, seed))]
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        entries = F.transform(F.map_entries(value), lambda item: fingerprint(item, entry, seed))
+        parts = [F.sort_array(entries)]
+    elif isinstance(kind, VariantType):
+        parts = [F.schema_of_variant(value), F.to_json(value)]
+    elif isinstance(kind, StringType):
+        # A collation may hold different strings equal.
+        parts = [value.cast("binary")]
+    elif isinstance(kind, FloatType | DoubleType):
+        # Zero and minus zero differ only as text.
+        parts = [value, F.when(value == 0, value.cast("string"))]
+    else:
+        parts = [value]
+    return F.xxhash64(F.lit(seed), value.isNull(), *parts)

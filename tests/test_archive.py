@@ -51,6 +51,34 @@ def test_a_copy_with_other_values_stops_the_drop(spark, new_schema, tmp_path):
     assert bag(archive.read("t")) == {(1, None): 1}
 
 
+@pytest.mark.parametrize(
+    ("value", "look_alike"),
+    [
+        ("array(1, NULL)", "array(1)"),
+        ("array(array(1), array(2))", "array(array(1, 2))"),
+        ("named_struct('a', 1, 'b', int(NULL))", "named_struct('a', int(NULL), 'b', 1)"),
+        ("map('k', 'null')", "map('k', string(NULL))"),
+        ("map('a', 'x, b -> y')", "map('a', 'x', 'b', 'y')"),
+        ("array(named_struct('a', int(NULL)))", "array(CAST(NULL AS struct<a: int>))"),
+        ("'a' COLLATE UTF8_LCASE", "'A' COLLATE UTF8_LCASE"),
+        ("parse_json('[1, null]')", "parse_json('[1]')"),
+        ("double('0.0')", "double('-0.0')"),
+    ],
+)
+def test_a_difference_at_any_depth_stops_the_drop(spark, new_schema, tmp_path, value, look_alike):
+    schema, archive = new_schema(), Archive(spark, str(tmp_path / "archive"))
+    spark.sql(f"SELECT {value} AS v").write.saveAsTable(f"{schema}.t")
+
+    def spoil(_name, folder):
+        # Damage made up for the test.
+        spark.sql(f"SELECT {look_alike} AS v").write.mode("overwrite").parquet(folder)
+
+    with pytest.raises(ArchiveMismatch):
+        archive.archive_and_drop(["t"], schema, spoil)
+    assert spark.table(f"{schema}.t").count() == 1
+    assert archive.archive_and_drop(["t"], schema) == ["T"]
+
+
 def test_an_archive_that_the_purge_would_delete_is_refused(spark, new_schema, tmp_path):
     schema = new_schema()
     create_tables(spark, schema, "a", "b")
