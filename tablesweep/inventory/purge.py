@@ -5,36 +5,53 @@ from pyspark.sql import functions as F
 
 from tablesweep.functions.names import DEFAULT_SCHEMA
 from tablesweep.plans.drop_plan import mark_planned
+from tablesweep.sources.job_folder import Claim, JobFolder
 from tablesweep.sources.scratch import materialize_and_measure, scratch_folder
 from tablesweep.sources.stored_table import StoredTable
 from tablesweep.sources.warehouse import SCHEMAS, Warehouse
 
+_RECORD_COLUMNS = SCHEMAS["all_tables"] + ", removed_by string, holder_no bigint"
+
 
 class PurgeableInventory:
-    """An inventory stored in ``folder``: its ``tables``, and a record of those ``removed``."""
+    """An inventory stored in ``folder``: its ``tables``, and a record of those ``removed``.
+
+    The two always change together, so between them they hold each table exactly once. The record
+    also names the attempt that stored each removal, as ``removed_by`` and ``holder_no``.
+
+    Every change holds the folder on the terms of ``claim``; ``with inventory.job:`` keeps it over
+    several. A change raises ``JobBusy`` while another attempt holds the folder, and ``JobLost`` if
+    another has taken it over meanwhile. Either way nothing is stored.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.tables = StoredTable(spark, f"{folder}/tables", SCHEMAS["all_tables"])
-        self.removed = StoredTable(spark, f"{folder}/removed", SCHEMAS["all_tables"])
+    def __init__(self, spark: SparkSession, folder: str, claim: Claim = Claim()) -> None:
+        self.job = JobFolder(spark, folder, claim)
+        self.tables = StoredTable(spark, f"{folder}/tables", SCHEMAS["all_tables"], job=self.job)
+        self.removed = StoredTable(
+            spark, f"{folder}/removed", _RECORD_COLUMNS, merge=lambda rows: rows, job=self.job
+        )
 
     def start_from(self, snapshot: DataFrame) -> None:
         """Store ``snapshot`` as the inventory, unless there is one already."""
-        if not self.tables.exists():
-            self.tables.replace(snapshot)
+        with self.job.transaction():
+            if not self.tables.exists():
+                self.tables.replace(snapshot)
 
     def purge(self, requests: DataFrame, schema: str = DEFAULT_SCHEMA) -> int:
         """Move the requested tables from the inventory to the record; return how many.
 
-        The record is written first and holds a row once however often it is written, so running
-        again repairs a stop at any point.
+        A stop at any point leaves both as they were or both changed.
         """
-        tables = self.tables.read()
-        planned, n_planned = materialize_and_measure(
-            mark_planned(tables, requests, schema).filter("planned").drop("planned"), F.count("*")
-        )
-        if n_planned:
-            self.removed.upsert(planned)
-            self.tables.replace(tables.join(planned, "table_id", "left_anti"))
+        with self.job.transaction():
+            tables, lease = self.tables.read(), self.job.lease
+            planned, n_planned = materialize_and_measure(
+                mark_planned(tables, requests, schema).filter("planned").drop("planned"),
+                F.count("*"),
+            )
+            if n_planned:
+                signed = {"removed_by": F.lit(lease.holder), "holder_no": F.lit(lease.holder_no)}
+                self.removed.upsert(planned.withColumns(signed))
+                self.tables.replace(tables.join(planned, "table_id", "left_anti"))
         return n_planned
 
 
@@ -47,8 +64,9 @@ def run_purge_stored_inventory(
     """
     warehouse = Warehouse(spark, data_dir)
     inventory = PurgeableInventory(spark, job_dir or scratch_folder(spark, "purged-inventory"))
-    inventory.start_from(warehouse.tables)
-    inventory.purge(warehouse.requests, schema)
-    if inventory.purge(warehouse.requests, schema):
-        raise RuntimeError("the inventory or the requests changed while the purge was running")
+    with inventory.job:
+        inventory.start_from(warehouse.tables)
+        inventory.purge(warehouse.requests, schema)
+        if inventory.purge(warehouse.requests, schema):
+            raise RuntimeError("the requests changed while the purge was running")
     return inventory.tables.read().select("table_id", "owner", "table_name", "table_type", "folder")

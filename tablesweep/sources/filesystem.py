@@ -1,7 +1,12 @@
 """The few file operations that DataFrames lack, on whatever file system Spark is set up for."""
 
+import os
+import uuid
 from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from pathlib import Path
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +18,7 @@ def literal_path(path: str) -> str:
 
 
 class Folder:
-    """A folder on local disk, HDFS or an object store. Nothing in it is ever removed."""
+    """A folder on local disk, HDFS or an object store. It removes only its own drafts."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
@@ -45,3 +50,45 @@ class Folder:
         entries = self._files.globStatus(self._hadoop_path(literal_path(self.path), "*")) or []
         for entry in reversed(entries):
             yield entry.getPath().getName()
+
+    def read_text(self, name: str) -> str:
+        """The content of the small file ``name``."""
+        with closing(self._files.open(self._hadoop_path(self.path, name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def create_once(self, name: str, text: str) -> bool:
+        """Make the file ``name`` appear with all of ``text``, unless it exists; tell if it did.
+
+        Of calls that race for a name exactly one succeeds, on a local or mounted disk and wherever
+        a rename is atomic and refuses an existing target, as on HDFS. S3 has no such rename.
+        """
+        with self._draft(text) as draft:
+            location = self._files.resolvePath(draft).toUri()
+            if location.getScheme() != "file":
+                return self._files.rename(draft, self._hadoop_path(self.path, name))
+            # A local rename would replace the target. A link does not.
+            try:
+                os.link(location.getPath(), Path(location.getPath()).with_name(name))
+            except FileExistsError:
+                return False
+            return True
+
+    def modified_ms(self, name: str) -> int:
+        """When the file ``name`` was written, by the clock of the file system."""
+        return self._files.getFileStatus(self._hadoop_path(self.path, name)).getModificationTime()
+
+    def now_ms(self) -> int:
+        """The present time by the clock of the file system."""
+        with self._draft("") as draft:
+            return self.modified_ms(draft.getName())
+
+    @contextmanager
+    def _draft(self, text: str) -> Iterator[JavaObject]:
+        """A new file that Spark's readers skip and that is removed after the block."""
+        draft = self._hadoop_path(self.path, f".draft-{uuid.uuid4().hex}")
+        try:
+            with closing(self._files.create(draft, False)) as stream:
+                stream.write(text.encode())
+            yield draft
+        finally:
+            self._files.delete(draft, False)

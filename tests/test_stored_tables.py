@@ -48,7 +48,7 @@ def test_small_batches_neither_rewrite_nor_shuffle_untouched_rows(spark, tmp_pat
     counts = StoredTable(spark, str(tmp_path), COUNTS, add_up, keys=["key"], max_deltas=2)
     everything = spark.range(50_000).select(F.col("id").alias("key"), F.col("id").alias("n"))
     counts.replace(everything)
-    (first,), early_reader = tmp_path.iterdir(), counts.read()
+    (first,), early_reader = tmp_path.glob("*-full-*"), counts.read()
     for n_superseded in (0, 0, 2, 2, 4):
         counts.upsert(frame(spark, [(5, 1)], COUNTS))
         assert len(counts.superseded()) == n_superseded
@@ -66,8 +66,7 @@ def test_small_batches_neither_rewrite_nor_shuffle_untouched_rows(spark, tmp_pat
 def test_a_write_that_did_not_finish_is_ignored_and_can_be_repeated(spark, tmp_path):
     counts, rows = counts_table(spark, tmp_path), frame(spark, [(1, 1)], COUNTS)
     counts.upsert(rows, 0)
-    unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(str(tmp_path / "000000000001-delta-0123abcd"))
+    rows.write.parquet(str(tmp_path / "000000000001-delta-0123abcd"))
     assert counts.read().collect() == [(1, 1)]
     counts.upsert(rows, 1)
     assert counts.read().collect() == [(1, 2)]
@@ -98,11 +97,15 @@ def test_a_stopped_purge_is_repaired_by_running_it_again(spark, tmp_path, write_
 
     with stop_at_write(write_no), pytest.raises(OSError, match="made-up"):
         run()
+    stopped = PurgeableInventory(spark, str(tmp_path))
+    assert stopped.removed.read().isEmpty()
+    assert stopped.tables.read().count() == (0 if write_no == 1 else 3)
     for expected_removals in (1, 0):
         inventory, n_removed = run()
         assert n_removed == expected_removals
         assert bag(inventory.tables.read()) == bag(snapshot.filter("table_id > 1"))
-        assert bag(inventory.removed.read()) == bag(snapshot.filter("table_id = 1"))
+        recorded = inventory.removed.read().drop("removed_by", "holder_no")
+        assert bag(recorded) == bag(snapshot.filter("table_id = 1"))
 
 
 def test_late_stopped_and_repeated_loads_never_override_newer_events(spark, tmp_path):
