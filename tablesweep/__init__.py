@@ -7,23 +7,34 @@ from tablesweep.catalog.drops import (
     plan_live_drops,
     rebuild_table,
 )
+from tablesweep.catalog.journal import logged_drops
 from tablesweep.catalog.listing import table_inventory
+from tablesweep.catalog.replacement import VersionRejected, finish_replacement, replace_table
 from tablesweep.operators.matching import count_tables, find_tables, normalize_names, tables_exist
 from tablesweep.plans.drop_plan import mark_planned, plan_drops
+from tablesweep.sources.job_folder import Claim, JobBusy, JobFolder, JobLost
 from tablesweep.sources.warehouse import Warehouse
 
 __all__ = [
     "Archive",
+    "Claim",
+    "JobBusy",
+    "JobFolder",
+    "JobLost",
+    "VersionRejected",
     "Warehouse",
     "apply_drops",
     "count_tables",
     "drop_table_if_present",
     "find_tables",
+    "finish_replacement",
+    "logged_drops",
     "mark_planned",
     "normalize_names",
     "plan_drops",
     "plan_live_drops",
     "rebuild_table",
+    "replace_table",
     "table_inventory",
     "tables_exist",
 ]

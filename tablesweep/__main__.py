@@ -3,16 +3,24 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesweep.catalog.archive import Archive
-from tablesweep.catalog.drops import apply_drops, drop_table_if_present, plan_live_drops
+from tablesweep.catalog.drops import (
+    apply_drops,
+    drop_table_if_present,
+    plan_live_drops,
+    saved_drops,
+)
+from tablesweep.catalog.journal import logged_drops
 from tablesweep.catalog.listing import table_inventory
+from tablesweep.catalog.replacement import replace_table
 from tablesweep.functions.names import DEFAULT_SCHEMA
 from tablesweep.inventory.tracking import Load
 from tablesweep.jobs import JOBS
+from tablesweep.sources.job_folder import DEFAULT_TERM, Claim, JobFolder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -36,7 +44,49 @@ def _apply(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.dry_run:
         _print_tables(plan_live_drops(requests, options.schema))
     else:
-        _print_tables(apply_drops(requests, options.schema, options.job_dir))
+        limits = {"max_concurrent": options.max_concurrent, "claim": _claim(options)}
+        _print_tables(apply_drops(requests, options.schema, options.job_dir, **limits))
+
+
+def _status(spark: SparkSession, options: argparse.Namespace) -> None:
+    last = JobFolder(spark, options.job_dir).latest()
+    if not last.number:
+        print("never started")
+        return
+    print(f"{'held' if last.is_held else 'released'} by {last.holder}, holder {last.holder_no}")
+    if (saved := saved_drops(spark, options.job_dir)).exists():
+        n_dropped = logged_drops(spark, options.job_dir).count()
+        print(f"{n_dropped} of {saved.read().count()} listed tables dropped")
+
+
+def _replace(spark: SparkSession, options: argparse.Namespace) -> None:
+    published = replace_table(
+        spark.read.parquet(options.rows),
+        options.name,
+        options.keys,
+        options.schema,
+        partition_by=options.partition_by,
+        run_id=options.run_id,
+        job=options.job_dir and JobFolder(spark, options.job_dir, _claim(options)),
+    )
+    print(f"published {published.n_rows} rows" + " of an earlier attempt" * published.resumed)
+
+
+def _claim(options: argparse.Namespace) -> Claim:
+    return Claim(options.holder, options.term, options.take_over_after, options.wait)
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def _add_claim_options(command: argparse.ArgumentParser) -> None:
+    lease = command.add_argument_group("the lease on the job folder")
+    seconds = {"type": _seconds, "metavar": "SECONDS"}
+    lease.add_argument("--holder", help="this attempt's name in the log")
+    lease.add_argument("--term", default=DEFAULT_TERM, help="the silence that ends it", **seconds)
+    lease.add_argument("--wait", default=timedelta(0), help="how long to try for it", **seconds)
+    lease.add_argument("--take-over-after", help="overrule a dead holder's term", **seconds)
 
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -104,7 +154,23 @@ def _parser() -> argparse.ArgumentParser:
     apply.add_argument("requests", help="Parquet data with a column requested_name")
     apply.add_argument("--job-dir", help="where to save the list; give it again to resume")
     apply.add_argument("--dry-run", action="store_true", help="only print what would be dropped")
+    apply.add_argument("--max-concurrent", type=int, default=1, help="drops under way at once")
     apply.set_defaults(command=_apply)
+    _add_claim_options(apply)
+
+    status = commands.add_parser("status", help="show who holds a job folder, and its progress")
+    status.add_argument("job_dir")
+    status.set_defaults(command=_status)
+
+    replace = commands.add_parser("replace", help="replace a table by a checked new version")
+    replace.add_argument("name")
+    replace.add_argument("rows", help="the new version, as Parquet data")
+    replace.add_argument("--keys", nargs="+", default=(), help="columns that must not repeat")
+    replace.add_argument("--partition-by", nargs="+", default=())
+    replace.add_argument("--run-id", help="tells a restart of this run from the next run")
+    replace.add_argument("--job-dir", help="a folder to hold, which keeps other replacements out")
+    replace.set_defaults(command=_replace)
+    _add_claim_options(replace)
 
     archive = commands.add_parser("archive", help="drop tables, each after a checked copy")
     restore = commands.add_parser("restore", help="bring archived tables back")
@@ -118,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         _add_job(jobs, name, job)
 
-    for command in (listing, drop, apply, archive, restore):
+    for command in (listing, drop, apply, replace, archive, restore):
         command.add_argument("--schema", default=DEFAULT_SCHEMA, help="default: %(default)s")
     return parser
 

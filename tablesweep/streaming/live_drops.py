@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablesweep.catalog.drops import apply_drops
 from tablesweep.functions.names import DEFAULT_SCHEMA
+from tablesweep.sources.job_folder import PATIENT_CLAIM
 from tablesweep.sources.stored_table import StoredTable
 from tablesweep.streaming.runtime import computed, first_deliveries, start_job
 
@@ -33,7 +34,8 @@ def stream_apply_drops(
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         with computed(batch.select("requested_name").distinct()) as names:
-            dropped = apply_drops(names, schema, f"{job_dir}/batches/{batch_id}")
+            batch_dir = f"{job_dir}/batches/{batch_id}"
+            dropped = apply_drops(names, schema, batch_dir, claim=PATIENT_CLAIM)
         log.upsert(dropped.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     calls = requests.select("request_id", "requested_name")

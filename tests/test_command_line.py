@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from tablesweep import Claim, JobBusy, JobFolder
 from tablesweep.__main__ import main
 from tests.support import change, create_tables, frame, live_tables, request, table, write_warehouse
 
@@ -29,6 +30,34 @@ def test_live_commands(spark, new_schema, tmp_path, capsys):
     assert live_tables(spark, schema) == {"C"}
 
 
+def test_a_held_job_is_shown_refused_and_taken_over(spark, new_schema, tmp_path, capsys):
+    schema, requests, job_dir = new_schema(), str(tmp_path / "requests"), str(tmp_path / "job")
+    create_tables(spark, schema, "a", "b", "c")
+    frame(spark, [("a",), ("b",)], "requested_name string").write.parquet(requests)
+    apply = ["apply", requests, "--schema", schema, "--job-dir", job_dir, "--max-concurrent", "2"]
+
+    main(["status", job_dir])
+    with JobFolder(spark, job_dir, Claim("night")):
+        main(["status", job_dir])
+        with pytest.raises(JobBusy):
+            main(apply)
+        main([*apply, "--holder", "day", "--take-over-after", "0"])
+    main(["status", job_dir])
+    assert capsys.readouterr().out.replace(f"{schema.upper()}.", "").splitlines() == [
+        *("never started", "held by night, holder 1", "A", "B"),
+        *("released by day, holder 2", "2 of 2 listed tables dropped"),
+    ]
+
+
+def test_a_table_is_replaced_once_per_run(spark, new_schema, tmp_path, capsys):
+    schema, rows = new_schema(), str(tmp_path / "rows")
+    spark.range(3).write.parquet(rows)
+    options = ["--keys", "id", "--run-id", "7", "--job-dir", f"{tmp_path}/job", "--schema", schema]
+    for expected in ("published 3 rows\n", "published 3 rows of an earlier attempt\n"):
+        main(["replace", "t", rows, *options])
+        assert capsys.readouterr().out == expected
+
+
 def test_a_report_is_written_as_parquet(spark, data_root, tmp_path):
     main(["run", "find_tables", str(data_root / "sf0.001"), str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).first().table_name == "TMP_USER_SCORES"
