@@ -1,7 +1,9 @@
 """The corpus tables, and the DataFrame steps that several operators share."""
 
+import pickle
 from collections.abc import Callable
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,3 +37,13 @@ def text_or_empty(column: str = "text") -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often a lambda in it is evaluated."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def broadcast_with_code(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a ``model`` of bounded size along with its classes, which executors may lack."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(Parcel())

@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from tablesweep.llm.batches import bytes_and_edges
+
 # The usual split pattern of byte-level BPE vocabularies.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes of text that are split at once.
@@ -38,7 +40,7 @@ def split_words(texts: pa.Array) -> Words:
 
     The pattern is slow, so it runs only on those distinct chunks that are not plainly one word.
     """
-    chunks, edges = _cut_chunks(texts)
+    chunks, edges = cut_chunks(texts)
     distinct = chunks.dictionary.cast(pa.string())
     is_word = pc.match_substring_regex(distinct, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
     whole = pa.ListArray.from_arrays(np.arange(is_word.sum() + 1), distinct.filter(is_word))
@@ -52,16 +54,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(words.dictionary.cast(pa.binary()), expand(chunks_of_texts, words_of_chunks))
 
 
-def _cut_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def cut_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut ``texts`` where a match is sure to start, and tell at which chunk each text starts.
 
     That is at a space before a visible character, and at ASCII punctuation after an ASCII letter.
     """
-    texts = texts.cast(pa.large_binary())
-    _, offsets, data = texts.buffers()
-    edges = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]]
-    edges = edges - edges[0]
+    data, edges = bytes_and_edges(texts)
     marks = np.flatnonzero(data[:-1] < ord("A"))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[edges] = True
