@@ -56,12 +56,16 @@ def release_memory() -> None:
 
 
 def byte_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Cut ``texts`` into slices that exceed ``max_bytes`` by at most one text.
+    """Cut ``texts`` into slices that exceed ``max_bytes`` by at most one text."""
+    return size_slices(pc.binary_length(texts).to_numpy(), max_bytes)
+
+
+def size_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut items of these ``sizes`` into slices that exceed ``limit`` by at most one item.
 
     The memory that the work on them has freed is released after the last one.
     """
-    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    cuts = [*run_starts(starts // max_bytes).tolist(), len(texts)]
+    cuts = [*run_starts(offsets_of(sizes)[:-1] // limit).tolist(), len(sizes)]
     yield from map(slice, cuts, cuts[1:])
     release_memory()
 

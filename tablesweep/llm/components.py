@@ -51,6 +51,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
 
 
+def matrix_roots(adjacent: np.ndarray) -> list[int]:
+    """Per row of a symmetric adjacency matrix, the first row of its component."""
+    has_neighbor = adjacent.sum(1) > adjacent.diagonal()
+    roots = np.where(has_neighbor, -1, np.arange(len(adjacent)))
+    for first in np.flatnonzero(has_neighbor):
+        frontier = [first] if roots[first] < 0 else []
+        while len(frontier):
+            roots[frontier] = first
+            frontier = np.flatnonzero(adjacent[frontier].any(0) & (roots < 0))
+    return roots.tolist()
+
+
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:

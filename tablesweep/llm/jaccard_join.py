@@ -1,59 +1,45 @@
 """Link the documents whose sets of word n-grams are similar, by a chosen-path join.
 
-The method is that of Christiani, Pagh and Sivertsen (2018), on the distinct sets of a corpus:
-
-1. A run splits all sets into buckets on sampled shingles, and every large bucket again on further
-   ones. Similar sets tend to share the samples, so some path keeps them together. Spark splits the
-   buckets that are too large for a task, and the tasks split the rest.
-2. Small buckets are compared by brute force on sketches. Sets close to a large bucket's center,
-   which no split would part, are tied to their neighbors at once and leave it.
-3. Runs are repeated until a pair at the threshold is found with the target recall.
-
-The sets that the runs tie together form a neighborhood, in which an exact check then counts the
-links, tile by tile. A large group of near copies has a quadratic number of links and takes
-arithmetic to match, but its tiles are spread over the cluster and no task emits pairs.
+1. Each text is reduced to a sketch where it lies, and texts with equal sets become one *node*.
+2. ``chosen_paths`` ties together the nodes that may be similar. Its runs are repeated until a pair
+   at the threshold is found with the target recall.
+3. The nodes that ties connect form a group. Only their texts are read again, and ``link_counts``
+   counts the links within each group exactly, on the hashes of their shingles.
+
+No step emits pairs, and a text is shuffled at most once.
 """
 
 import math
-import random
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tablesweep.llm.batches import batch_of, byte_slices, mix, run_starts, sorted_groups
+from tablesweep.llm.batches import batch_of, byte_slices, mix
+from tablesweep.llm.chosen_paths import SKETCH_SAMPLES, SKETCH_TYPE, candidate_ties
 from tablesweep.llm.components import connected_components
 from tablesweep.llm.corpus import read_table, text_or_empty
-from tablesweep.llm.shingles import overlaps, sample_shingles, shingle_sets
-from tablesweep.operators.joins import lookup_join, shuffle_partitions
+from tablesweep.llm.link_counts import count_links
+from tablesweep.llm.shingles import sample_shingles, shingle_sets
+from tablesweep.operators.joins import lookup_join
 from tablesweep.sources.scratch import materialize, materialize_and_measure
 
-# A sketch has one byte of each of this many sampled shingles.
-SKETCH_BYTES = 128
-# The largest bucket that is compared by brute force, and the largest that one task splits further.
-SMALL_BUCKET = 128
-TASK_BUCKET = 20_000
-# One side of a tile holds about this many sets or this many bytes of text, whichever is less.
-TILE_SETS = 1536
-TILE_BYTES = 6 * 2**20
 # The bytes of text that are shingled at once.
 _SHINGLED_BYTES = 4 * 2**20
-_ROWS_PER_BATCH = 50_000
 
+# A row is known by its id and a checksum, which tells apart rows whose ids are equal or null.
+_ROW = ["id", "tag"]
 _SKETCHES = pa.schema(
-    {"doc_id": pa.int64(), "tag": pa.int64(), "bytes": pa.int32(), "node": pa.binary()}
+    {"doc_id": pa.int64(), "tag": pa.int64(), "node": pa.binary()}
     | {"paths": pa.list_(pa.int64()), "sketch": pa.binary()}
 )
-_TIES = pa.schema({"a": pa.binary(), "b": pa.binary()})
-_LINKS = pa.schema({"a": pa.binary(), "b": pa.binary(), "n_links": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -89,9 +75,9 @@ class JoinSettings:
 
     @property
     def reach(self) -> int:
-        """The most bytes in which a similar pair's sketches differ, bar the allowed misses."""
+        """The most samples in which a similar pair's sketches differ, bar the allowed misses."""
         deviations = NormalDist().inv_cdf((1 + self.recall) / 2)
-        expected = SKETCH_BYTES * (1 - self.threshold)
+        expected = SKETCH_SAMPLES * (1 - self.threshold)
         return math.ceil(expected + deviations * math.sqrt(expected * self.threshold)) + 1
 
 
@@ -103,7 +89,8 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
 
     Words are separated by white space and keep their case. A text shorter than one n-gram is linked
     only to the same words, and a null or blank one to nothing. Repeated rows are copies of each
-    other. A null id is linked like any other but names no class. No rows give no rows.
+    other. A null id is linked like any other but names no class. Texts of any length are compared
+    in full. Other columns are ignored. No rows give no rows.
     """
     return _classify(docs, settings).select("doc_id", "class_id", "n_links")
 
@@ -113,38 +100,40 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
     Of rows that are equal in both id and text, one stays. All columns are kept as they are.
     """
-    keepers = materialize(
-        _classify(docs, settings).filter("is_first").groupBy("doc_id", "tag").count()
+    rows = _classify(docs, settings).groupBy(_id_of("doc_id"), "tag", "is_first").count()
+    surplus, n_repeated = materialize_and_measure(
+        rows.filter("NOT is_first OR count > 1"), F.count_if("is_first")
     )
-    tagged = docs.select(_row_tag().alias("row_tag"), F.struct("*").alias("row"))
-    matches = (tagged.row_tag == keepers.tag) & tagged.row["doc_id"].eqNullSafe(keepers.doc_id)
-    single, repeated = keepers.filter("count = 1"), keepers.filter("count > 1")
-    kept = tagged.join(single.hint("shuffle_hash"), matches, "left_semi")
-    if not repeated.isEmpty():
-        kept = kept.union(tagged.join(repeated, matches, "left_semi").dropDuplicates(["row_tag"]))
+    tagged = docs.select(_id_of("doc_id"), _row_tag(), F.struct("*").alias("row"))
+    kept = lookup_join(tagged, surplus, _ROW, "left_anti")
+    if n_repeated:
+        repeated = lookup_join(tagged, surplus.filter("is_first"), _ROW, "left_semi")
+        kept = kept.union(repeated.dropDuplicates(_ROW))
     return kept.select("row.*")
 
 
+def _id_of(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("long"), F.lit(0)).alias("id")
+
+
 def _row_tag() -> Column:
-    """Tells rows apart where ids are null or repeated."""
-    return F.xxhash64(F.col("doc_id").cast("long"), text_or_empty())
+    return F.xxhash64(F.col("doc_id").cast("long"), text_or_empty()).alias("tag")
 
 
 def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    texts = docs.select(
-        F.col("doc_id").cast("long"), _row_tag().alias("tag"), text_or_empty().alias("text")
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), _row_tag(), text_or_empty().alias("text"))
     sketched = materialize(
         texts.mapInArrow(partial(_sketch, settings), from_arrow_schema(_SKETCHES))
     )
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "tag", "bytes")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "tag")
     nodes = materialize(
         sketched.filter(F.col("node").isNotNull())
         .groupBy("node", "paths", "sketch")
         .agg(F.count("*").alias("copies"), F.min(row).alias("first"))
     )
-    neighborhoods = connected_components(_chosen_path_ties(nodes, settings))
-    links = materialize(_count_links(texts, nodes.join(neighborhoods, "node"), settings))
+    groups = connected_components(candidate_ties(nodes, settings.branches, settings.reach))
+    sets = _shingles_of(nodes.join(groups.toDF("node", "group"), "node"), texts, settings.n_words)
+    links = materialize(count_links(sets, settings.threshold))
 
     linked = materialize(
         nodes.join(connected_components(links), "node", "left")
@@ -155,9 +144,10 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
             F.coalesce("root", "node").alias("root"),
             (F.coalesce("sum(n_links)", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
+        .filter(F.col("n_links") > 0)
     )
     leaders = linked.groupBy("root").agg(F.min("first").alias("leader"))
-    classes = lookup_join(linked.drop("first"), leaders, "root").drop("root")
+    classes = materialize(lookup_join(linked.drop("first"), leaders, "root").drop("root"))
     return lookup_join(sketched.drop("paths", "sketch"), classes, "node", "left").select(
         "doc_id",
         "tag",
@@ -170,190 +160,38 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 def _sketch(settings: JoinSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text: a digest of its set, the first bucket on each of its paths, and its sketch."""
     n_paths = settings.runs * settings.branches
-    orders = np.random.default_rng(0).integers(2**32, size=n_paths + SKETCH_BYTES, dtype=np.uint32)
-    orders |= 1
+    rng = np.random.default_rng(0)
+    orders = rng.integers(2**32, size=n_paths + SKETCH_SAMPLES, dtype=np.uint32) | 1
 
     def describe(shingles: np.ndarray) -> tuple:
         if not len(shingles):
             return None, None, None
         samples = sample_shingles(shingles, orders)
         paths = mix(samples[:n_paths] + orders[:n_paths]).view(np.int64)
-        return xxhash.xxh3_128_digest(shingles), paths, samples[n_paths:].astype(np.uint8).tobytes()
+        sketch = samples[n_paths:].astype(SKETCH_TYPE).tobytes()
+        return xxhash.xxh3_128_digest(shingles), paths, sketch
 
     for batch in batches:
         for part in byte_slices(batch["text"], _SHINGLED_BYTES):
             ids, tags, texts = batch[part].columns
-            sizes = pc.binary_length(texts)
-            keys = zip(ids.to_pylist(), tags.to_pylist(), sizes.to_pylist())
+            keys = zip(ids.to_pylist(), tags.to_pylist())
             sets = shingle_sets(texts, settings.n_words)
             yield batch_of([(*key, *describe(one)) for key, one in zip(keys, sets)], _SKETCHES)
 
 
-def _chosen_path_ties(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Edges that connect the similar pairs of ``nodes``. All runs advance side by side."""
-    members = nodes.select(F.explode("paths").alias("bucket"), "node", "sketch")
-    fitting, ties = [], []
-    while True:
-        oversized, n_oversized = materialize_and_measure(
-            members.groupBy("bucket").count().filter(F.col("count") > TASK_BUCKET), F.count("*")
-        )
-        if not n_oversized:
-            break
-        fitting.append(lookup_join(members, oversized, "bucket", "left_anti"))
-        tied, members = _split(lookup_join(members, oversized, "bucket", "left_semi"), settings)
-        ties.append(tied)
-    searched = (
-        reduce(DataFrame.unionByName, fitting, members)
-        .repartition(shuffle_partitions(nodes.sparkSession), "bucket")
-        .withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
-        .filter(F.col("size") > 1)
-        .drop("size")
-        .sortWithinPartitions("bucket", "node")
-        .mapInArrow(partial(_search_buckets, settings), from_arrow_schema(_TIES))
-    )
-    return reduce(DataFrame.union, ties, searched)
-
-
-def _split(members: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
-    """Take the sets near each bucket's center out, and deal the rest on newly sampled shingles.
-
-    Whatever is within reach of a set that leaves is tied to the center too, so no pair is lost.
-    """
-    centers = members.groupBy("bucket").agg(F.min(F.struct("node", "sketch")).alias("center"))
-    distance = F.arrow_udf(_sketch_distances, "int")("sketch", "center.sketch")
-    placed = materialize(
-        lookup_join(members, centers, "bucket").select(
-            "bucket", "node", "sketch", F.col("center.node").alias("b"), distance.alias("distance")
-        )
-    )
-    leaves = F.col("distance") <= settings.reach
-    radii = placed.filter(leaves).groupBy("bucket").agg(F.max("distance").alias("radius"))
-    tied = lookup_join(placed.drop("sketch"), radii, "bucket").filter(
-        F.col("distance") <= F.col("radius") + settings.reach
-    )
-    paths = [F.xxhash64("bucket", F.lit(branch)) for branch in range(settings.branches)]
-    children = [
-        F.xxhash64(path, F.substring("sketch", F.pmod(path, SKETCH_BYTES).cast("int") + 1, 1))
-        for path in paths
-    ]
-    bucket = F.explode(F.array(children)).alias("bucket")
-    return tied.select("node", "b"), placed.filter(~leaves).select(bucket, "node", "sketch")
-
-
-def _sketch_distances(left: pa.Array, right: pa.Array) -> pa.Array:
-    distances = _distances(_sketch_matrix(left.to_pylist()), _sketch_matrix(right.to_pylist()))
-    return pa.array(distances.astype(np.int32))
-
-
-def _sketch_matrix(sketches: Iterable[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, SKETCH_BYTES)
-
-
-def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left != right).view(np.uint8).sum(-1, dtype=np.uint8)
-
-
-def _search_buckets(
-    settings: JoinSettings, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    ties = set()
-    for bucket, rows in sorted_groups(batches):
-        _, nodes, sketches = zip(*rows)
-        found = _search_bucket(_sketch_matrix(sketches), settings, random.Random(bucket))
-        ties.update((nodes[a], nodes[b]) for a, b in found if a != b)
-        if len(ties) > _ROWS_PER_BATCH:
-            yield batch_of(list(ties), _TIES)
-            ties = set()
-    yield batch_of(list(ties), _TIES)
-
-
-def _search_bucket(
-    sketches: np.ndarray, settings: JoinSettings, rng: random.Random
-) -> Iterator[tuple[int, int]]:
-    """Split a bucket recursively, and tie together the rows that meet within reach."""
-    pending = [np.arange(len(sketches))]
-    while pending:
-        rows = pending.pop()
-        if len(rows) <= SMALL_BUCKET:
-            close = _distances(sketches[rows, None], sketches[rows]) <= settings.reach
-            yield from zip(rows, rows[_roots(close)])
-            continue
-        distances = _distances(sketches[rows], sketches[rows[0]])
-        leaves = distances <= settings.reach
-        nearby = rows[~leaves & (distances <= int(distances[leaves].max()) + settings.reach)]
-        reached = _within_reach(sketches[nearby], sketches[rows[leaves]], settings.reach)
-        yield from ((row, rows[0]) for row in (*rows[leaves], *nearby[reached]))
-        rows = rows[~leaves]
-        for sample in rng.sample(range(SKETCH_BYTES), settings.branches):
-            ordered = rows[np.argsort(sketches[rows, sample], kind="stable")]
-            children = np.split(ordered, run_starts(sketches[ordered, sample])[1:])
-            pending += [child for child in children if len(child) > 1]
-
-
-def _within_reach(sketches: np.ndarray, others: np.ndarray, reach: int) -> np.ndarray:
-    reached = np.zeros(len(sketches), bool)
-    for other in others:
-        if reached.all():
-            break
-        reached[~reached] = _distances(sketches[~reached], other) <= reach
-    return reached
-
-
-def _roots(adjacent: np.ndarray) -> list[int]:
-    """Per row of a symmetric adjacency matrix, the first row of its component."""
-    has_neighbor = adjacent.sum(1) > adjacent.diagonal()
-    roots = np.where(has_neighbor, -1, np.arange(len(adjacent)))
-    for first in np.flatnonzero(has_neighbor):
-        frontier = [first] if roots[first] < 0 else []
-        while len(frontier):
-            roots[frontier] = first
-            frontier = np.flatnonzero(adjacent[frontier].any(0) & (roots < 0))
-    return roots.tolist()
-
-
-def _count_links(texts: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per tile and set ``a``: the rows that it is linked to there, and a set ``b`` of its class."""
-    members = materialize(members.select("root", "node", "copies", "first.*"))
-    blocks = F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("bytes") / TILE_BYTES))
-    sizes = members.groupBy("root").agg(F.least(blocks, F.count("*")).alias("n_blocks"))
-    key = [F.coalesce("doc_id", F.lit(0)).alias("id"), "tag"]
-    wanted = lookup_join(members, sizes, "root").select(*key, "root", "node", "copies", "n_blocks")
-    block, other = F.pmod(F.xxhash64("node"), F.col("n_blocks")), F.col("other")
-    tile = F.struct("root", F.least(block, other).alias("i"), F.greatest(block, other).alias("j"))
-    return (
-        texts.select(*key, "text")
-        .join(wanted.hint("shuffle_hash"), ["id", "tag"])
-        .dropDuplicates(["id", "tag"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .select(tile.alias("tile"), (block > other).alias("is_right"), "node", "copies", "text")
-        .repartition(shuffle_partitions(texts.sparkSession), "tile")
-        .sortWithinPartitions("tile", "is_right", "node")
-        .mapInArrow(partial(_check_tiles, settings), from_arrow_schema(_LINKS))
-    )
+def _shingles_of(nodes: DataFrame, texts: DataFrame, n_words: int) -> DataFrame:
+    """``nodes`` with the hashed shingles of their ``first`` row's text as ``tokens``."""
 
+    @F.arrow_udf("array<long>")
+    def shingled(batch: pa.Array) -> pa.Array:
+        parts = (shingle_sets(batch[part], n_words) for part in byte_slices(batch, _SHINGLED_BYTES))
+        signed = (one.view(np.int64) for sets in parts for one in sets)
+        return pa.array(signed, pa.list_(pa.int64()))
 
-def _check_tiles(
-    settings: JoinSettings, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    found = []
-    for tile, rows in sorted_groups(batches):
-        _, is_right, nodes, copies, texts = zip(*rows)
-        left = slice(0, is_right.count(False))
-        right = left if tile["i"] == tile["j"] else slice(left.stop, len(nodes))
-        sets = shingle_sets(pa.array(texts, pa.large_string()), settings.n_words)
-        sizes = np.array([len(one) for one in sets], np.int32)
-        shared = overlaps(sets, left, right)
-        linked = np.zeros((len(sets), len(sets)), bool)
-        unions = sizes[left, None] + sizes[right] - shared
-        linked[left, right] = shared / unions >= settings.threshold
-        linked[right, left] = linked[left, right].T
-        np.fill_diagonal(linked, False)
-        n_links = np.einsum("ij,j->i", linked, np.array(copies)).tolist()
-        found += [(a, nodes[b], n) for a, b, n in zip(nodes, _roots(linked), n_links) if n]
-        if len(found) > _ROWS_PER_BATCH:
-            yield batch_of(found, _LINKS)
-            found = []
-    yield batch_of(found, _LINKS)
+    columns = ["group", "node", "copies"]
+    wanted = materialize(nodes.select(_id_of("first.doc_id"), "first.tag", *columns))
+    found = lookup_join(texts.select(_id_of("doc_id"), "tag", "text"), wanted, _ROW)
+    return found.dropDuplicates(_ROW).select(*columns, shingled("text").alias("tokens"))
 
 
 def run_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
