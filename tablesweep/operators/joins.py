@@ -37,15 +37,35 @@ def lookup_join(
     The sample affects only where rows are joined, never the result. If ``rows`` are an aggregate,
     pass its input as ``sample_from`` so that it is not computed twice.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would repeat the salted rows of the lookup side")
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _join_keys(on, how)
     if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
     if fits_broadcast(rows, times=10):
         return rows.join(lookup.join(rows.select(keys), keys, "left_semi"), keys, how)
+    return _salted_join(rows, lookup, keys, how, sample_from or rows)
+
+
+def merge_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`lookup_join` for a ``lookup`` that grows with ``rows``, with one plan at every size.
+
+    Both sides are shuffled and sorted, so nothing needs to fit in memory. Hot keys are salted.
+    """
+    return _salted_join(rows, lookup.hint("merge"), _join_keys(on, how), how, rows)
+
+
+def _join_keys(on: str | Sequence[str], how: str) -> list[str]:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would repeat the salted rows of the lookup side")
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, sample_from: DataFrame
+) -> DataFrame:
     key_hash = _key_hash(rows, lookup, keys)
-    hot = _hot_keys(key_hash, sample_from or rows)
+    hot = _hot_keys(key_hash, sample_from)
     if not hot:
         return rows.join(lookup, keys, how)
     n_salts = F.when(key_hash.isin(list(hot)), _n_salts(rows)).otherwise(1)
