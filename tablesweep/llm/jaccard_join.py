@@ -28,7 +28,7 @@ from tablesweep.llm.components import connected_components
 from tablesweep.llm.corpus import read_table, text_or_empty
 from tablesweep.llm.link_counts import count_links
 from tablesweep.llm.shingles import sample_shingles, shingle_sets
-from tablesweep.operators.joins import lookup_join
+from tablesweep.operators.joins import lookup_join, merge_join
 from tablesweep.sources.scratch import materialize, materialize_and_measure
 
 # The bytes of text that are shingled at once.
@@ -105,7 +105,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
         rows.filter("NOT is_first OR count > 1"), F.count_if("is_first")
     )
     tagged = docs.select(_id_of("doc_id"), _row_tag(), F.struct("*").alias("row"))
-    kept = lookup_join(tagged, surplus, _ROW, "left_anti")
+    kept = merge_join(tagged, surplus, _ROW, "left_anti")
     if n_repeated:
         repeated = lookup_join(tagged, surplus.filter("is_first"), _ROW, "left_semi")
         kept = kept.union(repeated.dropDuplicates(_ROW))
@@ -189,8 +189,8 @@ def _shingles_of(nodes: DataFrame, texts: DataFrame, n_words: int) -> DataFrame:
         return pa.array(signed, pa.list_(pa.int64()))
 
     columns = ["group", "node", "copies"]
-    wanted = materialize(nodes.select(_id_of("first.doc_id"), "first.tag", *columns))
-    found = lookup_join(texts.select(_id_of("doc_id"), "tag", "text"), wanted, _ROW)
+    wanted = nodes.select(_id_of("first.doc_id"), "first.tag", *columns)
+    found = merge_join(texts.select(_id_of("doc_id"), "tag", "text"), wanted, _ROW)
     return found.dropDuplicates(_ROW).select(*columns, shingled("text").alias("tokens"))
 
 
