@@ -30,12 +30,14 @@ SKETCH_SAMPLES = 128
 SKETCH_TYPE = np.dtype("<u2")
 # The largest bucket that is compared by brute force, and the largest that one task splits further.
 SMALL_BUCKET = 128
-TASK_BUCKET = 20_000
+TASK_BUCKET = 1_000
 _ROWS_PER_BATCH = 50_000
 # The parent size of a bucket that has no parent.
 _ENDLESS = 2**62
 
-_MEMBERS = pa.schema({"bucket": pa.int64(), "node": pa.binary(), "parent_size": pa.int64()})
+_MEMBERS = pa.schema(
+    {"bucket": pa.int64(), "node": pa.binary(), "sketch": pa.binary(), "parent_size": pa.int64()}
+)
 _TIES = pa.schema({"a": pa.binary(), "b": pa.binary()})
 
 
@@ -46,40 +48,36 @@ def candidate_ties(nodes: DataFrame, branches: int, reach: int) -> DataFrame:
     side by side. A bucket is split on ``branches`` samples. Sketches are similar if they differ in
     at most ``reach`` samples. A bucket yields at most one edge per member.
     """
-    size, sketches = F.col("size"), nodes.select("node", "sketch")
+    is_stubborn = _is_stubborn(F.col("size"), F.col("parent_size"))
+    is_oversized = ~is_stubborn & (F.col("size") > TASK_BUCKET)
     no_parent = F.lit(_ENDLESS).alias("parent_size")
-    members = materialize(nodes.select(F.explode("paths").alias("bucket"), "node", no_parent))
-    is_stubborn = _is_stubborn(size, F.col("parent_size"))
-    is_oversized = ~is_stubborn & (size > TASK_BUCKET)
-    fitting, ties = [], []
+    members = _in_shared_buckets(nodes.select(F.explode("paths").alias("bucket"), "node", no_parent))
+    members, levels = members.join(nodes.select("node", "sketch"), "node"), []
     while True:
-        counted = members.groupBy("bucket", "parent_size").agg(F.count("*").alias("size"))
-        buckets, (n_stubborn, n_oversized) = materialize_and_measure(
-            counted.filter(size > 1), F.array(F.count_if(is_stubborn), F.count_if(is_oversized))
-        )
-        stubborn, oversized, others = (
-            lookup_join(members.drop("parent_size"), buckets.filter(chosen), "bucket")
-            for chosen in (is_stubborn, is_oversized, ~is_stubborn & ~is_oversized)
-        )
-        fitting.append(others)
-        if n_stubborn:
-            # The bucket itself serves as the hub of its members.
-            ties.append(stubborn.select("node", F.unhex(F.hex("bucket"))))
+        members, n_oversized = materialize_and_measure(members, F.count_if(is_oversized))
+        levels.append(members.filter(~is_oversized))
         if not n_oversized:
             break
-        split = partial(_split_members, branches)
-        members = materialize(
-            oversized.join(sketches, "node").mapInArrow(split, from_arrow_schema(_MEMBERS))
-        )
+        split = partial(_split_members, branches), from_arrow_schema(_MEMBERS)
+        members = _in_shared_buckets(members.filter(is_oversized).mapInArrow(*split))
+
+    members = reduce(DataFrame.unionByName, levels)
     searched = (
-        reduce(DataFrame.union, fitting)
-        .join(sketches, "node")
+        members.filter(~is_stubborn)
         .select("bucket", "node", "sketch")
         .repartition(shuffle_partitions(nodes.sparkSession), "bucket")
         .sortWithinPartitions("bucket", "node")
         .mapInArrow(partial(_search_buckets, branches, reach), from_arrow_schema(_TIES))
     )
-    return reduce(DataFrame.union, ties, searched)
+    # A stubborn bucket itself serves as the hub of its members.
+    return searched.union(members.filter(is_stubborn).select("node", F.unhex(F.hex("bucket"))))
+
+
+def _in_shared_buckets(members: DataFrame) -> DataFrame:
+    """The ``members`` that are not alone in their bucket, with its ``size``."""
+    members = materialize(members)
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    return lookup_join(members, materialize(sizes.filter(F.col("size") > 1)), "bucket")
 
 
 def _is_stubborn(size: Column | int, parent_size: Column | int) -> Column | bool:
@@ -102,7 +100,8 @@ def _split_members(branches: int, batches: Iterable[pa.RecordBatch]) -> Iterator
         buckets, sketches = batch["bucket"].to_numpy(), _sketch_matrix(batch["sketch"].to_pylist())
         for branch in range(branches):
             children = _child_buckets(buckets, sketches, branch)
-            yield pa.record_batch([children, batch["node"], batch["size"]], schema=_MEMBERS)
+            kept = batch.select(["node", "sketch", "size"]).columns
+            yield pa.record_batch([children, *kept], schema=_MEMBERS)
 
 
 def _search_buckets(
