@@ -15,7 +15,7 @@ is searched as a corpus of its own with longer cores. Hashes only route windows;
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tablesweep.llm.batches import batch_of, mix, rows_of, run_starts, sorted_groups
 from tablesweep.llm.corpus import let, read_table, text_or_empty
 from tablesweep.llm.run_length_index import RunLengthIndex
-from tablesweep.operators.joins import lookup_join, shuffle_partitions
+from tablesweep.operators.joins import lookup_join, merge_join, shuffle_partitions
 from tablesweep.sources.scratch import materialize, materialize_and_measure
 
 MIN_REPEAT_BYTES = 400
@@ -86,11 +86,13 @@ def cut_repeats(
     min_bytes: int = MIN_REPEAT_BYTES,
     min_words: int = MIN_PASSAGE_WORDS,
     match_bytes: int = MIN_MATCH_BYTES,
+    widen: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """``docs`` with repeated passages of ``min_bytes`` or of ``min_words`` cut from their ``text``.
 
     A passage is a maximal run that :func:`remove_repeats` finds with strings of ``match_bytes``, so
-    none is shorter than that. White space separates words, and no character is split.
+    none is shorter than that. White space separates words, and no character is split. ``widen``
+    gets a text and the byte spans of its passages, and may return wider ones to cut.
 
     Rows of which the cuts leave nothing go. Rows without such a passage, even null or empty ones,
     and all other columns stay as they are. No rows give no rows.
@@ -99,10 +101,13 @@ def cut_repeats(
     kept = _outside(F.col("row.text").cast("binary"), F.col("spans"), whole_characters=True)
     text = F.when(is_cut, kept).otherwise(F.col("row.text"))
     whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("row.text").alias("end")))
+    passages = _long_spans(F.col("row.text"), F.col("spans"), min_bytes, min_words)
+    marked = _mark(docs, min(match_bytes, min_bytes)).withColumn("spans", passages)
+    if widen:
+        widened = widen(F.when(is_cut, F.col("row.text")), F.col("spans"))
+        marked = marked.withColumn("spans", widened)
     return (
-        _mark(docs, min(match_bytes, min_bytes))
-        .withColumn("spans", _long_spans(F.col("row.text"), F.col("spans"), min_bytes, min_words))
-        .filter(F.col("spans") != whole)
+        marked.filter(F.col("spans") != whole)
         .select(F.col("row").withField("text", text).alias("row"))
         .select("row.*")
     )
@@ -133,7 +138,7 @@ def _mark(docs: DataFrame, min_bytes: int) -> DataFrame:
     widest = min_bytes - _anchor_bytes(min_bytes) + 1
     slacks = [widest, *(slack for slack in (32, 4, 1) if slack < widest)]
     spans = _spans_by_text(_repeated_spans(texts, min_bytes, slacks))
-    return keyed.join(spans.hint("shuffle_hash"), _TEXT, "left").select(
+    return merge_join(keyed, spans, _TEXT, "left").select(
         "row", F.coalesce("spans", F.array()).alias("spans")
     )
 
@@ -155,10 +160,8 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, slacks: list[int]) -> Data
     )
     if n_crowded and slacks[1:]:
         crowd = materialize(
-            lookup_join(passages, crowded, "home", "left_semi")
-            .groupBy(F.col("home").alias("id"), F.col("digest").alias("tag"), "data")
-            .agg(F.sum("copies").alias("copies"))
-        )
+            _distinct_passages(lookup_join(passages, crowded, "home", "left_semi"))
+        ).toDF(*_TEXT, "data", "copies")
         spans = (
             _search_shards(lookup_join(passages, crowded, "home", "left_anti"), min_bytes)
             .union(_repeated_spans(crowd.drop("copies"), min_bytes, slacks[1:]))
@@ -196,14 +199,20 @@ def _cut_candidates(texts: DataFrame, min_bytes: int, slack: int) -> DataFrame:
         .groupBy(*_TEXT)
         .agg(F.sort_array(F.collect_set(F.array("start", "end", "home"))).alias("stretches"))
     )
-    return texts.join(wanted.hint("shuffle_hash"), _TEXT).mapInArrow(
+    return merge_join(texts, wanted, _TEXT).mapInArrow(
         partial(_cut_passages, min_bytes), from_arrow_schema(_CUTS)
     )
 
 
+def _distinct_passages(passages: DataFrame) -> DataFrame:
+    """However many tasks have cut a common passage, it goes on to its home as one row."""
+    return passages.groupBy("home", "digest", "data").agg(F.sum("copies").alias("copies"))
+
+
 def _search_shards(passages: DataFrame, min_bytes: int) -> DataFrame:
     return (
-        passages.repartition(shuffle_partitions(passages.sparkSession), "home")
+        _distinct_passages(passages)
+        .repartition(shuffle_partitions(passages.sparkSession), "home")
         .sortWithinPartitions("home")
         .mapInArrow(partial(_pack_and_search, min_bytes), from_arrow_schema(_SPANS))
     )
@@ -307,8 +316,8 @@ def _pack_and_search(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Itera
     shard, size = Counter(), 0
     for _, rows in sorted_groups(batches):
         for home, digest, data, copies in rows:
-            size += 0 if (home, digest, data) in shard else len(data)
-            shard[home, digest, data] += copies
+            size += len(data)
+            shard[home, digest, data] = copies
         if size >= SHARD_BYTES:
             yield _long_matches(shard, min_bytes)
             shard, size = Counter(), 0
@@ -367,7 +376,7 @@ def _outside(data: Column, spans: Column, whole_characters: bool) -> Column:
 
 
 def run_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many bytes lie in repeats of 400 or more, and a digest of the rest."""
+    """Per document, how many bytes lie in repeats of 400 or more, and the rest with its digest."""
     n_bytes = F.octet_length(text_or_empty()).cast("long")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeats(docs).select(
@@ -376,4 +385,5 @@ def run_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("repeated_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "kept_text",
     )

@@ -35,6 +35,7 @@ _KINDS = {
     "random": (r"([\w+/-]{16,}={0,2})", 16),
 }
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
+_CUTS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 # The characters that the models know, by class. Any other is read as the last.
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_=-")
@@ -192,6 +193,36 @@ def redact_secrets(
     return docs.withColumn("text", redacted(F.col("text").cast("string")))
 
 
+def widen_over_secrets(text: Column, cuts: Column) -> Column:
+    """Ordered byte spans (``start``, ``end``) of ``text``, widened so that they split no secret.
+
+    A cut that took only ``password=`` would leave a value that no later scan can recognize. So a cut
+    takes all of every pattern match that it reaches into. A null text leaves the cuts as they are.
+    """
+
+    @F.arrow_udf(from_arrow_type(_CUTS))
+    def widened(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        contents = (data.as_py() or b"" for data in texts)
+        return pa.array(map(_widen, contents, spans.to_pylist()), _CUTS)
+
+    # Marked so that a filter on the result does not evaluate it a second time.
+    return widened.asNondeterministic()(text.cast("binary"), cuts)
+
+
+def _widen(data: bytes, cuts: list[dict[str, int]]) -> list[tuple[int, int]]:
+    spans = [(cut["start"], cut["end"], True) for cut in cuts]
+    for form, least in _KINDS.values() if cuts else ():
+        matches = re.finditer(form.encode(), data)
+        spans += [(*m.span(), False) for m in matches if len(m[m.lastindex]) >= least]
+    runs = []
+    for start, end, is_cut in sorted(spans):
+        if runs and start < runs[-1][1]:
+            runs[-1] = runs[-1][0], max(runs[-1][1], end), runs[-1][2] or is_cut
+        else:
+            runs.append((start, end, is_cut))
+    return [(start, end) for start, end, is_cut in runs if is_cut]
+
+
 def _scan(
     texts: pa.Array, model: SecretModel, min_log_ratio: float
 ) -> Iterator[tuple[str | None, list[tuple[str, re.Match]]]]:

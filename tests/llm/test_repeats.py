@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
@@ -75,6 +76,30 @@ def test_a_passage_that_most_texts_quote_is_split_further(spark, monkeypatch):
     assert_matches_brute_force(documents(spark, texts + texts[:5] + ["na " * 900]), 60)
 
 
+def test_a_passage_from_many_tasks_reaches_its_home_as_one_row(spark, monkeypatch):
+    search, n_rows = repeats._pack_and_search, spark.sparkContext.accumulator(0)
+
+    def counting(min_bytes, batches):
+        return search(min_bytes, (n_rows.add(len(batch)) or batch for batch in batches))
+
+    monkeypatch.setattr(repeats, "_pack_and_search", counting)
+    text = "".join(random.Random(0).choices("0123456789", k=400))
+    docs = spark.range(0, 120, 1, 12).selectExpr("id AS doc_id", f"'{text}' AS text")
+    assert_matches_brute_force(docs, 400)
+    assert n_rows.value == 1
+
+
+def test_the_job_returns_counts_digests_and_the_kept_text(spark, data_root):
+    data_dir = data_root / "sf0.001"
+    docs = spark.read.parquet(str(data_dir / "documents.parquet")).orderBy("doc_id").collect()
+    found = sorted(repeats.run_remove_repeats(spark, str(data_dir)).collect())
+    assert len(found) == len(docs)
+    for row, doc, (spans, kept) in zip(found, docs, brute_force([d.text for d in docs], 400)):
+        n_bytes, digest = len(doc.text.encode()), sha256(kept).hexdigest()
+        assert row[:5] == (doc.doc_id, n_bytes, n_bytes - len(kept), len(spans), digest)
+        assert (row.kept_text == doc.text) == (not spans)
+
+
 def test_kept_text_keeps_a_split_character_whole(spark):
     shared = "0123456789" * 2 + "abcdefghij"
     docs = documents(spark, [f"é{shared}é.", f"©{shared}è!"])
