@@ -2,7 +2,9 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return documents with the same columns, extra ones included. Null
-texts pass through as null and are packed as empty, and an empty table gives an empty result.
+texts pass through as null and are packed as empty, texts of any length are processed in full, and
+an empty table gives an empty result. The stages that change texts set ``n_chars``, if there is such
+a column, to the new length as a long.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +28,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeats of 400 bytes or of over 50 words, and drop documents that were nothing else."""
-    return _recounted(repeats.cut_repeats(docs))
+    """Cut repeats of 400 bytes or of over 50 words, and drop documents that were nothing else.
+
+    A repeat under 200 bytes stays, however many words it has. A cut that reaches into a secret takes
+    all of it, as the next stage would not recognize the rest.
+    """
+    return _recounted(repeats.cut_repeats(docs, widen=secret_scan.widen_over_secrets))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
