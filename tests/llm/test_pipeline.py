@@ -37,6 +37,23 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     assert sorted((piece.doc_id for piece in pieces), key=str) == sorted(texts, key=str)
 
 
+def test_no_secret_beside_a_repeated_passage_reaches_packing(spark, data_dir, monkeypatch):
+    # The passwords and keys are made up for the test.
+    shared, packed = prose(1, 70), []
+    texts = [f"{prose(i, 80)}{i} {shared} password={i}made-up-value {prose(-i, 9)}" for i in (2, 3)]
+    texts += [f"{prose(i, 80)} AKIA{i}MADEUP{i}000000000000 {prose(6, 70)}" for i in (4, 5)]
+    documents(spark, texts, range(1001, 1005)).write.parquet(f"{data_dir}/documents.parquet")
+
+    def pack(spark, docs, folder):
+        packed.extend(row.text for row in docs.orderBy("doc_id").collect())
+        return corpus_pipeline.pack(spark, docs, folder)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*corpus_pipeline.STAGES[:-1], ("packing", pack)])
+    assert corpus_pipeline.run(spark, data_dir).count() == 4
+    expected = [f"{prose(i, 80)}{i} {prose(-i, 9)}" for i in (2, 3)]
+    assert packed == expected + [f"{prose(i, 80)} " for i in (4, 5)]
+
+
 def test_no_documents(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
