@@ -1,55 +1,76 @@
-"""Score toxicity by which of two Zstandard dictionaries compresses a text's windows better.
+"""Score toxicity by how much better a toxic Zstandard dictionary compresses a text's windows.
 
-A window is one word, in lower case and without punctuation. Longer windows would drown the few
-bytes that a slur saves in chance matches. For the same reason each dictionary is trained on the
-windows that are typical of its class, since most of a toxic text is ordinary. They are
-raw-content dictionaries: entropy tables of their own would add noise to every comparison.
+Zstandard's trainer builds one dictionary from toxic texts and one from ordinary texts. A *window*
+is a run of eight words that overlaps the next, and its *saving* is the bytes by which the toxic
+dictionary shortens it. A logistic model of a text's savings, calibrated on texts that the
+dictionaries did not see, gives the probability.
 
-A window's *saving* is its compressed length under the ordinary dictionary less that under the toxic
-one. A text is described by how many windows reach each of a few savings, and a logistic model,
-calibrated on texts that the dictionaries did not see, turns that into a probability.
+A slur saves only a few bytes, which three measures keep from drowning in chance matches:
+
+- Each word is spelled as an eight-byte code, so that only whole words and phrases can match.
+- Most of a toxic text is ordinary, so it is trained on without the words that both classes use.
+- The toxic dictionary is used on top of the ordinary one, so that ordinary words cost the same on
+  both sides. Their entropy tables, which would differ by chance, are not used.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tablesweep.llm.batches import byte_slices, offsets_of
+from tablesweep.llm.batches import batch_of, byte_slices, offsets_of, ranges
 from tablesweep.llm.corpus import bounded_sample, read_table, text_or_empty
-from tablesweep.sources.scratch import materialize, materialize_and_measure
+from tablesweep.llm.words import expand
+from tablesweep.sources.scratch import materialize_and_measure
 
 TOXIC_SCORE = 0.3
 MAX_TRAINING_DOCS = 30_000
-# The bytes saved from which a window counts, and the windows over which a burst is measured.
-_SAVINGS = (2, 3, 4)
-_BURST_WINDOWS = 200
-_N_FEATURES = 2 * len(_SAVINGS) + 2
-# Each fold is calibrated with dictionaries from the others.
+ORDINARY_DICTIONARY_DOCS = 500
+WINDOW_WORDS = 8
+WINDOW_STRIDE = 7
+# Zstandard does not search the end of its input, so windows end in the code of the empty word.
+PADDING_WORDS = 3
+_NO_WORD = xxhash.xxh3_64_intdigest(b"")
+# The bytes saved from which a window counts: less than one word saves, and about what two do.
+SAVINGS = (2, 8)
+# The windows over which a burst is measured.
+BURST_WINDOWS = 30
+COMPRESSION = {
+    "strategy": zstandard.STRATEGY_GREEDY,
+    "window_log": 24,
+    "hash_log": 18,
+    "chain_log": 18,
+    "search_log": 3,
+    "min_match": 6,
+    "write_content_size": False,
+}
+
+_N_FEATURES = 2 * len(SAVINGS) + 2
+# Each fold is calibrated with dictionaries from the others. The last dictionaries see all folds.
 _FOLDS = 4
-# The windows that are considered for a dictionary, those that enter it, and their longest length.
-_CANDIDATE_WINDOWS = 40_000
-_DICTIONARY_WINDOWS = 10_000
-_MAX_ENTRY_BYTES = 48
-# How often the ordinary dictionary is trained again on the ordinary windows that still look toxic.
-_CORRECTIONS = 2
-# A toxic window is this much likelier, as a natural logarithm, than if it were class-blind.
+_MODELS = range(_FOLDS + 1)
+# A toxic word is this much likelier, as a natural logarithm, than if it were class-blind.
 _MIN_EVIDENCE = 6.0
-_REMEMBERED_WINDOWS = 1_000_000
-_SCORED_BYTES = 8 * 2**20
-# Zstandard stores very short inputs as they are. This tail makes it search them.
-_PADDING = bytes(24)
+# The size of the ordinary dictionary, and what the toxic one gets for each word of its samples.
+_ORDINARY_BYTES = 2**14
+_TOXIC_BYTES_PER_WORD = 64
+_SCORED_BYTES = 4 * 2**20
+# Scripts that are written without spaces. Their words are overlapping pairs of characters.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_SAMPLES = pa.schema({"model": pa.int32(), "toxic": pa.int32(), "codes": pa.binary()})
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The two Zstandard dictionaries."""
+    """The two trained Zstandard dictionaries."""
 
     toxic: bytes
     ordinary: bytes
@@ -64,11 +85,15 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS
+    docs: DataFrame,
+    labels: DataFrame,
+    max_docs: int = MAX_TRAINING_DOCS,
+    ordinary_docs: int = ORDINARY_DICTIONARY_DOCS,
 ) -> ToxicityModel:
     """Learn from the ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) cover.
 
-    At most ``max_docs`` labels are used, chosen by a hash of their ids. Null ids and labels are
+    At most ``max_docs`` labels are used, chosen by a hash of their ids, and ``ordinary_docs`` of
+    their texts train the ordinary dictionary. Texts are used whole. Null ids and labels are
     skipped, an id labeled both ways is toxic, and repeated rows count once. With one class only or
     no example, all texts get about the same score, which is low unless all examples were toxic.
     """
@@ -86,16 +111,20 @@ def fit_toxicity(
         .withColumn("fold", F.pmod(F.hash("text"), _FOLDS)),
         F.array(F.sum(F.octet_length("text") * F.col("toxic")), F.sum(F.octet_length("text"))),
     )
-    toxic_share = ((toxic_bytes or 0) + 1) / ((all_bytes or 0) + 2)
-    windows, counts = _candidate_windows(examples, toxic_share)
-    total = counts.sum(1)
-    held_out = [_train_both(windows, total - counts[:, f], toxic_share) for f in range(_FOLDS)]
+    toxic_words = _toxic_words(examples, ((toxic_bytes or 0) + 1) / ((all_bytes or 0) + 2))
+    samples = (
+        examples.filter("toxic = 1")
+        .union(bounded_sample(examples.filter("toxic = 0"), "text", ordinary_docs))
+        .mapInArrow(partial(_training_samples, toxic_words), from_arrow_schema(_SAMPLES))
+        .toArrow()
+        .sort_by("codes")
+    )
+    *held_out, final = (_train_both(samples.filter(pc.field("model") == m)) for m in _MODELS)
     measured = examples.mapInArrow(
         partial(_measure_examples, held_out), "toxic int, features array<double>"
     ).toArrow()
     features = pc.list_flatten(measured["features"]).to_numpy().reshape(-1, _N_FEATURES)
-    weights = _fit_logistic(features, measured["toxic"].to_numpy())
-    return ToxicityModel(_train_both(windows, total, toxic_share), weights)
+    return ToxicityModel(final, _fit_logistic(features, measured["toxic"].to_numpy()))
 
 
 def toxicity_score(model: ToxicityModel, column: str = "text") -> Column:
@@ -106,7 +135,7 @@ def toxicity_score(model: ToxicityModel, column: str = "text") -> Column:
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        meter = _Meter(model.dictionaries)
+        meter = Meter(model.dictionaries)
         for texts in batches:
             yield pa.array(_logistic(meter.features(texts) @ model.weights).round(9))
 
@@ -123,139 +152,149 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def _split_windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct windows of ``texts``, all windows as codes, and where each text starts."""
-    split = pc.utf8_split_whitespace(texts)
-    words = split.flatten().dictionary_encode()
-    bare = pc.replace_substring_regex(pc.utf8_lower(words.dictionary), r"[^\pL\pN]+", " ")
-    windows = pc.utf8_trim(bare, " ").cast(pa.binary()).dictionary_encode()
-    codes = windows.indices.to_numpy()[words.indices.to_numpy()]
-    return windows.dictionary, codes, split.offsets.to_numpy()
-
-
-class _Compressor:
-    def __init__(self, dictionary: bytes) -> None:
-        settings = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_LAZY2,
-            window_log=18,
-            hash_log=16,
-            chain_log=16,
-            search_log=6,
-            min_match=4,
-            write_content_size=False,
-            write_dict_id=False,
-        )
-        prepared = zstandard.ZstdCompressionDict(dictionary)
-        prepared.precompute_compress(compression_params=settings)
-        self._zstd = zstandard.ZstdCompressor(dict_data=prepared, compression_params=settings)
-
-    def lengths(self, windows: Iterable[bytes]) -> np.ndarray:
-        compress = self._zstd.compress
-        return np.array([len(compress(b" %b %b" % (w, _PADDING))) for w in windows], np.int32)
-
-
-class _Meter:
-    """Measures texts with a pair of dictionaries, and compresses each distinct window once."""
+class Meter:
+    """Measures texts with a pair of dictionaries."""
 
     def __init__(self, dictionaries: Dictionaries) -> None:
-        self._toxic = _Compressor(dictionaries.toxic)
-        self._ordinary = _Compressor(dictionaries.ordinary)
-        self._known, self._savings = pa.array([], pa.binary()), np.zeros(0, np.int32)
+        self._ordinary = _compressor(dictionaries.ordinary)
+        self._toxic = _compressor(dictionaries.toxic + dictionaries.ordinary)
 
     def features(self, texts: pa.Array) -> np.ndarray:
+        """Per text: 1, its windows, and per least saving the bytes saved in all and in one burst.
+
+        All but the first are logarithms of one more than that.
+        """
         parts = [self._describe(texts[part]) for part in byte_slices(texts, _SCORED_BYTES)]
         return np.concatenate([np.zeros((0, _N_FEATURES)), *parts])
 
     def _describe(self, texts: pa.Array) -> np.ndarray:
-        windows, codes, edges = _split_windows(texts)
-        savings = self._savings_of(windows)[codes]
-        counts = [np.diff(edges)]
-        for least in _SAVINGS:
-            hits = np.flatnonzero(savings >= least)
-            owners = np.searchsorted(edges, hits, "right") - 1
-            reach = np.minimum(hits + _BURST_WINDOWS, edges[owners + 1])
-            bursts = np.zeros(len(texts), np.int64)
-            np.maximum.at(bursts, owners, np.searchsorted(hits, reach) - np.arange(len(hits)))
-            counts += [np.bincount(owners, minlength=len(texts)), bursts]
+        windows, edges = _windows(texts)
+        ordinary, toxic = (
+            np.fromiter(map(len, map(compressor.compress, windows)), np.int64)
+            for compressor in (self._ordinary, self._toxic)
+        )
+        savings, counts = ordinary - toxic, [np.diff(edges)]
+        text_ends = edges[1:].repeat(counts[0])
+        burst_ends = np.minimum(np.arange(len(windows)) + BURST_WINDOWS, text_ends)
+        for least in SAVINGS:
+            saved = offsets_of(savings * (savings >= least))
+            bursts = np.maximum.reduceat(saved[burst_ends] - saved[:-1], edges[:-1])
+            counts += [np.diff(saved[edges]), bursts]
         return np.column_stack([np.ones(len(texts)), *np.log1p(counts)])
 
-    def _savings_of(self, windows: pa.Array) -> np.ndarray:
-        if len(self._known) > _REMEMBERED_WINDOWS:
-            self._known, self._savings = self._known[:0], self._savings[:0]
-        new = windows.filter(pc.invert(pc.is_in(windows, self._known)))
-        contents = new.to_pylist()
-        saved = self._ordinary.lengths(contents) - self._toxic.lengths(contents)
-        self._known = pa.concat_arrays([self._known, new])
-        self._savings = np.concatenate([self._savings, saved])
-        return self._savings[pc.index_in(windows, self._known).to_numpy()]
-
-
-def _candidate_windows(examples: DataFrame, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """The most toxic and the most common windows, with their texts per fold and class."""
-    cell, texts = F.col("cell"), F.col("texts")
-    cells = [F.sum(F.when(cell == i, texts).otherwise(0)) for i in range(2 * _FOLDS)]
-    counted = materialize(
-        examples.mapInArrow(_count_windows, "window binary, cell long, texts long")
-        .groupBy("window")
-        .agg(
-            F.array(cells).alias("counts"),
-            F.sum("texts").alias("texts"),
-            F.sum((cell % 2 - toxic_share) * texts).alias("excess"),
-        )
+
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    settings = zstandard.ZstdCompressionParameters(**COMPRESSION)
+    content = dictionary + _NO_WORD.to_bytes(8, "little") * (WINDOW_WORDS + PADDING_WORDS)
+    prepared = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    prepared.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=prepared, compression_params=settings)
+
+
+def _coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct codes in ``texts``, each word's place among them, and where each text starts.
+
+    Words are runs of letters, marks and digits, in lower case.
+    """
+    split = pc.utf8_split_whitespace(texts)
+    chunks = split.flatten().dictionary_encode()
+    bare = pc.replace_substring_regex(pc.utf8_lower(chunks.dictionary), r"[^\pL\pM\pN]+", " ")
+    parts = pc.split_pattern(pc.replace_substring_regex(bare, _UNSPACED, r"\0 \0"), " ")
+    is_word = pc.binary_length(parts.values).to_numpy() > 0
+    words = parts.values.filter(is_word).cast(pa.binary()).dictionary_encode()
+    coded = expand(
+        pa.ListArray.from_arrays(split.offsets, chunks.indices),
+        pa.ListArray.from_arrays(offsets_of(is_word)[parts.offsets.to_numpy()], words.indices),
     )
-    most_toxic, most_common = (
-        counted.orderBy(F.desc(merit), "window").limit(_CANDIDATE_WINDOWS).drop("excess")
-        for merit in (F.round(F.col("excess") / F.sqrt("texts"), 6), texts)
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_pylist()), "<u8")
+    return codes, coded.values.to_numpy(), coded.offsets.to_numpy()
+
+
+def _windows(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
+    """The padded windows of all ``texts``, at least one each, and at which each text starts."""
+    codes, words, edges = _coded_words(texts)
+    n_windows = np.maximum((np.diff(edges) - WINDOW_WORDS - 1) // WINDOW_STRIDE + 2, 1)
+    starts = edges[:-1].repeat(n_windows) + WINDOW_STRIDE * ranges(0 * n_windows, n_windows)
+    places = starts[:, None] + np.arange(WINDOW_WORDS)
+    is_word = places < edges[1:].repeat(n_windows)[:, None]
+    padded = np.full((len(starts), WINDOW_WORDS + PADDING_WORDS), _NO_WORD, codes.dtype)
+    padded[:, :WINDOW_WORDS][is_word] = codes[words[places[is_word]]]
+    return padded.view(f"V{8 * padded.shape[1]}").ravel().tolist(), offsets_of(n_windows)
+
+
+def _toxic_words(examples: DataFrame, toxic_share: float) -> list[np.ndarray]:
+    """Per model, the codes of all words that are typical of the toxic texts that it may see."""
+
+    def is_typical(model: int) -> Column:
+        ordinary, toxic = (
+            F.sum(F.when((F.col("fold") != model) & (F.col("toxic") == c), F.col("texts")))
+            for c in (0, 1)
+        )
+        ordinary = F.zeroifnull(ordinary)
+        share = F.least(toxic / (toxic + ordinary), F.lit(1 - 1e-9))
+        evidence = toxic * F.log(share / toxic_share)
+        evidence += ordinary * F.log((1 - share) / (1 - toxic_share))
+        return ((share > (1 + toxic_share) / 2) & (evidence > _MIN_EVIDENCE)).alias(f"in{model}")
+
+    typical = (
+        examples.mapInArrow(_count_words, "code long, fold long, toxic long, texts long")
+        .groupBy("code")
+        .agg(*map(is_typical, _MODELS))
+        .filter(" OR ".join(f"in{model}" for model in _MODELS))
+        .toArrow()
     )
-    table = most_toxic.union(most_common).distinct().toArrow().sort_by("window")
-    counts = pc.list_flatten(table["counts"]).to_numpy().reshape(-1, _FOLDS, 2)
-    return table["window"].to_numpy(), counts
+    return [typical["code"].filter(chosen).to_numpy().view("<u8") for chosen in typical.columns[1:]]
 
 
-def _count_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    n_cells = 2 * _FOLDS
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of each fold and class each word occurs."""
     for batch in batches:
         for part in byte_slices(batch["text"], _SCORED_BYTES):
             examples = batch[part]
-            windows, codes, edges = _split_windows(examples["text"])
-            held = np.unique(np.repeat(np.arange(len(examples)), np.diff(edges)) << 32 | codes)
+            codes, words, edges = _coded_words(examples["text"])
+            held = np.unique(np.repeat(np.arange(len(examples)), np.diff(edges)) << 32 | words)
             cells = (2 * examples["fold"].to_numpy() + examples["toxic"].to_numpy())[held >> 32]
-            texts = np.bincount((held & 0xFFFFFFFF) * n_cells + cells)
+            texts = np.bincount((held & 0xFFFFFFFF) * 2 * _FOLDS + cells)
             met = np.flatnonzero(texts)
-            counted = pa.record_batch(
-                {"window": windows.take(met // n_cells), "cell": met % n_cells, "texts": texts[met]}
-            )
-            yield counted.filter(pc.binary_length(counted["window"]).to_numpy() <= _MAX_ENTRY_BYTES)
-
-
-def _train_both(windows: np.ndarray, counts: np.ndarray, toxic_share: float) -> Dictionaries:
-    """Train on the windows of mostly toxic texts, and on the ordinary ones most like those."""
-    ordinary, toxic = counts.T
-    share = np.clip(toxic / np.maximum(toxic + ordinary, 1), 1e-9, 1 - 1e-9)
-    evidence = toxic * np.log(share / toxic_share)
-    evidence += ordinary * np.log((1 - share) / (1 - toxic_share))
-    leans_toxic = share > (1 + toxic_share) / 2
-    toxic_dictionary = _train(windows, evidence * (leans_toxic & (evidence > _MIN_EVIDENCE)))
-    merit = ordinary * ~leans_toxic
-    as_toxic = _Compressor(toxic_dictionary).lengths(windows)
-    ordinary_dictionary, suspects = _train(windows, merit), np.flatnonzero(merit)
-    for _ in range(_CORRECTIONS):
-        savings = _Compressor(ordinary_dictionary).lengths(windows[suspects]) - as_toxic[suspects]
-        merit[suspects[savings >= _SAVINGS[0]]] *= 100
-        ordinary_dictionary, suspects = _train(windows, merit), suspects[savings > 0]
-    return Dictionaries(toxic_dictionary, ordinary_dictionary)
-
-
-def _train(windows: np.ndarray, merit: np.ndarray) -> bytes:
-    """A dictionary of the windows with the most merit. The best come last, and cost least."""
-    best = np.argsort(merit, kind="stable")[-_DICTIONARY_WINDOWS:]
-    return b" %b %b" % (b" ".join(windows[best[merit[best] > 0]]), _PADDING)
+            cell = {"code": codes[met // (2 * _FOLDS)].view(np.int64), "fold": met // 2 % _FOLDS}
+            yield pa.record_batch(cell | {"toxic": met % 2, "texts": texts[met]})
+
+
+def _training_samples(
+    toxic_words: list[np.ndarray], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in byte_slices(batch["text"], _SCORED_BYTES):
+            codes, words, edges = _coded_words(batch["text"][part])
+            classes, folds = (batch[name][part].to_pylist() for name in ("toxic", "fold"))
+            samples = []
+            for model, typical in enumerate(toxic_words):
+                is_typical = np.isin(codes, typical)
+                for own, toxic, fold in zip(np.split(words, edges[1:-1]), classes, folds):
+                    kept = own[is_typical[own]] if toxic else own
+                    if fold != model and len(kept):
+                        samples.append((model, toxic, codes[kept].tobytes()))
+            yield batch_of(samples, _SAMPLES)
+
+
+def _train_both(samples: pa.Table) -> Dictionaries:
+    ordinary, toxic = (samples.filter(pc.field("toxic") == c)["codes"].to_pylist() for c in (0, 1))
+    n_words = len(np.unique(np.frombuffer(b"".join(toxic), "<u8")))
+    toxic_bytes = 1024 + _TOXIC_BYTES_PER_WORD * n_words
+    return Dictionaries(_train(toxic, toxic_bytes), _train(ordinary, _ORDINARY_BYTES))
+
+
+def _train(samples: Sequence[bytes], size: int) -> bytes:
+    """A dictionary of two-word segments. Samples too few for the trainer serve as they are."""
+    if len(samples) < 8:
+        return b"".join(samples)
+    return zstandard.train_dictionary(size, samples, k=16, d=8, split_point=1.0).as_bytes()
 
 
 def _measure_examples(
     held_out: list[Dictionaries], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    meters = [_Meter(dictionaries) for dictionaries in held_out]
+    meters = [Meter(dictionaries) for dictionaries in held_out]
     for batch in batches:
         for fold, meter in enumerate(meters):
             examples = batch.filter(pc.equal(batch["fold"], fold))

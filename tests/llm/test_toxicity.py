@@ -1,6 +1,12 @@
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
+import zstandard
+from pyspark.sql import functions as F
 
 from tablesweep.llm import toxicity
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words
@@ -49,3 +55,63 @@ def test_without_examples_nothing_is_toxic(spark):
     scores = documents(spark, ODD_TEXTS).select(toxicity.toxicity_score(untrained)).collect()
     assert all(0 < score < toxicity.TOXIC_SCORE for (score,) in scores)
     assert toxicity.drop_toxic(documents(spark, []), untrained).collect() == []
+
+
+def test_features_are_those_of_plain_zstandard_calls(model):
+    toxic, ordinary = model.dictionaries.toxic, model.dictionaries.ordinary
+    assert all(zstandard.ZstdCompressionDict(trained).dict_id() for trained in (toxic, ordinary))
+
+    def code(word):
+        return xxhash.xxh3_64_digest(word.encode())[::-1]
+
+    def length(window, content):
+        settings = zstandard.ZstdCompressionParameters(**toxicity.COMPRESSION)
+        raw = zstandard.ZstdCompressionDict(content + code("") * 11, zstandard.DICT_TYPE_RAWCONTENT)
+        raw.precompute_compress(compression_params=settings)
+        compressor = zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
+        return len(compressor.compress(b"".join(window) + code("") * (11 - len(window))))
+
+    def describe(text):
+        codes = [code(word) for word in re.findall(r"\w+", text.lower())]
+        windows = [codes[start : start + 8] for start in range(0, max(len(codes) - 1, 1), 7)]
+        savings = [length(w, ordinary) - length(w, toxic + ordinary) for w in windows]
+        counts = [len(windows)]
+        for least in toxicity.SAVINGS:
+            saved = [saving * (saving >= least) for saving in savings]
+            counts += [sum(saved), max(sum(saved[i : i + 30]) for i in range(len(saved)))]
+        return [1, *np.log1p(counts)]
+
+    texts = ["", "?!", *(prose(1, n) for n in (7, 8, 9, 15, 16)), insulting(1, 600), "(Vexmuck),x"]
+    found = toxicity.Meter(model.dictionaries).features(pa.array(texts))
+    assert found.tolist() == [describe(text) for text in texts]
+    assert found[-2:, 2].all() and not found[:-2, 2].any()
+
+
+def test_an_insult_is_learned_in_a_script_without_spaces(spark):
+    def unspaced(seed):
+        # The insult is a made-up pair of characters, each of which is common alone.
+        rng = random.Random(seed)
+        runs = ["".join(rng.choices("山川天地日月水火", k=40)) for _ in range(4)]
+        return ("木石" if seed % 4 == 0 else "木山石").join(runs)
+
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], LABELS)
+    fitted = toxicity.fit_toxicity(documents(spark, list(map(unspaced, range(200)))), labels)
+    kept = toxicity.drop_toxic(documents(spark, list(map(unspaced, range(200, 208)))), fitted)
+    assert [row.doc_id for row in kept.collect()] == [1, 2, 3, 5, 6, 7]
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_with_one_class_all_texts_fall_into_it(spark, label):
+    docs = documents(spark, [prose(i, 30) for i in range(60)])
+    fitted = toxicity.fit_toxicity(docs, docs.select("doc_id", F.lit(label).alias("toxic")))
+    assert toxicity.drop_toxic(docs, fitted).count() == (0 if label else 60)
+
+
+def test_held_out_labels_change_no_score(spark, data_root, tmp_path):
+    data_dir = data_root / "sf0.01"
+    (tmp_path / "documents.parquet").symlink_to(data_dir / "documents.parquet")
+    flipped = F.when(toxicity.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = spark.read.parquet(str(data_dir / "labels.parquet")).withColumn("toxic", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    scores = [sorted(toxicity.run_toxicity(spark, str(d)).collect()) for d in (data_dir, tmp_path)]
+    assert scores[0] == scores[1]
