@@ -1,9 +1,12 @@
-"""A page as a tree of its block elements, with its visible text cut into blocks."""
+"""A page as a tree of its block elements and named inline ones, with its visible text."""
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import groupby
+from operator import itemgetter
 
 # Elements that start a new block of text, in groups that are alike to the model.
 TAG_GROUPS = {
@@ -19,8 +22,10 @@ TAG_GROUPS = {
     "list": "ul ol dl",
     "item": "li dt dd",
     "table": "table caption thead tbody tfoot tr td th",
-    "box": "div section center",
+    "box": "div center",
+    "section": "section",
     "loose_text": "#text",
+    "inline": "#inline",
 }
 # Words in class, id and role attributes that tell what an element is for.
 HINT_GROUPS = {
@@ -33,14 +38,23 @@ HINT_GROUPS = {
     "aside": """
         aside complementary more popular rail recommended related share sharing side sidebar social
         tags teaser trending widget""",
-    "advert": "ad ads adsense advert advertisement advertising banner promo sponsor sponsored",
+    "advert": """
+        ad ads adsbygoogle adsense adslot adunit advert advertisement advertising banner promo
+        sponsor sponsored""",
     "notice": """
         alert consent cookie cookies dialog disclaimer gdpr login modal newsletter notice overlay
         popup search signup subscribe""",
     "comment": "comment comments discussion feedback replies reply respond responses thread",
 }
-# Each group is one bit of a node's marks.
-MARKS = [*TAG_GROUPS, *(f"hint_{name}" for name in HINT_GROUPS)]
+# Those of these words that are the jargon of page layout. Any other may also name a topic.
+JARGON = set(
+    """ad ads adsbygoogle adsense adslot adunit advert advertisement breadcrumb breadcrumbs comment
+    comments contentinfo footer masthead menubar nav navbar newsletter pager popup promo replies
+    sidebar signup sponsored subscribe topbar""".split()
+)
+# Each group is one bit of a node's marks. So are a word of jargon, and hints only from an id, which
+# is often made from a heading.
+MARKS = [*TAG_GROUPS, *(f"hint_{name}" for name in HINT_GROUPS), "jargon", "only_id"]
 BIT = {name: 1 << position for position, name in enumerate(MARKS)}
 _TAG_BITS = {tag: BIT[name] for name, tags in TAG_GROUPS.items() for tag in tags.split()}
 _HINT_BITS = {word: BIT[f"hint_{name}"] for name, ws in HINT_GROUPS.items() for word in ws.split()}
@@ -78,12 +92,16 @@ class Node:
 
 @dataclass
 class Block:
-    """A run of text without a block boundary, and the leaf ``node`` that holds just this run."""
+    """A run of text in which no ``node`` starts or ends, and the innermost one that holds it.
+
+    ``gap`` parts it from the run before: a line break, or within a line a space or nothing.
+    """
 
     text: str
     link_chars: int
     n_tags: int
     node: int
+    gap: str
 
 
 @dataclass
@@ -104,15 +122,30 @@ def parse_page(html: str) -> Page:
     return builder.finish()
 
 
-@dataclass
+def joined_text(blocks: Iterable[Block], kept: Iterable[bool]) -> str:
+    """The text of the ``kept`` ``blocks``. Where some are left out, the widest gap stays."""
+    parts, gap = [], ""
+    for block, is_kept in zip(blocks, kept):
+        gap = max(gap, block.gap, key=("", " ", "\n").index)
+        if is_kept:
+            parts += [gap, block.text]
+            gap = ""
+    return "".join(parts[1:])
+
+
+@dataclass(eq=False)
 class _Open:
-    """An open element. A block element becomes a ``node`` when the first text in it is met."""
+    """An open element. A block element becomes a ``node`` when the first text in it is met.
+
+    ``named`` is the innermost inline element with a name that holds this one within its block.
+    """
 
     tag: str
     marks: int
     muted: bool
     linked: bool
     node: int | None = None
+    named: "_Open | None" = None
 
 
 class _PageBuilder(HTMLParser):
@@ -146,10 +179,14 @@ class _PageBuilder(HTMLParser):
         outer = self._open[-1]
         muted = outer.muted or hidden or tag in _MUTED
         linked = outer.linked or tag == "a"
-        self._open.append(_Open(tag, _TAG_BITS.get(tag, 0) | hints, muted, linked))
+        element = _Open(tag, _TAG_BITS.get(tag, BIT["inline"]) | hints, muted, linked)
+        self._open.append(element)
         self._open_tags[tag] += 1
         if is_block:
-            self._open_blocks.append(self._open[-1])
+            self._open_blocks.append(element)
+        else:
+            element.marks |= outer.named.marks if outer.named else 0
+            element.named = element if hints else outer.named
 
     def handle_endtag(self, tag: str) -> None:
         # An inline element's end tag does not reach out of the block that it stands in.
@@ -161,10 +198,7 @@ class _PageBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         inner = self._open[-1]
         if not inner.muted:
-            self._texts.append(data)
-            self._link_chars += len(data.strip()) * inner.linked
-            if inner is not self._open_blocks[-1]:
-                self._inline_marks |= inner.marks
+            self._texts.append((inner.named, data, len(data.strip()) * inner.linked))
 
     def _is_in_muted_inline(self) -> bool:
         return self._open[-1].muted and not self._open_blocks[-1].muted
@@ -187,20 +221,27 @@ class _PageBuilder(HTMLParser):
             self._open_blocks.pop()
 
     def _start_run(self) -> None:
-        self._texts, self._link_chars, self._n_tags, self._inline_marks = [], 0, 0, 0
+        self._texts, self._n_tags = [], 0
 
     def _end_run(self, closing: bool) -> None:
-        """Store the pending text. Beside other blocks in its element, it gets a node of its own."""
-        text = " ".join("".join(self._texts).split())
-        if not text:
-            self._texts, self._inline_marks = [], 0
+        """Store the pending line. Beside other blocks in its element, it gets a node of its own."""
+        if not any(data.strip() for _, data, _ in self._texts):
+            self._texts = []
             return
+        nodes, blocks, gap = self._page.nodes, self._page.blocks, "\n"
         is_alone = closing and self._open_blocks[-1].node is None
-        node = self._innermost_node()
+        line = self._innermost_node()
         if not is_alone:
-            node = self._add_node(node, BIT["loose_text"] | self._inline_marks)
-            self._page.nodes[node].end = len(self._page.blocks) + 1
-        self._page.blocks.append(Block(text, min(self._link_chars, len(text)), self._n_tags, node))
+            line = self._add_node(line, BIT["loose_text"])
+        for named, parts in groupby(self._texts, itemgetter(0)):
+            _, data, link_chars = zip(*parts)
+            raw = "".join(data)
+            gap = gap or " " * raw[:1].isspace()
+            if text := " ".join(raw.split()):
+                node = self._add_node(line, named.marks) if named else line
+                blocks.append(Block(text, min(sum(link_chars), len(text)), self._n_tags, node, gap))
+                nodes[node].end = nodes[line].end = len(blocks)
+                gap, self._n_tags = " " * raw[-1].isspace(), 0
         self._start_run()
 
     def _innermost_node(self) -> int:
@@ -222,11 +263,12 @@ class _PageBuilder(HTMLParser):
 
 def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[int, bool]:
     """The hint marks of an element, and whether it is hidden."""
-    hints, hidden = 0, False
+    hints, sources, hidden = 0, set(), False
     for name, value in attrs:
         if name in ("class", "id", "role", "itemprop"):
-            for word in _ATTRIBUTE_WORD.findall(value or ""):
-                hints |= _HINT_BITS.get(word.lower(), 0)
+            for word in _HINT_BITS.keys() & map(str.lower, _ATTRIBUTE_WORD.findall(value or "")):
+                hints |= _HINT_BITS[word] | BIT["jargon"] * (word in JARGON)
+                sources.add(name)
         elif name == "hidden" or (name == "style" and _INVISIBLE_STYLE.search(value or "")):
             hidden = True
-    return hints, hidden
+    return hints | BIT["only_id"] * (sources == {"id"}), hidden

@@ -1,6 +1,7 @@
 """Train the node model, and decode its scores into each page's main text."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tablesweep.llm.batches import batch_of, byte_slices, offsets_of, rows_of
 from tablesweep.llm.corpus import bounded_sample, read_table, text_or_empty
 from tablesweep.llm.html.boosting import BoostedTrees, fit_trees
-from tablesweep.llm.html.dom import Page, parse_page
+from tablesweep.llm.html.dom import Page, joined_text, parse_page
 from tablesweep.llm.html.features import node_features
 from tablesweep.llm.html.layouts import drawn_pages
 
@@ -20,7 +21,7 @@ _EXAMPLES = pa.schema({"features": pa.binary(), "labels": pa.binary()})
 
 
 def fit_extractor(
-    labeled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, n_trees: int = 40, depth: int = 6
+    labeled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, n_trees: int = 50, depth: int = 7
 ) -> BoostedTrees:
     """Learn which nodes hold main text from pages with ``html`` and that ``text``, a block a line.
 
@@ -41,13 +42,28 @@ def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         examples = []
         for html, text in rows_of(batch):
-            page, lines = parse_page(html), set(text.split("\n"))
-            wanted = offsets_of(np.array([block.text in lines for block in page.blocks], bool))
+            page = parse_page(html)
+            wanted = offsets_of(np.fromiter(_are_in_text(page, text), bool))
             labels = bytes(bool(wanted[node.end] > wanted[node.first]) for node in page.nodes)
             examples.append((node_features([page]).tobytes(), labels))
         yield batch_of(examples, _EXAMPLES)
 
 
+def _are_in_text(page: Page, text: str) -> Iterator[bool]:
+    """Per block, whether it is part of a line of ``text``, which may lack some inline elements."""
+    lines = dict.fromkeys(text.split("\n"))
+    starts = [index for index, block in enumerate(page.blocks) if block.gap == "\n"]
+    for start, end in pairwise([*starts, len(page.blocks)]):
+        blocks = page.blocks[start:end]
+        is_whole = joined_text(blocks, repeat(True)) in lines
+        choice = [is_whole] * len(blocks)
+        for line in () if is_whole or len(blocks) == 1 else lines:
+            found = [block.text in line for block in blocks]
+            if line and joined_text(blocks, found) == line:
+                choice = found
+        yield from choice
+
+
 def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     """``pages`` with ``text``: the article in their ``html``, without the clutter around and in it.
 
@@ -55,7 +71,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     and blocks are joined in page order by line breaks.
 
     Each row is read alone and whole, however long or deeply nested, and nothing is shuffled. Broken
-    markup is tolerated. Null or empty html and pages without an article give the empty text.
+    markup is tolerated. Null or empty html and pages without an article give the empty text. Other
+    columns stay, but one named ``text`` is replaced. No rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -82,7 +99,7 @@ def decode(page: Page, log_odds: np.ndarray) -> str:
     kept = []
     for node, gain in zip(page.nodes, worth):
         kept.append(gain > 0 and (node.parent < 0 or kept[node.parent]))
-    return "\n".join(block.text for block in page.blocks if kept[block.node])
+    return joined_text(page.blocks, (kept[block.node] for block in page.blocks))
 
 
 def run_html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

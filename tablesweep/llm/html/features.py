@@ -14,7 +14,7 @@ _CONTENT = BIT["article"] | BIT["main"] | BIT["hint_content"]
 # Regions of a page, each given by the marks of the elements that enclose it.
 _REGIONS = (
     *(BIT["article"], _CONTENT, _CLUTTER, _HEADER),
-    *(BIT["form"], BIT["title"], BIT["paragraph"]),
+    *(BIT["form"], BIT["title"], BIT["paragraph"], BIT["jargon"]),
 )
 
 
@@ -66,6 +66,9 @@ def node_features(pages: Sequence[Page]) -> np.ndarray:
     columns += [(links[parent] - links) / (chars[parent] - chars + 1)]
     columns += [children(is_paragraph), children(is_paragraph)[parent]]
     columns += [children(chars * is_paragraph)[parent] / chars[parent]]
+    headings = children(marks & BIT["heading"] > 0)
+    columns += [headings, headings[parent], children(chars * is_paragraph) / chars]
+    columns += [marks[parent] & BIT[name] > 0 for name in ("section", "only_id")]
     for bits in _REGIONS:
         inside = subtree(block_chars * (enclosing & bits > 0))
         columns += [above & bits > 0, marks[parent] & bits > 0, inside / chars]

@@ -1,7 +1,8 @@
 """Labeled pages for training where nobody has labeled any: articles set in many drawn layouts.
 
 The model reads structure and lengths but no words, so the texts are filler. What varies is how a
-site marks its parts: by semantic tags, by telling class names, by both or not at all.
+site marks its parts: by semantic tags, by telling class names, by both or not at all. Names also
+mislead both ways: parts of an article are named after their topics, and clutter like content.
 """
 
 import random
@@ -11,12 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesweep.llm.batches import batch_of
-from tablesweep.llm.html.dom import HINT_GROUPS
+from tablesweep.llm.html.dom import HINT_GROUPS, JARGON
 
 _PAGES = pa.schema({"html": pa.string(), "text": pa.string()})
 # Class names that say nothing about an element, or that mislead on a wrapper around the article.
 _NEUTRAL_NAMES = ("", "", "box", "col", "container", "inner", "row", "wrap", "x1")
 _WRAPPER_NAMES = ("page", "content", "main", "layout has-sidebar", "page with-ads", "site nav-open")
+_TOPICS = [word for words in HINT_GROUPS.values() for word in words.split() if word not in JARGON]
+_ADVERTS = [word for word in HINT_GROUPS["advert"].split() if word in JARGON]
 
 
 def drawn_pages(spark: SparkSession, n_pages: int, first_seed: int = 0) -> DataFrame:
@@ -38,9 +41,13 @@ class _Site:
         self._lines = []
 
     def page(self) -> tuple[str, str]:
+        if self._chance(0.02):
+            return self._several(lambda: self._kept("p", 60)), "\n".join(self._lines)
         before = [self._header, self._menu, self._notice, self._advert, self._sidebar]
         after = [self._comments, self._sidebar, self._advert, self._form, self._menu]
         html = self._article()
+        if self._chance(0.06):
+            return html, "\n".join(self._lines)
         for _ in range(self._rng.choice([0, 0, 1, 1, 2, 3])):
             html = self._some(before[1:], 0.12) + html + self._some(after, 0.25)
             tag = "main" if self._chance(self._semantic / 2) else "div"
@@ -64,7 +71,7 @@ class _Site:
         tag = "div" if self._chance(0.12) else "p"
         n_blocks = self._rng.choice([1, 1, 2, 3, 5, 8, 14])
         size = self._rng.choice([8, 40, 60, 150])
-        inserts = [self._advert, self._sidebar, self._form, self._notice]
+        inserts = [self._advert, self._sidebar, self._form, self._notice, self._comments]
         is_marked = self._named == 1
         body = "".join(
             self._passage(tag, size) + self._some(inserts, 0.03 * is_marked)
@@ -80,11 +87,13 @@ class _Site:
 
     def _passage(self, tag: str, size: int) -> str:
         form = self._rng.random()
-        if form < 0.74:
-            return self._kept(tag, size)
+        if form < 0.6:
+            return self._kept(tag, size) + self._some([self._inline_advert], 0.06)
         if form < 0.82:
-            passage = self._kept(self._rng.choice(["h2", "h3"]), 5) + self._kept(tag, size)
-            return f"<section>{passage}</section>" if self._chance(0.4) else passage
+            is_section, name = self._chance(0.6), self._topic("id") * self._chance(0.7)
+            passage = self._kept(self._rng.choice(["h2", "h3"]), 5, "" if is_section else name)
+            passage += "".join(self._kept(tag, size) for _ in range(self._rng.choice([1, 1, 2, 3])))
+            return f"<section{name}>{passage}</section>" if is_section else passage
         if form < 0.88:
             return f"<ul>{self._several(lambda: self._kept('li', 10))}</ul>"
         if form < 0.91:
@@ -92,13 +101,25 @@ class _Site:
             return f"<table>{rows}</table>"
         if form < 0.94:
             return f"<blockquote>{self._kept('p', 25)}</blockquote>"
-        return self._kept("pre", 20) if form < 0.97 else self._kept("span", size) + "<hr>"
+        return self._kept("pre", 20) if form < 0.97 else f"<hr>{self._kept('span', size)}<hr>"
 
-    def _kept(self, tag: str, size: int) -> str:
+    def _kept(self, tag: str, size: int, attributes: str = "") -> str:
         text, marked = self._filler(size), self._filler(2) if self._chance(0.3) else ""
-        self._lines.append(f"{text} {marked}".strip())
-        inline = self._rng.choice(["a", "a", "b", "em"])
-        return f"<{tag}>{text} {marked and f'<{inline}>{marked}</{inline}>'}</{tag}>"
+        rest = self._filler(size) if self._chance(0.1) else ""
+        self._lines.append(" ".join(filter(None, [text, marked, rest])))
+        if marked:
+            inline = self._rng.choice(["a", "a", "b", "em", "span"])
+            marked = f"<{inline}{self._topic('class') * self._chance(0.3)}>{marked}</{inline}>"
+        advert = self._some([self._inline_advert], 0.3 if rest else 0.02)
+        return f"<{tag}{attributes}>{text} {marked} {advert} {rest}</{tag}>"
+
+    def _topic(self, attribute: str) -> str:
+        name = "-".join(self._rng.sample(_TOPICS, self._rng.randint(1, 2)))
+        return f' {attribute}="{name}"'
+
+    def _inline_advert(self) -> str:
+        tag = self._rng.choice(["a", "ins", "span", "span"])
+        return f'<{tag} class="{self._rng.choice(_ADVERTS)}">{self._filler(8)}</{tag}>'
 
     def _header(self) -> str:
         name = self._plain(self._rng.choice(["h1", "div", "a", "p"]), 3)
@@ -133,6 +154,11 @@ class _Site:
             return self._part(tag, "comment", author + self._blurb(size))
 
         heading = self._plain("h3", 2) * self._chance(0.6)
+        if self._named and self._chance(0.35):
+            # Only its name tells this from a section of the article.
+            name = self._rng.choice(["id=comments", "id=replies", "class=comment-list"])
+            paragraphs = self._several(lambda: self._plain("p", size))
+            return f"<section {name}>{heading}{paragraphs}</section>"
         comments = heading + self._several(comment) + self._some([self._form], 0.3)
         return self._part("section", "comment", comments)
 
@@ -144,7 +170,8 @@ class _Site:
             name = qualifier + self._rng.choice(HINT_GROUPS[purpose].split())
         if tag not in ("div", "section", "li", "article") and self._chance(0.6):
             name = ""
-        return f'<{tag} class="{name}">{content}</{tag}>'
+        attribute = "id" if self._chance(0.3) else "class"
+        return f'<{tag} {attribute}="{name}">{content}</{tag}>'
 
     def _links(self, size: int) -> str:
         if self._chance(0.3):

@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -16,7 +17,8 @@ from tests.llm.support import prose, with_clashing_columns
 
 A, B, C, D = (prose(seed, 45) for seed in range(4))
 LINKS = "<ul>" + "<li><a href='/'>Some section</a>" * 5 + "</ul>"
-MARKUP = "<p> </p> <li> <div> </div> <a> </a> <svg> <![ < > & x <hr>".split()
+MARKUP = "<p> </p> <li> <div> </div> <a> </a> <svg> <![ < > & x <hr> </b>".split()
+MARKUP += ["<b class=ad>", " y "]
 PAGES = {
     f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><div id=cookieBar><p>{D}</p></div>
     <main><article><h1>Title &amp; more</h1><p>{A}<div class="ad-slot">Buy now</div>
@@ -70,6 +72,51 @@ def test_decoding_never_keeps_a_node_without_its_ancestors():
     assert extraction.decode(page, np.array([1, -1, 3, -2, -5, 2.0])) == "a"
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from("<div> </div> <p>a b <p>c".split()), max_size=8), st.integers(0))
+def test_decoding_finds_the_best_of_all_consistent_choices(parts, seed):
+    page = parse_page("".join(parts))
+    log_odds = np.random.default_rng(seed).normal(size=len(page.nodes))
+    choices = [
+        kept
+        for kept in product([False, True], repeat=len(page.nodes))
+        if all(kept[node.parent] for node, own in zip(page.nodes[1:], kept[1:]) if own)
+    ]
+    best = max(choices, key=log_odds.dot)
+    expected = "\n".join(block.text for block in page.blocks if best[block.node])
+    assert extraction.decode(page, log_odds) == expected
+
+
+@pytest.mark.parametrize(
+    ("part", "expected"),
+    [
+        *(
+            (f"<section id={name}><h2>Part</h2><p>{B}</p></section>", f"Part\n{B}\n")
+            for name in ("discussion", "binary-search", "history", "cookie-recipes", "zur-lage")
+        ),
+        *(
+            (f"<h2 id={name}>Part</h2><p>{B}</p>", f"Part\n{B}\n")
+            for name in ("related-work", "social-history")
+        ),
+        (f"<p>{B} <span class=ad>Buy this now</span> {D}</p>", f"{B} {D}\n"),
+        (f"<p>{B}<a class=sponsored> <b>Buy</b> this </a>{D}</p>", f"{B} {D}\n"),
+        ("<span class=ad>Buy this now</span>", ""),
+        ("<ins class=adsbygoogle>Buy this now</ins>", ""),
+        (f"<p>{B} un<mark class=search-hit>like</mark>ly {D}</p>", f"{B} unlikely {D}\n"),
+        (f"<aside class=kasten>{LINKS}</aside>", ""),
+        (f"<section id=comments><h2>Comments</h2><p>{B}</p></section>", ""),
+    ],
+    ids=lambda value: value[:30],
+)
+def test_names_within_an_article_are_weighed_against_structure(model, part, expected):
+    page = parse_page(
+        f"<div class=kopfleiste>{LINKS}</div><article><h1>Title</h1><p>{A}</p>{part}<p>{C}</p>"
+        f"</article><div class=weiterlesen><h3>More</h3>{LINKS}</div>"
+    )
+    found = extraction.decode(page, model.log_odds(node_features([page])))
+    assert found == f"Title\n{A}\n{expected}{C}"
+
+
 def test_hand_written_and_odd_pages(spark, model):
     pages = spark.createDataFrame([(page,) for page in PAGES] * 2, "html string")
     found = extraction.extract_main_text(with_clashing_columns(pages, "text"), model).collect()
@@ -83,9 +130,13 @@ def test_held_out_layouts(spark, model):
     assert sum(row.text == row.expected for row in rows) >= 0.9 * len(rows)
 
 
-def test_sample_pages_give_their_article(spark, data_root, model):
+def test_sample_pages_give_their_article(spark, data_root):
     pages = spark.read.parquet(str(data_root / "sf0.1" / "pages.parquet"))
-    for row in extraction.extract_main_text(pages, model).collect():
+    found = extraction.run_html_extraction(spark, str(data_root / "sf0.1"))
+    rows = found.join(pages, ["page_id", "url"]).collect()
+    assert len(rows) == pages.count()
+    for row in rows:
+        assert row.n_chars == len(row.text)
         article = row.html.split("<article>")[1].split("</article>")[0]
         blocks = (" ".join(html.unescape(text).split()) for text in re.split("<[^>]*>", article))
         assert row.text == "\n".join(filter(None, blocks))
