@@ -64,7 +64,7 @@ class Vocabulary:
             steps = F.array_repeat(F.lit(0), F.least(most_steps, F.lit(_LAP_STEPS)))
             return F.when(state["done"], state).otherwise(F.aggregate(steps, state, step))
 
-        most_steps = F.least(F.length(word) - 1, F.lit(len(self.pieces)))
+        most_steps = F.length(word) - 1
         laps = F.array_repeat(F.lit(0), F.ceil(most_steps / _LAP_STEPS).cast("int"))
         byte_ids = _literal([self._ranks[bytes([byte])] for byte in range(256)], "array<int>")
         single_bytes = F.split(F.decode(word, "ISO-8859-1"), "")
@@ -134,6 +134,9 @@ def encode(
 
     A null or empty text has no ids. Each row is encoded alone, so ids, repeated rows and
     ``frequent_word_bytes`` have no bearing on the result. No rows give no rows.
+
+    Words of any length are merged in full, but a long one is scanned once per distinct merge in it.
+    A run of 80,000 digits takes some twenty seconds.
     """
     frequent = _frequent_words(docs.select(text_or_empty().alias("text")), frequent_word_bytes)
     table = frequent.select("word", vocabulary.merge(F.col("word")).alias("ids")).toArrow()
