@@ -31,6 +31,7 @@ def fold_events(events: DataFrame) -> DataFrame:
 
     The log is partitioned by conversation and within it by message, so a long conversation is
     spread out. Superseded events are dropped first, so a task gathers only what stays in a text.
+    That is never cut short, and must fit into one Spark string. No rows give no rows.
     """
     kind, seq = F.col("kind"), F.col("seq")
     log = events.filter(kind.isin(*_REPLACING, "delta", "delete")).select(

@@ -1,7 +1,7 @@
 """Tie together the sets that may be similar, by the chosen-path method.
 
-The method is that of Christiani, Pagh and Sivertsen (2018). Sets are split into buckets on a sampled
-shingle, which similar sets tend to share. The same three rules then hold for a bucket of any size:
+The method is that of Christiani, Pagh and Sivertsen (2018). Sets are split into buckets on a
+sampled shingle, which similar sets tend to share. Three rules then hold for a bucket of any size:
 
 - A small bucket is compared by brute force, on sketches.
 - One that kept most of its parent is *stubborn*: its sets share most of their shingles, and further
@@ -51,8 +51,8 @@ def candidate_ties(nodes: DataFrame, branches: int, reach: int) -> DataFrame:
     is_stubborn = _is_stubborn(F.col("size"), F.col("parent_size"))
     is_oversized = ~is_stubborn & (F.col("size") > TASK_BUCKET)
     no_parent = F.lit(_ENDLESS).alias("parent_size")
-    members = _in_shared_buckets(nodes.select(F.explode("paths").alias("bucket"), "node", no_parent))
-    members, levels = members.join(nodes.select("node", "sketch"), "node"), []
+    first = nodes.select(F.explode("paths").alias("bucket"), "node", no_parent)
+    members, levels = _in_shared_buckets(first).join(nodes.select("node", "sketch"), "node"), []
     while True:
         members, n_oversized = materialize_and_measure(members, F.count_if(is_oversized))
         levels.append(members.filter(~is_oversized))

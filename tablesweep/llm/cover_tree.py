@@ -31,8 +31,8 @@ class CoverTree:
     """``points`` ordered so that each subtree is a run of them, which begins with its center.
 
     Node i has the ``sizes[i]`` points from ``starts[i]`` on, all within ``radii[i]`` of the center.
-    Its children are the ``n_children[i]`` nodes from ``first_child[i]`` on. They cover it with balls
-    of half its radius whose centers lie further apart than that, and the first shares its center.
+    Its children are the ``n_children[i]`` nodes from ``first_child[i]`` on. They cover it with
+    balls of half its radius whose centers lie further apart than that. The first shares its center.
     """
 
     points: np.ndarray
@@ -112,7 +112,7 @@ class CoverTree:
         return totals
 
     def _children(self, nodes: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per child of ``nodes[chosen]``: its parent's place in ``nodes``, its number, its start."""
+        """Per child of ``nodes[chosen]``: its parent's place, its number and its start."""
         is_leaf = self.n_children[nodes[chosen]] == 0
         inner, leaves = chosen[~is_leaf], chosen[is_leaf]
         n_balls, n_points = self.n_children[nodes[inner]], self.sizes[nodes[leaves]]

@@ -57,7 +57,8 @@ def pack_documents(
     ``token_ids``, from which :func:`assemble_sequences` builds the sequences.
 
     A null or empty text is just ``end_id``. Every row is packed, whether or not its id is null or
-    repeated. Equal lengths are placed in the order of their ids. No rows give no rows.
+    repeated. Equal lengths are placed in the order of their ids. No rows give no rows. Texts may be
+    of any length, and other columns are ignored.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     _require_standard_split(Tokenizer.from_str(definition))

@@ -196,8 +196,8 @@ def redact_secrets(
 def widen_over_secrets(text: Column, cuts: Column) -> Column:
     """Ordered byte spans (``start``, ``end``) of ``text``, widened so that they split no secret.
 
-    A cut that took only ``password=`` would leave a value that no later scan can recognize. So a cut
-    takes all of every pattern match that it reaches into. A null text leaves the cuts as they are.
+    A cut that took only ``password=`` would leave a value that no later scan can recognize. So a
+    cut takes all of every pattern match that it reaches into. A null text changes no cut.
     """
 
     @F.arrow_udf(from_arrow_type(_CUTS))

@@ -49,6 +49,7 @@ def top_k_inner_products(
     Rows take no part if their id, their vector or a component is null, or if their length is not
     finite. Shorter vectors, even empty ones, are padded with zeros. Each repeated row is a
     candidate of its own, and queries with one id share one ranking. An empty input gives no rows.
+    Other columns of both inputs are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

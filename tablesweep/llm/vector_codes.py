@@ -51,7 +51,7 @@ class CodeSettings:
 
 @dataclass(frozen=True)
 class Codebooks:
-    """Integer ``entries`` by part, index and position, for vectors that are multiplied by ``scale``."""
+    """Integer ``entries`` by part, index and position, for vectors multiplied by ``scale``."""
 
     entries: np.ndarray
     scale: float
@@ -59,7 +59,7 @@ class Codebooks:
     @property
     def sha256(self) -> str:
         """A digest of all components in decimal, joined by commas, to tell versions apart."""
-        return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
+        return hashlib.sha256(",".join(map(str, self.entries.flat)).encode()).hexdigest()
 
     def decode(self, code: Column) -> Column:
         """The vector that a binary ``code`` stands for, in the original scale; null for null."""
@@ -77,8 +77,8 @@ def fit_codebooks(vectors: DataFrame, settings: CodeSettings = CodeSettings()) -
     entry to the floored mean of the parts nearest to it, and leaves an unused one where it is.
 
     Vectors that are null or hold a null or non-finite component take no part. Repeated rows count
-    each time. Vectors are padded with zeros to one length that the parts divide. Components so large
-    that a squared distance could exceed 63 bits raise an error.
+    each time. Vectors are padded with zeros to one length that the parts divide. Components so
+    large that a squared distance could exceed 63 bits raise an error.
     """
     usable = vectors.filter(_is_usable()).select("vec_id", _as_doubles().alias("embedding"))
     longest = usable.agg(F.max(F.size("embedding"))).first()[0]
@@ -183,7 +183,8 @@ def _encode(embeddings: pa.Array, codebooks: Codebooks) -> pa.StructArray:
     errors = np.zeros(len(embeddings), np.int64)
     n_rows = math.ceil(BLOCK_COMPONENTS / (n_parts * width))
     for first in range(0, len(embeddings), n_rows):
-        parts = _integer_parts(embeddings[first : first + n_rows], (n_parts, width), codebooks.scale)
+        block = embeddings[first : first + n_rows]
+        parts = _integer_parts(block, (n_parts, width), codebooks.scale)
         for part, (points, codebook) in enumerate(zip(parts, codebooks.entries)):
             tree, rows = CoverTree.build(points)
             nearest = codes[first + rows, part] = tree.nearest_entries(codebook)

@@ -33,6 +33,15 @@ def test_deltas_edits_and_regenerations_fold_in_sequence_order(spark):
     assert [(m.role, m.text) for m in folded] == [("user", text) for text in histories if text]
 
 
+def test_a_very_long_text_is_folded_from_many_deltas(spark):
+    deltas = spark.range(100_000).selectExpr(
+        *("1 AS conv_id", "0 AS turn", "0 AS message_id", "id AS seq", "'delta' AS kind"),
+        *("'assistant' AS role", "concat(id, ' ') AS text"),
+    )
+    (message,) = chat.fold_events(deltas).collect()
+    assert message.text == "".join(f"{number} " for number in range(100_000))
+
+
 def test_the_template_and_its_loss_mask(spark):
     messages = [(1, None, 0, None, None), (1, 1, 0, "assistant", "é</turn>")]
     messages += [(1, 0, 0, "user", "hi")]

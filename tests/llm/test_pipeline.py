@@ -48,7 +48,8 @@ def test_no_secret_beside_a_repeated_passage_reaches_packing(spark, data_dir, mo
         packed.extend(row.text for row in docs.orderBy("doc_id").collect())
         return corpus_pipeline.pack(spark, docs, folder)
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [*corpus_pipeline.STAGES[:-1], ("packing", pack)])
+    stages = [*corpus_pipeline.STAGES[:-1], ("packing", pack)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     assert corpus_pipeline.run(spark, data_dir).count() == 4
     expected = [f"{prose(i, 80)}{i} {prose(-i, 9)}" for i in (2, 3)]
     assert packed == expected + [f"{prose(i, 80)} " for i in (4, 5)]

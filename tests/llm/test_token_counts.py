@@ -23,7 +23,8 @@ WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 FRAGMENTS = [
     *(" ", "  ", "\n", "\t", "\x00", "\x1c", "\x85", "\u00a0", "\u2000", "\u3000", "\u200b"),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "|>", "'s", "'LL", "'", "!"),
-    *("a", "the", "e", "\u0301", "\u0338", "İ", "ΟΣ", "ß", "ﬁ", "12", "½", "😀", "漢", "\u1100\u1161"),
+    *("a", "the", "e", "\u0301", "\u0338", "İ", "ΟΣ", "ß", "ﬁ"),
+    *("12", "½", "😀", "漢", "\u1100\u1161"),
 ]
 
 

@@ -40,7 +40,7 @@ def brute_force(vectors, settings):
         codebooks.append(codebook)
         codes.append(all_distances(points, codebook).argmin(1))
         errors += all_distances(points, codebook).min(1)
-    return np.array(codebooks), [bytes(code) for code in np.array(codes).T.tolist()], errors.tolist()
+    return np.array(codebooks), list(map(bytes, np.array(codes).T.tolist())), errors.tolist()
 
 
 @pytest.mark.parametrize(
@@ -80,7 +80,7 @@ def test_clusters_are_assigned_as_whole_subtrees():
     assert assignment.n_distances < len(points)
 
 
-def test_the_job_matches_brute_force_on_sample_and_odd_rows(spark, data_root, tmp_path, monkeypatch):
+def test_sample_and_odd_rows_match_brute_force(spark, data_root, tmp_path, monkeypatch):
     monkeypatch.setattr(vector_codes, "BLOCK_COMPONENTS", 64 * 40)
     sample = pq.read_table(data_root / "sf0.01" / "embeddings.parquet").to_pylist()
     kept = [tuple(row.values()) for row in sample]
