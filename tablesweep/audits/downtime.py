@@ -1,9 +1,11 @@
 """How often and how long views were unusable because a table below them was absent.
 
-The table that is rebuilt most often tends to be read by the most views, and handing its whole
-history to each of them would be quadratic. So a view merges only the absences of its *other*
-tables. Wherever those are all present, it fares as its busiest table does, and that is read off the
-running totals of that table at both ends of the stretch.
+The tables that are rebuilt most often tend to be read by the most views, and handing their whole
+histories to each of those would be quadratic. So a view has a *base*: its busiest table, with any
+that enough other views read together with it. The outages of each distinct base are merged once.
+
+A view itself merges only the absences of its other tables. Wherever those are all present, it fares
+as its base does, and that is read off the base's running totals at both ends of the stretch.
 """
 
 from datetime import datetime
@@ -17,9 +19,11 @@ from tablesweep.operators.events import EVENT_ORDER, TABLE_KEY, table_events
 from tablesweep.operators.joins import lookup_join, many_to_many_join
 from tablesweep.operators.timeline import with_earlier_totals, with_neighbor
 from tablesweep.plans.views import views_broken_by_plan
-from tablesweep.sources.scratch import materialize
+from tablesweep.sources.scratch import materialize, materialize_and_measure
 from tablesweep.sources.warehouse import Warehouse
 
+# The copies of steps that a base of several tables must spare to be worth its own pass.
+MIN_SAVED_STEPS = 1_000
 _BEFORE_ALL, _AFTER_ALL = datetime.min, datetime.max
 
 
@@ -41,14 +45,60 @@ def view_downtime(
     activity = steps.groupBy("table_id").count()
     affected = known.join(activity, "table_id").withColumn("planned", F.lit(True))
     reads = materialize(views_broken_by_plan(affected, views).select("view_id", "table_id"))
-    busiest = materialize(
-        lookup_join(reads, activity, "table_id")
-        .groupBy("view_id")
-        .agg(F.max(F.struct("count", "table_id"))["table_id"].alias("table_id"))
+    bases = _choose_bases(materialize(lookup_join(reads, activity, "table_id")))
+    in_base = bases.select("view_id", "base_id", F.explode("tables").alias("table_id"))
+    others = materialize(reads.join(in_base, ["view_id", "table_id"], "left_anti"))
+    edges = _stretch_edges(many_to_many_join(others, steps, "table_id"), bases.drop("tables"))
+    return _sum_over_stretches(materialize(edges), _base_steps(bases, steps))
+
+
+def _choose_bases(reads: DataFrame) -> DataFrame:
+    """Per view, its ``base_id`` and that base's ``tables``. Each read has its ``count`` of steps.
+
+    Tables join the busiest one only if that copies fewer steps than handing them to the views.
+    """
+    n_steps, n_views, busiest = F.col("count"), F.count("*"), F.col("busiest")
+    leaders = reads.groupBy("view_id").agg(F.max(F.struct(n_steps, "table_id")).alias("busiest"))
+    leaders = materialize(leaders)
+    rest = lookup_join(reads, leaders, "view_id").filter(F.col("table_id") != busiest["table_id"])
+
+    def worth_sharing(rows: DataFrame, tables: str) -> DataFrame:
+        saved = ((n_views - 1) * F.max(n_steps) - busiest["count"]).alias("saved")
+        worthy = rows.groupBy(busiest, tables).agg(saved).filter(F.col("saved") > MIN_SAVED_STEPS)
+        return lookup_join(rows, materialize(worthy), ["busiest", tables], "left_semi")
+
+    companions = (
+        worth_sharing(rest, "table_id")
+        .groupBy("view_id", busiest)
+        .agg(F.sort_array(F.collect_list("table_id")).alias("more"), F.sum(n_steps).alias("count"))
+    )
+    shared = worth_sharing(materialize(companions), "more").select("view_id", "more")
+    tables = F.array_prepend(F.coalesce("more", F.array()), busiest["table_id"])
+    base = [F.unhex(F.md5(tables.cast("string"))).alias("base_id"), tables.alias("tables")]
+    return materialize(leaders.join(shared, "view_id", "left").select("view_id", *base))
+
+
+def _base_steps(bases: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per ``base_id``, a ``step`` of 1 when its first table vanishes, and -1 when all are back."""
+    distinct = bases.select("base_id", "tables").distinct()
+    is_single, step = F.size("tables") == 1, F.col("step")
+    members = ["base_id", F.explode("tables").alias("table_id")]
+    single = lookup_join(steps, distinct.filter(is_single).select(members), "table_id")
+    several, n_several = materialize_and_measure(
+        distinct.filter(~is_single).select(members), F.count("*")
+    )
+    if not n_several:
+        return single.drop("table_id")
+    summed = many_to_many_join(several, steps, "table_id").groupBy("base_id", "at")
+    summed = materialize(summed.agg(F.sum(step).alias("step")))
+    n_absent = F.zeroifnull("n_absent")
+    change = (n_absent + step > 0).cast("long") - (n_absent > 0).cast("long")
+    return (
+        with_earlier_totals(summed, "base_id", ["at"], {"n_absent": (F.sum, step)})
+        .select("base_id", "at", change.alias("step"))
+        .filter(step != 0)
+        .unionByName(single.drop("table_id"))
     )
-    others = reads.join(busiest, ["view_id", "table_id"], "left_anti")
-    edges = _stretch_edges(many_to_many_join(others, steps, "table_id"), busiest)
-    return _sum_over_stretches(materialize(edges), steps)
 
 
 def _absence_steps(known: DataFrame, events: DataFrame) -> DataFrame:
@@ -64,7 +114,7 @@ def _absence_steps(known: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def _stretch_edges(other_steps: DataFrame, busiest: DataFrame) -> DataFrame:
+def _stretch_edges(other_steps: DataFrame, bases: DataFrame) -> DataFrame:
     """Where each stretch in which a view has all its other tables opens (-1) and closes (1)."""
     step, at = F.col("step"), F.col("at")
     bounds = [
@@ -75,7 +125,7 @@ def _stretch_edges(other_steps: DataFrame, busiest: DataFrame) -> DataFrame:
         other_steps.groupBy("view_id", at)
         .agg(F.sum(step).alias("step"))
         .filter(step != 0)
-        .union(busiest.select("view_id", F.inline(F.array(bounds))))
+        .union(bases.select("view_id", F.inline(F.array(bounds))))
     )
     totals = {"earlier_steps": (F.sum, step), "opened_at": (F.max, at)}
     n_absent = 1 + F.coalesce("earlier_steps", F.lit(0))
@@ -84,23 +134,24 @@ def _stretch_edges(other_steps: DataFrame, busiest: DataFrame) -> DataFrame:
         .filter((n_absent == 0) | (n_absent + step == 0))
         .select("view_id", at, "opened_at", F.when(step > 0, 1).otherwise(-1).alias("edge"))
     )
-    return lookup_join(edges, busiest, "view_id", sample_from=merged)
+    return lookup_join(edges, bases, "view_id", sample_from=merged)
 
 
 def _sum_over_stretches(edges: DataFrame, steps: DataFrame) -> DataFrame:
     at, step, edge = F.col("at"), F.col("step"), F.col("edge")
-    # At one instant a stretch closes before the table's own step and opens after it.
-    timeline = edges.unionByName(steps, allowMissingColumns=True).withColumn(
-        "turn", F.coalesce(-edge, F.lit(0))
-    )
+    # Views that ask a base about the same instant, as all do at both ends of time, ask once.
+    question = ["base_id", "at", "edge"]
+    timeline = edges.select(question).distinct().unionByName(steps, allowMissingColumns=True)
+    # At one instant a stretch closes before the base's own step and opens after it.
+    timeline = materialize(timeline.withColumn("turn", F.coalesce(-edge, F.lit(0))))
     totals = {
         "starts": (F.sum, (step > 0).cast("int")),
         "absent": (F.sum, step),
         "balance": (F.sum, -step.cast("int") * to_micros(at)),
         "last_start": (F.max, F.when(step > 0, at)),
     }
-    measured = with_earlier_totals(timeline, "table_id", ["at", "turn"], totals)
-    # While the busiest table is present, an edge itself starts or ends an outage.
+    answers = with_earlier_totals(timeline, "base_id", ["at", "turn"], totals)
+    # While the base is present, an edge itself starts or ends an outage.
     is_real = ~at.isin(instant(_BEFORE_ALL), instant(_AFTER_ALL))
     own = F.when(is_real & (F.zeroifnull("absent") == 0), edge).otherwise(0)
     within = F.when(F.col("last_start") > F.col("opened_at"), F.col("last_start"))
@@ -108,7 +159,7 @@ def _sum_over_stretches(edges: DataFrame, steps: DataFrame) -> DataFrame:
     down_since = F.when(F.sum(edge * F.zeroifnull("absent") + own) > 0, last_start)
     balance = F.sum(edge * F.zeroifnull("balance") - own * to_micros(at))
     return (
-        measured.filter(edge.isNotNull())
+        lookup_join(edges, materialize(answers.filter(edge.isNotNull())), question)
         .groupBy("view_id")
         .agg(
             F.sum(edge * F.zeroifnull("starts") + F.greatest(own, F.lit(0))).alias("n_outages"),

@@ -73,17 +73,24 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
     return cuts, measured.n_rows
 
 
-def _rows_between_cuts(
-    rows: DataFrame, keys: Sequence[str], cuts: DataFrame, n_cuts: int
-) -> DataFrame:
-    """The rows that equal no cut, with ``slice``, the number of their key's cuts before them."""
-    event, cuts_passed = F.col("event"), F.col("slice")
+def _with_slices(rows: DataFrame, keys: Sequence[str], cuts: DataFrame, n_cuts: int) -> DataFrame:
+    """``rows`` with their key's ``cuts`` and ``slice``, the number of those up to their event."""
+    cuts_passed = F.col("slice")
     located = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("slice", F.lit(0))
     # A binary search, one projection per step so that it stays in generated code.
     for bit in reversed(range(n_cuts.bit_length())):
         probe = cuts_passed + (1 << bit)
-        is_passed = F.try_element_at("cuts", probe) <= event
+        is_passed = F.try_element_at("cuts", probe) <= F.col("event")
         located = located.withColumn("slice", F.when(is_passed, probe).otherwise(cuts_passed))
+    return located
+
+
+def _rows_between_cuts(
+    rows: DataFrame, keys: Sequence[str], cuts: DataFrame, n_cuts: int
+) -> DataFrame:
+    """The rows that equal no cut, with their ``slice``."""
+    event, cuts_passed = F.col("event"), F.col("slice")
+    located = _with_slices(rows, keys, cuts, n_cuts)
     # Exploding null drops the row. A filter would be pushed down, tripling in size at each step.
     is_cut = F.get("cuts", cuts_passed - 1).eqNullSafe(event)
     return located.select(*keys, event, F.explode(F.when(~is_cut, F.array("slice"))).alias("slice"))
@@ -97,28 +104,31 @@ def with_earlier_totals(
 ) -> DataFrame:
     """Add ``totals``, each ``F.sum`` or ``F.max`` of a value, over the key's rows before each row.
 
-    A total is null where there is no earlier value. The first of ``order`` is a timestamp: rows are
-    ordered only within their hour, and the hours' subtotals are carried forward. ``rows`` are read
-    twice.
+    A total is null where there is no earlier value. Sampled rows cut a key's timeline into slices,
+    however bursty it is. Rows are ordered only within their slice, and the slices' subtotals are
+    carried forward. ``rows`` are read three times.
     """
 
     def before(partition: list[str], by: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
 
-    dated = rows.withColumn("_hour", F.unix_date(F.to_date(order[0])) * 24 + F.hour(order[0]))
-    in_hour, over_hours = before([key, "_hour"], order), before([key], ["_hour"])
-    carried = dated.groupBy(key, "_hour").agg(
-        *(fold(fold(value)).over(over_hours).alias(f"_{n}") for n, (fold, value) in totals.items())
+    packed = rows.select(key, F.struct(*order).alias("event"), F.struct("*").alias("row"))
+    located = _with_slices(packed, [key], *_sample_cuts(packed.drop("row"), [key]))
+    # Exploding keeps the filters of the join below from being pushed into the search.
+    sliced = located.select("row.*", F.explode(F.array("slice")).alias("_slice"))
+    in_slice, over_slices = before([key, "_slice"], order), before([key], ["_slice"])
+    carried = sliced.groupBy(key, "_slice").agg(
+        *(fold(fold(value)).over(over_slices).alias(f"_{n}") for n, (fold, value) in totals.items())
     )
     combined = {}
     for name, (fold, _) in totals.items():
         own, earlier = F.col(name), F.col(f"_{name}")
         both = own + earlier if fold is F.sum else F.greatest(own, earlier)
         combined[name] = F.coalesce(both, own, earlier)
-    within_hour = {name: fold(value).over(in_hour) for name, (fold, value) in totals.items()}
+    within_slice = {name: fold(value).over(in_slice) for name, (fold, value) in totals.items()}
     return (
-        dated.withColumns(within_hour)
-        .join(carried, [key, "_hour"])
+        sliced.withColumns(within_slice)
+        .join(carried, [key, "_slice"])
         .select(*rows.columns, *(total.alias(name) for name, total in combined.items()))
     )
 

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tablesweep.audits import downtime
 from tablesweep.operators import joins, timeline
 
 pytest.register_assert_rewrite("tests.support")
@@ -61,6 +62,7 @@ def as_if_huge(set_conf, monkeypatch):
     monkeypatch.setattr(joins, "SAMPLE_SHARE", 0.5)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 4)
     monkeypatch.setattr(timeline, "SLICE_ROWS", 4)
+    monkeypatch.setattr(downtime, "MIN_SAVED_STEPS", 0)
 
 
 @pytest.fixture
