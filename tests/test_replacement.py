@@ -117,7 +117,7 @@ def test_rows_lost_in_storage_are_noticed(live, monkeypatch):
     assert (live.ids(), live.files()) == (OLD, old_files)
 
 
-def test_a_crash_before_any_command_leaves_a_whole_version_to_restart_from(spark, live, monkeypatch):
+def test_a_crash_before_any_command_leaves_a_whole_version(spark, live, monkeypatch):
     outcomes, run_sql = [], spark.sql
     for n_commands in count():
         replace_table(spark.range(len(OLD)), "t", ["id"], live.schema)
