@@ -30,8 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeats of 400 bytes or of over 50 words, and drop documents that were nothing else.
 
-    A repeat under 200 bytes stays, however many words it has. A cut that reaches into a secret takes
-    all of it, as the next stage would not recognize the rest.
+    A repeat under 200 bytes stays, however many words it has. A cut that reaches into a secret
+    takes all of it, as the next stage would not recognize the rest.
     """
     return _recounted(repeats.cut_repeats(docs, widen=secret_scan.widen_over_secrets))
 
