@@ -63,6 +63,17 @@ def matrix_roots(adjacent: np.ndarray) -> list[int]:
     return roots.tolist()
 
 
+def merged_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Per node, the smallest that it reaches over earlier ``roots`` and new edges."""
+    roots, left, right = roots.copy(), roots[left], roots[right]
+    while (left != right).any():
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        left, right = roots[left], roots[right]
+    return roots
+
+
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
@@ -79,10 +90,5 @@ def _stars(edges: list[pa.RecordBatch]) -> pa.RecordBatch:
     ends = pa.concat_arrays([batch[end] for end in "ab" for batch in edges])
     nodes = ends.unique().sort()
     left, right = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-    roots = np.arange(len(nodes))
-    while (left != right).any():
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        left, right = roots[left], roots[right]
+    roots = merged_roots(np.arange(len(nodes)), left, right)
     return pa.record_batch({"a": nodes, "b": nodes.take(roots)})

@@ -12,13 +12,15 @@ brute force. In a large one, the *core* of the tokens that most sets hold is fac
 4. The sets that are now equal are merged, and the rest form new groups by a prefix filter.
 
 All of that is linear. Only a group that is left with many different borderline sets is compared
-pair by pair, in tiles that are spread over the cluster and hold just those differences.
+pair by pair, in tiles that hold just those differences. It gets about one tile per task, so each
+set is copied a fixed number of times until a tile would no longer fit in memory.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import groupby
+from itertools import combinations_with_replacement, groupby, product
 from operator import itemgetter
 
 import numpy as np
@@ -28,16 +30,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablesweep.llm.batches import batch_of, rows_of, size_slices
-from tablesweep.llm.components import connected_components, matrix_roots
+from tablesweep.llm.components import connected_components, matrix_roots, merged_roots
 from tablesweep.llm.shingles import overlaps
 from tablesweep.operators.joins import lookup_join, shuffle_partitions
 from tablesweep.sources.scratch import materialize, materialize_and_measure
 
 # The sets above which a group is worth factoring.
 SMALL_GROUP = 512
-# One side of a tile holds about this many sets or this many tokens, whichever is less.
-TILE_SETS = 1536
+# One side of a tile holds about this many sets, or more once a group has a tile for every task.
+TILE_SETS = 256
+# It never holds much more than this many tokens, and this many of its sets are compared at once.
 TILE_TOKENS = 2**20
+CELL_SETS = 1024
 _ROWS_PER_BATCH = 50_000
 
 _SET_COLUMNS = ("group", "n_sets", "node", "copies", "excess", "needed")
@@ -65,7 +69,9 @@ def count_links(sets: DataFrame, threshold: float) -> DataFrame:
 def _links_by_overlap(sets: DataFrame, weight: int) -> DataFrame:
     """The links between stored ``sets`` of one group whose excesses add up to more than nothing."""
     n_sets = F.count("*")
-    blocks = F.ceil(F.greatest(n_sets / TILE_SETS, F.sum(F.size("tokens")) / TILE_TOKENS))
+    for_all_tasks = math.sqrt(2 * shuffle_partitions(sets.sparkSession))
+    for_speed = F.least(n_sets / TILE_SETS, F.lit(for_all_tasks))
+    blocks = F.ceil(F.greatest(for_speed, F.sum(F.size("tokens")) / TILE_TOKENS))
     # A group that is most of its parent has no new core. With a negative excess in it, factoring
     # would count again the links that need no overlap.
     has_new_core = (2 * n_sets <= F.max("parent_size")) & (F.min("excess") > 0)
@@ -234,18 +240,32 @@ def _with_token_arrays(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 def _check_tiles(weight: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found = []
     for tile, rows in groupby(_with_token_arrays(batches), itemgetter(0)):
-        _, is_right, nodes, copies, excesses, sets = zip(*rows)
-        left = slice(0, is_right.count(False))
-        right = left if tile["i"] == tile["j"] else slice(left.stop, len(nodes))
-        to_make_up = np.add.outer(excesses[left], excesses[right])
-        linked = np.zeros((len(sets), len(sets)), bool)
-        shared = overlaps(sets, left, right)
-        linked[left, right] = (to_make_up > 0) & (np.int64(2 * weight) * shared >= to_make_up)
-        linked[right, left] = linked[left, right].T
-        np.fill_diagonal(linked, False)
-        n_links = np.einsum("ij,j->i", linked, np.array(copies)).tolist()
-        found += [(a, nodes[b], n) for a, b, n in zip(nodes, matrix_roots(linked), n_links) if n]
+        found += _check_tile(rows, tile["i"] == tile["j"], weight)
         if len(found) > _ROWS_PER_BATCH:
             yield batch_of(found, _LINKS)
             found = []
     yield batch_of(found, _LINKS)
+
+
+def _check_tile(rows: Iterable[tuple], is_diagonal: bool, weight: int) -> list[tuple]:
+    """One row per set that has links in the tile, however many they are."""
+    _, is_right, nodes, copies, excesses, sets = zip(*rows)
+    is_right, copies, excesses = map(np.array, (is_right, copies, excesses))
+    lefts, rights = (
+        [side[start : start + CELL_SETS] for start in range(0, len(side), CELL_SETS)]
+        for side in (np.flatnonzero(~is_right), np.flatnonzero(is_right))
+    )
+    cells = combinations_with_replacement(lefts, 2) if is_diagonal else product(lefts, rights)
+    roots, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    for first, second in cells:
+        members = first if first is second else np.concatenate([first, second])
+        left, right = slice(len(first)), slice(-len(second), None)
+        shared = overlaps([sets[member] for member in members], left, right)
+        to_make_up = np.add.outer(excesses[first], excesses[second])
+        linked = np.zeros((len(members), len(members)), bool)
+        linked[left, right] = (to_make_up > 0) & (np.int64(2 * weight) * shared >= to_make_up)
+        linked[right, left] = linked[left, right].T
+        np.fill_diagonal(linked, False)
+        n_links[members] += np.einsum("ij,j->i", linked, copies[members])
+        roots = merged_roots(roots, members, members[matrix_roots(linked)])
+    return [(a, nodes[b], n) for a, b, n in zip(nodes, roots, n_links.tolist()) if n]
