@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablesweep.operators.joins import lookup_join, many_to_many_join
+from tablesweep.operators.joins import lookup_join, many_to_many_join, merge_join
 from tests.support import bag, frame, largest_partition_share, plan_of
 
 
@@ -82,3 +82,12 @@ def test_a_key_with_few_rows_but_many_pairs_is_spread(spark):
     joined = many_to_many_join(left, right.toDF("other", "key"), "key")
     assert joined.count() == 36_000_000
     assert largest_partition_share(joined) < 2 / 8
+
+
+def test_a_merge_join_sorts_even_a_small_side_and_spreads_a_hot_key(spark, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(100_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    joined = merge_join(rows, spark.range(10).selectExpr("id AS key", "1 AS found"), "key", "left")
+    assert "SortMergeJoin" in plan_of(joined)
+    assert tuple(joined.selectExpr("count(*)", "count(found)").first()) == (100_000, 50_005)
+    assert largest_partition_share(joined) < 0.3
