@@ -10,13 +10,29 @@ from pyspark.sql import functions as F
 
 from tablesweep.llm.corpus import text_or_empty
 from tablesweep.operators.joins import lookup_join
+from tablesweep.sources.scratch import materialize
 
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>"
 TURNS_PER_PART = 256
+# A message with more events than this loses its superseded ones before they are shuffled.
+CROWDED_EVENTS = 1_000
 # Events that set a message's text anew. A "delta" appends to it, and a "delete" withdraws it.
 _REPLACING = ("message", "edit", "regenerate")
 
 
+def format_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """:func:`render` of :func:`fold_events`, with the texts shuffled only once.
+
+    The task that receives a part of a conversation sorts its events, folds them and renders it.
+    """
+    return _render(_fold(events, turns_per_part))
+
+
+def part_of(turn: Column, turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The number of the part that holds ``turn``. Null turns have the last part to themselves."""
+    return F.coalesce(F.floor(turn / turns_per_part), F.lit(2**63 - 1))
+
+
 def fold_events(events: DataFrame) -> DataFrame:
     """The final messages of a log, as ``conv_id``, ``turn``, ``message_id``, ``role`` and ``text``.
 
@@ -29,10 +45,38 @@ def fold_events(events: DataFrame) -> DataFrame:
     deltas last and otherwise by kind and text, and a null ``seq`` comes first. Null texts and roles
     are empty, null ids are values like any other, and unknown kinds and other columns are ignored.
 
-    The log is partitioned by conversation and within it by message, so a long conversation is
-    spread out. Superseded events are dropped first, so a task gathers only what stays in a text.
-    That is never cut short, and must fit into one Spark string. No rows give no rows.
+    The log is partitioned by conversation and within it by part, so a long conversation is spread
+    out. A task gathers only the events that stay in a text. That is never cut short, and must fit
+    into one Spark string. No rows give no rows.
     """
+    return _fold(events, TURNS_PER_PART).drop("part")
+
+
+def _fold(events: DataFrame, turns_per_part: int) -> DataFrame:
+    kind, seq = F.col("kind"), F.col("seq")
+    message = ["conv_id", "part", "turn", "message_id"]
+    whole = Window.partitionBy(*message)
+    last_reset = F.max(F.when(kind != "delta", seq)).over(whole)
+    event = F.struct(seq, (kind == "delta").alias("appends"), kind, "text")
+    live = (
+        _thinned_log(events)
+        .withColumn("part", part_of(F.col("turn"), turns_per_part))
+        .repartition("conv_id", "part")
+        .withColumns({"last_reset": last_reset, "role": F.min(_logged_role()).over(whole)["role"]})
+        .filter(seq >= F.coalesce("last_reset", seq))
+        .groupBy(*message, "role")
+        .agg(F.sort_array(F.collect_set(event)).alias("events"))
+    )
+    # Replacements sort before the deltas that outlive them, and those are joined in one go.
+    resets = F.filter("events", lambda e: ~e["appends"])
+    base = F.aggregate(resets, F.lit(""), lambda _, e: F.when(e["kind"] != "delete", e["text"]))
+    text = F.concat(base, F.array_join(F.filter("events", lambda e: e["appends"])["text"], ""))
+    messages = live.select(*message, text_or_empty("role").alias("role"), text.alias("text"))
+    return messages.filter(F.col("text").isNotNull())
+
+
+def _thinned_log(events: DataFrame) -> DataFrame:
+    """The known events, less the superseded ones of crowded messages, which keep their role."""
     kind, seq = F.col("kind"), F.col("seq")
     log = events.filter(kind.isin(*_REPLACING, "delta", "delete")).select(
         F.struct("conv_id", "turn", "message_id").alias("message"),
@@ -42,22 +86,20 @@ def fold_events(events: DataFrame) -> DataFrame:
         text_or_empty().alias("text"),
     )
     summaries = log.groupBy("message").agg(
+        F.count("*").alias("n_events"),
         F.max(F.when(kind != "delta", seq)).alias("last_reset"),
-        F.min(F.when(F.col("role").isNotNull(), F.struct(seq, "role")))["role"].alias("role"),
+        F.min(_logged_role())["role"].alias("first_role"),
     )
-    event = F.struct(seq, (kind == "delta").alias("appends"), kind, "text")
-    live = (
-        lookup_join(log.drop("role"), summaries, "message")
+    crowded = materialize(summaries.filter(F.col("n_events") > CROWDED_EVENTS))
+    return (
+        lookup_join(log, crowded, "message", "left")
         .filter(seq >= F.coalesce("last_reset", seq))
-        .groupBy("message", "role")
-        .agg(F.sort_array(F.collect_set(event)).alias("events"))
+        .select("message.*", seq, kind, F.coalesce("first_role", "role").alias("role"), "text")
     )
-    # Replacements sort before the deltas that outlive them, and those are joined in one go.
-    resets = F.filter("events", lambda e: ~e["appends"])
-    base = F.aggregate(resets, F.lit(""), lambda _, e: F.when(e["kind"] != "delete", e["text"]))
-    text = F.concat(base, F.array_join(F.filter("events", lambda e: e["appends"])["text"], ""))
-    messages = live.select("message.*", text_or_empty("role").alias("role"), text.alias("text"))
-    return messages.filter(F.col("text").isNotNull())
+
+
+def _logged_role() -> Column:
+    return F.when(F.col("role").isNotNull(), F.struct("seq", "role"))
 
 
 def render(messages: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -69,10 +111,14 @@ def render(messages: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFra
 
     Messages go by ``turn`` and then ``message_id``, with null turns last. No rows give no rows.
     """
+    return _render(messages.withColumn("part", part_of(F.col("turn"), turns_per_part)))
+
+
+def _render(messages: DataFrame) -> DataFrame:
     role = F.replace(escape(text_or_empty("role")), F.lit(ROLE_END), F.lit(":\\ "))
     placed = messages.select(
         "conv_id",
-        F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1)).alias("part"),
+        "part",
         "turn",
         "message_id",
         (F.col("role") == "assistant").alias("is_learned"),

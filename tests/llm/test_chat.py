@@ -2,16 +2,20 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablesweep.llm import chat
 from tests.llm.support import with_clashing_columns
+from tests.support import plan_of
 
 MESSAGES = "conv_id long, turn long, message_id long, role string, text string"
 EVENTS = "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
 
 
-def test_deltas_edits_and_regenerations_fold_in_sequence_order(spark):
+@pytest.mark.parametrize("crowded", [2, chat.CROWDED_EVENTS])
+def test_deltas_edits_and_regenerations_fold_in_sequence_order(spark, monkeypatch, crowded):
+    monkeypatch.setattr(chat, "CROWDED_EVENTS", crowded)
     histories = {
         "Hello there": [(1, "message", "Hel"), (2, "delta", "lo"), (10, "delta", " there")],
         "fixed!": [(1, "message", "typo"), (2, "edit", "fixed"), (3, "delta", "!")],
@@ -42,6 +46,25 @@ def test_a_very_long_text_is_folded_from_many_deltas(spark):
     assert message.text == "".join(f"{number} " for number in range(100_000))
 
 
+def test_a_log_is_folded_and_rendered_in_one_shuffle(spark):
+    log = spark.range(9_000).selectExpr(
+        *("id % 2 AS conv_id", "if(id < 3000, id div 6, 7) AS turn", "0 AS message_id"),
+        *("id AS seq", "if(id % 5 = 0, 'edit', 'delta') AS kind", "concat(id, ' ') AS text"),
+        "if(id < 3000, 'assistant', 'later') AS role",
+    )
+    texts = {}
+    for event in log.collect():
+        key = event.conv_id, event.turn
+        texts[key] = texts.get(key, "") * (event.kind == "delta") + event.text
+    expected = {}
+    for (conv_id, turn), text in sorted(texts.items()):
+        key = conv_id, turn // 100
+        expected[key] = expected.get(key, "") + f"### assistant: {text}</turn>\n"
+    parts = chat.format_events(with_clashing_columns(log, "part", "last_reset"), 100)
+    assert plan_of(parts).count("hashpartitioning(") == 1
+    assert {(row.conv_id, row.part): row.formatted for row in parts.collect()} == expected
+
+
 def test_the_template_and_its_loss_mask(spark):
     messages = [(1, None, 0, None, None), (1, 1, 0, "assistant", "é</turn>")]
     messages += [(1, 0, 0, "user", "hi")]
@@ -78,3 +101,4 @@ def test_hostile_texts_of_a_long_conversation_read_back_exactly(spark):
 
 def test_no_rows(spark):
     assert chat.render(chat.fold_events(spark.createDataFrame([], EVENTS))).collect() == []
+    assert chat.format_events(spark.createDataFrame([], EVENTS)).collect() == []
