@@ -4,14 +4,16 @@ Merging is the costly part, so it is done once per distinct word. The most frequ
 fixed number of bytes, are merged first and broadcast. Any other word is merged by the same
 expression in the row where it occurs. No text is shuffled. Python only splits texts into words and
 looks the frequent ones up, which Spark's maps could do only by a linear search.
+
+A long word is merged a block at a time. That is exact, as ids are the encoding of their bytes just
+if every two neighbors are the encoding of theirs.
 """
 
 import base64
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -28,9 +30,12 @@ from tablesweep.sources.scratch import materialize
 
 # The bytes of the words that are broadcast. With their ids they take at most 13 times as much.
 FREQUENT_WORD_BYTES = 8 * 2**20
-# A longer word is never broadcast, and is cut where no merge could join it.
-_LONG_WORD_BYTES = 64
-_LAP_STEPS = 128
+# A longer word is never broadcast, and is merged in blocks of this size.
+_BLOCK_BYTES = 64
+# A fold copies its state at each step, so the blocks of a word are folded in sections.
+_SECTION_BYTES = 64 * _BLOCK_BYTES
+# How many ids are merged again with the bytes that follow them. The last choice means all.
+_OVERLAPS = (6, 48, 2**31 - 1)
 
 
 @dataclass(frozen=True)
@@ -47,37 +52,57 @@ class Vocabulary:
         return cls([pieces[rank] for rank in range(len(pieces))])
 
     def merge(self, word: Column) -> Column:
-        """The ids of the binary ``word``.
+        """The ids of the binary ``word``."""
+
+        def merged(rank_map: Column) -> Column:
+            short, long = self._fold(word, rank_map), self._fold_in_blocks(word, rank_map)
+            return F.when(F.length(word) <= _BLOCK_BYTES, short).otherwise(long)
+
+        return let(self._rank_map, merged)
+
+    def decode(self, ids: Column) -> Column:
+        """The bytes of the array ``ids``: null for null. An unknown or null id adds nothing."""
+        return _concatenate(ids, self.pieces)
+
+    def _fold(self, data: Column, rank_map: Column) -> Column:
+        """The ids of a few bytes.
 
         The fold starts from the ids of the single bytes. Each step joins the leftmost adjacent pair
         whose concatenation has the lowest rank, until no pair has one.
         """
 
+        def rank(left: Column, right: Column) -> Column:
+            return F.get(rank_map, left.bitwiseXOR(right))[left]
+
         def step(state: Column, _: Column) -> Column:
             ids = state["ids"]
-            ranks = F.zip_with(ids, F.slice(ids, 2, F.size(ids)), lambda a, b: self._rank(a, b))
+            ranks = F.zip_with(ids, F.slice(ids, 2, F.size(ids)), rank)
             merged = let(ranks, lambda known: _join_best_pair(ids, known))
             return F.when(state["done"], state).otherwise(merged)
 
-        # A fold cannot stop early and copies its state at each step, so steps are skipped in laps.
-        def lap(state: Column, _: Column) -> Column:
-            steps = F.array_repeat(F.lit(0), F.least(most_steps, F.lit(_LAP_STEPS)))
-            return F.when(state["done"], state).otherwise(F.aggregate(steps, state, step))
-
-        most_steps = F.length(word) - 1
-        laps = F.array_repeat(F.lit(0), F.ceil(most_steps / _LAP_STEPS).cast("int"))
         byte_ids = _literal([self._ranks[bytes([byte])] for byte in range(256)], "array<int>")
-        single_bytes = F.split(F.decode(word, "ISO-8859-1"), "")
+        single_bytes = F.split(F.decode(data, "ISO-8859-1"), "")
         unmerged = F.transform(single_bytes, lambda byte: F.get(byte_ids, F.ascii(byte)))
-        return F.aggregate(laps, _state(unmerged), lap)["ids"]
+        steps = F.array_repeat(F.lit(0), F.length(data) - 1)
+        return F.aggregate(steps, _state(unmerged), step)["ids"]
 
-    def decode(self, ids: Column) -> Column:
-        """The bytes of the array ``ids``: null for null. An unknown or null id adds nothing."""
-        return _concatenate(ids, self.pieces)
+    def _fold_in_blocks(self, word: Column, rank_map: Column) -> Column:
+        def add_block(ids: Column, start: Column) -> Column:
+            def merged_again(tail: Column) -> Column:
+                first = F.aggregate(tail, start, lambda at, token: at - F.get(lengths, token))
+                data = let(first, lambda at: F.substring(word, at, start - at + _BLOCK_BYTES))
+                return let(data, lambda known: self._fold(known, rank_map))
+
+            return _continued(ids, merged_again)
 
-    def _rank(self, left: Column, right: Column) -> Column:
-        """The rank of two pieces put together, or null."""
-        return F.get(self._rank_map, left.bitwiseXOR(right))[left]
+        def add_section(ids: Column, start: Column) -> Column:
+            last = F.least(start + (_SECTION_BYTES - 1), F.length(word))
+            blocks = F.sequence(start, last, F.lit(_BLOCK_BYTES))
+            return _continued(ids, lambda tail: F.aggregate(blocks, tail, add_block))
+
+        lengths = _literal([len(piece) for piece in self.pieces], "array<int>")
+        sections = F.sequence(F.lit(1), F.length(word), F.lit(_SECTION_BYTES))
+        return F.aggregate(sections, F.array().cast("array<int>"), add_section)
 
     @cached_property
     def _ranks(self) -> dict[bytes, int]:
@@ -105,7 +130,11 @@ def _state(ids: Column, done: bool = False) -> Column:
 
 
 def _join_best_pair(ids: Column, ranks: Column) -> Column:
-    """In a long word, the pair's later occurrences, which would come next, are joined at once."""
+    """The state after the next merge.
+
+    Far more ids than a block has come from long, repetitive pieces. There the pair's later
+    occurrences, which would come next, are joined at once.
+    """
 
     def spelled(run: Column) -> Column:
         return F.concat(F.lit(" "), F.array_join(run.cast("array<string>"), " , "), F.lit(" "))
@@ -114,12 +143,31 @@ def _join_best_pair(ids: Column, ranks: Column) -> Column:
         pair, best = F.slice(ids, at, 2), F.slice(ranks, at, 1)
         first = F.concat(F.slice(ids, 1, at - 1), best, F.slice(ids, at + 2, F.size(ids)))
         every = F.split(F.replace(spelled(ids), spelled(pair), spelled(best)), ",")
-        merged = F.when(F.size(ids) <= _LONG_WORD_BYTES, first).otherwise(every.cast("array<int>"))
+        merged = F.when(F.size(ids) <= 2 * _BLOCK_BYTES, first).otherwise(every.cast("array<int>"))
         return F.when(at.isNull(), _state(ids, done=True)).otherwise(_state(merged))
 
     return let(F.array_position(ranks, F.array_min(ranks)).cast("int"), joined)
 
 
+def _continued(ids: Column, grow: Callable[[Column], Column]) -> Column:
+    """The encoding of the bytes of ``ids`` and some more, given that of any tail and those.
+
+    If ``grow`` leaves a tail's first id as it was, all earlier ids stay. If not, the new bytes have
+    an effect further back, and a longer tail is tried.
+    """
+
+    def attempt(found: Column, overlap: Column) -> Column:
+        n_kept = F.greatest(F.size(ids) - overlap, F.lit(0))
+
+        def spliced(grown: Column) -> Column:
+            fits = F.get(grown, 0) == F.get(ids, n_kept)
+            return F.when(n_kept == 0, grown).when(fits, F.concat(F.slice(ids, 1, n_kept), grown))
+
+        return F.coalesce(found, let(grow(F.slice(ids, n_kept + 1, F.size(ids))), spliced))
+
+    return F.aggregate(F.lit(list(_OVERLAPS)), F.lit(None).cast("array<int>"), attempt)
+
+
 def _concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
     """``pieces[id]`` for all ``ids``, end to end. Only strings can be joined in linear time."""
     encoded = [base64.b64encode(piece).decode() for piece in pieces]
@@ -135,21 +183,20 @@ def encode(
     A null or empty text has no ids. Each row is encoded alone, so ids, repeated rows and
     ``frequent_word_bytes`` have no bearing on the result. No rows give no rows.
 
-    Words of any length are merged in full, but a long one is scanned once per distinct merge in it.
-    A run of 80,000 digits takes some twenty seconds.
+    Texts and words may be of any length, and take time in proportion to it.
     """
     frequent = _frequent_words(docs.select(text_or_empty().alias("text")), frequent_word_bytes)
     table = frequent.select("word", vocabulary.merge(F.col("word")).alias("ids")).toArrow()
     merged = docs.sparkSession.sparkContext.broadcast(table.combine_chunks())
-    joinable = {pair for piece in vocabulary.pieces for pair in pairwise(piece)}
 
-    @F.arrow_udf("array<struct<known: array<int>, rare: array<binary>>>")
+    @F.arrow_udf("array<struct<known: array<int>, rare: binary>>")
     def look_up(texts: pa.Array) -> pa.Array:
         parts = byte_slices(texts, SPLIT_BYTES)
-        return pa.concat_arrays([_look_up(texts[part], merged.value, joinable) for part in parts])
+        return pa.concat_arrays([_look_up(texts[part], merged.value) for part in parts])
 
     def completed(run: Column) -> Column:
-        return F.concat(run["known"], F.flatten(F.transform(run["rare"], vocabulary.merge)))
+        with_rare = F.concat(run["known"], vocabulary.merge(run["rare"]))
+        return F.when(run["rare"].isNull(), run["known"]).otherwise(with_rare)
 
     return docs.withColumn("token_ids", F.flatten(F.transform(look_up(text_or_empty()), completed)))
 
@@ -177,35 +224,27 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = split_words(batch["text"][part])
             times = np.bincount(words.codes.values.to_numpy(), minlength=len(words.distinct))
             counted = pa.record_batch({"word": words.distinct, "times": times})
-            yield counted.filter(pc.less_equal(pc.binary_length(words.distinct), _LONG_WORD_BYTES))
+            yield counted.filter(pc.less_equal(pc.binary_length(words.distinct), _BLOCK_BYTES))
 
 
-def _look_up(texts: pa.Array, merged: pa.Table, joinable: set[tuple[int, int]]) -> pa.ListArray:
-    """Each text as runs: the ``known`` ids of frequent words, then a ``rare`` one's fragments."""
+def _look_up(texts: pa.Array, merged: pa.Table) -> pa.ListArray:
+    """Each text as runs: the ``known`` ids of frequent words, then a ``rare`` word or null."""
     words = split_words(texts)
     codes, edges = words.codes.values, words.codes.offsets.to_numpy()
     entries = pc.index_in(words.distinct, value_set=merged["word"]).take(codes)
     found = merged["ids"].combine_chunks().take(entries)
     missed = np.flatnonzero(entries.is_null().to_numpy(zero_copy_only=False))
-    rare = [_fragments(word, joinable) for word in words.distinct.take(codes.take(missed)).tolist()]
+    rare = words.distinct.take(codes.take(missed))
 
     cuts = np.union1d(edges, missed + 1)
     endings = np.full(len(cuts) - 1, len(rare))
     endings[np.searchsorted(cuts, missed, "right") - 1] = np.arange(len(rare))
     known = pa.ListArray.from_arrays(found.offsets.take(cuts), found.values)
-    fragments = pa.array([*rare, []], pa.list_(pa.binary())).take(endings)
-    runs = pa.StructArray.from_arrays([known, fragments], ["known", "rare"])
+    last_words = pa.concat_arrays([rare, pa.nulls(1, rare.type)]).take(endings)
+    runs = pa.StructArray.from_arrays([known, last_words], ["known", "rare"])
     return pa.ListArray.from_arrays(np.searchsorted(cuts, edges), runs)
 
 
-def _fragments(word: bytes, joinable: set[tuple[int, int]]) -> list[bytes]:
-    """Merging is quadratic, so a long word is cut between bytes that are adjacent in no piece."""
-    if len(word) <= _LONG_WORD_BYTES:
-        return [word]
-    cuts = [at for at, pair in enumerate(pairwise(word), start=1) if pair not in joinable]
-    return [word[start:end] for start, end in pairwise([0, *cuts, len(word)])]
-
-
 def run_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of the bytes they decode to."""
     vocabulary = Vocabulary.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken"))

@@ -50,6 +50,28 @@ def test_ids_equal_tiktoken_and_decode_back(spark, vocabulary, expected_ids, fre
     assert [row.decoded for row in rows] == [(text or "").encode() for text in texts]
 
 
+def test_long_words_are_merged_in_blocks_as_if_whole(spark, vocabulary, expected_ids):
+    rng = random.Random(1)
+    words = ["".join(rng.choices(string.digits, k=80_000)), " " + "=" * 9_000]
+    for alphabet in ("01", "ACGT", "-=_*", "éß漢"):
+        words += ["".join(rng.choices(alphabet, k=size)) for size in (63, 64, 65, 4_096, 4_097)]
+    merged = vocabulary.merge(F.col("text").cast("binary")).alias("ids")
+    rows = documents(spark, words).select(merged).collect()
+    assert [row.ids for row in rows] == [expected_ids(word) for word in words]
+
+
+def test_a_last_byte_can_change_every_earlier_id(spark):
+    # Later pairs have lower ranks, so bytes are paired off from the end of a word.
+    pairs = [bytes([byte, byte + 1]) for byte in reversed(range(255))]
+    vocabulary = bpe.Vocabulary([*(bytes([byte]) for byte in range(256)), *pairs])
+    words = [bytes(range(size)) for size in (1, 64, 65, 129, 255, 256)]
+    rows = spark.createDataFrame([(word,) for word in words], "word binary").coalesce(1)
+    found = rows.select(vocabulary.merge(F.col("word")).alias("ids")).collect()
+    for word, row in zip(words, found, strict=True):
+        expected = [word[max(end - 2, 0) : end] for end in range(len(word), 0, -2)][::-1]
+        assert [vocabulary.pieces[token] for token in row.ids] == expected
+
+
 def test_digests_of_sample_documents(spark, data_root, expected_ids):
     data_dir = data_root / "sf0.001"
     expected = set()
