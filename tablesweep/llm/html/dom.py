@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import groupby
 from operator import itemgetter
+from zlib import crc32
 
 # Elements that start a new block of text, in groups that are alike to the model.
 TAG_GROUPS = {
@@ -74,6 +75,8 @@ _IMPLIED_ENDS = {
     "th": {"p", "td", "th"},
     "tr": {"p", "td", "th", "tr"},
 }
+# Attribute words are hashed to this many tokens, which bounds what a model learns about them.
+N_TOKENS = 2**18
 _ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -88,6 +91,7 @@ class Node:
     ancestor_marks: int
     first: int
     end: int = 0
+    tokens: tuple[int, ...] = ()
 
 
 @dataclass
@@ -144,6 +148,7 @@ class _Open:
     marks: int
     muted: bool
     linked: bool
+    tokens: tuple[int, ...] = ()
     node: int | None = None
     named: "_Open | None" = None
 
@@ -175,11 +180,11 @@ class _PageBuilder(HTMLParser):
             self.handle_data(" ")
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        hints, hidden = _read_attributes(attrs)
+        hints, tokens, hidden = _read_attributes(attrs)
         outer = self._open[-1]
         muted = outer.muted or hidden or tag in _MUTED
         linked = outer.linked or tag == "a"
-        element = _Open(tag, _TAG_BITS.get(tag, BIT["inline"]) | hints, muted, linked)
+        element = _Open(tag, _TAG_BITS.get(tag, BIT["inline"]) | hints, muted, linked, tokens)
         self._open.append(element)
         self._open_tags[tag] += 1
         if is_block:
@@ -238,7 +243,7 @@ class _PageBuilder(HTMLParser):
             raw = "".join(data)
             gap = gap or " " * raw[:1].isspace()
             if text := " ".join(raw.split()):
-                node = self._add_node(line, named.marks) if named else line
+                node = self._add_node(line, named.marks, named.tokens) if named else line
                 blocks.append(Block(text, min(sum(link_chars), len(text)), self._n_tags, node, gap))
                 nodes[node].end = nodes[line].end = len(blocks)
                 gap, self._n_tags = " " * raw[-1].isspace(), 0
@@ -250,25 +255,27 @@ class _PageBuilder(HTMLParser):
             first_new -= 1
         node = self._open_blocks[first_new - 1].node if first_new else -1
         for element in self._open_blocks[first_new:]:
-            node = element.node = self._add_node(node, element.marks)
+            node = element.node = self._add_node(node, element.marks, element.tokens)
         return node
 
-    def _add_node(self, parent: int, marks: int) -> int:
+    def _add_node(self, parent: int, marks: int, tokens: tuple[int, ...] = ()) -> int:
         nodes = self._page.nodes
         above = nodes[parent] if nodes else Node(-1, -1, 0, 0, 0)
         inherited = above.marks | above.ancestor_marks
-        nodes.append(Node(parent, above.depth + 1, marks, inherited, len(self._page.blocks)))
+        nodes.append(Node(parent, above.depth + 1, marks, inherited, len(self._page.blocks), 0, tokens))
         return len(nodes) - 1
 
 
-def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[int, bool]:
-    """The hint marks of an element, and whether it is hidden."""
-    hints, sources, hidden = 0, set(), False
+def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[int, tuple[int, ...], bool]:
+    """The hint marks of an element, the hashed words of its names, and whether it is hidden."""
+    hints, tokens, sources, hidden = 0, (), set(), False
     for name, value in attrs:
         if name in ("class", "id", "role", "itemprop"):
-            for word in _HINT_BITS.keys() & map(str.lower, _ATTRIBUTE_WORD.findall(value or "")):
+            words = [word.lower() for word in _ATTRIBUTE_WORD.findall(value or "")]
+            tokens += tuple(crc32(word.encode()) % N_TOKENS for word in words)
+            for word in _HINT_BITS.keys() & words:
                 hints |= _HINT_BITS[word] | BIT["jargon"] * (word in JARGON)
                 sources.add(name)
         elif name == "hidden" or (name == "style" and _INVISIBLE_STYLE.search(value or "")):
             hidden = True
-    return hints | BIT["only_id"] * (sources == {"id"}), hidden
+    return hints | BIT["only_id"] * (sources == {"id"}), tokens, hidden

@@ -1,12 +1,14 @@
 """Train the node model, and decode its scores into each page's main text."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablesweep.llm.batches import batch_of, byte_slices, offsets_of, rows_of
 from tablesweep.llm.corpus import bounded_sample, read_table, text_or_empty
@@ -14,15 +16,30 @@ from tablesweep.llm.html.boosting import BoostedTrees, fit_trees
 from tablesweep.llm.html.dom import Page, joined_text, parse_page
 from tablesweep.llm.html.features import node_features
 from tablesweep.llm.html.layouts import drawn_pages
+from tablesweep.llm.html.names import fit_leans, name_features, out_of_fold_features, outline_of
 
 MAX_TRAINING_PAGES = 1_500
 _PARSED_BYTES = 2**20
-_EXAMPLES = pa.schema({"features": pa.binary(), "labels": pa.binary()})
+_OUTLINE = pa.list_(pa.struct({"parent": pa.int32(), "tokens": pa.list_(pa.int32())}))
+_EXAMPLES = pa.schema({"features": pa.binary(), "labels": pa.binary(), "outline": _OUTLINE})
+
+
+@dataclass(frozen=True)
+class Extractor:
+    """The ``trees`` over a node's structure and names, and the ``leans`` of attribute tokens."""
+
+    trees: BoostedTrees
+    leans: Mapping[int, float]
+
+    def log_odds(self, pages: Sequence[Page]) -> np.ndarray:
+        """Per node of ``pages``, the log-odds that it holds main text."""
+        names = name_features(map(outline_of, pages), self.leans)
+        return self.trees.log_odds(np.hstack([node_features(pages), names]))
 
 
 def fit_extractor(
     labeled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, n_trees: int = 50, depth: int = 7
-) -> BoostedTrees:
+) -> Extractor:
     """Learn which nodes hold main text from pages with ``html`` and that ``text``, a block a line.
 
     At most ``max_pages`` are used, chosen by their hash. Pages without any text teach nothing, and
@@ -30,12 +47,14 @@ def fit_extractor(
     """
     pages = labeled.select(text_or_empty("html").alias("html"), text_or_empty().alias("text"))
     chosen = bounded_sample(pages, "html", max_pages).repartition(8)
-    examples = sorted(chosen.mapInArrow(_examples, "features binary, labels binary").collect())
+    examples = sorted(chosen.mapInArrow(_examples, from_arrow_schema(_EXAMPLES)).collect())
     labels = np.frombuffer(b"".join(example.labels for example in examples), bool)
     if not len(labels):
         raise ValueError("no labeled page has any text")
     features = np.frombuffer(b"".join(example.features for example in examples), np.float32)
-    return fit_trees(features.reshape(len(labels), -1), labels, n_trees, depth)
+    named = [(example.outline, example.labels) for example in examples]
+    rows = np.hstack([features.reshape(len(labels), -1), out_of_fold_features(named)])
+    return Extractor(fit_trees(rows, labels, n_trees, depth), fit_leans(named))
 
 
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +64,7 @@ def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             page = parse_page(html)
             wanted = offsets_of(np.fromiter(_are_in_text(page, text), bool))
             labels = bytes(bool(wanted[node.end] > wanted[node.first]) for node in page.nodes)
-            examples.append((node_features([page]).tobytes(), labels))
+            examples.append((node_features([page]).tobytes(), labels, outline_of(page)))
         yield batch_of(examples, _EXAMPLES)
 
 
@@ -64,7 +83,7 @@ def _are_in_text(page: Page, text: str) -> Iterator[bool]:
         yield from choice
 
 
-def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
+def extract_main_text(pages: DataFrame, model: Extractor) -> DataFrame:
     """``pages`` with ``text``: the article in their ``html``, without the clutter around and in it.
 
     Character references are decoded, white space within a block (``<br>`` too) becomes one space,
@@ -81,7 +100,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
         for part in byte_slices(htmls, _PARSED_BYTES):
             parsed = [parse_page(html) for html in htmls[part].to_pylist()]
             edges = offsets_of(np.array([len(page.nodes) for page in parsed]))
-            texts += map(decode, parsed, np.split(model.log_odds(node_features(parsed)), edges[1:]))
+            texts += map(decode, parsed, np.split(model.log_odds(parsed), edges[1:]))
         return pa.array(texts, pa.string())
 
     return pages.withColumn("text", main_text(text_or_empty("html")))

@@ -1,6 +1,7 @@
 """All pages written out here are made up for the tests."""
 
 import html
+import random
 import re
 from itertools import product
 
@@ -13,6 +14,7 @@ from tablesweep.llm.html import extraction
 from tablesweep.llm.html.dom import parse_page
 from tablesweep.llm.html.features import node_features
 from tablesweep.llm.html.layouts import drawn_pages
+from tablesweep.llm.html.names import out_of_fold_features
 from tests.llm.support import prose, with_clashing_columns
 
 A, B, C, D = (prose(seed, 45) for seed in range(4))
@@ -113,7 +115,7 @@ def test_names_within_an_article_are_weighed_against_structure(model, part, expe
         f"<div class=kopfleiste>{LINKS}</div><article><h1>Title</h1><p>{A}</p>{part}<p>{C}</p>"
         f"</article><div class=weiterlesen><h3>More</h3>{LINKS}</div>"
     )
-    found = extraction.decode(page, model.log_odds(node_features([page])))
+    found = extraction.decode(page, model.log_odds([page]))
     assert found == f"Title\n{A}\n{expected}{C}"
 
 
@@ -130,6 +132,27 @@ def test_held_out_layouts(spark, model):
     assert sum(row.text == row.expected for row in rows) >= 0.9 * len(rows)
 
 
+def test_names_that_are_in_no_list_are_learned_from_labeled_pages(spark):
+    def site_page(seed):
+        """Only its name tells an advert here from a part of the article."""
+        names = ["absatz", "absatz", "reklame"]
+        random.Random(seed).shuffle(names)
+        parts = [(name, prose(3 * seed + place, 30)) for place, name in enumerate(names)]
+        markup = "".join(f"<div class={name}><div><p>{text}</div></div>" for name, text in parts)
+        return markup, "\n".join(text for name, text in parts if name == "absatz")
+
+    labeled = spark.createDataFrame(list(map(site_page, range(80))), "html string, text string")
+    own_model = extraction.fit_extractor(labeled, n_trees=20)
+    for markup, expected in map(site_page, range(1_000, 1_050)):
+        page = parse_page(markup)
+        assert extraction.decode(page, own_model.log_odds([page])) == expected
+
+
+def test_a_name_on_one_page_does_not_give_away_its_label():
+    labeled = [([(-1, [token])], bytes([token % 2])) for token in range(20)]
+    assert not out_of_fold_features(labeled).any()
+
+
 def test_sample_pages_give_their_article(spark, data_root):
     pages = spark.read.parquet(str(data_root / "sf0.1" / "pages.parquet"))
     found = extraction.run_html_extraction(spark, str(data_root / "sf0.1"))
