@@ -73,10 +73,20 @@ def _salted_join(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """An inner join that spreads each key with many rows or many pairs over a grid of tasks."""
+def can_be_hot(n_left: int, n_right: int) -> bool:
+    """Whether sides with these numbers of rows would have a hot key if they all shared one."""
+    return max(n_left, n_right, n_left * n_right / _PAIRS_PER_HOT_ROW) > HOT_KEY_ROWS
+
+
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, on: str, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """An inner join that spreads each key with many rows or many pairs over a grid of tasks.
+
+    If ``right`` is costly to compute, pass stored rows with about its keys as ``sample_from``.
+    """
     key_hash, n_salts = _key_hash(left, right, [on]), _n_salts(left)
-    hot = _hot_keys(key_hash, left, right)
+    hot = _hot_keys(key_hash, left, sample_from or right)
     if not hot:
         return left.join(right, on)
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablesweep.operators.joins import lookup_join, many_to_many_join, merge_join
+from tablesweep.operators.joins import can_be_hot, lookup_join, many_to_many_join, merge_join
 from tests.support import bag, frame, largest_partition_share, plan_of
 
 
@@ -84,6 +84,17 @@ def test_a_key_with_few_rows_but_many_pairs_is_spread(spark):
     assert largest_partition_share(joined) < 2 / 8
 
 
+def test_a_stand_in_is_sampled_in_place_of_a_costly_side(spark):
+    stored = spark.range(6_000).selectExpr("id < 0 AS key")
+    costly = stored.filter("assert_true(key) IS NULL")
+    assert "_salt" in plan_of(many_to_many_join(stored, costly, "key", sample_from=stored))
+
+
+def test_only_sides_with_many_rows_or_many_pairs_can_have_a_hot_key():
+    assert not can_be_hot(0, 0) and not can_be_hot(1_000, 1_000)
+    assert can_be_hot(20_000, 1) and can_be_hot(1, 20_000) and can_be_hot(6_000, 6_000)
+
+
 def test_a_merge_join_sorts_even_a_small_side_and_spreads_a_hot_key(spark, set_conf):
     set_conf("spark.sql.adaptive.enabled", "false")
     rows = spark.range(100_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
