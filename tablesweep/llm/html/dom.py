@@ -259,10 +259,10 @@ class _PageBuilder(HTMLParser):
         return node
 
     def _add_node(self, parent: int, marks: int, tokens: tuple[int, ...] = ()) -> int:
-        nodes = self._page.nodes
+        nodes, first = self._page.nodes, len(self._page.blocks)
         above = nodes[parent] if nodes else Node(-1, -1, 0, 0, 0)
         inherited = above.marks | above.ancestor_marks
-        nodes.append(Node(parent, above.depth + 1, marks, inherited, len(self._page.blocks), 0, tokens))
+        nodes.append(Node(parent, above.depth + 1, marks, inherited, first, tokens=tokens))
         return len(nodes) - 1
 
 
