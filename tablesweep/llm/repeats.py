@@ -12,10 +12,13 @@ whole corpus, so windows are dealt to small shards in a way that keeps equal one
 
 A home that is too large, as when a third of all texts quote one passage in different surroundings,
 is searched as a corpus of its own with longer cores. Hashes only route windows; the index decides.
+
+One search can serve several lengths, as equal longer strings begin with equal windows. A passage
+then has a *tail*: further bytes into which its matches may run, but in which none of them starts.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -48,16 +51,20 @@ _HASHED_WINDOWS = 2**15
 _TEXT = ["id", "tag"]
 _TEXT_FIELDS = {"id": pa.int64(), "tag": pa.int64()}
 _SPAN_FIELDS = {"start": pa.int32(), "end": pa.int32()}
-_SPANS = pa.schema(_TEXT_FIELDS | _SPAN_FIELDS)
+# A span's level is the place, among the lengths searched for, of the strings that cover it.
+_LEVEL_FIELDS = _TEXT_FIELDS | _SPAN_FIELDS | {"level": pa.int32()}
+_SPANS = pa.schema(_LEVEL_FIELDS)
 _STRETCHES = pa.schema(_TEXT_FIELDS | _SPAN_FIELDS | {"core": pa.int64(), "times": pa.int32()})
-_CUTS = pa.schema(
-    _TEXT_FIELDS
-    | _SPAN_FIELDS
-    | {"home": pa.int64(), "digest": pa.int64(), "data": pa.binary(), "copies": pa.int32()}
-)
+_PASSAGE = {"home": pa.int64(), "digest": pa.int64(), "data": pa.binary(), "tail": pa.int32()}
+_CUTS = pa.schema(_LEVEL_FIELDS | _PASSAGE | {"copies": pa.int32()})
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame,
+    min_bytes: int = MIN_REPEAT_BYTES,
+    passage_words: int | None = None,
+    match_bytes: int = MIN_MATCH_BYTES,
+) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` that also starts anywhere else.
 
     ``docs`` have an integer ``doc_id`` and ``text``, read as UTF-8. All occurrences go, whether in
@@ -67,12 +74,21 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFr
     - ``kept_bytes``: what is left;
     - ``kept_text``: the same as valid text, in which a character that a span splits stays whole.
 
+    Given ``passage_words``, the same search also adds ``passage_spans``: what :func:`cut_repeats`
+    would cut with that many words and ``match_bytes``. The columns above do not depend on it.
+
     A null text is empty, and texts may be of any length. Every row is an occurrence whatever its
     id, so rows that are repeated lose their text if it is long enough. No rows give no rows.
     """
-    marked = _mark(docs, min_bytes)
+    if passage_words is None:
+        lengths, row = [min_bytes], F.col("row")
+    else:
+        lengths = [min(match_bytes, min_bytes), min_bytes]
+        passages = _long_spans(F.col("row.text"), F.col("spans")[0], min_bytes, passage_words)
+        row = F.col("row").withField("passage_spans", passages)
+    row = row.withField("repeated_spans", F.element_at("spans", -1))
+    rows = _mark(docs, lengths).select(row.alias("row"))
     spans, data = F.col("repeated_spans"), text_or_empty().cast("binary")
-    rows = marked.select(F.col("row").withField("repeated_spans", F.col("spans")).alias("row"))
     return rows.select("row.*").withColumns(
         {
             "kept_bytes": _outside(data, spans, whole_characters=False).cast("binary"),
@@ -101,8 +117,8 @@ def cut_repeats(
     kept = _outside(F.col("row.text").cast("binary"), F.col("spans"), whole_characters=True)
     text = F.when(is_cut, kept).otherwise(F.col("row.text"))
     whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("row.text").alias("end")))
-    passages = _long_spans(F.col("row.text"), F.col("spans"), min_bytes, min_words)
-    marked = _mark(docs, min(match_bytes, min_bytes)).withColumn("spans", passages)
+    passages = _long_spans(F.col("row.text"), F.col("spans")[0], min_bytes, min_words)
+    marked = _mark(docs, [min(match_bytes, min_bytes)]).withColumn("spans", passages)
     if widen:
         widened = widen(F.when(is_cut, F.col("row.text")), F.col("spans"))
         marked = marked.withColumn("spans", widened)
@@ -124,8 +140,9 @@ def _long_spans(text: Column, spans: Column, min_bytes: int, min_words: int) ->
     return let(text.cast("binary"), lambda data: F.filter(spans, lambda span: is_long(data, span)))
 
 
-def _mark(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """Each ``row`` of ``docs`` as a struct, with its maximal repeated ``spans``."""
+def _mark(docs: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Each ``row`` of ``docs`` as a struct, with its repeated ``spans`` per ascending length."""
+    min_bytes = lengths[0]
     if min_bytes < 24:
         raise ValueError("min_bytes must be at least 24")
     data = text_or_empty().cast("binary")
@@ -137,22 +154,23 @@ def _mark(docs: DataFrame, min_bytes: int) -> DataFrame:
     texts = keyed.select(*_TEXT, text_or_empty("row.text").cast("binary").alias("data"))
     widest = min_bytes - _anchor_bytes(min_bytes) + 1
     slacks = [widest, *(slack for slack in (32, 4, 1) if slack < widest)]
-    spans = _spans_by_text(_repeated_spans(texts, min_bytes, slacks))
-    return merge_join(keyed, spans, _TEXT, "left").select(
-        "row", F.coalesce("spans", F.array()).alias("spans")
+    found = _repeated_spans(texts.withColumn("tail", F.lit(0)), lengths, slacks)
+    return merge_join(keyed, _spans_by_text(found, len(lengths)), _TEXT, "left").select(
+        "row", F.coalesce("spans", F.array_repeat(F.array(), len(lengths))).alias("spans")
     )
 
 
-def _spans_by_text(spans: DataFrame) -> DataFrame:
-    merged = _merged(F.collect_set(F.struct("start", "end")))
+def _spans_by_text(spans: DataFrame, n_levels: int) -> DataFrame:
+    levels = (F.when(F.col("level") == n, F.struct("start", "end")) for n in range(n_levels))
+    merged = F.array(*(_merged(F.collect_set(level)) for level in levels))
     return materialize(spans.groupBy(*_TEXT).agg(merged.alias("spans")))
 
 
-def _repeated_spans(texts: DataFrame, min_bytes: int, slacks: list[int]) -> DataFrame:
-    """Spans, which may overlap, that cover the repeated windows of ``texts``."""
-    cuts = materialize(_cut_candidates(texts, min_bytes, slacks[0]))
+def _repeated_spans(texts: DataFrame, lengths: Sequence[int], slacks: list[int]) -> DataFrame:
+    """Spans, which may overlap, that cover the repeated strings of ``texts`` at each length."""
+    cuts = materialize(_cut_candidates(texts, lengths, slacks[0]))
     is_passage = F.col("home").isNotNull()
-    passages = cuts.filter(is_passage).select("home", "digest", "data", "copies")
+    passages = cuts.filter(is_passage).select(*_PASSAGE, "copies")
     size = (F.col("end") - F.col("start")).alias("size")
     sizes = cuts.filter(is_passage).select("home", "digest", size).distinct()
     crowded, n_crowded = materialize_and_measure(
@@ -161,31 +179,32 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, slacks: list[int]) -> Data
     if n_crowded and slacks[1:]:
         crowd = materialize(
             _distinct_passages(lookup_join(passages, crowded, "home", "left_semi"))
-        ).toDF(*_TEXT, "data", "copies")
-        spans = (
-            _search_shards(lookup_join(passages, crowded, "home", "left_anti"), min_bytes)
-            .union(_repeated_spans(crowd.drop("copies"), min_bytes, slacks[1:]))
-            .union(crowd.filter(F.col("copies") > 1).select(*_TEXT, F.lit(0), F.length("data")))
-        )
+        ).toDF(*_TEXT, "data", "tail", "copies")
+        spans = _search_shards(lookup_join(passages, crowded, "home", "left_anti"), lengths)
+        spans = spans.union(_repeated_spans(crowd.drop("copies"), lengths, slacks[1:]))
+        for level, length in enumerate(lengths):
+            end = F.length("data") - F.greatest(F.col("tail") - (length - lengths[0]), F.lit(0))
+            with_copies = crowd.filter((F.col("copies") > 1) & (F.length("data") >= length))
+            spans = spans.union(with_copies.select(*_TEXT, F.lit(0), end, F.lit(level)))
     else:
-        spans = _search_shards(passages, min_bytes)
+        spans = _search_shards(passages, lengths)
 
     offset = F.col("offset")
     places = cuts.filter(F.col("copies") == 1).withColumnRenamed("start", "offset")
-    matched = lookup_join(
-        places.select(*_TEXT, offset, "home", "digest"),
-        _spans_by_text(spans).toDF("home", "digest", "spans"),
-        ["home", "digest"],
-    ).select(*_TEXT, offset, F.inline("spans"))
-    copied = cuts.filter(~is_passage).select(_SPANS.names)
-    return copied.union(matched.select(*_TEXT, offset + F.col("start"), offset + F.col("end")))
+    by_passage = _spans_by_text(spans, len(lengths)).toDF("home", "digest", "spans")
+    matched = (
+        lookup_join(places.select(*_TEXT, offset, "home", "digest"), by_passage, ["home", "digest"])
+        .select(*_TEXT, offset, F.posexplode("spans").alias("level", "spans"))
+        .select(*_TEXT, offset, "level", F.inline("spans"))
+        .select(*_TEXT, offset + F.col("start"), offset + F.col("end"), "level")
+    )
+    return cuts.filter(~is_passage).select(_SPANS.names).union(matched)
 
 
-def _cut_candidates(texts: DataFrame, min_bytes: int, slack: int) -> DataFrame:
+def _cut_candidates(texts: DataFrame, lengths: Sequence[int], slack: int) -> DataFrame:
     """The passages of ``texts`` whose cores occur more than once, each with its home."""
-    stretches = materialize(
-        texts.mapInArrow(partial(_list_stretches, min_bytes, slack), from_arrow_schema(_STRETCHES))
-    )
+    list_stretches = partial(_list_stretches, lengths[0], slack)
+    stretches = materialize(texts.mapInArrow(list_stretches, from_arrow_schema(_STRETCHES)))
     neighborhood = F.xxhash64(*_TEXT, F.floor(F.col("start") / (2 * _PASSAGE_WINDOWS)))
     home = F.when(F.sum("times") <= _FEW_OCCURRENCES, F.min(neighborhood)).otherwise(F.col("core"))
     homes = (
@@ -199,22 +218,22 @@ def _cut_candidates(texts: DataFrame, min_bytes: int, slack: int) -> DataFrame:
         .groupBy(*_TEXT)
         .agg(F.sort_array(F.collect_set(F.array("start", "end", "home"))).alias("stretches"))
     )
-    return merge_join(texts, wanted, _TEXT).mapInArrow(
-        partial(_cut_passages, min_bytes), from_arrow_schema(_CUTS)
+    return merge_join(texts.drop("tail"), wanted, _TEXT).mapInArrow(
+        partial(_cut_passages, lengths), from_arrow_schema(_CUTS)
     )
 
 
 def _distinct_passages(passages: DataFrame) -> DataFrame:
     """However many tasks have cut a common passage, it goes on to its home as one row."""
-    return passages.groupBy("home", "digest", "data").agg(F.sum("copies").alias("copies"))
+    return passages.groupBy(*_PASSAGE).agg(F.sum("copies").alias("copies"))
 
 
-def _search_shards(passages: DataFrame, min_bytes: int) -> DataFrame:
+def _search_shards(passages: DataFrame, lengths: Sequence[int]) -> DataFrame:
     return (
         _distinct_passages(passages)
         .repartition(shuffle_partitions(passages.sparkSession), "home")
         .sortWithinPartitions("home")
-        .mapInArrow(partial(_pack_and_search, min_bytes), from_arrow_schema(_SPANS))
+        .mapInArrow(partial(_pack_and_search, lengths), from_arrow_schema(_SPANS))
     )
 
 
@@ -224,7 +243,8 @@ def _list_stretches(
     """Per run of windows with one core: their starts, the core's hash and how often it occurs."""
     for batch in batches:
         owners, found = [], []
-        for row, (_, _, data) in enumerate(rows_of(batch)):
+        for row, (_, _, whole, tail) in enumerate(rows_of(batch)):
+            data = whole[: len(whole) - tail]
             for offset in range(0, len(data) - min_bytes + 1, _HASHED_WINDOWS):
                 part = data[offset : offset + _HASHED_WINDOWS + min_bytes - 1]
                 edges, cores, times = _cores(part, min_bytes, slack)
@@ -278,26 +298,35 @@ def _doubling_steps(length: int, target: int, covered: int) -> Iterator[int]:
         length, covered = length + step, covered + step
 
 
-def _cut_passages(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_passages(
+    lengths: Sequence[int], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each distinct passage of a batch once, at its first place and with its number of copies.
 
     The places of a passage that has copies need not wait for the index, since it matches them in
     full. They follow as spans without a home.
     """
+    window, longest_tail = lengths[0], lengths[-1] - lengths[0]
     for batch in batches:
         places = defaultdict(list)
         for text_id, tag, data, stretches in rows_of(batch):
             for home, first, last in _joined((home, start, end) for start, end, home in stretches):
                 for start in range(first, last, _PASSAGE_WINDOWS):
-                    end = min(start + _PASSAGE_WINDOWS, last) + min_bytes - 1
-                    places[home, data[start:end]].append(((text_id, tag), start, end))
+                    end = min(start + _PASSAGE_WINDOWS, last) + window - 1
+                    tail = min(longest_tail, len(data) - end)
+                    places[home, data[start : end + tail], tail].append(((text_id, tag), start))
         rows, copied = [], []
-        for (home, data), found in places.items():
-            text, start, end = found[0]
-            digest = xxhash.xxh3_64_intdigest(data) - 2**63
-            rows.append((*text, start, end, home, digest, data, len(found)))
-            copied += found if len(found) > 1 else []
-        rows += [(*text, start, end, *[None] * 4) for text, start, end in _joined(sorted(copied))]
+        for (home, data, tail), found in places.items():
+            text, start = found[0]
+            digest = xxhash.xxh3_64_intdigest(data, seed=tail) - 2**63
+            passage = home, digest, data, tail
+            rows.append((*text, start, start + len(data), None, *passage, len(found)))
+            for level, length in enumerate(lengths):
+                if len(found) > 1 and len(data) >= length:
+                    size = len(data) - max(tail - (length - window), 0)
+                    copied += [((text, level), start, start + size) for text, start in found]
+        for (text, level), start, end in _joined(sorted(copied)):
+            rows.append((*text, start, end, level, *[None] * (len(_PASSAGE) + 1)))
         yield batch_of(rows, _CUTS)
 
 
@@ -312,33 +341,39 @@ def _joined(ranges: Iterable[tuple[Hashable, int, int]]) -> list[list]:
     return joined
 
 
-def _pack_and_search(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_and_search(
+    lengths: Sequence[int], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     shard, size = Counter(), 0
     for _, rows in sorted_groups(batches):
-        for home, digest, data, copies in rows:
+        for home, digest, data, tail, copies in rows:
             size += len(data)
-            shard[home, digest, data] = copies
+            shard[home, digest, data, tail] = copies
         if size >= SHARD_BYTES:
-            yield _long_matches(shard, min_bytes)
+            yield from _long_matches(shard, lengths)
             shard, size = Counter(), 0
     if shard:
-        yield _long_matches(shard, min_bytes)
+        yield from _long_matches(shard, lengths)
 
 
-def _long_matches(shard: Counter, min_bytes: int) -> pa.RecordBatch:
-    """The spans of a shard's passages that are covered by matches of ``min_bytes`` or more."""
-    homes, digests, passages = zip(*shard)
+def _long_matches(shard: Counter, lengths: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    """Per length, the spans of a shard's passages that are covered by matches as long or longer."""
+    homes, digests, passages, tails = zip(*shard)
     index = RunLengthIndex(passages)
-    is_long = index.matching_statistics() >= min_bytes
+    sizes = np.diff(index.offsets)
+    room = np.repeat(index.offsets[1:] - 1, sizes) - np.arange(index.offsets[-1])
+    # A tail is also the start of the text's next passage, and must not be matched with it.
+    starts_window = room - np.repeat(tails, sizes) >= lengths[0]
     # Copies are indexed once, and each matches the others in full.
-    for start, end, copies in zip(index.offsets, index.offsets[1:], shard.values()):
-        if copies > 1:
-            is_long[start : end - min_bytes] = True
-    first, after = np.flatnonzero(np.diff(is_long, prepend=False)).reshape(-1, 2).T
-    owners = np.searchsorted(index.offsets, first, "right") - 1
-    starts, ends = first - index.offsets[owners], after - index.offsets[owners] + min_bytes - 1
-    columns = [np.array(homes)[owners], np.array(digests)[owners], starts, ends]
-    return pa.record_batch(columns, names=_SPANS.names).cast(_SPANS)
+    is_copied = starts_window & (np.repeat(list(shard.values()), sizes) > 1)
+    statistics = np.where(is_copied, room, index.matching_statistics(starts_window))
+    for level, length in enumerate(lengths):
+        first, after = np.flatnonzero(np.diff(statistics >= length, prepend=False)).reshape(-1, 2).T
+        owners = np.searchsorted(index.offsets, first, "right") - 1
+        starts, ends = first - index.offsets[owners], after - index.offsets[owners] + length - 1
+        columns = [np.array(homes)[owners], np.array(digests)[owners], starts, ends]
+        levels = np.full(len(owners), level)
+        yield pa.record_batch([*columns, levels], names=_SPANS.names).cast(_SPANS)
 
 
 def _merged(spans: Column) -> Column:
@@ -376,14 +411,22 @@ def _outside(data: Column, spans: Column, whole_characters: bool) -> Column:
 
 
 def run_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many bytes lie in repeats of 400 or more, and the rest with its digest."""
-    n_bytes = F.octet_length(text_or_empty()).cast("long")
+    """Per document, how many bytes lie in repeats of 400 or more, and the rest with its digest.
+
+    Many repeated passages of over 50 words are shorter than that. ``n_passage_bytes`` counts the
+    bytes of both kinds, and ``text`` is the document without either.
+    """
+    data, passages = text_or_empty().cast("binary"), F.col("passage_spans")
+    n_bytes, nothing = F.length(data).cast("long"), F.lit(0).cast("long")
+    in_passages = F.aggregate(passages, nothing, lambda n, span: n + span["end"] - span["start"])
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return remove_repeats(docs).select(
+    return remove_repeats(docs, passage_words=MIN_PASSAGE_WORDS).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("repeated_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
         "kept_text",
+        in_passages.alias("n_passage_bytes"),
+        _outside(data, passages, whole_characters=True).alias("text"),
     )

@@ -33,32 +33,45 @@ class RunLengthIndex:
         self.last_samples = suffixes[self.starts + self.lengths - 1]
         self._steps = self._backward_steps(joined)
 
-    def matching_statistics(self) -> np.ndarray:
+    def matching_statistics(self, among: np.ndarray | None = None) -> np.ndarray:
         """Per position, the length of the longest string from there that also starts elsewhere.
 
-        All passages are streamed through the index side by side, last byte first. The best match
-        of a suffix is in the row above or below its own. Inside a run, that neighbor is preceded
-        by the same byte and the match grows by one. At a run's end it restarts from the samples.
+        Given the mask ``among``, only its positions are matched with each other; the rest get 0.
+        """
+        positions, matches = self._stream()
+        rows = np.arange(len(positions)) if among is None else np.flatnonzero(among[positions])
+        # A suffix matches best in the nearest row, and as far as all rows in between agree.
+        with_next = np.minimum.reduceat(matches, rows + 1)
+        statistics = np.zeros(len(positions), np.int32)
+        statistics[positions[rows]] = np.maximum(with_next, np.roll(with_next, 1))
+        return statistics
+
+    def _stream(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per row, its position and how far it matches the row above; then a closing match of 0.
+
+        All passages are streamed through the index side by side, last byte first. Inside a run, the
+        row above is preceded by the same byte and the match grows by one. At a run's start it
+        restarts from the samples.
         """
         sizes = np.diff(self.offsets) - 1
         # Terminators sort first and in order, so passage i ends in row i.
         rows = np.argsort(-sizes).astype(np.int32)
         ends = self.offsets[1:][rows] - 1
-        above = below = np.zeros(len(rows), np.int32)
-        statistics = np.zeros(self.offsets[-1], np.int32)
+        above = np.zeros(len(rows), np.int32)
+        positions, matches = np.zeros((2, self.offsets[-1] + 1), np.int32)
+        positions[rows] = ends
         unfinished = np.searchsorted(-sizes[rows], -np.arange(sizes.max()))
         for back, n in enumerate(unfinished.tolist(), start=1):
             rows = rows[:n]
             runs = self.starts.searchsorted(rows, "right") - 1
-            first, last, shift, restart_above, restart_below = self._steps.take(runs, axis=0).T
-            above = np.where(rows == first, restart_above, above[:n] + 1)
-            below = np.where(rows == last, restart_below, below[:n] + 1)
+            first, shift, restart = self._steps.take(runs, axis=0).T
+            above = np.where(rows == first, restart, above[:n] + 1)
             rows = rows + shift
-            statistics[ends[:n] - back] = np.maximum(above, below)
-        return statistics
+            positions[rows], matches[rows] = ends[:n] - back, above
+        return positions[:-1], matches
 
     def _backward_steps(self, joined: bytes) -> np.ndarray:
-        """Per run: its first and last row, how far a step back moves them, and their matches there.
+        """Per run: its first row, how far a step back moves it, and its match there.
 
         A step back lays the runs out by symbol. Where two then meet, their sampled ends tell which
         suffixes have become neighbors.
@@ -68,11 +81,10 @@ class RunLengthIndex:
         lower = (self.first_samples[by_symbol[1:]] - 1) % len(joined)
         room = np.repeat(self.offsets[1:] - 1, np.diff(self.offsets)) - np.arange(len(joined))
         shared = _common_prefixes(joined, upper, lower, np.minimum(room[upper], room[lower]))
-        steps = np.zeros((len(self.starts), 5), np.int32)
+        steps = np.zeros((len(self.starts), 3), np.int32)
         steps[:, 0] = self.starts
-        steps[:, 1] = self.starts + self.lengths - 1
-        steps[by_symbol, 2] = offsets_of(self.lengths[by_symbol])[:-1] - self.starts[by_symbol]
-        steps[by_symbol[1:], 3] = steps[by_symbol[:-1], 4] = shared
+        steps[by_symbol, 1] = offsets_of(self.lengths[by_symbol])[:-1] - self.starts[by_symbol]
+        steps[by_symbol[1:], 2] = shared
         return steps
 
 

@@ -31,14 +31,29 @@ def brute_force(texts, length):
     return results
 
 
-def assert_matches_brute_force(docs, length):
-    rows = repeats.remove_repeats(docs, length).collect()
+def assert_matches_brute_force(docs, length, **passage_rule):
+    rows = repeats.remove_repeats(docs, length, **passage_rule).collect()
     assert len(rows) == docs.count()
     found = [([tuple(span) for span in row.repeated_spans], row.kept_bytes) for row in rows]
     assert found == brute_force([row.text for row in rows], length)
+    if passage_rule:
+        expected = long_passages([row.text for row in rows], length, **passage_rule)
+        assert [list(map(tuple, row.passage_spans)) for row in rows] == expected
     return rows
 
 
+def long_passages(texts, length, passage_words, match_bytes):
+    """Per text, its repeated runs that reach either limit."""
+
+    def is_long(passage):
+        return len(passage) >= length or len(passage.split()) >= passage_words
+
+    return [
+        [(start, end) for start, end in runs if is_long(text.encode()[start:end])]
+        for text, (runs, _) in zip(texts, brute_force(texts, match_bytes))
+    ]
+
+
 @settings(deadline=None)
 @given(PASSAGES)
 def test_matching_statistics_are_the_longest_matches_elsewhere(passages):
@@ -51,6 +66,29 @@ def test_matching_statistics_are_the_longest_matches_elsewhere(passages):
     assert RunLengthIndex(passages).matching_statistics().tolist() == expected
 
 
+@settings(deadline=None)
+@given(PASSAGES, st.integers(0, 99))
+def test_matching_statistics_among_chosen_positions_ignore_the_others(passages, seed):
+    suffixes = [p[i:] for p in passages for i in range(len(p) + 1)]
+    among = np.random.default_rng(seed).random(len(suffixes)) < 0.5
+    chosen = [suffix if is_chosen else b"" for suffix, is_chosen in zip(suffixes, among)]
+    strings = Counter(suffix[:n] for suffix in chosen for n in range(1, len(suffix) + 1))
+    expected = [sum(strings[s[:n]] > 1 for n in range(1, len(s) + 1)) for s in chosen]
+    assert RunLengthIndex(passages).matching_statistics(among).tolist() == expected
+
+
+@pytest.mark.parametrize("home_bytes", [2**20, 600])
+def test_one_search_is_exact_at_two_lengths(spark, monkeypatch, home_bytes):
+    monkeypatch.setattr(repeats, "MAX_HOME_BYTES", home_bytes)
+    rng, source = random.Random(0), prose(0, 300)
+    quotes = [source[rng.randrange(len(source)) :][: rng.randrange(30, 140)] for _ in range(150)]
+    texts = [f"{prose(i, 9)}{quote}{prose(-i - 500, i % 9)}" for i, quote in enumerate(quotes, 1)]
+    texts += [f"{prose(i, 9)}{source[:90]}{prose(i + 500, i % 4)}" for i in range(900, 1000)]
+    texts += [*texts[:9], None, "", "a" * 40, "b" * 41, "c" * 80, "d" * 81, prose(7_000, 2_000)]
+    texts += [source[:60], source[:60], source[:200], source[:200]]
+    assert_matches_brute_force(documents(spark, texts), 80, passage_words=8, match_bytes=40)
+
+
 def test_copies_add_almost_no_runs():
     passage = prose(1, 200).encode()
     assert len(RunLengthIndex([passage] * 50).starts) <= len(RunLengthIndex([passage]).starts) + 50
@@ -79,8 +117,8 @@ def test_a_passage_that_most_texts_quote_is_split_further(spark, monkeypatch):
 def test_a_passage_from_many_tasks_reaches_its_home_as_one_row(spark, monkeypatch):
     search, n_rows = repeats._pack_and_search, spark.sparkContext.accumulator(0)
 
-    def counting(min_bytes, batches):
-        return search(min_bytes, (n_rows.add(len(batch)) or batch for batch in batches))
+    def counting(lengths, batches):
+        return search(lengths, (n_rows.add(len(batch)) or batch for batch in batches))
 
     monkeypatch.setattr(repeats, "_pack_and_search", counting)
     text = "".join(random.Random(0).choices("0123456789", k=400))
@@ -98,6 +136,9 @@ def test_the_job_returns_counts_digests_and_the_kept_text(spark, data_root):
         n_bytes, digest = len(doc.text.encode()), sha256(kept).hexdigest()
         assert row[:5] == (doc.doc_id, n_bytes, n_bytes - len(kept), len(spans), digest)
         assert (row.kept_text == doc.text) == (not spans)
+    for row, doc, spans in zip(found, docs, long_passages([d.text for d in docs], 400, 51, 200)):
+        assert row.n_passage_bytes == sum(end - start for start, end in spans) >= row.n_removed
+        assert (row.text == doc.text) == (not spans)
 
 
 def test_kept_text_keeps_a_split_character_whole(spark):
@@ -131,5 +172,6 @@ def test_sample_documents(spark, data_root):
 
 def test_no_rows_and_a_length_that_is_too_short(spark):
     assert repeats.remove_repeats(documents(spark, [])).collect() == []
+    assert repeats.remove_repeats(documents(spark, []), passage_words=51).collect() == []
     with pytest.raises(ValueError):
         repeats.remove_repeats(documents(spark, []), 5)
