@@ -3,8 +3,10 @@
 from tablesweep.catalog.archive import Archive
 from tablesweep.catalog.drops import (
     apply_drops,
+    apply_plan,
     drop_table_if_present,
     plan_live_drops,
+    plan_live_waves,
     rebuild_table,
 )
 from tablesweep.catalog.journal import logged_drops
@@ -24,6 +26,7 @@ __all__ = [
     "VersionRejected",
     "Warehouse",
     "apply_drops",
+    "apply_plan",
     "count_tables",
     "drop_table_if_present",
     "find_tables",
@@ -33,6 +36,7 @@ __all__ = [
     "normalize_names",
     "plan_drops",
     "plan_live_drops",
+    "plan_live_waves",
     "rebuild_table",
     "replace_table",
     "table_inventory",

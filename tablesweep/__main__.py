@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tablesweep.catalog.archive import Archive
 from tablesweep.catalog.drops import (
     apply_drops,
+    apply_plan,
     drop_table_if_present,
     plan_live_drops,
+    plan_live_waves,
     saved_drops,
 )
 from tablesweep.catalog.journal import logged_drops
@@ -40,12 +42,12 @@ def _drop(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _apply(spark: SparkSession, options: argparse.Namespace) -> None:
-    requests = spark.read.parquet(options.requests)
+    rows = spark.read.parquet(options.rows)
     if options.dry_run:
-        _print_tables(plan_live_drops(requests, options.schema))
+        _print_tables(options.preview(rows, options.schema))
     else:
         limits = {"max_concurrent": options.max_concurrent, "claim": _claim(options)}
-        _print_tables(apply_drops(requests, options.schema, options.job_dir, **limits))
+        _print_tables(options.carry_out(rows, options.schema, options.job_dir, **limits))
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -135,8 +137,9 @@ def _add_job(jobs: argparse._SubParsersAction, name: str, job: Callable[..., Dat
 
 
 def _print_tables(tables: DataFrame) -> None:
-    for owner, name in tables.orderBy("table_name").toLocalIterator():
-        print(f"{owner}.{name}")
+    order = [column for column in ("wave", "table_name") if column in tables.columns]
+    for table in tables.orderBy(order).toLocalIterator():
+        print(f"{table.owner}.{table.table_name}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -151,12 +154,16 @@ def _parser() -> argparse.ArgumentParser:
     drop.set_defaults(command=_drop)
 
     apply = commands.add_parser("apply", help="permanently drop all tables that requests name")
-    apply.add_argument("requests", help="Parquet data with a column requested_name")
-    apply.add_argument("--job-dir", help="where to save the list; give it again to resume")
-    apply.add_argument("--dry-run", action="store_true", help="only print what would be dropped")
-    apply.add_argument("--max-concurrent", type=int, default=1, help="drops under way at once")
-    apply.set_defaults(command=_apply)
-    _add_claim_options(apply)
+    apply.add_argument("rows", metavar="requests", help="Parquet data with a column requested_name")
+    apply.set_defaults(command=_apply, preview=plan_live_drops, carry_out=apply_drops)
+    by_wave = commands.add_parser("apply-plan", help="permanently drop a plan's tables by wave")
+    by_wave.add_argument("rows", metavar="plan", help="Parquet data with table_name and wave")
+    by_wave.set_defaults(command=_apply, preview=plan_live_waves, carry_out=apply_plan)
+    for bulk in (apply, by_wave):
+        bulk.add_argument("--job-dir", help="where to save the list; give it again to resume")
+        bulk.add_argument("--dry-run", action="store_true", help="only print what would be dropped")
+        bulk.add_argument("--max-concurrent", type=int, default=1, help="drops under way at once")
+        _add_claim_options(bulk)
 
     status = commands.add_parser("status", help="show who holds a job folder, and its progress")
     status.add_argument("job_dir")
@@ -184,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         _add_job(jobs, name, job)
 
-    for command in (listing, drop, apply, replace, archive, restore):
+    for command in (listing, drop, apply, by_wave, replace, archive, restore):
         command.add_argument("--schema", default=DEFAULT_SCHEMA, help="default: %(default)s")
     return parser
 

@@ -23,19 +23,24 @@ def stream_apply_drops(
     job_dir: str,
     schema: str = DEFAULT_SCHEMA,
     every: timedelta | None = None,
+    max_concurrent: int = 1,
 ) -> StreamingQuery:
     """Start dropping the live tables that a stream of ``requests`` names, and logging the drops.
 
     Each batch is a resumable bulk drop. One that is cut short is finished from its saved list, so
     the log also gets the tables that were gone by the time of the restart. A request is served
     once: a second delivery must not drop the table that its script has rebuilt since.
+
+    Up to ``max_concurrent`` drops overlap. A batch of few names does not list the schema.
     """
     log = drop_log(requests.sparkSession, job_dir)
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         with computed(batch.select("requested_name").distinct()) as names:
             batch_dir = f"{job_dir}/batches/{batch_id}"
-            dropped = apply_drops(names, schema, batch_dir, claim=PATIENT_CLAIM)
+            dropped = apply_drops(
+                names, schema, batch_dir, max_concurrent=max_concurrent, claim=PATIENT_CLAIM
+            )
         log.upsert(dropped.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     calls = requests.select("request_id", "requested_name")
