@@ -218,7 +218,7 @@ def _cut_candidates(texts: DataFrame, lengths: Sequence[int], slack: int) -> Dat
         .groupBy(*_TEXT)
         .agg(F.sort_array(F.collect_set(F.array("start", "end", "home"))).alias("stretches"))
     )
-    return merge_join(texts.drop("tail"), wanted, _TEXT).mapInArrow(
+    return merge_join(texts, wanted, _TEXT).mapInArrow(
         partial(_cut_passages, lengths), from_arrow_schema(_CUTS)
     )
 
@@ -306,15 +306,11 @@ def _cut_passages(
     The places of a passage that has copies need not wait for the index, since it matches them in
     full. They follow as spans without a home.
     """
-    window, longest_tail = lengths[0], lengths[-1] - lengths[0]
     for batch in batches:
         places = defaultdict(list)
-        for text_id, tag, data, stretches in rows_of(batch):
-            for home, first, last in _joined((home, start, end) for start, end, home in stretches):
-                for start in range(first, last, _PASSAGE_WINDOWS):
-                    end = min(start + _PASSAGE_WINDOWS, last) + window - 1
-                    tail = min(longest_tail, len(data) - end)
-                    places[home, data[start : end + tail], tail].append(((text_id, tag), start))
+        for text_id, tag, data, text_tail, stretches in rows_of(batch):
+            for home, start, end, tail in _passage_bounds(stretches, len(data), text_tail, lengths):
+                places[home, data[start : end + tail], tail].append(((text_id, tag), start))
         rows, copied = [], []
         for (home, data, tail), found in places.items():
             text, start = found[0]
@@ -323,13 +319,32 @@ def _cut_passages(
             rows.append((*text, start, start + len(data), None, *passage, len(found)))
             for level, length in enumerate(lengths):
                 if len(found) > 1 and len(data) >= length:
-                    size = len(data) - max(tail - (length - window), 0)
+                    size = len(data) - max(tail - (length - lengths[0]), 0)
                     copied += [((text, level), start, start + size) for text, start in found]
         for (text, level), start, end in _joined(sorted(copied)):
             rows.append((*text, start, end, level, *[None] * (len(_PASSAGE) + 1)))
         yield batch_of(rows, _CUTS)
 
 
+def _passage_bounds(
+    stretches: list[list[int]], n_bytes: int, text_tail: int, lengths: Sequence[int]
+) -> Iterator[tuple[int, int, int, int]]:
+    """Per passage of a text: its home, where its windows start and end, and the size of its tail.
+
+    No repeat holds a window that was ruled out, so a tail stops short of the next one's end.
+    """
+    window = lengths[0]
+    reach, following = n_bytes, n_bytes - text_tail - window + 1
+    for home, first, last in reversed(_joined((home, a, b) for a, b, home in stretches)):
+        if last < following:
+            reach = last + window - 1
+        following = first
+        for start in range(first, last, _PASSAGE_WINDOWS):
+            end = min(start + _PASSAGE_WINDOWS, last) + window - 1
+            longest = max(length for length in lengths if length <= reach - start)
+            yield home, start, end, min(longest - window, reach - end)
+
+
 def _joined(ranges: Iterable[tuple[Hashable, int, int]]) -> list[list]:
     """Ordered (label, start, end) ranges, with those that touch and share a label made one."""
     joined = []
