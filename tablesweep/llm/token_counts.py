@@ -14,7 +14,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tablesweep.llm.batches import byte_slices, offsets_of
@@ -45,15 +46,17 @@ _MODEL_OPTIONS = (
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 # A text that a tokenizer must split alike whether it gets it whole or in chunks.
 _PROBE = "It's a b.c d4 ... 12 3  é\n 'll e\n\nZ"
+# A word of a SentencePiece model, which writes spaces as this mark and puts them in front.
+_MARKED_WORD = re.compile("▁+[^▁]*|[^▁]+")
 
 
 @dataclass(frozen=True)
 class MergeTable:
-    """A tokenizer's ``symbols`` by text, ``ranks`` by pair of symbols, and what each rank makes."""
+    """A tokenizer's ``symbols`` by text, and the ``ranks`` and ``products`` of pairs of them."""
 
     symbols: dict[str, int]
     ranks: dict[tuple[int, int], int]
-    products: list[int]
+    products: dict[tuple[int, int], int]
     word_end: str = ""
 
     @classmethod
@@ -62,9 +65,22 @@ class MergeTable:
         symbols = model["vocab"]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         ranks = {(symbols[left], symbols[right]): rank for rank, (left, right) in enumerate(merges)}
-        products = [symbols[left + right] for left, right in merges]
+        products = {(symbols[a], symbols[b]): symbols[a + b] for a, b in merges}
         return cls(symbols, ranks, products, model.get("end_of_word_suffix") or "")
 
+    @classmethod
+    def from_scores(cls, scores: dict[str, float]) -> "MergeTable":
+        """Let any two pieces merge that spell a third, the sooner the higher that one's score."""
+        symbols = {piece: number for number, piece in enumerate(scores)}
+        places = {score: n for n, score in enumerate(sorted(scores.values(), reverse=True))}
+        ranks, products = {}, {}
+        for piece, score in scores.items():
+            for cut in range(1, len(piece)):
+                pair = symbols.get(piece[:cut]), symbols.get(piece[cut:])
+                if None not in pair:
+                    ranks[pair], products[pair] = places[score], symbols[piece]
+        return cls(symbols, ranks, products)
+
     def count(self, word: str) -> int:
         """The tokens of a ``word`` that is not empty. Of equal pairs, the leftmost merges first."""
         rank_of, products = self.ranks.get, self.products
@@ -81,10 +97,11 @@ class MergeTable:
         while heap:
             rank, at = heappop(heap)
             partner = following[at]
-            if rank_of((symbols[at], symbols[partner])) != rank:
+            pair = symbols[at], symbols[partner]
+            if rank_of(pair) != rank:
                 continue
             n_tokens -= 1
-            joined = symbols[at] = products[rank]
+            joined = symbols[at] = products[pair]
             symbols[partner] = None
             before, after = preceding[at], following[partner]
             following[at], preceding[after] = after, at
@@ -149,6 +166,44 @@ class TokenCounter:
         return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(text)]
 
 
+class PieceCounter:
+    """Counts as the SentencePiece BPE ``.model`` with byte fallback at ``path`` encodes.
+
+    The model's own normalizer prepares the texts. Strings such as ``<s>`` are ordinary text, and a
+    character without a piece counts as its bytes.
+    """
+
+    def __init__(self, path: str) -> None:
+        model = self._model = SentencePieceProcessor(model_file=path)
+        ids = range(model.vocab_size())
+        kinds = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
+        ordinary = [i for i in ids if not any(is_kind(i) for is_kind in kinds)]
+        scores = {model.id_to_piece(i): model.get_score(i) for i in ordinary}
+        self.table, self._recent = MergeTable.from_scores(scores), _RecentCounts()
+        probe = " ".join(scores) + "".join(scores)
+        is_plain = any(map(model.is_byte, ids)) and all(map(_MARKED_WORD.fullmatch, scores))
+        if not is_plain or self.count(pa.array([probe]))[0] != len(model.encode(probe)):
+            raise ValueError(f"{path} is not a plain byte-pair model with byte fallback")
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The tokens of each of ``texts``, which hold no null."""
+        totals = [np.zeros(0, np.int64)]
+        for part in byte_slices(texts, _SLICE_BYTES):
+            marked = map(self._model.normalize, texts[part].to_pylist())
+            lists = pa.array(map(_MARKED_WORD.findall, marked), pa.list_(pa.large_string()))
+            words, edges = lists.values.dictionary_encode(), lists.offsets.to_numpy()
+            counts = self._recent.counts_of(words.dictionary, self._count_word)
+            totals.append(np.diff(offsets_of(counts[words.indices.to_numpy()])[edges]))
+        return np.concatenate(totals)
+
+    def _count_word(self, word: str) -> int:
+        n_tokens = 0
+        for has_pieces, characters in groupby(word, self.table.symbols.__contains__):
+            run = "".join(characters)
+            n_tokens += self.table.count(run) if has_pieces else len(run.encode())
+        return n_tokens
+
+
 class _RecentCounts:
     """The counts of the chunks that a worker has met. When full, it forgets the rarer half."""
 
@@ -179,14 +234,17 @@ def _chunks(text: str) -> list[str]:
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``docs`` with ``n_tokens``, the tokens of their whole ``text`` under a ``tokenizer.json``.
+    """``docs`` with ``n_tokens``, the tokens of their whole ``text``.
+
+    The tokenizer is a ``tokenizer.json``, or a SentencePiece file whose name ends in ``.model``.
 
     A null or empty text has none. Texts and words may be of any length. Each row is counted alone,
     so repeated rows and null ids change nothing. Other columns stay, but one named ``n_tokens`` is
     replaced. No rows give no rows.
     """
+    kind = PieceCounter if Path(tokenizer_path).suffix == ".model" else TokenCounter
     # A worker keeps a broadcast value between tasks, and with it the words that it has counted.
-    counter = broadcast_with_code(docs.sparkSession, TokenCounter(tokenizer_path))
+    counter = broadcast_with_code(docs.sparkSession, kind(tokenizer_path))
 
     @F.arrow_udf("long")
     def n_tokens(texts: pa.Array) -> pa.Array:

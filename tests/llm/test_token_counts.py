@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tablesweep.llm import token_counts
@@ -18,27 +19,33 @@ from tablesweep.llm.words import tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import plan_of
 
-WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
+WORD_BPE, BYTE_BPE, PIECE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Made-up fragments that normalizers, split patterns and added tokens treat specially.
 FRAGMENTS = [
     *(" ", "  ", "\n", "\t", "\x00", "\x1c", "\x85", "\u00a0", "\u2000", "\u3000", "\u200b"),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "|>", "'s", "'LL", "'", "!"),
     *("a", "the", "e", "\u0301", "\u0338", "İ", "ΟΣ", "ß", "ﬁ"),
     *("12", "½", "😀", "漢", "\u1100\u1161"),
+    *("<s>", "</s>", "<unk>", "<0x41>", "▁", " " * 7, " " * 19),
 ]
 
 
 @cache
 def both(name):
+    if name == PIECE_BPE:
+        path = tokenizer_file(name)
+        return token_counts.PieceCounter(path), SentencePieceProcessor(model_file=path)
     return TokenCounter(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
 
 
 def library_counts(name, texts):
+    if name == PIECE_BPE:
+        return [len(both(name)[1].encode(text or "")) for text in texts]
     encoded = both(name)[1].encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [len(encoding) for encoding in encoded]
 
 
-@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE, PIECE_BPE])
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)))
 def test_any_texts_count_as_the_library_encodes_them(name, texts):
@@ -67,14 +74,15 @@ def test_counts_do_not_depend_on_what_is_remembered(monkeypatch):
     assert counts == library_counts(WORD_BPE, texts)
 
 
-def test_odd_and_very_long_texts_are_counted_in_place(spark):
+@pytest.mark.parametrize("name", [WORD_BPE, PIECE_BPE])
+def test_odd_and_very_long_texts_are_counted_in_place(spark, name):
     texts = [*ODD_TEXTS, prose(1, 200_000), "a" * 200_001, prose(2, 20_000).replace(" ", "")]
     docs = with_clashing_columns(documents(spark, texts, [None] * len(texts)), "n_tokens")
-    counted = count_tokens(docs, tokenizer_file(WORD_BPE))
+    counted = count_tokens(docs, tokenizer_file(name))
     assert counted.columns == docs.columns
     assert "Exchange" not in plan_of(counted)
-    assert [row.n_tokens for row in counted.collect()] == library_counts(WORD_BPE, texts)
-    assert count_tokens(docs.limit(0), tokenizer_file(WORD_BPE)).isEmpty()
+    assert [row.n_tokens for row in counted.collect()] == library_counts(name, texts)
+    assert count_tokens(docs.limit(0), tokenizer_file(name)).isEmpty()
 
 
 @pytest.mark.parametrize(
