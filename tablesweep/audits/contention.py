contested_drop_requests: set aside requests that stand alone

Symptom: The audit shuffled 826 MB to judge a request log of 52 MB.
Evidence: 1,947,440 requests became 7,323,229 witness rows over three shuffles, though most have no other request for their name within the gap.
Fix: One shuffle by name removes copies, counts the requests and keeps those with a close neighbor. Hot names skip that sort and stay on the salted path; nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1376 -> 592 s, shuffle 8.74 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 1.25 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 638 -> 604 MB; at 6 GB of input CPU 6754 -> 1735 s, shuffle 51.87 -> 6.56 GB, spill 3.96 -> 0.00 GB, read 12.78 -> 7.52 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1398 -> 646 s, shuffle 7.79 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 1.31 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablesweep.functions.keys import hash_first
 from tablesweep.functions.times import interval, period_start
-from tablesweep.operators.joins import lookup_join
+from tablesweep.operators.joins import has_hot_key, lookup_join
 from tablesweep.operators.matching import keyed_requests
 from tablesweep.sources.scratch import materialize
 from tablesweep.sources.warehouse import Warehouse
@@ -20,16 +20,16 @@ def contested_drop_requests(
 
     A call typed by hand is a run of its own. Names without such a request have no row.
 
-    No pairs of requests are formed. Time is cut into periods as long as ``gap``, and each request
-    is compared with a few witnesses for its name and period. Even a burst within one period is only
-    aggregated, or joined with salt.
+    No pairs of requests are formed. Those that stand alone are only counted. For the rest, time is
+    cut into periods as long as ``gap``, and each request is compared with a few witnesses for its
+    name and period. Even a burst within one period is only aggregated, or joined with salt.
     """
     at, run_id = F.col("requested_at"), F.col("run_id")
     run = F.struct(run_id.isNull().alias("by_hand"), F.coalesce(run_id, "request_id").alias("id"))
+    period = period_start("requested_at", gap).alias("period")
+    timed = keyed_requests(requests, "request_id", "run_id", "requested_at").filter(at.isNotNull())
     calls = materialize(
-        keyed_requests(requests, "request_id", "run_id", "requested_at")
-        .distinct()
-        .select("name_key", period_start("requested_at", gap).alias("period"), run.alias("run"), at)
+        _candidates(timed, gap).select("name_key", period, run.alias("run"), at, "n_requests")
     )
 
     def is_rival(witness: Column) -> Column:
@@ -38,10 +38,10 @@ def contested_drop_requests(
 
     return (
         lookup_join(calls, _witnesses(calls, gap), ["name_key", "period"])
-        .select("name_key", F.when(F.exists("witnesses", is_rival), at).alias("contested_at"))
+        .withColumn("contested_at", F.when(F.exists("witnesses", is_rival), at))
         .groupBy("name_key")
         .agg(
-            F.count("*").alias("n_requests"),
+            F.coalesce(F.max("n_requests"), F.count("*")).alias("n_requests"),
             F.count("contested_at").alias("n_contested"),
             F.min("contested_at").alias("first_contested_at"),
         )
@@ -49,6 +49,33 @@ def contested_drop_requests(
     )
 
 
+def _candidates(calls: DataFrame, gap: timedelta) -> DataFrame:
+    """The distinct ``calls`` that may have or be a rival, with their name's total ``n_requests``.
+
+    A call is left out if no other for its name lies within ``gap``. A hot name is too large to be
+    sorted in one task, so it keeps all its calls and has no total. ``calls`` are read up to three
+    times.
+    """
+    at, is_hot = F.col("requested_at"), has_hot_key(calls, "name_key")
+    in_order = Window.partitionBy(hash_first("name_key")).orderBy(at)
+    whole_name = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    neighbors = {
+        "near_previous": F.lag(at).over(in_order) >= at - interval(gap),
+        "near_next": F.lead(at).over(in_order) <= at + interval(gap),
+        "n_requests": F.count("*").over(whole_name),
+    }
+    return (
+        calls.filter(~is_hot)
+        # One shuffle serves both the removal of copies and the window.
+        .repartition("name_key")
+        .distinct()
+        .withColumns(neighbors)
+        .filter(F.col("near_previous") | F.col("near_next"))
+        .select(*calls.columns, "n_requests")
+        .unionByName(calls.filter(is_hot).distinct(), allowMissingColumns=True)
+    )
+
+
 def _witnesses(calls: DataFrame, gap: timedelta) -> DataFrame:
     """Per name and period, requests among which each of the period's own finds any rival it has.
 

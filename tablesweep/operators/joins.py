@@ -78,6 +78,12 @@ def can_be_hot(n_left: int, n_right: int) -> bool:
     return max(n_left, n_right, n_left * n_right / _PAIRS_PER_HOT_ROW) > HOT_KEY_ROWS
 
 
+def has_hot_key(rows: DataFrame, *keys: str) -> Column:
+    """Whether a row's ``keys`` are hot, going by a sample of ``rows`` that is taken right away."""
+    key_hash = F.xxhash64(*keys)
+    return key_hash.isin(list(_hot_keys(key_hash, rows)))
+
+
 def many_to_many_join(
     left: DataFrame, right: DataFrame, on: str, sample_from: DataFrame | None = None
 ) -> DataFrame:

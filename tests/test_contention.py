@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +34,44 @@ def test_long_streaks_of_one_run_match_comparing_all_pairs(spark, gap):
     assert bag(contested_drop_requests(frame(spark, rows, "drop_requests"), gap)) == expected
 
 
+def test_requests_that_stand_alone_are_counted_but_not_joined(spark, monkeypatch):
+    join = Mock(wraps=lookup_join)
+    monkeypatch.setattr(contention, "lookup_join", join)
+    rows = [request(i, f"t{i % 2}", after(minutes=i), run_id=i) for i in range(100)]
+    rows.append(request(100, "T0", after(seconds=5), run_id=100))
+    found = contested_drop_requests(frame(spark, rows * 2, "drop_requests"))
+    assert bag(found) == {("T0", 51, 2, START): 1}
+    assert join.call_args.args[0].count() == 2
+
+
+@pytest.mark.parametrize("hot_key_rows", [0, 9, 10_000], ids=["all hot", "one hot", "none hot"])
+def test_nulls_and_repeated_ids_count_alike_for_any_name(spark, monkeypatch, hot_key_rows):
+    monkeypatch.setattr("tablesweep.operators.joins.SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr("tablesweep.operators.joins.HOT_KEY_ROWS", hot_key_rows)
+    rows = [
+        request(1, "a"),
+        request(2, "A", after(seconds=5)),
+        request(2, "a", after(hours=1)),
+        request(3, "a", None),
+        request(4, "a", after(seconds=10, microseconds=1)),
+        request(None, "a", after(days=1)),
+        request(5, "b", run_id=1),
+        request(5, "b", run_id=2),
+        request(None, "c"),
+        request(None, "c", after(seconds=1)),
+        *(request(6 + i, name) for i, name in enumerate([None, None, "", ""])),
+    ]
+    found = contested_drop_requests(frame(spark, rows * 2, "drop_requests"))
+    assert bag(found) == {("A", 5, 2, START): 1, ("B", 2, 2, START): 1}
+
+
+def test_a_hot_name_is_not_sorted_in_one_task(spark, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    burst = spark.range(50_000).select("id", F.lit("HOT"), instant(START))
+    calls = burst.toDF("request_id", "name_key", "requested_at")
+    assert largest_partition_share(contention._candidates(calls, timedelta(seconds=5))) < 2 / 8
+
+
 def test_a_burst_is_not_compared_pair_by_pair(spark):
     burst = spark.range(300_000).select(
         F.col("id").alias("request_id"),
