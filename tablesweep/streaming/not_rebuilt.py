@@ -5,22 +5,23 @@ two stored tables instead: the open alerts, and an index with two times per tabl
 it was created. Both are sorted by day, and a batch reads only the days that its own rows touch.
 """
 
+from contextlib import nullcontext
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablesweep.functions.names import DEFAULT_SCHEMA
 from tablesweep.functions.times import instant, interval, period_start
 from tablesweep.operators.events import creations
-from tablesweep.operators.joins import lookup_join
+from tablesweep.operators.joins import fits_broadcast, lookup_join
 from tablesweep.operators.matching import keyed_requests, keyed_tables, table_ids_by_key
 from tablesweep.operators.timeline import lookahead_entries, lookahead_index, mark_followed
 from tablesweep.sources.scratch import materialize, scratch_folder
 from tablesweep.sources.stored_table import StoredTable
 from tablesweep.sources.warehouse import Warehouse
-from tablesweep.streaming.runtime import computed, replay_log, start_job
+from tablesweep.streaming.runtime import computed, kept_on_disk, replay_log, start_job
 
 # A CREATE answers the requests for its table made at most this long before it.
 GRACE = timedelta(hours=1)
@@ -55,25 +56,29 @@ class RebuildAlerts:
 
     def merge_batch(self, events: DataFrame, batch_id: int) -> None:
         """Raise alerts for the batch's requests, and withdraw those that its CREATEs answer."""
-        created = events.filter(F.col("changed_at").isNotNull())
-        entries = lookahead_entries(created, ["table_id"], "changed_at", GRACE)
-        self.rebuilds.upsert(entries.withColumn("day", F.to_date("period")), batch_id)
-
-        on_batch_days = F.col("day").isin(_days_affected(events))
-        open_alerts = self.alerts.read().filter(on_batch_days)
-        requests = events.filter(F.col("request_id").isNotNull())
-        candidates = open_alerts.select(*_ALERT, F.lit(True).alias("is_open")).union(
-            requests.select(*_ALERT, F.lit(False))
-        )
+        observation = Observation()
+        with computed(events, observation, _days_affected().alias("days")):
+            created = events.filter(F.col("changed_at").isNotNull())
+            entries = lookahead_entries(created, ["table_id"], "changed_at", GRACE)
+            self.rebuilds.upsert(entries.withColumn("day", F.to_date("period")), batch_id)
+            requests = events.filter(F.col("request_id").isNotNull())
+            self._update_alerts(requests, observation.get["days"], batch_id)
+
+    def _update_alerts(self, requests: DataFrame, days: list[date], batch_id: int) -> None:
+        on_batch_days = F.col("day").isin(days)
         index = self.rebuilds.read().filter(on_batch_days)
-        judged = mark_followed(
-            candidates, index, ["table_id"], "requested_at", GRACE, same_time_counts=True
-        )
-        is_open, answered = F.col("is_open"), F.col("followed")
-        news = judged.filter((is_open & answered) | (~is_open & ~answered)).select(
-            F.to_date("requested_at").alias("day"), *_ALERT, answered.alias("answered")
-        )
-        self.alerts.upsert(news, batch_id)
+        with kept_on_disk(self.alerts.read().filter(on_batch_days).select(*_ALERT)) as open_alerts:
+            candidates = open_alerts.withColumn("is_open", F.lit(True)).union(
+                requests.select(*_ALERT, F.lit(False))
+            )
+            judged = mark_followed(
+                candidates, index, ["table_id"], "requested_at", GRACE, same_time_counts=True
+            )
+            is_open, answered = F.col("is_open"), F.col("followed")
+            news = judged.filter((is_open & answered) | (~is_open & ~answered)).select(
+                F.to_date("requested_at").alias("day"), *_ALERT, answered.alias("answered")
+            )
+            self.alerts.upsert(news, batch_id)
 
 
 def stream_drops_not_rebuilt(
@@ -87,10 +92,12 @@ def stream_drops_not_rebuilt(
     """Start keeping :class:`RebuildAlerts` on the standing ``tables`` from both log streams."""
     store = RebuildAlerts(tables.sparkSession, job_dir)
     standing = materialize(table_ids_by_key(tables, schema))
+    # Unless the tables are broadcast, the join goes over a batch twice, first to find hot names.
+    read_once = nullcontext if fits_broadcast(standing) else kept_on_disk
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with computed(decisive_events(lookup_join(batch, standing, "name_key"))) as events:
-            store.merge_batch(events, batch_id)
+        with read_once(batch) as rows:
+            store.merge_batch(decisive_events(lookup_join(rows, standing, "name_key")), batch_id)
 
     both_logs = keyed_requests(requests, "request_id", "caller", "requested_at").unionByName(
         keyed_tables(creations(changes, schema), schema, "changed_at"), allowMissingColumns=True
@@ -112,11 +119,10 @@ def decisive_events(events: DataFrame) -> DataFrame:
     )
 
 
-def _days_affected(events: DataFrame) -> list[date]:
+def _days_affected() -> Column:
     """The dates of the batch's requests and of all requests that its CREATEs could answer."""
-    times = F.array("requested_at", "changed_at", F.col("changed_at") - interval(GRACE))
-    days = events.select(F.explode(times).alias("at")).agg(F.collect_set(F.to_date("at")))
-    return days.first()[0]
+    times = ("requested_at", "changed_at", F.col("changed_at") - interval(GRACE))
+    return F.array_distinct(F.concat(*(F.collect_set(F.to_date(time)) for time in times)))
 
 
 def _merge_index(entries: DataFrame) -> DataFrame:

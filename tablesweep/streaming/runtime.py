@@ -7,7 +7,8 @@ from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablesweep.functions.times import duration
@@ -23,6 +24,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Compressing rows that are kept for one batch takes longer than reading them again would.
+_CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 _MAX_ROWS_PER_FILE = 250_000
 # The input that one batch takes on. The rest of a backlog waits for later batches.
 MAX_BATCH_BYTES = 16 * 2**30
@@ -101,6 +104,13 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     if spark.sparkContext.master.startswith("local"):
         # Each partition is a state store of its own, and 200 are too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _session_defaults(spark, defaults):
+        yield
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Apply, for the block, those ``defaults`` that the session has no value of its own for."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
@@ -112,14 +122,31 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def computed(batch: DataFrame) -> Iterator[DataFrame]:
+def computed(
+    batch: DataFrame, observation: Observation | None = None, *measures: Column
+) -> Iterator[DataFrame]:
     """Compute a whole batch once and keep it while it is being handled.
 
     A stream saves its state as a side effect of computing a batch. A stateful job must therefore
     do this even for a batch that it has no use for, such as one already stored before a stop.
+
+    An ``observation`` gets the values of the aggregates ``measures`` from the same pass.
     """
     try:
-        batch.persist().write.format("noop").mode("append").save()
+        batch.persist()
+        rows = batch.observe(observation, *measures) if observation else batch
+        rows.write.format("noop").mode("append").save()
         yield batch
     finally:
         batch.unpersist()
+
+
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors' disks from their first use until the end of the block."""
+    with _session_defaults(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

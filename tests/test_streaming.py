@@ -130,6 +130,41 @@ def test_an_alert_is_withdrawn_by_a_late_create_and_stays_so(spark, requests, ch
     assert alerts() == [2]
 
 
+def test_alerts_read_each_log_row_once(spark, requests, changes, job_dir, as_if_huge):
+    spark.catalog.clearCache()
+    tables = frame(spark, [table(1, "A"), table(2, "B")], "all_tables")
+    requests.deliver([request(i, "ab"[i % 2]) for i in range(40)])
+    changes.deliver([change(1, "CREATE", "A")])
+    settings = spark.conf.getAll
+    job = stream_drops_not_rebuilt(tables, requests.stream(), changes.stream(), job_dir)
+    job.awaitTermination()
+    assert job.lastProgress.numInputRows == 41
+    assert RebuildAlerts(spark, job_dir).unanswered().count() == 20
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    assert spark.conf.getAll == settings
+
+
+def test_alerts_on_nulls_repeated_ids_and_empty_batches(
+    spark, requests, changes, job_dir, as_if_huge
+):
+    tables, next_day = frame(spark, [table(1, "A"), table(2, "B")], "all_tables"), after(days=1)
+    ignored = [request(1, None), request(2, ""), request(3, "a", None)]
+    calls = [request(4, "a", caller=None), request(5, "b"), request(5, "b", next_day)]
+    for rows in (ignored, [*calls, *calls, request(None, "a")], []):
+        requests.deliver(rows)
+
+    def alerts():
+        job = stream_drops_not_rebuilt(tables, requests.stream(), changes.stream(), job_dir)
+        job.awaitTermination()
+        return bag(RebuildAlerts(spark, job_dir).unanswered())
+
+    lasting = {(4, 1, None, after()): 1, (5, 2, "ETL", after()): 1}
+    assert alerts() == {**lasting, (5, 2, "ETL", next_day): 1}
+    creates = [(None, after()), ("A", None), ("B", next_day)]
+    changes.deliver([change(1, "CREATE", name, at) for name, at in creates])
+    assert alerts() == lasting
+
+
 def test_a_batch_is_reduced_to_its_requests_and_two_creates_an_hour(spark):
     calls = [(1, 7, "app", after(minutes=5), None), (2, 7, None, after(minutes=5), None)]
     creates = {minute: (None, 7, None, None, after(minutes=minute)) for minute in range(61)}
